@@ -16,6 +16,14 @@ def double(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def computed_once(expression: str) -> str:
+    """The expression as a one-row generator, for a costly value that is filtered on later.
+
+    The optimizer would copy a plain column's formula into every filter that mentions it.
+    """
+    return f"explode(array({expression}))"
+
+
 def constant(value: list | tuple, data_type: str) -> Column:
     """A model-sized lookup list, nested or not. The optimizer folds it into a single literal."""
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})

@@ -6,33 +6,38 @@ because it tries sampled thresholds only, fits one tree at a time, and merges si
 the same class, which distorts the probabilities.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 from aquagrade.models.nodes import ROOT, depth_of
-from aquagrade.models.search import Outcome, Sapling, Scan, Split, cells_per_node, first_scans, run_scans
+from aquagrade.models.search import Outcome, Sapling, Scan, Split, first_scans, grid_cells, run_scans
 from aquagrade.models.splits import GAIN_TIE
 from aquagrade.models.training import TrainingData, TrainingSet
 from aquagrade.models.tree import TreeModel
 from aquagrade.operators.encoding import Feature
 
 MAX_DEPTH = 12
-# Bounds the counts that a task holds during one pass to some tens of megabytes.
-CELLS_PER_PASS = 2_000_000
-# Up to this many rows, trying every value at once is cheaper than narrowing the search first.
-DIRECT_SEARCH_ROWS = 20_000
-# Lets most nodes be settled on the grid alone.
-QUICK_TOLERANCE = 0.005
+# Bound the plan of one pass, and the counts that a task holds during it. Other nodes wait their turn.
+NODES_PER_PASS = 2_000
+CELLS_PER_PASS = 2_500_000
+# A tree of up to this many rows is always exact, since trying every value costs no more than a grid.
+SMALL_TREE_ROWS = 20_000
+# Likewise, exact trees skip the grid while they have no more than this many rows between them.
+SMALL_FOREST_ROWS = 200_000
+# Settles a node on the grid alone, unless a cell holds so much that it could hide a far better split.
+QUICK_TOLERANCE = 0.05
 
 
 @dataclass
 class _OpenNode:
-    """A leaf that is to be split: the best splits found so far, and the scans to run next."""
+    """A leaf that is to be split: the scans to run next, and the best splits found so far."""
 
     sapling: Sapling
     number: int
+    scans: list[Scan]
     splits: list[Split] = field(default_factory=list)
-    scans: list[Scan] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -55,22 +60,23 @@ class TreeLearner:
         self, data: TrainingData, sets: Sequence[TrainingSet], earlier: Sequence[TreeModel] = ()
     ) -> list[TreeModel]:
         """One tree per set. Splits of an `earlier` tree are kept down to the first dropped feature."""
-        saplings = [Sapling(training) for training in sets]
+        saplings = [Sapling(training, self._skips_grid(training, sets)) for training in sets]
         waiting = [
             node
             for sapling, before in zip(saplings, earlier or [None] * len(sets), strict=True)
             for node in self._open(sapling, ROOT, before)
         ]
-        nodes_per_pass = max(1, CELLS_PER_PASS // cells_per_node(data.vocabulary))
         while waiting:
-            waiting = self._advance(data, waiting[:nodes_per_pass]) + waiting[nodes_per_pass:]
+            cells = (sum(grid_cells(scan, data.vocabulary) for scan in node.scans) for node in waiting[:NODES_PER_PASS])
+            n_taken = max(1, bisect_right(list(accumulate(cells)), CELLS_PER_PASS))
+            waiting = self._advance(data, waiting[:n_taken]) + waiting[n_taken:]
         return [TreeModel(sapling.training.fills, dict(sorted(sapling.nodes.items()))) for sapling in saplings]
 
     def best_splits(self, data: TrainingData, training: TrainingSet) -> dict[Feature, Split | None]:
         """For each feature its best split of all rows, or `None` if no split leaves enough on both sides."""
-        sapling = Sapling(training)
+        sapling = Sapling(training, self._skips_grid(training, [training]))
         found = {feature: [] for feature in training.features}
-        scans = first_scans(sapling, ROOT, self._searches_directly(sum(training.class_counts)))
+        scans = first_scans(sapling, ROOT)
         while scans:
             outcomes = run_scans(data, scans, self.min_leaf, every_category=True)
             for split in (split for outcome in outcomes for split in outcome.splits):
@@ -78,8 +84,9 @@ class TreeLearner:
             scans = [closer for s, o in zip(scans, outcomes) for closer in self._closer_look(s, o, o.splits)]
         return {feature: sapling.best_of(splits) for feature, splits in found.items()}
 
-    def _searches_directly(self, n_rows: int) -> bool:
-        return self.tolerance == 0 and n_rows <= DIRECT_SEARCH_ROWS
+    def _skips_grid(self, training: TrainingSet, forest: Sequence[TrainingSet]) -> bool:
+        in_small_exact_forest = self.tolerance == 0 and sum(other.n_rows for other in forest) <= SMALL_FOREST_ROWS
+        return training.n_rows <= SMALL_TREE_ROWS or in_small_exact_forest
 
     def _may_split(self, number: int, counts: Sequence[int]) -> bool:
         is_mixed = max(counts) < sum(counts)
@@ -98,7 +105,7 @@ class TreeLearner:
             for child in sapling.split(number, known.feature, known.threshold, left_counts):
                 yield from self._open(sapling, child, earlier)
         elif self._may_split(number, sapling.counts(number)):
-            yield _OpenNode(sapling, number)
+            yield _OpenNode(sapling, number, first_scans(sapling, number))
 
     def _closer_look(self, scan: Scan, outcome: Outcome, rivals: Sequence[Split]) -> Iterator[Scan]:
         """The scan again, value by value in its open range, if it might beat the rivals there."""
@@ -109,9 +116,6 @@ class TreeLearner:
 
     def _advance(self, data: TrainingData, nodes: Sequence[_OpenNode]) -> list[_OpenNode]:
         """Make one pass, split the nodes that it settles, and return the nodes that are open after it."""
-        by_value = self._searches_directly(sum(sum(node.sapling.counts(node.number)) for node in nodes))
-        for node in nodes:
-            node.scans = node.scans or first_scans(node.sapling, node.number, by_value)
         outcomes = iter(run_scans(data, [scan for node in nodes for scan in node.scans], self.min_leaf))
 
         still_open = []

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aquagrade.operators import ordering
 from aquagrade.water import CLASSES
 
 COUNTS = tuple(f"n_{label}" for label in CLASSES)
@@ -31,8 +32,8 @@ class Routes(NamedTuple):
 class ColumnRequest(NamedTuple):
     """How one column is counted in one tree. The arrays are indexed by node number.
 
-    `grid_start` is the node's first cell in the task's tally, or -1 if no grid is wanted. Values from
-    `low` to `high` are counted one by one under `exact_scan`.
+    `grid_start` is the node's first cell in the task's tally, or -1 if no grid is wanted; the node's cells
+    are 2^`coarseness` of the column's. Values from `low` to `high` are counted one by one for `exact_scan`.
     """
 
     column: int
@@ -40,6 +41,7 @@ class ColumnRequest(NamedTuple):
     cell_width: float
     n_cells: int
     grid_start: np.ndarray
+    coarseness: np.ndarray
     exact_scan: np.ndarray
     low: np.ndarray
     high: np.ndarray
@@ -54,6 +56,13 @@ class TreeRequest(NamedTuple):
     columns: list[ColumnRequest]
 
 
+class GridLayout(NamedTuple):
+    """Each scan's first cell in the tally followed by the tally's size, and the cells not to report."""
+
+    starts: np.ndarray
+    unwanted: np.ndarray
+
+
 def as_matrix(lists: pa.Array) -> np.ndarray:
     """Equally long lists of doubles as a matrix with one column per list; null becomes NaN."""
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1).T
@@ -79,36 +88,37 @@ def pack_blocks(arrays: DataFrame) -> DataFrame:
     return arrays.mapInArrow(pack, "n_rows bigint, block binary")
 
 
-def _cells(scan: np.ndarray, cell: np.ndarray, low: np.ndarray, high: np.ndarray, counts: np.ndarray):
-    return pa.record_batch(
-        [scan, cell.astype(float), low, high, *counts.T], names=["scan", "cell", "low", "high", *COUNTS]
-    )
+def _cells(scan: np.ndarray, cell: np.ndarray, low: np.ndarray, high: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    columns = [scan.astype(np.int32), cell.astype(float), low, high, *counts.T]
+    return pa.record_batch(columns, names=["scan", "cell", "low", "high", *COUNTS])
 
 
 class _GridTally:
     """Class counts and extreme values in the cells of all grids, kept for the length of a task."""
 
-    def __init__(self, scan_starts: np.ndarray):
-        self._scan_starts = scan_starts
-        self._counts = np.zeros(scan_starts[-1] * len(COUNTS), np.int64)
-        self._low = np.full(scan_starts[-1], np.inf)
-        self._high = np.full(scan_starts[-1], -np.inf)
+    def __init__(self, layout: GridLayout):
+        self._layout = layout
+        self._counts = np.zeros(layout.starts[-1] * len(COUNTS), np.int64)
+        self._low = np.full(layout.starts[-1], np.inf)
+        self._high = np.full(layout.starts[-1], -np.inf)
 
     def add(self, request: ColumnRequest, nodes: np.ndarray, values: np.ndarray, labels: np.ndarray) -> None:
         starts = request.grid_start[nodes]
         wanted = starts >= 0
         if not wanted.all():
-            starts, values, labels = starts[wanted], values[wanted], labels[wanted]
+            starts, nodes, values, labels = starts[wanted], nodes[wanted], values[wanted], labels[wanted]
         with np.errstate(over="ignore"):
             steps = (values - request.origin) / request.cell_width
-        cells = starts + steps.clip(0, request.n_cells - 1).astype(np.intp)
+        cells = starts + (steps.clip(0, request.n_cells - 1).astype(np.intp) >> request.coarseness[nodes])
         np.add.at(self._counts, cells * len(COUNTS) + labels, 1)
         np.minimum.at(self._low, cells, values)
         np.maximum.at(self._high, cells, values)
 
     def occupied_cells(self) -> pa.RecordBatch:
-        cells = np.flatnonzero(self._low <= self._high)
-        scans = np.searchsorted(self._scan_starts, cells, side="right") - 1
+        occupied = self._low <= self._high
+        occupied[self._layout.unwanted] = False
+        cells = np.flatnonzero(occupied)
+        scans = np.searchsorted(self._layout.starts, cells, side="right") - 1
         counts = self._counts.reshape(-1, len(COUNTS))[cells]
         return _cells(scans, cells, self._low[cells], self._high[cells], counts)
 
@@ -144,15 +154,14 @@ def _count_block(block: np.ndarray, tree: TreeRequest, tally: _GridTally) -> Ite
             yield _count_exactly(request, nodes, values[request.column], labels)
 
 
-def count_cells(blocks: DataFrame, trees: Sequence[TreeRequest], scan_starts: np.ndarray) -> DataFrame:
+def count_cells(blocks: DataFrame, trees: Sequence[TreeRequest], layout: GridLayout, largest_scan: int) -> DataFrame:
     """(scan, cell, low, high, class counts) for every occupied cell; cells sort as their values do.
 
-    A block's last two columns are the class and the part. `scan_starts` gives each scan's first grid cell,
-    followed by the number of all cells.
+    A block's last two columns are the class and the part. No scan may cover more than `largest_scan` rows.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = _GridTally(scan_starts)
+        tally = _GridTally(layout)
         for batch in batches:
             for n_rows, packed in zip(batch["n_rows"].to_pylist(), batch["block"]):
                 block = np.frombuffer(packed.as_buffer()).reshape(-1, n_rows)
@@ -160,9 +169,10 @@ def count_cells(blocks: DataFrame, trees: Sequence[TreeRequest], scan_starts: np
                     yield from _count_block(block, tree, tally)
         yield tally.occupied_cells()
 
-    schema = f"scan bigint, cell double, low double, high double, {', '.join(f'{n} bigint' for n in COUNTS)}"
-    return (
-        blocks.mapInArrow(count, schema)
-        .groupBy("scan", "cell")
-        .agg(F.expr("min(low) AS low"), F.expr("max(high) AS high"), *(F.expr(f"sum({n}) AS {n}") for n in COUNTS))
-    )
+    schema = f"scan int, cell double, low double, high double, {', '.join(f'{n} bigint' for n in COUNTS)}"
+    per_task = blocks.mapInArrow(count, schema)
+    if largest_scan <= ordering.WINDOW_ROWS:
+        # Every scan fits a task, so one shuffle can serve both this merge and the search that follows.
+        per_task = per_task.repartition("scan")
+    merges = ["min(low) AS low", "max(high) AS high", *(f"sum({n}) AS {n}" for n in COUNTS)]
+    return per_task.groupBy("scan", "cell").agg(*map(F.expr, merges))

@@ -3,19 +3,22 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
-from aquagrade.models.histograms import ColumnRequest, Routes, TreeRequest, count_cells
+from aquagrade.models.histograms import ColumnRequest, GridLayout, Routes, TreeRequest, count_cells
 from aquagrade.models.nodes import INDICATOR_THRESHOLD, ROOT, Node, depth_of
 from aquagrade.models.splits import GAIN_TIE, Candidate, Counts, OpenRange, ScanFacts, examine
 from aquagrade.models.training import TrainingData, TrainingSet
 from aquagrade.operators.encoding import Feature, Vocabulary
 
 # A measurement's grid is centred on its median. The outermost cells take all values beyond it.
-GRID_CELLS = 256
-CELLS_PER_QUARTILE_RANGE = 32
+GRID_CELLS = 1024
+CELLS_PER_QUARTILE_RANGE = 128
+# A node gets about this many cells times the square root of its rows, if that is fewer.
+CELLS_PER_ROOT_OF_ROWS = 4
 
 
 class Split(NamedTuple):
@@ -26,10 +29,11 @@ class Split(NamedTuple):
 
 
 class Sapling:
-    """A tree under construction."""
+    """A tree under construction. If it `skips_grid`, its nodes are searched value by value at once."""
 
-    def __init__(self, training: TrainingSet):
+    def __init__(self, training: TrainingSet, skips_grid: bool):
         self.training = training
+        self.skips_grid = skips_grid
         self.nodes: dict[int, Node] = {}
         self._add_leaf(ROOT, training.class_counts)
 
@@ -62,28 +66,27 @@ class Scan(NamedTuple):
     column: str
     within: OpenRange | None = None
 
+    @property
+    def n_rows(self) -> int:
+        return self.within.n_rows if self.within else sum(self.sapling.counts(self.node))
+
 
 class Outcome(NamedTuple):
     splits: list[Split]
     open_range: OpenRange | None
 
 
-def first_scans(sapling: Sapling, node: int, by_value: bool) -> list[Scan]:
+def first_scans(sapling: Sapling, node: int) -> list[Scan]:
     """A scan over all values of each column that the tree may use."""
     counts = sapling.counts(node)
     everything = OpenRange(-math.inf, math.inf, (0,) * len(counts), sum(counts), math.inf)
     columns = {feature.column: feature.is_indicator for feature in sapling.training.features}
     return [
-        Scan(sapling, node, column, everything if by_value and not categorical else None)
+        Scan(sapling, node, column, everything if sapling.skips_grid and not categorical else None)
         for column, categorical in columns.items()
     ]
 
 
-def cells_per_node(vocabulary: Vocabulary) -> int:
-    """An upper bound on the cells in all grids of one node."""
-    return GRID_CELLS * max(len(vocabulary.columns), 1) + len(vocabulary.codes)
-
-
 def _grid(training: TrainingSet, column: str, vocabulary: Vocabulary) -> tuple[float, float, int]:
     """Origin, cell width and number of cells. Each category code has a cell of its own."""
     if column in vocabulary.categories:
@@ -93,6 +96,34 @@ def _grid(training: TrainingSet, column: str, vocabulary: Vocabulary) -> tuple[f
     return median - width * GRID_CELLS / 2, width, GRID_CELLS
 
 
+def _coarseness(scan: Scan, vocabulary: Vocabulary) -> int:
+    """How many times the column's grid is halved for this node."""
+    if scan.column in vocabulary.categories:
+        return 0
+    return max(0, int(math.log2(GRID_CELLS / (CELLS_PER_ROOT_OF_ROWS * math.sqrt(scan.n_rows)))))
+
+
+def grid_cells(scan: Scan, vocabulary: Vocabulary) -> int:
+    """The cells that every task has to hold for the scan."""
+    if scan.within:
+        return 0
+    return _grid(scan.sapling.training, scan.column, vocabulary)[2] >> _coarseness(scan, vocabulary)
+
+
+def _layout(scans: Sequence[Scan], vocabulary: Vocabulary) -> GridLayout:
+    """All grids end to end. Missing categories and those that a tree may not use are not reported."""
+    starts = np.cumsum([0, *(grid_cells(scan, vocabulary) for scan in scans)])
+
+    @cache
+    def unusable_codes(sapling: Sapling, column: str) -> list[int]:
+        usable = {vocabulary.codes[f] for f in sapling.training.features if f.column == column}
+        return [code for code in range(len(vocabulary.categories[column]) + 1) if code not in usable]
+
+    categorical = [(scan, start) for scan, start in zip(scans, starts.tolist()) if scan.column in vocabulary.categories]
+    unwanted = [start + code for scan, start in categorical for code in unusable_codes(scan.sapling, scan.column)]
+    return GridLayout(starts, np.array(unwanted, np.intp))
+
+
 def _routes(sapling: Sapling, vocabulary: Vocabulary) -> Routes:
     nodes = [sapling.nodes.get(number, Node(())) for number in range(max(sapling.nodes) + 1)]
     column, low, high = map(np.array, zip(*(node.right_branch(vocabulary) for node in nodes)))
@@ -104,15 +135,15 @@ def _column_request(scans: dict[int, Scan], starts: np.ndarray, vocabulary: Voca
     """The request for numbered scans of the same tree and column."""
     sapling, _, column, _ = next(iter(scans.values()))
     size = max(sapling.nodes) + 1
-    grid_start, exact_scan = np.full(size, -1), np.full(size, -1)
+    grid_start, coarseness, exact_scan = np.full(size, -1), np.full(size, 0), np.full(size, -1)
     low, high = np.full(size, np.inf), np.full(size, -np.inf)
     for number, scan in scans.items():
         if scan.within is None:
-            grid_start[scan.node] = starts[number]
+            grid_start[scan.node], coarseness[scan.node] = starts[number], _coarseness(scan, vocabulary)
         else:
             exact_scan[scan.node], low[scan.node], high[scan.node] = number, scan.within.low, scan.within.high
     grid = _grid(sapling.training, column, vocabulary)
-    return ColumnRequest(vocabulary.columns.index(column), *grid, grid_start, exact_scan, low, high)
+    return ColumnRequest(vocabulary.columns.index(column), *grid, grid_start, coarseness, exact_scan, low, high)
 
 
 def _tree_requests(scans: Sequence[Scan], starts: np.ndarray, vocabulary: Vocabulary) -> list[TreeRequest]:
@@ -129,12 +160,14 @@ def _tree_requests(scans: Sequence[Scan], starts: np.ndarray, vocabulary: Vocabu
 
 
 def _facts(scan: Scan, vocabulary: Vocabulary) -> ScanFacts:
-    training, counts = scan.sapling.training, scan.sapling.counts(scan.node)
-    if scan.within is not None:
-        return ScanFacts(counts, scan.within.counts_below, training.class_weights, None, scan.within.n_rows)
-    codes = [vocabulary.codes[f] for f in training.features if f.is_indicator and f.column == scan.column]
-    n_cells = _grid(training, scan.column, vocabulary)[2]
-    return ScanFacts(counts, (0,) * len(counts), training.class_weights, codes or None, n_cells)
+    counts = scan.sapling.counts(scan.node)
+    return ScanFacts(
+        categorical=scan.column in vocabulary.categories,
+        node_counts=counts,
+        counts_below=scan.within.counts_below if scan.within else (0,) * len(counts),
+        class_weights=scan.sapling.training.class_weights,
+        max_cells=scan.n_rows if scan.within else grid_cells(scan, vocabulary),
+    )
 
 
 def _as_split(candidate: Candidate, column: str, vocabulary: Vocabulary) -> Split:
@@ -151,8 +184,9 @@ def run_scans(
     if not scans:
         return []
     facts = [_facts(scan, data.vocabulary) for scan in scans]
-    starts = np.cumsum([0, *(0 if scan.within else fact.max_cells for scan, fact in zip(scans, facts))])
-    cells = count_cells(data.blocks, _tree_requests(scans, starts, data.vocabulary), starts)
+    layout = _layout(scans, data.vocabulary)
+    requests = _tree_requests(scans, layout.starts, data.vocabulary)
+    cells = count_cells(data.blocks, requests, layout, largest_scan=max(scan.n_rows for scan in scans))
     return [
         Outcome([_as_split(c, scan.column, data.vocabulary) for c in found.candidates], found.open_range)
         for scan, found in zip(scans, examine(cells, facts, min_leaf, every_category))

@@ -15,26 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquagrade.functions.classes import per_class
-from aquagrade.functions.literals import double
+from aquagrade.functions.literals import computed_once, constant, double
 from aquagrade.functions.numeric import total
 from aquagrade.operators.ordering import running_totals
-from aquagrade.runtime import collect_bounded, small_table
 from aquagrade.water import CLASSES
 
 # Gains this close are equal.
 GAIN_TIE = 1e-12
-MAX_CONTENDERS = 2_000_000
 
 Counts = tuple[int, ...]
 
 
 class ScanFacts(NamedTuple):
-    """What the cells of a scan do not tell. `codes` lists a categorical column's usable categories."""
+    """What the cells of a scan do not tell."""
 
+    categorical: bool
     node_counts: Counts
     counts_below: Counts
     class_weights: tuple[float, ...]
-    codes: list[int] | None
     max_cells: int
 
 
@@ -61,80 +59,79 @@ class Findings(NamedTuple):
     open_range: OpenRange | None
 
 
-def _gain(left_counts: Sequence[str]) -> str:
-    """Gini gain as the squared departure of the left side from the node's class shares."""
-    left = [f"{count} * unit_{k}" for k, count in zip(CLASSES, left_counts)]
-    size = total(left)
-    departure = total(f"pow({weight} - {size} * share_{k}, 2D)" for k, weight in zip(CLASSES, left))
-    return f"try_divide({departure}, {size} * (1D - {size}))"
-
-
-def _facts_table(cells: DataFrame, scans: Sequence[ScanFacts]) -> DataFrame:
-    """Per scan and class: a row's `unit` of the node's weight, the class's `share` of it, and counts."""
-    rows = []
-    for number, scan in enumerate(scans):
-        node_weight = sum(n * weight for n, weight in zip(scan.node_counts, scan.class_weights))
-        units = [weight / node_weight for weight in scan.class_weights]
-        shares = [n * unit for n, unit in zip(scan.node_counts, units)]
-        rows.append((number, scan.codes, *units, *shares, *scan.node_counts, *scan.counts_below))
-    columns = ("unit_{k} double", "share_{k} double", "total_{k} bigint", "below_{k} bigint")
-    schema = ", ".join(["scan bigint", "codes array<int>", *(c for kind in columns for c in per_class(kind))])
-    return small_table(cells.sparkSession, rows, schema)
-
-
-def _rate_cells(cells: DataFrame, scans: Sequence[ScanFacts], min_leaf: int) -> DataFrame:
-    """Per cell and corner: the `gain` right after the cell, the corner's `bound`, and the scan's `bar`."""
-    sums = dict(zip(per_class("through_{k}"), per_class("n_{k}")))
-    sizes = [scan.max_cells for scan in scans]
-    ordered = running_totals(cells, ["scan"], ["cell"], sums, sizes, following={"next_low": "low"})
-    midpoint = "high / 2D + next_low / 2D"
-    sides = ordered.join(F.broadcast(_facts_table(cells, scans)), "scan").selectExpr(
-        "*",
-        *per_class("IF(codes IS NULL, below_{k} + through_{k}, total_{k} - n_{k}) AS left_{k}"),
-        # The midpoint of neighbouring doubles may be rounded to the upper one, which has to go right.
-        f"IF(codes IS NULL AND {midpoint} < next_low, {midpoint}, high) AS position",
-        "coalesce(array_contains(codes, int(IF(codes IS NULL, 0D, low))), next_low IS NOT NULL) AS splits",
-    )
-    n_cell, n_left, n_node = (total(per_class(count)) for count in ("n_{k}", "left_{k}", "total_{k}"))
-    valid_after = f"splits AND least({n_left}, {n_node} - {n_left}) >= {min_leaf}"
-    valid_inside = f"low < high AND least({n_left}, {n_node} - {n_left} + {n_cell}) > {min_leaf}"
-    rated = sides.selectExpr("*", f"IF({valid_after}, {_gain(per_class('left_{k}'))}, NULL) AS gain")
-    bar = f"coalesce(max(gain) OVER (PARTITION BY scan, slice), 0D) - {double(GAIN_TIE)}"
-    at_corner = per_class("(left_{k} - n_{k} * bit_get(corner, {k}))")
-    return (
-        rated.selectExpr("*", f"{bar} AS bar", f"{valid_inside} AS has_inside")
-        .selectExpr("*", f"explode_outer(IF(has_inside, sequence(0, {2 ** len(CLASSES) - 1}), NULL)) AS corner")
-        .selectExpr("*", f"explode(array({_gain(at_corner)})) AS bound")
-    )
+def _list(template: str) -> str:
+    return ", ".join(per_class(template))
+
+
+def _sum(template: str) -> str:
+    return total(per_class(template))
+
+
+def _gain(left: str) -> str:
+    """The Gini gain of a split that sends `left` rows of class {k} to the left."""
+
+    def purity(count: str) -> str:
+        return f"try_divide({_sum(f'pow({count} * weight_{{k}}, 2D)')}, {_sum(f'{count} * weight_{{k}}')})"
+
+    return f"{purity(f'({left})')} + {purity(f'(total_{{k}} - ({left}))')} - node_purity"
+
+
+_FACT_FIELDS = (
+    f"categorical: boolean, node_purity: double, {_list('weight_{k}: double, total_{k}: bigint, below_{k}: bigint')}"
+)
+
+# Keeps the few rows per scan that matter: the first split at each near-best gain, and the open range.
+# Positions and counts rise together, so their minima all belong to the same split.
+_CONTENDERS = f"""
+WITH sides AS (
+  SELECT *,
+    {_list("IF(categorical, total_{k} - n_{k}, below_{k} + through_{k}) AS left_{k}")},
+    high / 2D + next_low / 2D AS midpoint
+  FROM {{cells}}
+), rated AS (
+  SELECT *,
+    -- The midpoint of neighbouring doubles may come out as the upper one, which has to go right.
+    IF(NOT categorical AND midpoint < next_low, midpoint, high) AS position,
+    IF((categorical OR next_low IS NOT NULL)
+         AND least({_sum("left_{k}")}, {_sum("total_{k} - left_{k}")}) >= {{min_leaf}},
+       {_gain("left_{k}")}, NULL) AS gain,
+    low < high AND least({_sum("left_{k}")}, {_sum("total_{k} - left_{k} + n_{k}")}) > {{min_leaf}} AS has_inside
+  FROM sides
+), compared AS (
+  SELECT *,
+    IF(categorical AND {{every_category}}, -1D,
+       coalesce(max(gain) OVER (PARTITION BY scan, slice), 0D) - {double(GAIN_TIE)}) AS bar
+  FROM rated
+)
+SELECT scan,
+  max(IF(gain >= bar, gain, NULL)) AS gain,
+  min(position) AS position,
+  array({_list("min(left_{k})")}) AS left_counts,
+  max(IF(bound >= bar, bound, NULL)) AS bound,
+  min(IF(bound >= bar, low, NULL)) AS low,
+  max(IF(bound >= bar, high, NULL)) AS high,
+  array({_list("min(IF(bound >= bar, left_{k} - n_{k}, NULL))")}) AS counts_below,
+  max(IF(bound >= bar, {_sum("left_{k}")}, NULL)) AS n_through
+FROM compared
+LATERAL VIEW OUTER explode(IF(has_inside, sequence(0, {2 ** len(CLASSES) - 1}), NULL)) AS corner
+LATERAL VIEW {computed_once(_gain("left_{k} - n_{k} * bit_get(corner, {k})"))} AS bound
+WHERE gain >= bar OR bound >= bar
+GROUP BY scan, IF(categorical, cell, NULL), IF(gain >= bar, floor(gain / {double(GAIN_TIE / 1000)}), NULL)
+"""
 
 
-def _contenders(rated: DataFrame, every_category: bool) -> DataFrame:
-    """The few rows per scan that matter: the first split of each near-best gain, and the open range."""
-    contends = "(gain >= bar OR (codes IS NOT NULL AND gain IS NOT NULL))" if every_category else "gain >= bar"
-    is_open = "FILTER (WHERE bound >= bar)"
-    return (
-        rated.where(f"{contends} OR bound >= bar")
-        .groupBy(
-            "scan",
-            F.expr("IF(codes IS NULL, NULL, low)"),
-            F.expr(f"IF({contends}, floor(gain / {double(GAIN_TIE / 1000)}), NULL) AS level"),
-        )
-        # Positions and counts rise together, so their minima all belong to the first split.
-        .agg(
-            F.expr("min(position) AS position"),
-            F.expr("max(gain) AS gain"),
-            F.expr(f"array({', '.join(per_class('min(left_{k})'))}) AS left_counts"),
-            F.expr(f"min(low) {is_open} AS low"),
-            F.expr(f"max(high) {is_open} AS high"),
-            F.expr(f"array({', '.join(per_class('min(left_{k} - n_{k}) ' + is_open))}) AS counts_below"),
-            F.expr(f"max({total(per_class('left_{k}'))}) {is_open} AS n_through"),
-            F.expr(f"max(bound) {is_open} AS bound"),
-        )
-    )
+def _facts(scan: ScanFacts) -> dict:
+    """The facts under the names that the SQL uses, with the weights scaled so that the node weighs 1."""
+    node_weight = sum(n * weight for n, weight in zip(scan.node_counts, scan.class_weights))
+    facts = {"categorical": scan.categorical, "node_purity": 0.0}
+    for k, n, below, weight in zip(CLASSES, scan.node_counts, scan.counts_below, scan.class_weights):
+        facts |= {f"weight_{k}": weight / node_weight, f"total_{k}": n, f"below_{k}": below}
+        facts["node_purity"] += (n * weight / node_weight) ** 2
+    return facts
 
 
 def _findings(rows: list) -> Findings:
-    candidates = [Candidate(r.position, r.gain, tuple(r.left_counts)) for r in rows if r.level is not None]
+    candidates = [Candidate(r.position, r.gain, tuple(r.left_counts)) for r in rows if r.gain is not None]
     unsettled = [row for row in rows if row.bound is not None]
     if not unsettled:
         return Findings(candidates, None)
@@ -148,8 +145,17 @@ def examine(
     cells: DataFrame, scans: Sequence[ScanFacts], min_leaf: int, every_category: bool = False
 ) -> list[Findings]:
     """Per scan, its best splits that leave `min_leaf` rows on each side, and the range still open."""
-    contenders = _contenders(_rate_cells(cells, scans, min_leaf), every_category)
+    sums = dict(zip(per_class("through_{k}"), per_class("n_{k}")))
+    sizes = [scan.max_cells for scan in scans]
+    ordered = running_totals(cells, ["scan"], ["cell"], sums, sizes, following={"next_low": "low"})
+    facts = constant([[_facts(scan)] for scan in scans], f"array<array<struct<{_FACT_FIELDS}>>>")
+    contenders = cells.sparkSession.sql(
+        _CONTENDERS,
+        cells=ordered.select("*", F.inline(F.get(facts, "scan"))),
+        min_leaf=min_leaf,
+        every_category=every_category,
+    )
     by_scan = defaultdict(list)
-    for row in collect_bounded(contenders, MAX_CONTENDERS, "equally good splits"):
+    for row in contenders.collect():
         by_scan[row.scan].append(row)
     return [_findings(by_scan[number]) for number in range(len(scans))]

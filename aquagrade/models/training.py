@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,12 +38,16 @@ class TrainingSet:
     class_counts: tuple[int, ...]
     quartiles: Mapping[str, tuple[float, ...]]
 
+    @property
+    def n_rows(self) -> int:
+        return sum(self.class_counts)
+
     @property
     def fills(self) -> dict[Feature, float]:
         """The median of each measurement, and 0 for each indicator."""
         return {f: 0.0 if f.is_indicator else self.quartiles[f.column][1] for f in self.features}
 
-    @property
+    @cached_property
     def class_weights(self) -> tuple[float, ...]:
         return balanced_class_weights(self.class_counts)
 
@@ -114,7 +119,7 @@ def training_data(
     columns = measurements + categories
     rows = rows.selectExpr(*map(quoted, columns), LABEL, f"int({part}) AS {PART}")
     sets = tuple(_profile(rows, choices, measurements, categories))
-    if not any(sum(chosen.class_counts) for chosen in sets):
+    if not any(chosen.n_rows for chosen in sets):
         raise ValueError("There are no rows to learn from")
     vocabulary = Vocabulary.in_order((feature for chosen in sets for feature in chosen.features), columns)
     if len(vocabulary.codes) > MAX_CATEGORIES:

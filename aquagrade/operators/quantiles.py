@@ -73,7 +73,7 @@ def exact_quantiles(
 
     cell_key = ["pool", "feature", "cell"]
     wanted_cells = F.broadcast(small_table(rows.sparkSession, wanted, cells.schema).drop("n"))
-    nearby = values.join(wanted_cells.select("feature", "cell"), ["feature", "cell"], "left_semi")
+    nearby = values.where(f"cell IN ({', '.join(map(str, {row.cell for row in wanted}))})")
     distinct = join_groups(count_by(nearby, "feature", "cell", "value"), wanted_cells, cell_key)
     ranked = running_totals(distinct, cell_key, ["value"], {"through": "n"}, [cell.n for cell in wanted])
     neighbours = ranked.selectExpr(

@@ -7,7 +7,7 @@ the table is never sorted or shuffled, and the outcome does not depend on row or
 
 import math
 from bisect import bisect_right
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aquagrade.functions.literals import constant, quoted
+from aquagrade.functions.literals import computed_once, constant, quoted
 from aquagrade.functions.numeric import total
 from aquagrade.operators.ordering import running_totals
 from aquagrade.runtime import collect_bounded
@@ -28,6 +28,7 @@ HOLDOUT_FOLD = 0
 BUCKET_BITS = 8
 
 _BUCKETS = range(-(2 ** (BUCKET_BITS - 1)), 2 ** (BUCKET_BITS - 1))
+_HASHES_TYPE = "struct<_draw: bigint, _tiebreak: bigint>"
 _DRAW_COLUMNS = ("_draw", "_tiebreak", "_bucket")
 
 
@@ -110,7 +111,7 @@ class _RandomOrder:
         index = bisect_right(starts, rank) - 1
         return _Place(label, _BUCKETS[index], rank - starts[index] + 1)
 
-    def _hashes_at(self, places: set[_Place]) -> dict[_Place, tuple[int, int]]:
+    def _hashes_at(self, places: set[_Place]) -> dict[_Place, dict[str, int]]:
         """Put only the buckets of these places in order, and read the hashes there."""
         if not places:
             return {}
@@ -122,7 +123,7 @@ class _RandomOrder:
             f"({LABEL} = {p.label} AND _bucket = {p.bucket} AND position = {p.position})" for p in places
         )
         found = {
-            (row[LABEL], row["_bucket"], row.position): (row["_draw"], row["_tiebreak"])
+            (row[LABEL], row["_bucket"], row.position): {"_draw": row["_draw"], "_tiebreak": row["_tiebreak"]}
             for row in collect_bounded(ranked.where(wanted), len(places), "cuts")
         }
         return {place: found[place.label, place.bucket, place.position] for place in places}
@@ -133,14 +134,13 @@ class _RandomOrder:
             [self._place(label, rank) for rank in accumulate(sizes[:-1]) if rank < self.class_counts[label]]
             for label, sizes in enumerate(part_sizes)
         ]
-        is_past = {
-            place: f"int(_draw > {draw}L OR (_draw = {draw}L AND _tiebreak >= {tiebreak}L))"
-            for place, (draw, tiebreak) in self._hashes_at({p for places in cuts for p in places}).items()
-        }
-        branches = " ".join(
-            f"WHEN {label} THEN {total(is_past[place] for place in places)}" for label, places in enumerate(cuts)
+        hashes = self._hashes_at({place for places in cuts for place in places})
+        own_cuts = by_class([[hashes[place] for place in places] for places in cuts], f"array<{_HASHES_TYPE}>")
+        passed = total(
+            f"coalesce(int(struct(_draw, _tiebreak) >= get(_cuts, {i})), 0)" for i in range(max(map(len, cuts)))
         )
-        return self._rows.selectExpr("*", f"CASE {LABEL} {branches} END AS _part").drop(*_DRAW_COLUMNS)
+        parted = self._rows.withColumn("_cuts", own_cuts).selectExpr("*", f"{computed_once(passed)} AS _part")
+        return parted.drop("_cuts", *_DRAW_COLUMNS)
 
     def head(self, size: int) -> DataFrame:
         """The first rows of each class, numbered by `slot`."""

@@ -16,7 +16,7 @@ from aquagrade.functions.csv_fields import (
     without_byte_order_mark,
     without_carriage_return,
 )
-from aquagrade.functions.literals import constant
+from aquagrade.functions.literals import computed_once, constant
 from aquagrade.functions.parsing import is_missing, is_number, is_whole_number, to_number, to_year, unless_missing
 from aquagrade.operators.reshape import join_lookup
 from aquagrade.runtime import checkpointed, spread
@@ -83,8 +83,7 @@ class Delivery:
         data_lines = (
             placed.where("line_no > header_no")
             .withColumn("text", F.expr(without_carriage_return("line_text")))
-            # As a generator's output the split is made once; as a plain column every filter would repeat it.
-            .withColumn("fields", F.expr(f"explode(array({split_fields('text')}))"))
+            .withColumn("fields", F.expr(computed_once(split_fields("text"))))
             .withColumn("condition", F.expr(condition))
         )
         return cls(layouts, data_lines)
@@ -98,7 +97,8 @@ class Delivery:
             *LINE_KEY, *(f"get(fields, get(positions, {i})) AS {name}" for i, name in enumerate(RECORD_TYPES))
         )
         typed = (f"{_READERS[data_type](name)} AS {name}" for name, data_type in RECORD_TYPES.items())
-        return picked.selectExpr(*LINE_KEY, *typed)
+        # A generator gets a method of its own; with the picking it would be too long for the JIT compiler.
+        return picked.selectExpr(f"inline(array(struct({', '.join([*LINE_KEY, *typed])})))")
 
     def rejects(self) -> DataFrame:
         """Every other non-empty data line, as delivered, with the `reason`."""
