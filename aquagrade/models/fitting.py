@@ -1,19 +1,22 @@
 """Fitting models to all given samples, without holding any out."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from aquagrade.functions.literals import quoted
 from aquagrade.models.base import Learner, Model
 from aquagrade.models.training import training_data
-from aquagrade.operators.encoding import learn_vocabulary
+from aquagrade.operators.encoding import Feature, learn_vocabulary
 from aquagrade.runtime import persisted
 from aquagrade.water import CATEGORIES
 
 
-def fit_model(samples: DataFrame, learner: Learner) -> Model:
-    """Learn vocabulary, medians, class weights and a model from labelled inputs."""
+def fit_model(samples: DataFrame, learner: Learner, features: Collection[Feature] | None = None) -> Model:
+    """Learn vocabulary, medians, class weights and a model from labelled inputs, by default with all features."""
     with persisted(samples) as rows, training_data(rows) as data:
-        return learner.fit(data, data.sets)[0]
+        [everything] = data.sets
+        return learner.fit(data, [everything if features is None else everything.restricted_to(features)])[0]
 
 
 def fit_per_group(samples: DataFrame, column: str, learner: Learner) -> dict[str, Model]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aquagrade.functions.classes import PREDICTION, PROBABILITIES, per_class
 from aquagrade.functions.numeric import NEGLIGIBLE
 from aquagrade.models.fitting import fit_model, fit_per_group
-from aquagrade.models.growing import QUICK_TOLERANCE, TreeLearner
+from aquagrade.models.growing import TreeLearner
 from aquagrade.models.search import Split
 from aquagrade.models.training import training_data
 from aquagrade.models.tree import TreeModel
@@ -18,6 +18,8 @@ from aquagrade.runtime import persisted, scratch_folder, small_table
 from aquagrade.sources.saved_models import load_models, save_models
 from aquagrade.water import CATEGORIES, LABEL, MEASUREMENTS, READING_KEY, SAMPLE_KEY
 
+SPLIT_GAIN_ERROR = 0.005
+
 _NODE_SCHEMA = f"node int, feature string, threshold double, n_rows bigint, {', '.join(per_class('proba_{k} double'))}"
 
 
@@ -54,7 +56,7 @@ def gini_best_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_gini_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every measurement, a threshold whose true gain is proven to be within 0.005 of the best."""
     samples = training_samples(spark, data_dir).drop(*CATEGORIES)
-    splits = _best_splits(samples, TreeLearner(tolerance=QUICK_TOLERANCE))
+    splits = _best_splits(samples, TreeLearner(tolerance=SPLIT_GAIN_ERROR))
     return splits.select("feature", "n", "threshold", "n_left", "gain")
 
 

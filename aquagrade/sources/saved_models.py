@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from aquagrade.models.linear import LinearModel
 from aquagrade.models.nodes import Node
@@ -23,30 +23,36 @@ LINEAR_SCHEMA = (
 )
 
 
-def _from_row(row: Row) -> TreeModel | LinearModel:
-    fills = {Feature.named(feature.name): feature.fill for feature in row.features}
-    if "nodes" not in row:
-        coefficients = {Feature.named(feature.name): tuple(feature.coefs) for feature in row.features}
-        return LinearModel(fills, coefficients, tuple(row.intercepts))
+def from_record(record: dict) -> TreeModel | LinearModel:
+    """A model from plain lists and dicts that are laid out as a row of its table."""
+    listed = {Feature.named(entry["name"]): entry for entry in record["features"]}
+    fills = {feature: entry["fill"] for feature, entry in listed.items()}
+    if "intercepts" in record:
+        coefficients = {feature: tuple(entry["coefs"]) for feature, entry in listed.items()}
+        return LinearModel(fills, coefficients, tuple(record["intercepts"]))
     nodes = {
-        node.node: Node(tuple(node.weights), node.feature and Feature.named(node.feature), node.threshold)
-        for node in sorted(row.nodes, key=lambda node: node.node)
+        n["node"]: Node(tuple(n["weights"]), n["feature"] and Feature.named(n["feature"]), n["threshold"])
+        for n in record["nodes"]
     }
-    return TreeModel(fills, nodes)
+    return TreeModel(fills, dict(sorted(nodes.items())))
 
 
-def _to_row(name: str, model: TreeModel | LinearModel) -> tuple:
+def to_record(model: TreeModel | LinearModel) -> dict:
+    """The inverse of `from_record`."""
     if isinstance(model, LinearModel):
-        features = [(f.name, fill, model.coefficients[f]) for f, fill in model.fills.items()]
-        return name, features, model.intercepts
-    nodes = [(number, n.feature and n.feature.name, n.threshold, n.weights) for number, n in model.nodes.items()]
-    return name, [(feature.name, fill) for feature, fill in model.fills.items()], nodes
+        features = [{"name": f.name, "fill": fill, "coefs": model.coefficients[f]} for f, fill in model.fills.items()]
+        return {"features": features, "intercepts": model.intercepts}
+    nodes = [
+        {"node": number, "feature": n.feature and n.feature.name, "threshold": n.threshold, "weights": n.weights}
+        for number, n in model.nodes.items()
+    ]
+    return {"features": [{"name": f.name, "fill": fill} for f, fill in model.fills.items()], "nodes": nodes}
 
 
 def models_from_table(table: DataFrame) -> dict[str, TreeModel | LinearModel]:
     """The trees or linear models of a table, in the order of their names."""
     rows = sorted(collect_bounded(table, MAX_MODELS, "saved models"), key=lambda row: row.model_name)
-    return {row.model_name: _from_row(row) for row in rows}
+    return {row.model_name: from_record(row.asDict(recursive=True)) for row in rows}
 
 
 def save_models(spark: SparkSession, models: Mapping[str, TreeModel | LinearModel], location: str) -> None:
@@ -56,7 +62,8 @@ def save_models(spark: SparkSession, models: Mapping[str, TreeModel | LinearMode
         raise ValueError("Expected one or more models of the same kind")
     schema = TREE_SCHEMA if kinds == {TreeModel} else LINEAR_SCHEMA
     with VersionedFolder(spark, location).new_version() as path:
-        small_table(spark, [_to_row(*named) for named in models.items()], schema).write.parquet(path)
+        rows = [(name, *to_record(model).values()) for name, model in models.items()]
+        small_table(spark, rows, schema).write.parquet(path)
 
 
 def load_models(spark: SparkSession, location: str) -> dict[str, TreeModel | LinearModel]:

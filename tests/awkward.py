@@ -135,7 +135,7 @@ def random_nodes(rng: random.Random, depth: int, n_classes: int = 3, number: int
     """A saved tree's nodes, with repeated features, contradictory paths and indicators that never split."""
     if depth == 0 or (number > 3 and rng.random() < 0.3):
         weights = [rng.choice([1.0, 2.5]), *(rng.choice([0.0, 1.0, 2.5, 9.0]) for _ in range(n_classes - 1))]
-        return [{"node": number, "weights": weights + [0.0] * (3 - n_classes)}]
+        return [{"node": number, "feature": None, "threshold": None, "weights": weights + [0.0] * (3 - n_classes)}]
     left, right = (random_nodes(rng, depth - 1, n_classes, 2 * number + side) for side in (0, 1))
     feature = rng.choice([*_THRESHOLDS, *_INDICATORS])
     threshold = float(rng.choice(_THRESHOLDS.get(feature, [0.5, 0.5, 0.5, 0, 1, -1])))
