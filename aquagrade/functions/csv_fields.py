@@ -10,7 +10,7 @@ WELL_QUOTED_PATTERN = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 # One field with the comma after it; the group leaves out the enclosing quotes.
 FIELD_TEXT_PATTERN = f'"?+((?<="){_QUOTED_TEXT}|[^,]*+)"?+,'
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def without_carriage_return(line: str) -> str:

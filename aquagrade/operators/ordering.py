@@ -85,8 +85,8 @@ def rank_by_size(groups: DataFrame, name: str, size: str = "n") -> DataFrame:
     After a distributed sort each task numbers its own rows, which are then shifted by the sizes of the
     tasks before it.
     """
-    in_order = groups.orderBy(F.desc(size), name)
-    numbered = checkpointed(in_order.selectExpr("*", "spark_partition_id() AS _task", "monotonically_increasing_id() AS _id"))
+    places = {"_task": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    numbered = checkpointed(groups.orderBy(F.desc(size), name).withColumns(places))
     tasks = numbered.groupBy("_task").agg(F.expr("min(_id) AS first_id"), F.expr("count(*) AS n"))
     shifts, n_before = [0] * numbered.rdd.getNumPartitions(), 0
     for task, first_id, n in sorted(collect_bounded(tasks, len(shifts), "tasks")):

@@ -42,7 +42,7 @@ bare_lines AS (
   SELECT *, list_has_all(names, {list(LABEL_INPUTS)}) AS usable
   FROM (
     SELECT *, list_transform(titles, lambda title: MAP {CSV_TITLES}[title]) AS names
-    FROM (SELECT file_id, coalesce(CASE WHEN line != '' THEN fields END, []) AS titles FROM split_lines WHERE is_header))
+    FROM (SELECT file_id, coalesce(if(line = '', NULL, fields), []) AS titles FROM split_lines WHERE is_header))
 ), data_lines AS (
   SELECT *, CASE WHEN line = '' THEN 'empty' WHEN fields IS NULL THEN 'bad_quoting'
     WHEN len(fields) > len(titles) THEN 'too_long' WHEN len(fields) < len(titles) THEN 'short'

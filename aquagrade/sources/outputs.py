@@ -46,7 +46,8 @@ def read_outputs(spark: SparkSession, location: str, schema: StructType) -> Data
 
 def write_holdout_predictions(log: DataFrame, location: str) -> None:
     """Write logged holdouts to one output per model and variant, as in `test_pred_proba_reduced_linear_model`."""
-    name = "concat('test_pred_proba_', IF(variant_name = 'reduced', 'reduced_', ''), replace(lower(model_name), ' ', '_'))"
+    variant = "IF(variant_name = 'reduced', 'reduced_', '')"
+    name = f"concat('test_pred_proba_', {variant}, replace(lower(model_name), ' ', '_'))"
     holdouts = with_prediction(log.where(f"fold = {HOLDOUT_FOLD}")).withColumn(OUTPUT, F.expr(name))
     write_outputs(holdouts.select(*StructType.fromDDL(_PREDICTIONS_SCHEMA).names), location)
 

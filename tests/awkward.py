@@ -14,11 +14,11 @@ from aquagrade.water import CSV_TITLES, MEASUREMENTS, RECORD_TYPES, TEXT_MEASURE
 
 # The last two water bodies sort differently by code point and by UTF-16 unit.
 WATER_BODIES = ["POND", "Pond", "POND ", "a.b", 'say "x", y', "back`tick\\", "two\nlines", "Ａ", "\U0001f30a"]
-STATES = ["NORTH", "NORTH", "NORTH", "ÉST", "ÉST", "D'OR", "-", "${x} {0}", "water_body_POND"]
+STATES = ["NORTH", "NORTH", "NORTH", "ÉST", "E\u0301ST", "D'OR", "-", "${x} {0}", "water_body_POND"]
 GAPS = [None, "", "NA", "None"]
 ODD_TEXT = [
     *GAPS, "BDL", "bdl", "BDL ", " 5 ", "\t7\n", "5.", ".5", "+4", "5E+3", "1e999", "inf", "-Infinity", "NAN",
-    "1d", "2f", "0x10", "1_000", "1,600", "<1", "７", "-", " ", "5 ", "1e", "-0",
+    "1d", "2f", "0x10", "1_000", "1,600", "<1", "７", "-", " ", "5\u00a0", "1e", "-0",
 ]
 ODD_DOUBLES = [None, math.nan, math.inf, -math.inf, -9.0, -0.0, 0.0, 295.0]
 START = datetime(2022, 12, 31, 23, 59, 59, tzinfo=UTC)
@@ -93,7 +93,7 @@ def _csv_lines(rng: random.Random) -> list[dict]:
     reordered = file(everything[::-1], 40, csv.QUOTE_ALL)
     files = [
         plain + damage + plain[:2],
-        [f"{line}\r" for line in [f"﻿{reordered[0]}", *reordered[1:], f"﻿{reordered[0]}"]],
+        [f"{line}\r" for line in [f"\ufeff{reordered[0]}", *reordered[1:], f"\ufeff{reordered[0]}"]],
         file(["Remark", "ph_min", "ph_max", "do_min", "bod_max", "coliform_max", "ph - min", ""], 20),
         [f"{plain[0]},pH - Min,Conductivity (µmho/cm) - Min", *(f"{line},1,2" for line in plain[1:9])],
         file([name for name in everything if name != "bod_max"], 5),

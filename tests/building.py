@@ -15,6 +15,7 @@ LABELLED_SCHEMA = ", ".join(
 DRINKABLE = {"ph_min": 7.0, "ph_max": 8.0, "do_min": "7", "bod_max": "1", "coliform_max": "10"}
 TREATABLE = DRINKABLE | {"coliform_max": "500"}
 POLLUTED = DRINKABLE | {"do_min": "1"}
+HEADER = "pH - Min,pH - Max,Dissolved - Min,BOD (mg/L) - Max,Total Coliform (MPN/100ml) - Max,Type Water Body"
 
 
 def frame(spark: SparkSession, records: Iterable[dict], schema: str) -> DataFrame:

@@ -151,5 +151,6 @@ def test_cardinality_estimates_are_close(spark, medium_dir):
     assert len(estimates) == 5
     for name, n_present, n_distinct in estimates:
         value = present(f"{name}::VARCHAR")
-        [exact] = run_sql(f"SELECT count({value}) n, count(DISTINCT {value}) d FROM water_samples", medium_dir).to_pylist()
+        counts = f"SELECT count({value}) AS n, count(DISTINCT {value}) AS d FROM water_samples"
+        [exact] = run_sql(counts, medium_dir).to_pylist()
         assert (n_present, n_distinct) == (exact["n"], pytest.approx(exact["d"], rel=0.05))
