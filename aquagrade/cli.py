@@ -17,7 +17,7 @@ from aquagrade.plans.modelling import LEARNERS, LINEAR_NAME, TREE_NAME, Modellin
 from aquagrade.plans.study import run_study
 from aquagrade.sources.deliveries import LINE_KEY, Delivery
 from aquagrade.sources.saved_models import load_models, save_models
-from aquagrade.sources.text_files import number_lines, read_text_files
+from aquagrade.sources.text_files import join_wrapped_lines, number_lines, read_text_files
 from aquagrade.sources.versions import VersionedFolder
 
 SHOWN_ROWS = 60
@@ -25,7 +25,8 @@ MODEL_NAMES = {"tree": TREE_NAME, "linear": LINEAR_NAME}
 
 
 def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return number_lines(read_text_files(spark, args.csv))
+    lines = number_lines(read_text_files(spark, args.csv))
+    return join_wrapped_lines(lines) if args.multiline else lines
 
 
 def _learners(args: argparse.Namespace) -> dict:
@@ -94,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     csv, readings, output, learning, experiment = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     tree = LEARNERS[TREE_NAME]
     csv.add_argument("csv", help="a CSV file of samples, or a folder or pattern of such files")
+    csv.add_argument("--multiline", action="store_true", help="let quoted fields run over several lines")
     readings.add_argument("readings", help="a Parquet table of field readings")
     readings.add_argument("--model", choices=MODEL_NAMES, default="tree", help="the saved model to use")
     output.add_argument("output", help="the study's folder")

@@ -36,7 +36,9 @@ def is_whole_number(text: str) -> str:
 
 def to_number(text: str) -> str:
     """The double that the text spells, or null. Never NaN."""
-    return f"IF({is_number(text)}, try_cast({text} AS double), NULL)"
+    # Most cells are spared the pattern: with no room for padding, a suffix or "0x", the cast is strict enough.
+    is_plain = f"({text} >= '1' OR startswith({text}, '0.')) AND contains('0123456789', substring({text}, -1))"
+    return f"IF({is_plain} OR {is_number(text)}, try_cast({text} AS double), NULL)"
 
 
 def to_year(text: str) -> str:

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquagrade.functions.classes import per_class, probability_of
-from aquagrade.functions.literals import constant, double, quoted
-from aquagrade.functions.numeric import NEGLIGIBLE
+from aquagrade.functions.literals import constant, quoted
 from aquagrade.models.base import Model, shared_vocabulary
 from aquagrade.models.linear import LinearModel, feature_means
 from aquagrade.models.nodes import ROOT
-from aquagrade.models.shapley import shapley_values
+from aquagrade.models.shapley import DIGEST_SIZE, shapley_values
 from aquagrade.models.tree import TreeModel
 from aquagrade.operators.encoding import Feature, Vocabulary
 from aquagrade.water import CLASSES
@@ -58,32 +57,25 @@ def summarise_explanations(rows: DataFrame, trees: Mapping[str, TreeModel], key:
             "explained_class": tree.explained_class,
             "base_value": tree.nodes[ROOT].probabilities[tree.explained_class],
             "_names": [feature.name for feature in tree.used_features],
-            "_start": 1 + sum(game.n_features for game in games[:number]),
         }
         for number, (name, tree) in enumerate(trees.items())
     ]
     per_tree = _once_per(
-        rows.withColumn("_shap", shapley_values(vocabulary.coded_array(rows), games)),
+        rows.withColumn("_digests", shapley_values(vocabulary.coded_array(rows), games, digest=True)),
         entries,
-        "_model_no: int, model_name: string, explained_class: int, base_value: double,"
-        " _names: array<string>, _start: int",
+        "_model_no: int, model_name: string, explained_class: int, base_value: double, _names: array<string>",
     )
-    own_values = (
-        TreeModel.predict_each(per_tree, models, "_model_no")
-        .withColumn("_shap", F.expr("slice(_shap, _start, size(_names))"))
-        .withColumn("_bar", F.expr(f"greatest(array_max(_shap), -array_min(_shap)) - {double(NEGLIGIBLE)}"))
-        .withColumn("_top", F.expr("int(array_position(transform(_shap, s -> abs(s) >= _bar), true)) - 1"))
-    )
-    return own_values.selectExpr(
+    top, top_shap, positive, negative = (f"_digests[_model_no * {DIGEST_SIZE} + {i}]" for i in range(DIGEST_SIZE))
+    return TreeModel.predict_each(per_tree, models, "_model_no").selectExpr(
         "model_name",
         *map(quoted, key),
         "explained_class",
         "base_value",
         f"{probability_of('explained_class')} AS proba",
-        "get(_names, _top) AS top_feature",
-        "get(_shap, _top) AS top_shap",
-        "aggregate(_shap, 0D, (sum, s) -> sum + greatest(s, 0D)) AS positive_sum",
-        "aggregate(_shap, 0D, (sum, s) -> sum + least(s, 0D)) AS negative_sum",
+        f"get(_names, int({top})) AS top_feature",
+        f"{top_shap} AS top_shap",
+        f"{positive} AS positive_sum",
+        f"{negative} AS negative_sum",
     )
 
 

@@ -101,7 +101,7 @@ class LinearLearner:
 
     penalty: float = 1e-4
     max_iterations: int = 100
-    convergence: float = 1e-4
+    convergence: float = 5e-3
 
     def fit(
         self, data: TrainingData, sets: Sequence[TrainingSet], earlier: Sequence[Model] = ()

@@ -23,6 +23,7 @@ from aquagrade.operators.encoding import Feature, Vocabulary
 
 # A leaf's table has one entry for each pattern of bits.
 MAX_PATH_FEATURES = 12
+DIGEST_SIZE = 4
 
 
 class _Split(NamedTuple):
@@ -110,15 +111,27 @@ class TreeGame(NamedTuple):
         return shap.reshape(-1, values.shape[1])
 
 
-def shapley_values(coded: Column, games: Sequence[TreeGame]) -> Column:
-    """One flat array per row, ordered by game, feature and class. Negligible values are exactly 0."""
-    if not any(game.leaves for game in games):
+def _digest(shap: np.ndarray) -> np.ndarray:
+    """Per row: the first feature that ties for the greatest magnitude, its value, and the sums by sign."""
+    if not len(shap):
+        return np.zeros((DIGEST_SIZE, shap.shape[1]))
+    top = (np.abs(shap) >= np.abs(shap).max(axis=0) - NEGLIGIBLE).argmax(axis=0)
+    return np.stack([top, shap[top, np.arange(len(top))], shap.clip(min=0).sum(axis=0), shap.clip(max=0).sum(axis=0)])
+
+
+def shapley_values(coded: Column, games: Sequence[TreeGame], digest: bool = False) -> Column:
+    """One flat array per row, ordered by game, feature and class. Negligible values are exactly 0.
+
+    With `digest`, each game of a single class gives four numbers instead: the position of its most
+    influential feature, that feature's value, and the sums of the positive and of the negative values.
+    """
+    if not games:
         return F.array().cast("array<double>")
 
     @F.arrow_udf("array<double>")
     def tree_shapley_values(rows: pa.Array) -> pa.Array:
         values = np.ascontiguousarray(as_matrix(rows))
-        shap = np.concatenate([game.play(values) for game in games])
+        shap = np.concatenate([_digest(game.play(values)) if digest else game.play(values) for game in games])
         return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * len(shap), shap.T.ravel())
 
     return tree_shapley_values(coded)

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from aquagrade.functions.literals import constant, quoted
 from aquagrade.models.histograms import pack_blocks
-from aquagrade.operators.boxes import QUARTILES
 from aquagrade.operators.cleaning import present_columns
 from aquagrade.operators.encoding import MAX_CATEGORIES, Feature, Vocabulary
-from aquagrade.operators.quantiles import exact_quantiles
+from aquagrade.operators.quantiles import QUARTILES, exact_quantiles
 from aquagrade.operators.reshape import long_values
 from aquagrade.operators.sampling import balanced_class_weights
 from aquagrade.runtime import collect_bounded, concurrently, persisted

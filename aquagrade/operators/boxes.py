@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquagrade.functions.literals import double, quoted
-from aquagrade.operators.imputation import SKETCH_ACCURACY
-from aquagrade.operators.quantiles import exact_quantiles
+from aquagrade.operators.quantiles import QUARTILES, exact_quantiles, sketched_quantile
 from aquagrade.operators.reshape import long_values
 from aquagrade.runtime import small_table
 from aquagrade.water import LABEL
 
-QUARTILES = (0.25, 0.5, 0.75)
 # Fences lie this many interquartile ranges beyond the box. A value that misses one by rounding is inside.
 FENCE_REACH = 1.5
 FENCE_SLACK = 1e-9
@@ -30,12 +28,12 @@ def exact_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def sketched_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Like `exact_quartiles`, from sketches made in a single pass."""
-    sketch = F.percentile_approx("value", list(QUARTILES), SKETCH_ACCURACY).alias("found")
-    return (
-        long_values(rows, columns, [LABEL])
-        .groupBy("feature", LABEL)
-        .agg(sketch)
-        .selectExpr("feature", LABEL, "found[0] AS q1", "found[1] AS median", "found[2] AS q3")
+    per_column = [
+        F.expr(f"array({', '.join(sketched_quantile(name, p) for p in QUARTILES)}) AS {quoted(name)}")
+        for name in columns
+    ]
+    return long_values(rows.groupBy(LABEL).agg(*per_column), columns, [LABEL]).selectExpr(
+        "feature", LABEL, "value[0] AS q1", "value[1] AS median", "value[2] AS q3"
     )
 
 

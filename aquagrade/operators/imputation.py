@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 
 from aquagrade.functions.literals import double, quoted
 from aquagrade.functions.numeric import total
-from aquagrade.operators.quantiles import exact_quantiles
+from aquagrade.operators.quantiles import exact_quantiles, sketched_quantile
 from aquagrade.water import MEASUREMENTS
 
-# A sketch of this accuracy misplaces a quantile by at most 0.05% of the ranks.
-SKETCH_ACCURACY = 2_000
-
 
 class MedianEstimate(NamedTuple):
     feature: str
@@ -31,10 +28,7 @@ def exact_medians(rows: DataFrame, columns: Sequence[str] = MEASUREMENTS) -> dic
 def estimate_medians(rows: DataFrame, columns: Sequence[str] = MEASUREMENTS) -> list[MedianEstimate]:
     """Sketched medians and exact gap counts, in a single pass."""
     summary = rows.selectExpr(
-        *(
-            f"struct(count({c}), count_if({c} IS NULL), percentile_approx({c}, 0.5D, {SKETCH_ACCURACY}))"
-            for c in map(quoted, columns)
-        )
+        *(f"struct(count({quoted(c)}), count_if({quoted(c)} IS NULL), {sketched_quantile(c, 0.5)})" for c in columns)
     ).first()
     return [MedianEstimate(column, *found) for column, found in zip(columns, summary)]
 

@@ -177,20 +177,21 @@ def confidence_counts(rows: DataFrame, by: Sequence[str], bins: int = HISTOGRAM_
     )
 
 
-def compare_variants(
-    rows: DataFrame, by: Sequence[str], case: Sequence[str], variant: str = "variant_name"
-) -> DataFrame:
-    """Per group, how the `full` and `reduced` predictions of the same cases agree and which is right.
+def pair_variants(rows: DataFrame, case: Sequence[str]) -> DataFrame:
+    """The cases that have both a `full` and a `reduced` row: the full row's `truth` and both predictions.
 
-    `by` and `case` together identify a case, which has at most one row per variant. The full row's
-    `y_true` is the truth. Pairing is a grouping by case, so the input is read once and no key is hot.
+    A case has at most one row per variant, so grouping by it reads the input once and meets no hot key.
     """
-    cases = with_prediction(rows).groupBy(*by, *case)
-    pairs = cases.agg(
-        F.expr(f"max(IF({quoted(variant)} = 'full', y_true, NULL)) AS truth"),
-        F.expr(f"max(IF({quoted(variant)} = 'full', y_pred, NULL)) AS by_full"),
-        F.expr(f"max(IF({quoted(variant)} = 'reduced', y_pred, NULL)) AS by_reduced"),
-    ).where(f"truth IN {CLASSES} AND by_reduced IS NOT NULL")
+    both = with_prediction(rows).groupBy(*case).agg(
+        F.expr("max(IF(variant_name = 'full', y_true, NULL)) AS truth"),
+        F.expr("max(IF(variant_name = 'full', y_pred, NULL)) AS by_full"),
+        F.expr("max(IF(variant_name = 'reduced', y_pred, NULL)) AS by_reduced"),
+    )
+    return both.where(f"truth IN {CLASSES} AND by_reduced IS NOT NULL")
+
+
+def compare_variants(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of `pair_variants`, how often the variants agree and how often just one is right."""
     counts = pairs.groupBy(*by).agg(
         F.expr("count(*) AS n_pairs"),
         F.expr("count_if(by_full = by_reduced) AS n_same"),

@@ -45,7 +45,8 @@ def running_totals(
     """Add running sums within each group, in ascending `order`, which must be unique in the group.
 
     `totals` maps new columns to the expressions summed up to and including the row; `following` maps
-    new columns to expressions read from the group's next row. `group_sizes` bounds each group's rows.
+    new columns to expressions read from the group's next row. `group_sizes` bounds the rows of each group,
+    or of several groups together.
 
     Groups that fit a task take a plain window. Otherwise the rows are cut into ordered slices, each
     summed by its own task and then shifted by the totals of the slices before it. Either way the result
@@ -64,14 +65,13 @@ def running_totals(
         *(F.expr(f"sum({amount}) AS {name}") for name, amount in totals.items()),
         *(F.expr(f"min_by({value}, {position}) AS {name}") for name, value in following.items()),
     )
-    # Slices are ranges, so there are fewer carries than slices and groups together.
     carries = slices.selectExpr(
         *map(quoted, slice_key),
         *(f"sum({name}) {_over(group, ['slice'])} - {name} AS _carry_{name}" for name in totals),
         *(f"lead({name}) {_over(group, ['slice'])} AS _carry_{name}" for name in following),
     )
     within_slices = _windowed(sliced, slice_key, order, totals, following)
-    return join_groups(within_slices, F.broadcast(carries), slice_key).selectExpr(
+    return join_groups(within_slices, carries, slice_key).selectExpr(
         *map(quoted, rows.columns),
         *(f"{name} + _carry_{name} AS {name}" for name in totals),
         *(f"coalesce({name}, _carry_{name}) AS {name}" for name in following),

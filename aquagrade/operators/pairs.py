@@ -41,8 +41,9 @@ def _with_names(rows: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
 
 def scatter_points(rows: DataFrame, x: str, y: str, keep: Sequence[str]) -> DataFrame:
     """The samples that have both measurements, tagged with their class."""
-    points = rows.where(f"{quoted(x)} IS NOT NULL AND {quoted(y)} IS NOT NULL")
-    return points.selectExpr(*map(quoted, [*keep, x, y]), LABEL, f"{class_name()} AS quality_label")
+    return _complete_pairs(rows, [(x, y)], [*keep, LABEL]).selectExpr(
+        *map(quoted, keep), f"x AS {quoted(x)}", f"y AS {quoted(y)}", LABEL, f"{class_name()} AS quality_label"
+    )
 
 
 def pair_points(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:

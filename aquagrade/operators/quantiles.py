@@ -9,19 +9,30 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from aquagrade.functions.literals import double
+from aquagrade.functions.literals import double, quoted
 from aquagrade.operators.ordering import running_totals
 from aquagrade.operators.reshape import join_groups, long_values
 from aquagrade.runtime import collect_bounded, small_table
 
 CELLS_PER_SIGN = 4096
 MAX_WANTED_CELLS = 1_000_000
+QUARTILES = (0.25, 0.5, 0.75)
+# A KLL sketch of this size misplaces a quantile by under 0.04% of the ranks, 99 times in 100.
+SKETCH_SIZE = 8192
 
-# Never decreasing in the value, and finest at the magnitudes that measurements have.
-_CELL = f"int(signum(value) * ({CELLS_PER_SIGN} - {CELLS_PER_SIGN} / (1 + sqrt(abs(value)))))"
+
+def sketched_quantile(column: str, probability: float) -> str:
+    """An SQL aggregate that estimates a quantile in a single pass; null without a value."""
+    sketch = f"kll_sketch_agg_double({quoted(column)}, {SKETCH_SIZE})"
+    return f"IF(count({quoted(column)}) = 0, NULL, kll_sketch_get_quantile_double({sketch}, {double(probability)}))"
+
+
+def _cell(value: str) -> str:
+    """Never decreasing in the value, and finest at the magnitudes that measurements have."""
+    return f"int(signum({value}) * ({CELLS_PER_SIGN} - {CELLS_PER_SIGN} / (1 + sqrt(abs({value})))))"
 
 
 def _holds_wanted_rank(probabilities: Sequence[float]) -> str:
@@ -30,7 +41,16 @@ def _holds_wanted_rank(probabilities: Sequence[float]) -> str:
     return " OR ".join(f"({position} > below - 1 AND {position} < below + n)" for position in positions)
 
 
-def _interpolate(runs: list, probability: float) -> float:
+def _only_in_cells(rows: DataFrame, columns: Sequence[str], cells: Sequence[Row]) -> DataFrame:
+    """The rows with null in place of every value outside its column's cells."""
+    kept = {}
+    for name in columns:
+        own = ", ".join(map(str, {row.cell for row in cells if row.feature == name})) or "NULL"
+        kept[name] = F.expr(f"IF({_cell(quoted(name))} IN ({own}), {quoted(name)}, NULL)")
+    return rows.withColumns(kept)
+
+
+def _interpolate(runs: Sequence[Row], probability: float) -> float:
     position = probability * (runs[0].size - 1)
     lower, upper = (
         next(run.value for run in runs if run.below <= rank < run.below + run.n)
@@ -54,7 +74,9 @@ def exact_quantiles(
     counts in. A column without a value in a group has no entry. The rows are read twice.
     """
     part = [by] if by else []
-    values = long_values(rows, columns, part).selectExpr("*", f"{_CELL} AS cell")
+
+    def values_of(selected: DataFrame) -> DataFrame:
+        return long_values(selected, columns, part).selectExpr("*", f"{_cell('value')} AS cell")
 
     def count_by(selected: DataFrame, *keys: str) -> DataFrame:
         counts = selected.groupBy(*part, *keys).agg(F.expr("count(*) AS n"))
@@ -62,7 +84,7 @@ def exact_quantiles(
             return counts.select(F.col(by).alias("pool") if by else F.expr("int(NULL) AS pool"), *keys, "n")
         return counts.withColumn("pool", F.explode(pools)).groupBy("pool", *keys).agg(F.expr("sum(n) AS n"))
 
-    cells = count_by(values, "feature", "cell").selectExpr(
+    cells = count_by(values_of(rows), "feature", "cell").selectExpr(
         "*",
         "sum(n) OVER (PARTITION BY pool, feature ORDER BY cell) - n AS below",
         "sum(n) OVER (PARTITION BY pool, feature) AS size",
@@ -73,7 +95,7 @@ def exact_quantiles(
 
     cell_key = ["pool", "feature", "cell"]
     wanted_cells = F.broadcast(small_table(rows.sparkSession, wanted, cells.schema).drop("n"))
-    nearby = values.where(f"cell IN ({', '.join(map(str, {row.cell for row in wanted}))})")
+    nearby = values_of(_only_in_cells(rows, columns, wanted))
     distinct = join_groups(count_by(nearby, "feature", "cell", "value"), wanted_cells, cell_key)
     ranked = running_totals(distinct, cell_key, ["value"], {"through": "n"}, [cell.n for cell in wanted])
     neighbours = ranked.selectExpr(

@@ -148,7 +148,9 @@ class _RandomOrder:
             self._place(label, min(size, n) - 1).bucket if n else _BUCKETS[0]
             for label, n in enumerate(self.class_counts)
         ]
-        leading = self._rows.where(F.col("_bucket") <= by_class(last_bucket, "bigint"))
+        # The first test needs only the key, so most rows are passed over before their class is worked out.
+        leading = self._rows.where(f"_bucket <= {max(last_bucket)}")
+        leading = leading.where(F.col("_bucket") <= by_class(last_bucket, "bigint"))
         sizes = [starts[_BUCKETS.index(last) + 1] for starts, last in zip(self._starts, last_bucket)]
         ranked = running_totals(leading, [LABEL], ["_draw", "_tiebreak"], {"slot": "1"}, sizes)
         return ranked.where(f"slot <= {size}").drop("slice", *_DRAW_COLUMNS)

@@ -68,8 +68,9 @@ def confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variant_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """What feature pruning gained and lost, case by case, on the holdout and in validation."""
-    staged = _log(spark, data_dir).selectExpr("*", f"IF(fold = {HOLDOUT_FOLD}, 'holdout', 'cv') AS stage")
-    return metrics.compare_variants(staged, by=["run_id", "stage"], case=["fold", "row_no"])
+    pairs = metrics.pair_variants(_log(spark, data_dir), case=["run_id", "fold", "row_no"])
+    staged = pairs.selectExpr("*", f"IF(fold = {HOLDOUT_FOLD}, 'holdout', 'cv') AS stage")
+    return metrics.compare_variants(staged, ["run_id", "stage"])
 
 
 def evaluation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

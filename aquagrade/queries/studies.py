@@ -14,6 +14,7 @@ from aquagrade.plans.ingest import cleaned_location
 from aquagrade.plans.modelling import (
     FULL,
     LEARNERS,
+    LINEAR_NAME,
     REDUCED,
     TREE_NAME,
     ModellingSettings,
@@ -80,6 +81,16 @@ def explain_and_prune(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def linear_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Explain a fresh linear model on its training rows, and give its features' ranking as written."""
+    with (
+        _results(spark, output_dir).new_version() as folder,
+        open_experiment(training_samples(spark, data_dir), SAMPLE_KEY, validate=False) as experiment,
+    ):
+        [model] = experiment.fit(LEARNERS[LINEAR_NAME])
+        return store_explanation(experiment, model, rank_on_training_rows(experiment, model), folder)["importance"]
+
+
 def reduced_refit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refit the tree on the features that survive pruning, and score the holdout beside the full model."""
     with (

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from aquagrade.functions.classes import PREDICTION, PROBABILITIES, per_class
@@ -13,9 +14,12 @@ from aquagrade.models.training import training_data
 from aquagrade.models.tree import TreeModel
 from aquagrade.operators.imputation import count_gaps
 from aquagrade.plans.modelling import LEARNERS, LINEAR_NAME, TREE_NAME
-from aquagrade.queries.inputs import labelled_samples, readings, training_samples
+from aquagrade.queries.inputs import labelled_samples, readings, spread_samples, training_samples
 from aquagrade.runtime import persisted, scratch_folder, small_table
 from aquagrade.sources.saved_models import load_models, save_models
+from aquagrade.sources.tables import read_table
+from aquagrade.sources.versions import VersionedFolder
+from aquagrade.stages import QualityTree, SampleCleaner
 from aquagrade.water import CATEGORIES, LABEL, MEASUREMENTS, READING_KEY, SAMPLE_KEY
 
 SPLIT_GAIN_ERROR = 0.005
@@ -39,7 +43,7 @@ def _best_splits(samples: DataFrame, learner: TreeLearner) -> DataFrame:
     with persisted(samples) as rows, training_data(rows) as data:
         [everything] = data.sets
         splits = learner.best_splits(data, everything)
-    n = sum(everything.class_counts)
+    n = everything.n_rows
     return small_table(
         samples.sparkSession,
         [(feature.name, n, *_split_columns(split, n)) for feature, split in splits.items()]
@@ -93,3 +97,11 @@ def fit_save_score(spark: SparkSession, data_dir: str, output_dir: str | None =
     save_models(spark, {TREE_NAME: fit_model(training_samples(spark, data_dir), LEARNERS[TREE_NAME])}, location)
     predicted = load_models(spark, location)[TREE_NAME].predict(readings(spark, data_dir))
     return predicted.selectExpr(*READING_KEY, f"{count_gaps(MEASUREMENTS)} AS n_filled", *PREDICTION)
+
+
+def spark_ml_fit_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit cleaning and an exact tree as one Spark ML model, save and reload it, and class the raw readings."""
+    with VersionedFolder(spark, output_dir or scratch_folder(spark, "model")).new_version() as path:
+        Pipeline(stages=[SampleCleaner(), QualityTree()]).fit(spread_samples(spark, data_dir)).save(path)
+    raw_readings = read_table(spark, data_dir, "field_readings").select(*READING_KEY, *CATEGORIES, *MEASUREMENTS)
+    return PipelineModel.load(path).transform(raw_readings.distinct()).select(*READING_KEY, *PREDICTION)

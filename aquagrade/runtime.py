@@ -1,10 +1,11 @@
 """Session-level helpers: shared scratch space, caching, size checks and concurrent jobs."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -58,18 +61,16 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    """Apply SQL settings for the length of a block. Threads take turns, so none undoes another's settings."""
+    with _SETTINGS_LOCK, ExitStack() as restore:
         for name, value in settings.items():
+            earlier = spark.conf.get(name, None)
+            if earlier is None:
+                restore.callback(spark.conf.unset, name)
+            else:
+                restore.callback(spark.conf.set, name, earlier)
             spark.conf.set(name, value)
         yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
 
 def spread(scan: DataFrame, key: Sequence[str]) -> DataFrame:

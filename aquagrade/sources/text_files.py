@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aquagrade.operators.ordering import running_totals
 from aquagrade.operators.reshape import join_lookup
 from aquagrade.runtime import checkpointed
 
+# A quote that stays open for more lines than this is taken for damage.
+MAX_WRAPPED_LINES = 1_000
+
 _BLOCK = ["file_id", "block_start"]
 
 
@@ -17,13 +21,13 @@ def _located(text: DataFrame) -> DataFrame:
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, folder or pattern, each with its place; an error if the path is missing."""
-    return _located(spark.read.text(path))
+    return _located(spark.read.text(path, lineSep="\n"))
 
 
 def stream_text_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like `read_text_files`, for files as they appear. A file always arrives whole in one batch."""
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return _located(spark.readStream.options(**options).text(folder))
+    return _located(spark.readStream.options(**options).text(folder, lineSep="\n"))
 
 
 def number_lines(text: DataFrame) -> DataFrame:
@@ -46,3 +50,26 @@ def number_lines(text: DataFrame) -> DataFrame:
     )
     numbered = join_lookup(lines, checkpointed(offsets), _BLOCK, salt=F.lit(0))
     return numbered.selectExpr("file_id", "row_id + offset AS line_no", "line_text", "file_name")
+
+
+def join_wrapped_lines(lines: DataFrame) -> DataFrame:
+    """Make one line, under its first number, of each record whose quoted fields hold line breaks.
+
+    Lines with an odd number of quotes take turns at opening and closing such a record, so only they are put
+    in order and files can stay split. One stray quote upsets the turns for the rest of its file, which is
+    why files that may be damaged are better read line by line.
+    """
+    odd = checkpointed(lines.where("""regexp_count(line_text, '"') % 2 = 1""").select("file_id", "line_no"))
+    turns = running_totals(odd, ["file_id"], ["line_no"], {"turn": "1"}, [odd.count()], {"last_no": "line_no"})
+    wrapped = turns.where(f"turn % 2 = 1 AND last_no - line_no < {MAX_WRAPPED_LINES}").selectExpr(
+        "file_id", "line_no AS first_no", "explode(sequence(line_no, last_no)) AS line_no"
+    )
+    others = [name for name in lines.columns if name not in ("line_no", "line_text")]
+    in_order = "sort_array(collect_list(struct(line_no, line_text))).line_text"
+    joined = (
+        lines.join(wrapped, ["file_id", "line_no"])
+        .groupBy(*others, "first_no")
+        .agg(F.expr(f"array_join({in_order}, char(10)) AS line_text"))
+        .withColumnRenamed("first_no", "line_no")
+    )
+    return lines.join(wrapped, ["file_id", "line_no"], "left_anti").unionByName(joined)

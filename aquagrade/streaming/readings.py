@@ -1,7 +1,9 @@
 """Streams of field readings, classed by a saved model."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,17 @@ from aquagrade.streaming.job import STATE_ON_DISK, AppendJob, StreamJob, Summary
 from aquagrade.water import READING_KEY
 
 
+def _drop_copies(readings: DataFrame) -> DataFrame:
+    """Keep each reading once. Tasks first thin out their own copies, which streams do not do by themselves."""
+    [key] = READING_KEY
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return readings.mapInArrow(thin_out, readings.schema).dropDuplicates([key])
+
+
 class _ScoringJob(StreamJob):
     """A reading's copy may come at any time, so the ids seen so far are kept for good."""
 
@@ -23,8 +36,7 @@ class _ScoringJob(StreamJob):
         self.model = model
 
     def _predict_once(self, arrivals: DataFrame, keep: Sequence[str]) -> DataFrame:
-        readings = model_inputs(arrivals, [*READING_KEY, *keep]).dropDuplicates(list(READING_KEY))
-        return self.model.predict(readings)
+        return self.model.predict(_drop_copies(model_inputs(arrivals, [*READING_KEY, *keep])))
 
 
 class ReadingScoring(_ScoringJob, AppendJob):

@@ -7,6 +7,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from aquagrade.models.tree import TreeModel
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -46,5 +48,14 @@ def assert_same_rows(actual, expected) -> None:
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
+    assert expected.num_rows, "the input gives this query nothing to show"
     assert actual.columns == expected.column_names
     assert_same_rows(actual, expected)
+
+
+def node_rows(tree: TreeModel) -> list[tuple]:
+    """A grown tree in the layout of `brute_force.grow_tree`."""
+    return [
+        (number, node.feature and node.feature.name, node.threshold, sum(node.class_counts), *node.probabilities)
+        for number, node in tree.nodes.items()
+    ]

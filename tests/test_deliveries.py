@@ -1,3 +1,5 @@
+import csv
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -7,7 +9,7 @@ from aquagrade.queries import storage, storage_sql
 from aquagrade.runtime import session_settings, small_table
 from aquagrade.sources import deliveries
 from aquagrade.sources.tables import SCHEMAS
-from aquagrade.sources.text_files import number_lines, read_text_files
+from aquagrade.sources.text_files import join_wrapped_lines, number_lines, read_text_files
 from tests.building import HEADER
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -58,6 +60,17 @@ def test_lines_of_a_file_that_spans_several_tasks_are_numbered_in_order(spark, t
     assert_same_rows(numbered.select("file_name", "line_no", "line_text"), expected)
 
 
+def test_quoted_line_breaks_are_joined_across_tasks(spark, tmp_path):
+    bodies = ["plain", "two\nlines", 'blank\n\n"and" more', "windows\r\nbreak", "\n"] * 20
+    with (tmp_path / "samples.csv").open("w", newline="") as file:
+        csv.writer(file).writerow(HEADER.split(","))
+        csv.writer(file).writerows([7, 8, "a\nb"[: n % 3], 1, 10, body] for n, body in enumerate(bodies))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        lines = number_lines(read_text_files(spark, f"{tmp_path}/samples.csv"))
+    records = accept_records(join_wrapped_lines(lines), f"{tmp_path}/out").orderBy("line_no")
+    assert [row.water_body for row in records.collect()] == bodies
+
+
 def test_two_files_of_the_same_name_are_refused(spark, tmp_path):
     for year in ("2023", "2024"):
         (tmp_path / year).mkdir()

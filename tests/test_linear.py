@@ -1,9 +1,12 @@
 import numpy as np
+import pytest
 
 from aquagrade.functions.classes import PROBABILITIES
 from aquagrade.models.fitting import fit_model
-from aquagrade.models.linear import LinearLearner
-from aquagrade.queries import training
+from aquagrade.models.importance import rank_features
+from aquagrade.models.linear import LinearLearner, LinearModel
+from aquagrade.operators.encoding import Feature
+from aquagrade.queries import studies, training
 from aquagrade.queries.inputs import labelled_samples
 from aquagrade.sources.saved_models import load_models
 from aquagrade.water import LABEL
@@ -45,6 +48,17 @@ def test_fit_is_near_the_optimum_and_the_saved_model_reproduces_it(spark, medium
     assert brute_force.five_scores(predicted.y_true, probabilities)["balanced_accuracy"] >= 0.65
 
 
+def test_importance_is_the_coefficient_times_the_mean_deviation(spark):
+    heat, pond = Feature("temp_max"), Feature("water_body", "POND")
+    model = LinearModel({heat: 20.0, pond: 0.0}, {heat: (0.0, 0.0, -0.3), pond: (1.0, 0.0, 9.0)}, (0.0, 0.0, 0.0))
+    rows = labelled_frame(spark, [{"temp_max": 10.0, "water_body": "POND"}, {"temp_max": 30.0}, {}])
+    assert rank_features(rows, model, 2) == [(pond, pytest.approx(4.0), 1), (heat, pytest.approx(2.0), 2)]
+
+
+def test_oxygen_drives_a_fresh_linear_model(spark, small_dir):
+    assert studies.linear_importance(spark, small_dir).first().feature == "do_min"
+
+
 def test_a_class_absent_from_training_gets_probability_zero(spark):
     samples = labelled_frame(spark, ({"do_min": float(x), LABEL: 2 * (x > 9)} for x in range(20)))
     for row in fit_model(samples, LinearLearner()).predict(samples).collect():

@@ -17,7 +17,7 @@ from aquagrade.sources.versions import VersionedFolder
 from aquagrade.water import LABEL, MEASUREMENTS, SAMPLE_KEY
 from tests import brute_force
 from tests.building import labelled_frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, node_rows
 
 
 class StudyByHand:
@@ -125,6 +125,14 @@ def test_reloaded_tree_classes_the_readings(spark, awkward_dir):
         n_gaps = sum(row[name] is None for name in MEASUREMENTS)
         expected.append((row.reading_id, n_gaps, *shares, best_class(shares), max(shares)))
     assert_same_rows(training.fit_save_score(spark, awkward_dir), expected)
+    assert_same_rows(training.spark_ml_fit_score(spark, awkward_dir), [(row[0], *row[2:]) for row in expected])
+
+
+def test_losing_the_cache_midway_changes_nothing(spark, small_dir, by_hand):
+    with open_experiment(labelled_samples(spark, small_dir).repartition(3), SAMPLE_KEY, validate=False) as experiment:
+        spark.catalog.clearCache()
+        [tree] = experiment.fit(TreeLearner(max_depth=2))
+    assert_same_rows(node_rows(tree), brute_force.grow_tree(by_hand.train, max_depth=2))
 
 
 def test_both_models_are_accurate_on_held_out_samples(spark, medium_dir, tmp_path):

@@ -15,14 +15,7 @@ from aquagrade.queries.inputs import labelled_samples
 from aquagrade.water import LABEL, SAMPLE_KEY
 from tests import brute_force
 from tests.building import labelled_frame
-from tests.comparing import assert_same_rows
-
-
-def node_rows(tree):
-    return [
-        (number, node.feature and node.feature.name, node.threshold, sum(node.class_counts), *node.probabilities)
-        for number, node in tree.nodes.items()
-    ]
+from tests.comparing import assert_same_rows, node_rows
 
 
 def column(rows, name):
