@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aquagrade.operators import ordering
 from aquagrade.water import CLASSES
 
 COUNTS = tuple(f"n_{label}" for label in CLASSES)
@@ -154,10 +153,11 @@ def _count_block(block: np.ndarray, tree: TreeRequest, tally: _GridTally) -> Ite
             yield _count_exactly(request, nodes, values[request.column], labels)
 
 
-def count_cells(blocks: DataFrame, trees: Sequence[TreeRequest], layout: GridLayout, largest_scan: int) -> DataFrame:
+def count_cells(blocks: DataFrame, trees: Sequence[TreeRequest], layout: GridLayout, tasks: int | None) -> DataFrame:
     """(scan, cell, low, high, class counts) for every occupied cell; cells sort as their values do.
 
-    A block's last two columns are the class and the part. No scan may cover more than `largest_scan` rows.
+    A block's last two columns are the class and the part. If every scan is small, `tasks` gathers
+    whole scans in that many tasks, so that one shuffle serves both the merge and the search that follows.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,8 +171,7 @@ def count_cells(blocks: DataFrame, trees: Sequence[TreeRequest], layout: GridLay
 
     schema = f"scan int, cell double, low double, high double, {', '.join(f'{n} bigint' for n in COUNTS)}"
     per_task = blocks.mapInArrow(count, schema)
-    if largest_scan <= ordering.WINDOW_ROWS:
-        # Every scan fits a task, so one shuffle can serve both this merge and the search that follows.
-        per_task = per_task.repartition("scan")
+    if tasks:
+        per_task = per_task.repartition(tasks, "scan")
     merges = ["min(low) AS low", "max(high) AS high", *(f"sum({n}) AS {n}" for n in COUNTS)]
     return per_task.groupBy("scan", "cell").agg(*map(F.expr, merges))

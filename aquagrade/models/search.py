@@ -12,6 +12,7 @@ from aquagrade.models.histograms import ColumnRequest, GridLayout, Routes, TreeR
 from aquagrade.models.nodes import INDICATOR_THRESHOLD, ROOT, Node, depth_of
 from aquagrade.models.splits import GAIN_TIE, Candidate, Counts, OpenRange, ScanFacts, examine
 from aquagrade.models.training import TrainingData, TrainingSet
+from aquagrade.operators import ordering
 from aquagrade.operators.encoding import Feature, Vocabulary
 
 # A measurement's grid is centred on its median. The outermost cells take all values beyond it.
@@ -19,6 +20,7 @@ GRID_CELLS = 1024
 CELLS_PER_QUARTILE_RANGE = 128
 # A node gets about this many cells times the square root of its rows, if that is fewer.
 CELLS_PER_ROOT_OF_ROWS = 4
+CELLS_WORTH_A_TASK = 10_000
 
 
 class Split(NamedTuple):
@@ -177,6 +179,14 @@ def _as_split(candidate: Candidate, column: str, vocabulary: Vocabulary) -> Spli
     return Split(Feature(column, category), INDICATOR_THRESHOLD, candidate.gain, candidate.left_counts)
 
 
+def _tasks_for_whole_scans(data: TrainingData, scans: Sequence[Scan], facts: Sequence[ScanFacts]) -> int | None:
+    """How many tasks should share the scans, or `None` if some scan has too many rows for one."""
+    if max(scan.n_rows for scan in scans) > ordering.WINDOW_ROWS:
+        return None
+    n_cells, cores = sum(fact.max_cells for fact in facts), data.rows.sparkSession.sparkContext.defaultParallelism
+    return max(2, min(cores, n_cells // CELLS_WORTH_A_TASK), n_cells // ordering.WINDOW_ROWS)
+
+
 def run_scans(
     data: TrainingData, scans: Sequence[Scan], min_leaf: int, every_category: bool = False
 ) -> list[Outcome]:
@@ -186,7 +196,7 @@ def run_scans(
     facts = [_facts(scan, data.vocabulary) for scan in scans]
     layout = _layout(scans, data.vocabulary)
     requests = _tree_requests(scans, layout.starts, data.vocabulary)
-    cells = count_cells(data.blocks, requests, layout, largest_scan=max(scan.n_rows for scan in scans))
+    cells = count_cells(data.blocks, requests, layout, _tasks_for_whole_scans(data, scans, facts))
     return [
         Outcome([_as_split(c, scan.column, data.vocabulary) for c in found.candidates], found.open_range)
         for scan, found in zip(scans, examine(cells, facts, min_leaf, every_category))

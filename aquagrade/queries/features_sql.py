@@ -65,7 +65,8 @@ FROM unseen GROUP BY source_column, category
 
 MEDIAN_IMPUTE = f"""
 WITH {SAMPLES}, {READINGS}
-SELECT reading_id, {", ".join(f"coalesce(r.{name}, {name}_fill) AS {name}" for name in MEASUREMENTS)},
+SELECT reading_id,
+  {", ".join(f"if({name}_fill IS NULL, NULL, coalesce(r.{name}, {name}_fill)) AS {name}" for name in MEASUREMENTS)},
   {" + ".join(f"(r.{name} IS NULL AND {name}_fill IS NOT NULL)::INT" for name in MEASUREMENTS)} AS n_filled
 FROM (
   SELECT *, {", ".join(f"(SELECT median({name}) FROM samples) AS {name}_fill" for name in MEASUREMENTS)}
