@@ -19,6 +19,7 @@ from aquagrade.sources.deliveries import LINE_KEY, Delivery
 from aquagrade.sources.saved_models import load_models, save_models
 from aquagrade.sources.text_files import join_wrapped_lines, number_lines, read_text_files
 from aquagrade.sources.versions import VersionedFolder
+from aquagrade.water import STUDY_COLUMNS
 
 SHOWN_ROWS = 60
 MODEL_NAMES = {"tree": TREE_NAME, "linear": LINEAR_NAME}
@@ -29,6 +30,10 @@ def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return join_wrapped_lines(lines) if args.multiline else lines
 
 
+def _records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return accept_records(_lines(spark, args), args.output, STUDY_COLUMNS)
+
+
 def _learners(args: argparse.Namespace) -> dict:
     tree = replace(LEARNERS[TREE_NAME], max_depth=args.max_depth, min_leaf=args.min_leaf, tolerance=args.tolerance)
     available = LEARNERS | {TREE_NAME: tree}
@@ -53,8 +58,7 @@ def study(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def model(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the cleaned table, then validate, fit, evaluate, explain, prune and refit."""
-    records = accept_records(_lines(spark, args), args.output)
-    for name, outputs in run_modelling(records, args.output, LINE_KEY, _settings(args)).items():
+    for name, outputs in run_modelling(_records(spark, args), args.output, LINE_KEY, _settings(args)).items():
         _show(name, score_sheet(outputs))
 
 
@@ -78,7 +82,7 @@ def check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit models to all samples and save them under <output>/saved."""
-    samples = labelled_inputs(accept_records(_lines(spark, args), args.output), LINE_KEY)
+    samples = labelled_inputs(_records(spark, args), LINE_KEY)
     for kind, (name, learner) in zip(dict.fromkeys(args.models), _learners(args).items()):
         save_models(spark, {name: fit_model(samples, learner)}, f"{args.output}/saved/{kind}")
 

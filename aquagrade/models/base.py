@@ -60,8 +60,7 @@ class Learner(Protocol):
     def fit(self, data: TrainingData, sets: Sequence[TrainingSet], earlier: Sequence[Model] = ()) -> list[Model]:
         """One model per set.
 
-        `earlier` may hold this learner's models for the same rows with more features. They can save
-        work but never change the result.
+        `earlier` may hold this learner's models for the same rows with more features, to save work.
         """
 
 

@@ -16,6 +16,7 @@ from aquagrade.water import CLASSES
 
 COUNTS = tuple(f"n_{label}" for label in CLASSES)
 BLOCK_ROWS = 30_000
+CODE_TYPE = np.uint16
 
 
 class Routes(NamedTuple):
@@ -67,12 +68,16 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1).T
 
 
-def pack_blocks(arrays: DataFrame) -> DataFrame:
-    """Pack one array column into binary blocks, which later passes hand to Python without any conversion."""
+def pack_blocks(arrays: DataFrame, n_measurements: int) -> DataFrame:
+    """Pack rows into binary blocks, which later passes hand to Python without converting row by row.
+
+    A row is one array: its measurements, then its category codes, its class and its part.
+    """
 
     def block(matrices: list[np.ndarray]) -> pa.RecordBatch:
-        matrix = np.concatenate(matrices, axis=1)
-        return pa.record_batch({"n_rows": [matrix.shape[1]], "block": [matrix.tobytes()]})
+        measurements, codes = np.split(np.concatenate(matrices, axis=1), [n_measurements])
+        packed = [[codes.shape[1]], [measurements.tobytes()], [np.nan_to_num(codes).astype(CODE_TYPE).tobytes()]]
+        return pa.record_batch(packed, names=["n_rows", "measurements", "codes"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
@@ -84,7 +89,13 @@ def pack_blocks(arrays: DataFrame) -> DataFrame:
         if waiting:
             yield block(waiting)
 
-    return arrays.mapInArrow(pack, "n_rows bigint, block binary")
+    return arrays.mapInArrow(pack, "n_rows bigint, measurements binary, codes binary")
+
+
+def _unpack(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for n_rows, measurements, codes in zip(*batch.columns):
+        cells = [np.frombuffer(measurements.as_buffer()), np.frombuffer(codes.as_buffer(), CODE_TYPE)]
+        yield np.concatenate(cells).reshape(-1, n_rows.as_py())
 
 
 def _cells(scan: np.ndarray, cell: np.ndarray, low: np.ndarray, high: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -122,7 +133,7 @@ class _GridTally:
         return _cells(scans, cells, self._low[cells], self._high[cells], counts)
 
 
-def _count_exactly(request: ColumnRequest, nodes: np.ndarray, values: np.ndarray, labels: np.ndarray):
+def _count_exactly(request: ColumnRequest, nodes: np.ndarray, values: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
     wanted = np.flatnonzero((values >= request.low[nodes]) & (values <= request.high[nodes]))
     distinct, value_no = np.unique(values[wanted], return_inverse=True)
     keys, key_no = np.unique(request.exact_scan[nodes[wanted]] * len(distinct) + value_no, return_inverse=True)
@@ -156,15 +167,14 @@ def _count_block(block: np.ndarray, tree: TreeRequest, tally: _GridTally) -> Ite
 def count_cells(blocks: DataFrame, trees: Sequence[TreeRequest], layout: GridLayout, tasks: int | None) -> DataFrame:
     """(scan, cell, low, high, class counts) for every occupied cell; cells sort as their values do.
 
-    A block's last two columns are the class and the part. If every scan is small, `tasks` gathers
-    whole scans in that many tasks, so that one shuffle serves both the merge and the search that follows.
+    If every scan is small, `tasks` gathers whole scans in that many tasks, so that one shuffle serves both
+    this merge and the search that follows.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = _GridTally(layout)
         for batch in batches:
-            for n_rows, packed in zip(batch["n_rows"].to_pylist(), batch["block"]):
-                block = np.frombuffer(packed.as_buffer()).reshape(-1, n_rows)
+            for block in _unpack(batch):
                 for tree in trees:
                     yield from _count_block(block, tree, tally)
         yield tally.occupied_cells()

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,12 +129,26 @@ class LinearLearner:
         return LinearModel(training.fills, {f: tuple(c) for f, c in coefficients.items()}, tuple(intercepts))
 
 
+def _with_vectors(rows: DataFrame, fills: Mapping[Feature, float]) -> DataFrame:
+    """Add `features` as sparse vectors, so that a row costs the same however many categories there are."""
+    vocabulary = Vocabulary(fills)
+    pieces = {column: f"_piece_{number}" for number, column in enumerate(vocabulary.columns)}
+    measurements = [feature for feature in fills if not feature.is_indicator]
+    rows = rows.withColumns({pieces[f.column]: filled_value(rows, f, fills[f]) for f in measurements})
+    for column, known in vocabulary.categories.items():
+        # Missing and unknown categories take the last level, which the encoder drops.
+        level = F.pmod(F.coalesce(vocabulary.code_of(column), F.lit(0)) - 1, len(known) + 1)
+        # Declaring the levels spares the encoder a pass over the rows.
+        levels = {"ml_attr": {"type": "nominal", "num_vals": len(known) + 1}}
+        rows = rows.select("*", level.alias("_level", metadata=levels))
+        rows = OneHotEncoder(inputCol="_level", outputCol=pieces[column]).fit(rows).transform(rows).drop("_level")
+    return VectorAssembler(inputCols=list(pieces.values()), outputCol="features").transform(rows)
+
+
 def _instances(data: TrainingData, training: TrainingSet, present: Sequence[int]) -> DataFrame:
     """The set's rows as MLlib wants them: a feature vector, a weight, and classes numbered without gaps."""
-    values = ", ".join(data.vocabulary.value_of(feature, fill) for feature, fill in training.fills.items())
-    own = data.rows.where(F.col(PART).isin(*training.parts))
-    return own.withColumns(data.vocabulary.coded(own)).select(
-        array_to_vector(F.expr(f"array({values})")).alias("features"),
+    return _with_vectors(data.rows.where(F.col(PART).isin(*training.parts)), training.fills).select(
+        "features",
         by_class([sum(other < label for other in present) for label in CLASSES], "double").alias("label"),
         by_class(training.class_weights, "double").alias("weight"),
     )

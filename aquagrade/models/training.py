@@ -121,7 +121,8 @@ def training_data(
     if not any(chosen.n_rows for chosen in sets):
         raise ValueError("There are no rows to learn from")
     vocabulary = Vocabulary.in_order((feature for chosen in sets for feature in chosen.features), columns)
-    if len(vocabulary.codes) > MAX_CATEGORIES:
-        raise ValueError(f"Found more than {MAX_CATEGORIES:,} categories")
-    with persisted(pack_blocks(rows.select(vocabulary.coded_array(rows, LABEL, PART).alias("row")))) as blocks:
+    if max(len(vocabulary.codes), *map(max, choices)) > MAX_CATEGORIES:
+        raise ValueError(f"Found more than {MAX_CATEGORIES:,} categories or parts")
+    arrays = rows.select(vocabulary.coded_array(rows, LABEL, PART).alias("row"))
+    with persisted(pack_blocks(arrays, len(vocabulary.columns) - len(vocabulary.categories))) as blocks:
         yield TrainingData(rows, sets, vocabulary, blocks)

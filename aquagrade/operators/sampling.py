@@ -25,7 +25,7 @@ DEFAULT_SEED = 42
 DEFAULT_TEST_SHARE = 0.2
 DEFAULT_FOLDS = 5
 HOLDOUT_FOLD = 0
-BUCKET_BITS = 8
+BUCKET_BITS = 10
 
 _BUCKETS = range(-(2 ** (BUCKET_BITS - 1)), 2 ** (BUCKET_BITS - 1))
 _HASHES_TYPE = "struct<_draw: bigint, _tiebreak: bigint>"
@@ -115,9 +115,15 @@ class _RandomOrder:
         """Put only the buckets of these places in order, and read the hashes there."""
         if not places:
             return {}
-        buckets = {place.bucket for place in places}
-        nearby = self._rows.where(f"_bucket IN ({', '.join(map(str, buckets))})").select(LABEL, *_DRAW_COLUMNS)
-        sizes = [n for (_, bucket), n in self._sizes.items() if bucket in buckets]
+        buckets = sorted({(place.label, place.bucket) for place in places})
+        own_buckets = [[bucket for label, bucket in buckets if label == k] for k in CLASSES]
+        # The first test needs only the key, so most rows are passed over before their class is worked out.
+        nearby = (
+            self._rows.where(f"_bucket IN ({', '.join(str(bucket) for _, bucket in buckets)})")
+            .where(F.array_contains(by_class(own_buckets, "array<bigint>"), F.col("_bucket")))
+            .select(LABEL, *_DRAW_COLUMNS)
+        )
+        sizes = [self._sizes[bucket] for bucket in buckets]
         ranked = running_totals(nearby, [LABEL, "_bucket"], ["_draw", "_tiebreak"], {"position": "1"}, sizes)
         wanted = " OR ".join(
             f"({LABEL} = {p.label} AND _bucket = {p.bucket} AND position = {p.position})" for p in places
@@ -148,7 +154,6 @@ class _RandomOrder:
             self._place(label, min(size, n) - 1).bucket if n else _BUCKETS[0]
             for label, n in enumerate(self.class_counts)
         ]
-        # The first test needs only the key, so most rows are passed over before their class is worked out.
         leading = self._rows.where(f"_bucket <= {max(last_bucket)}")
         leading = leading.where(F.col("_bucket") <= by_class(last_bucket, "bigint"))
         sizes = [starts[_BUCKETS.index(last) + 1] for starts, last in zip(self._starts, last_bucket)]

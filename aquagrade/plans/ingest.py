@@ -1,5 +1,7 @@
 """Taking in delivered CSV files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aquagrade.operators.labelling import labelled_inputs
@@ -7,6 +9,7 @@ from aquagrade.runtime import persisted
 from aquagrade.sources.cleaned import write_cleaned_table
 from aquagrade.sources.deliveries import LINE_KEY, Delivery
 from aquagrade.sources.versions import VersionedFolder
+from aquagrade.water import RECORD_COLUMNS, STUDY_COLUMNS
 
 
 def cleaned_location(output_dir: str) -> str:
@@ -18,12 +21,12 @@ def _quarantine(spark: SparkSession, output_dir: str) -> VersionedFolder:
     return VersionedFolder(spark, f"{output_dir}/quarantine")
 
 
-def accept_records(lines: DataFrame, output_dir: str) -> DataFrame:
+def accept_records(lines: DataFrame, output_dir: str, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
     """The raw records of a delivery. What cannot be read or labelled is set aside with the reason."""
     delivery = Delivery.parse(lines)
     with _quarantine(lines.sparkSession, output_dir).new_version() as path:
         delivery.rejects().write.parquet(path)
-    return delivery.records()
+    return delivery.records(columns)
 
 
 def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -33,5 +36,5 @@ def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def clean_delivery(lines: DataFrame, output_dir: str) -> None:
     """Turn a delivery straight into one cleaned table, without training a model."""
-    with persisted(labelled_inputs(accept_records(lines, output_dir), LINE_KEY)) as samples:
+    with persisted(labelled_inputs(accept_records(lines, output_dir, STUDY_COLUMNS), LINE_KEY)) as samples:
         write_cleaned_table(samples, cleaned_location(output_dir), LINE_KEY)

@@ -5,6 +5,7 @@ every line stands alone. Only the headers are grouped by file. Data lines are pa
 one huge file is shared among tasks like any other data.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from aquagrade.functions.literals import computed_once, constant
 from aquagrade.functions.parsing import is_missing, is_number, is_whole_number, to_number, to_year, unless_missing
 from aquagrade.operators.reshape import join_lookup
 from aquagrade.runtime import checkpointed, spread
-from aquagrade.water import CSV_TITLES, LABEL_INPUTS, RECORD_TYPES
+from aquagrade.water import CSV_TITLES, LABEL_INPUTS, RECORD_COLUMNS, RECORD_TYPES
 
 LINE_KEY = ("file_id", "line_no")
 # The conditions of a data line. It has the first that applies.
@@ -29,7 +30,7 @@ CONDITIONS = ("empty", "bad_quoting", "too_long", "short", "complete")
 LINES_PER_RUN = 100_000
 
 _READABLE = "condition IN ('short', 'complete')"
-_READERS = {"string": lambda field: unescape(unless_missing(field)), "double": to_number, "int": to_year}
+_READERS = {"string": str, "double": to_number, "int": to_year}
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def _layouts(lines: DataFrame) -> DataFrame:
     titles = f"transform({split_fields('header')}, title -> {unescape('title')})"
     known_titles = [{"key": title, "value": column} for title, column in CSV_TITLES.items()]
     column_of_title = F.map_from_entries(constant(known_titles, "array<struct<key: string, value: string>>"))
-    positions = ", ".join(f"nullif(int(array_position(columns, '{name}')), 0) - 1" for name in RECORD_TYPES)
+    positions = ", ".join(f"nullif(int(array_position(columns, '{name}')), 0) - 1" for name in RECORD_COLUMNS)
     usable = " AND ".join(f"array_position(columns, '{name}') > 0" for name in LABEL_INPUTS)
     return (
         headers.withColumn("header", F.expr(without_carriage_return("header")))
@@ -88,17 +89,17 @@ class Delivery:
         )
         return cls(layouts, data_lines)
 
-    def records(self) -> DataFrame:
+    def records(self, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
         """The readable lines of files that can be labelled, as typed raw records.
 
         Missing markers, absent columns and the fields that a short line lacks are null.
         """
-        picked = self.lines.where(f"usable AND {_READABLE}").selectExpr(
-            *LINE_KEY, *(f"get(fields, get(positions, {i})) AS {name}" for i, name in enumerate(RECORD_TYPES))
-        )
-        typed = (f"{_READERS[data_type](name)} AS {name}" for name, data_type in RECORD_TYPES.items())
-        # A generator gets a method of its own; with the picking it would be too long for the JIT compiler.
-        return picked.selectExpr(f"inline(array(struct({', '.join([*LINE_KEY, *typed])})))")
+        positions = ", ".join(f"positions[{RECORD_COLUMNS.index(name)}]" for name in columns)
+        # One lambda serves all columns; spelt out for each, the code would be too long for the JIT compiler.
+        cells = f"transform(array({positions}), position -> {unescape(unless_missing('get(fields, position)'))})"
+        picked = self.lines.where(f"usable AND {_READABLE}").selectExpr(*LINE_KEY, f"{cells} AS cells")
+        typed = (f"{_READERS[RECORD_TYPES[name]](f'get(cells, {i})')} AS {name}" for i, name in enumerate(columns))
+        return picked.selectExpr(*LINE_KEY, *typed)
 
     def rejects(self) -> DataFrame:
         """Every other non-empty data line, as delivered, with the `reason`."""
@@ -117,7 +118,7 @@ class Delivery:
         return self.layouts.join(counts, "file_id", "left").select(
             "file_id",
             "n_titles",
-            F.array_except(constant(sorted(RECORD_TYPES), "array<string>"), "columns").alias("missing_columns"),
+            F.array_except(constant(sorted(RECORD_COLUMNS), "array<string>"), "columns").alias("missing_columns"),
             F.expr("filter(titles, (title, i) -> columns[i] IS NULL) AS unknown_titles"),
             "usable",
             *(F.expr(f"coalesce(n_{name}, 0) AS n_{name}") for name in CONDITIONS),

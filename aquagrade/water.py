@@ -42,6 +42,7 @@ DETECTION_LIMITS = {"do_min": 0.3, "bod_max": 1.0}
 # Model inputs: what a field kit can report without a laboratory.
 MEASUREMENTS = ("temp_min", "temp_max", "do_min", "ph_min", "ph_max")
 CATEGORIES = ("water_body", "state_name")
+STUDY_COLUMNS = tuple(dict.fromkeys(CATEGORIES + MEASUREMENTS + LABEL_INPUTS))
 
 # The measurements that exploration relates to each other.
 KEY_FEATURES = ("do_min", "temp_max", "ph_min", "ph_max")
@@ -76,10 +77,11 @@ CSV_TITLES = DESCRIPTIVE_TITLES | MEASURED_TITLES
 
 DESCRIPTIVE_COLUMNS = tuple(DESCRIPTIVE_TITLES.values())
 MEASURED_COLUMNS = tuple(dict.fromkeys(MEASURED_TITLES.values()))
+RECORD_COLUMNS = DESCRIPTIVE_COLUMNS + MEASURED_COLUMNS
 
 # Column types of a raw record. Laboratory values stay text because they carry marks and remarks.
 RECORD_TYPES = (
-    dict.fromkeys(DESCRIPTIVE_COLUMNS + MEASURED_COLUMNS, "string")
+    dict.fromkeys(RECORD_COLUMNS, "string")
     | {"sample_year": "int"}
     | dict.fromkeys(("temp_min", "temp_max", "ph_min", "ph_max"), "double")
 )

@@ -68,7 +68,7 @@ def test_membership_depends_on_the_seed_and_not_on_the_layout(spark, monkeypatch
     rows = classes(spark, 3000, 500, 9)
     folds = by_id(deal_folds(rows, SAMPLE_KEY), "fold")
     assert by_id(deal_folds(rows, SAMPLE_KEY, seed=1), "fold") != folds
-    monkeypatch.setattr(ordering, "WINDOW_ROWS", 8)
+    monkeypatch.setattr(ordering, "WINDOW_ROWS", 2)
     assert by_id(deal_folds(rows.repartition(7), SAMPLE_KEY), "fold") == folds
 
 
