@@ -12,17 +12,12 @@ from aquagrade.models.linear import LinearModel, feature_means
 from aquagrade.models.nodes import ROOT
 from aquagrade.models.shapley import DIGEST_SIZE, shapley_values
 from aquagrade.models.tree import TreeModel
-from aquagrade.operators.encoding import Feature, Vocabulary
+from aquagrade.operators.encoding import LOCATOR_FIELDS, Feature, Vocabulary, located_value
 from aquagrade.water import CLASSES
 
-# Where a feature's value is found in the coded array `_values`.
-_SOURCE_TYPE = "_column: int, _code: double, _fill: double"
-_FEATURE_VALUE = "IF(_code IS NULL, coalesce(get(_values, _column), _fill), double(get(_values, _column) <=> _code))"
 
-
-def _source(feature: Feature, model: Model, vocabulary: Vocabulary) -> dict:
-    column = vocabulary.columns.index(feature.column)
-    return {"_column": column, "_code": vocabulary.codes.get(feature), "_fill": model.fills[feature]}
+def _with_feature_value(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("feature_value", located_value(*map(F.col, ("_values", "_column", "_code", "_fill"))))
 
 
 def _once_per(rows: DataFrame, entries: list[dict], fields: str) -> DataFrame:
@@ -86,19 +81,15 @@ def attribution_points(
     vocabulary = Vocabulary(ranked)
     slots = {feature: number for number, feature in enumerate(model.used_features)}
     entries = [
-        {"feature": f.name, "importance_rank": rank, "_at": slots.get(f), **_source(f, model, vocabulary)}
+        {"feature": f.name, "importance_rank": rank, "_at": slots.get(f), **vocabulary.locator(f, model.fills[f])}
         for rank, f in enumerate(ranked, start=1)
     ]
     explained = rows.select(
         *key, vocabulary.coded_array(rows).alias("_values"), model.attributions(rows, label).alias("_shap")
     )
-    fields = f"feature: string, importance_rank: int, _at: int, {_SOURCE_TYPE}"
-    return _once_per(explained, entries, fields).selectExpr(
-        *map(quoted, key),
-        "feature",
-        "importance_rank",
-        f"{_FEATURE_VALUE} AS feature_value",
-        "coalesce(get(_shap, _at), 0D) AS shap",
+    fields = f"feature: string, importance_rank: int, _at: int, {LOCATOR_FIELDS}"
+    return _with_feature_value(_once_per(explained, entries, fields)).selectExpr(
+        *map(quoted, key), "feature", "importance_rank", "feature_value", "coalesce(get(_shap, _at), 0D) AS shap"
     )
 
 
@@ -113,22 +104,18 @@ def explain_linear_models(
             "feature": feature.name,
             "background_mean": mean,
             "_coefficients": model.coefficients[feature],
-            **_source(feature, model, vocabulary),
+            **vocabulary.locator(feature, model.fills[feature]),
         }
         for (name, model), means in zip(models.items(), feature_means(background, list(models.values())))
         for feature, mean in means.items()
     ]
     fields = "model_name: string, feature: string, background_mean: double, _coefficients: array<double>"
     coded = rows.select(*key, vocabulary.coded_array(rows).alias("_values"))
-    return (
-        _once_per(coded, entries, f"{fields}, {_SOURCE_TYPE}")
-        .withColumn("feature_value", F.expr(_FEATURE_VALUE))
-        .selectExpr(
-            "model_name",
-            *map(quoted, key),
-            "feature",
-            "feature_value",
-            "background_mean",
-            *per_class("_coefficients[{k}] * (feature_value - background_mean) AS shap_{k}"),
-        )
+    return _with_feature_value(_once_per(coded, entries, f"{fields}, {LOCATOR_FIELDS}")).selectExpr(
+        "model_name",
+        *map(quoted, key),
+        "feature",
+        "feature_value",
+        "background_mean",
+        *per_class("_coefficients[{k}] * (feature_value - background_mean) AS shap_{k}"),
     )

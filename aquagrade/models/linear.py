@@ -14,7 +14,7 @@ from aquagrade.functions.literals import constant, quoted
 from aquagrade.functions.numeric import total
 from aquagrade.models.base import Model, shared_vocabulary
 from aquagrade.models.training import PART, TrainingData, TrainingSet
-from aquagrade.operators.encoding import Feature, Vocabulary, filled_value
+from aquagrade.operators.encoding import LOCATOR_FIELDS, Feature, Vocabulary, located_value
 from aquagrade.operators.metrics import with_prediction
 from aquagrade.operators.sampling import by_class
 from aquagrade.runtime import concurrently
@@ -43,11 +43,18 @@ class LinearModel(Model):
     def attributions(self, rows: DataFrame, label: int) -> Column:
         """In score units, with the average of these rows as the background."""
         [means] = feature_means(rows, [self])
-        terms = [
-            (filled_value(rows, feature, fill) - means[feature]) * self.coefficients[feature][label]
+        vocabulary = shared_vocabulary([self])
+        entries = [
+            vocabulary.locator(feature, fill) | {"mean": means[feature], "slope": self.coefficients[feature][label]}
             for feature, fill in self.fills.items()
         ]
-        return F.array(*terms).cast("array<double>")
+        terms = constant(entries, f"array<struct<{LOCATOR_FIELDS}, mean: double, slope: double>>")
+
+        def attribution(term: Column, coded: Column) -> Column:
+            value = located_value(coded, term["_column"], term["_code"], term["_fill"])
+            return (value - term["mean"]) * term["slope"]
+
+        return F.zip_with(terms, F.array_repeat(vocabulary.coded_array(rows), len(entries)), attribution)
 
     def _lookup(self, vocabulary: Vocabulary) -> dict:
         """Per coded column, its fill and its coefficients: by code if it is categorical, else just one set."""
@@ -134,7 +141,7 @@ def _with_vectors(rows: DataFrame, fills: Mapping[Feature, float]) -> DataFrame:
     vocabulary = Vocabulary(fills)
     pieces = {column: f"_piece_{number}" for number, column in enumerate(vocabulary.columns)}
     measurements = [feature for feature in fills if not feature.is_indicator]
-    rows = rows.withColumns({pieces[f.column]: filled_value(rows, f, fills[f]) for f in measurements})
+    rows = rows.withColumns({pieces[f.column]: F.expr(vocabulary.value_of(f, fills[f])) for f in measurements})
     for column, known in vocabulary.categories.items():
         # Missing and unknown categories take the last level, which the encoder drops.
         level = F.pmod(F.coalesce(vocabulary.code_of(column), F.lit(0)) - 1, len(known) + 1)

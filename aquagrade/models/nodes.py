@@ -1,6 +1,7 @@
 """Nodes of a decision tree. The root is node 1; node n has the children 2n and 2n + 1."""
 
 import math
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from aquagrade.operators.encoding import Feature, Vocabulary
@@ -10,11 +11,12 @@ INDICATOR_THRESHOLD = 0.5
 
 
 class RightBranch(NamedTuple):
-    """The closed range of a coded column whose values go to the right child."""
+    """The closed range of a coded column whose values go to the right child, and the value of a gap."""
 
     column: int
     low: float
     high: float
+    fill: float = 0.0
 
 
 NO_BRANCH = RightBranch(0, math.inf, -math.inf)
@@ -44,13 +46,13 @@ class Node(NamedTuple):
         """The heaviest class, the lowest one on ties."""
         return self.probabilities.index(max(self.probabilities))
 
-    def right_branch(self, vocabulary: Vocabulary) -> RightBranch:
+    def right_branch(self, vocabulary: Vocabulary, fills: Mapping[Feature, float]) -> RightBranch:
         """The split as a range, so that measurements and category codes take the same test."""
         if self.is_leaf:
             return NO_BRANCH
         column = vocabulary.columns.index(self.feature.column)
         if not self.feature.is_indicator:
-            return RightBranch(column, math.nextafter(self.threshold, math.inf), math.inf)
+            return RightBranch(column, math.nextafter(self.threshold, math.inf), math.inf, fills[self.feature])
         if self.threshold < 0:
             return RightBranch(column, -math.inf, math.inf)
         code = float(vocabulary.codes[self.feature])

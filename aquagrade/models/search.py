@@ -24,6 +24,8 @@ CELLS_WORTH_A_TASK = 10_000
 
 
 class Split(NamedTuple):
+    """A valid split of a node, with the class counts that it sends to the left."""
+
     feature: Feature
     threshold: float
     gain: float
@@ -74,6 +76,8 @@ class Scan(NamedTuple):
 
 
 class Outcome(NamedTuple):
+    """What a scan found: its best splits, and the range in which a better one may still hide."""
+
     splits: list[Split]
     open_range: OpenRange | None
 
@@ -128,7 +132,8 @@ def _layout(scans: Sequence[Scan], vocabulary: Vocabulary) -> GridLayout:
 
 def _routes(sapling: Sapling, vocabulary: Vocabulary) -> Routes:
     nodes = [sapling.nodes.get(number, Node(())) for number in range(max(sapling.nodes) + 1)]
-    column, low, high = map(np.array, zip(*(node.right_branch(vocabulary) for node in nodes)))
+    branches = [node.right_branch(vocabulary, sapling.training.fills) for node in nodes]
+    column, low, high, _ = map(np.array, zip(*branches))
     child = np.array([number if node.is_leaf else 2 * number for number, node in enumerate(nodes)])
     return Routes(depth_of(max(sapling.nodes)), column, low, high, child)
 
@@ -190,7 +195,7 @@ def _tasks_for_whole_scans(data: TrainingData, scans: Sequence[Scan], facts: Seq
 def run_scans(
     data: TrainingData, scans: Sequence[Scan], min_leaf: int, every_category: bool = False
 ) -> list[Outcome]:
-    """The best splits of each scan, and the range in which a better one may still hide."""
+    """Run the scans in one pass. With `every_category`, each category's split is kept, not only the best."""
     if not scans:
         return []
     facts = [_facts(scan, data.vocabulary) for scan in scans]

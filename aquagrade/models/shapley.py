@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from aquagrade.functions.numeric import NEGLIGIBLE
 from aquagrade.models.histograms import as_matrix
-from aquagrade.models.nodes import ROOT, Node
+from aquagrade.models.nodes import ROOT, Node, RightBranch, depth_of
 from aquagrade.operators.encoding import Feature, Vocabulary
 
 # A leaf's table has one entry for each pattern of bits.
@@ -26,13 +26,6 @@ MAX_PATH_FEATURES = 12
 DIGEST_SIZE = 4
 
 
-class _Split(NamedTuple):
-    column: int
-    low: float
-    high: float
-    fill: float
-
-
 class _Leaf(NamedTuple):
     """Per feature on the path: the nodes that its splits lead to, and a row of `terms` by bit pattern."""
 
@@ -62,7 +55,7 @@ class TreeGame(NamedTuple):
 
     n_features: int
     n_labels: int
-    splits: dict[int, _Split]
+    splits: dict[int, RightBranch]
     leaves: list[_Leaf]
 
     @classmethod
@@ -77,11 +70,10 @@ class TreeGame(NamedTuple):
         splits, leaves = {}, []
         for number, node in nodes.items():
             if not node.is_leaf:
-                fill = 0.0 if node.feature.is_indicator else fills[node.feature]
-                splits[number] = _Split(*node.right_branch(vocabulary), fill)
+                splits[number] = node.right_branch(vocabulary, fills)
             elif number != ROOT:
                 steps, covers = defaultdict(list), defaultdict(lambda: 1.0)
-                for child in (number >> up for up in range(number.bit_length() - 1)):
+                for child in (number >> up for up in range(depth_of(number))):
                     parent = nodes[child // 2]
                     steps[features.index(parent.feature)].append(child)
                     covers[features.index(parent.feature)] *= sum(nodes[child].weights) / sum(parent.weights)

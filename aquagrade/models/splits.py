@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from aquagrade.functions.classes import per_class
@@ -80,8 +80,9 @@ _FACT_FIELDS = (
     f"categorical: boolean, node_purity: double, {_list('weight_{k}: double, total_{k}: bigint, below_{k}: bigint')}"
 )
 
-# Keeps the few rows per scan that matter: the first split at each near-best gain, and the open range.
-# Positions and counts rise together, so their minima all belong to the same split.
+# Keeps the first split at each near-best gain, and the open range. Near-best gains fall into a thousand
+# levels, which bounds the rows per scan and slice; one or two are usual. Positions and counts rise
+# together, so their minima all belong to the same split.
 _CONTENDERS = f"""
 WITH sides AS (
   SELECT *,
@@ -130,7 +131,7 @@ def _facts(scan: ScanFacts) -> dict:
     return facts
 
 
-def _findings(rows: list) -> Findings:
+def _findings(rows: Sequence[Row]) -> Findings:
     candidates = [Candidate(r.position, r.gain, tuple(r.left_counts)) for r in rows if r.gain is not None]
     unsettled = [row for row in rows if row.bound is not None]
     if not unsettled:

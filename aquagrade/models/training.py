@@ -41,7 +41,7 @@ class TrainingSet:
     def n_rows(self) -> int:
         return sum(self.class_counts)
 
-    @property
+    @cached_property
     def fills(self) -> dict[Feature, float]:
         """The median of each measurement, and 0 for each indicator."""
         return {f: 0.0 if f.is_indicator else self.quartiles[f.column][1] for f in self.features}

@@ -80,8 +80,7 @@ def _stops(trees: Sequence[TreeModel], vocabulary: Vocabulary) -> list[tuple[dic
     stops = []
     for t, number in order:
         node = trees[t].nodes[number]
-        column, low, high = node.right_branch(vocabulary)
-        fill = 0.0 if node.is_leaf or node.feature.is_indicator else trees[t].fills[node.feature]
+        column, low, high, fill = node.right_branch(vocabulary, trees[t].fills)
         following = index[t, number if node.is_leaf else 2 * number]
         split = {"_column": column, "_low": low, "_high": high, "_fill": fill, "_next": following}
         prediction = (*node.probabilities, node.prediction, max(node.probabilities))

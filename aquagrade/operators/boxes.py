@@ -1,40 +1,36 @@
 """Box plots of measurements per quality class."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquagrade.functions.literals import double, quoted
-from aquagrade.operators.quantiles import QUARTILES, exact_quantiles, sketched_quantile
+from aquagrade.operators.quantiles import QUARTILES, exact_quantiles, sketched_quantiles
 from aquagrade.operators.reshape import long_values
 from aquagrade.runtime import small_table
-from aquagrade.water import LABEL
+from aquagrade.water import CLASSES, LABEL
 
 # Fences lie this many interquartile ranges beyond the box. A value that misses one by rounding is inside.
 FENCE_REACH = 1.5
 FENCE_SLACK = 1e-9
 
 
+def _quartile_table(spark: SparkSession, found: Mapping[int, Mapping[str, Sequence[float] | None]]) -> DataFrame:
+    rows = [(name, label, *values) for label, of_class in found.items() for name, values in of_class.items() if values]
+    return small_table(spark, rows, f"feature string, {LABEL} int, q1 double, median double, q3 double")
+
+
 def exact_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(feature, class, q1, median, q3), linearly interpolated, for each pair that has a value."""
-    found = exact_quantiles(rows, columns, QUARTILES, by=LABEL)
-    return small_table(
-        rows.sparkSession,
-        [(name, label, *values) for label, of_class in found.items() for name, values in of_class.items()],
-        f"feature string, {LABEL} int, q1 double, median double, q3 double",
-    )
+    return _quartile_table(rows.sparkSession, exact_quantiles(rows, columns, QUARTILES, by=LABEL))
 
 
 def sketched_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Like `exact_quartiles`, from sketches made in a single pass."""
-    per_column = [
-        F.expr(f"array({', '.join(sketched_quantile(name, p) for p in QUARTILES)}) AS {quoted(name)}")
-        for name in columns
-    ]
-    return long_values(rows.groupBy(LABEL).agg(*per_column), columns, [LABEL]).selectExpr(
-        "feature", LABEL, "value[0] AS q1", "value[1] AS median", "value[2] AS q3"
-    )
+    sketched = rows.groupBy(LABEL).agg(*(F.expr(sketched_quantiles(name, QUARTILES)) for name in columns))
+    per_class = collect_bounded(sketched, len(CLASSES), "classes")
+    return _quartile_table(rows.sparkSession, {label: dict(zip(columns, values)) for label, *values in per_class})
 
 
 def _against_fences(

@@ -20,6 +20,7 @@ from aquagrade.water import CATEGORIES, MEASUREMENTS
 
 # Every category becomes a column and a part of each model, so more than this is refused as a mistake.
 MAX_CATEGORIES = 20_000
+LOCATOR_FIELDS = "_column: int, _code: double, _fill: double"
 
 
 class Feature(NamedTuple):
@@ -95,14 +96,15 @@ class Vocabulary:
             return f"int({column} <=> {self.codes[feature]})"
         return column if fill is None else f"coalesce({column}, {double(fill)})"
 
+    def locator(self, feature: Feature, fill: float) -> dict:
+        """Where the feature is found in `coded_array`, as a lookup entry with `LOCATOR_FIELDS`."""
+        return {"_column": self.columns.index(feature.column), "_code": self.codes.get(feature), "_fill": fill}
 
-def filled_value(rows: DataFrame, feature: Feature, fill: float) -> Column:
-    """What a model sees for one feature of cleaned, uncoded rows."""
-    if feature.column not in rows.columns:
-        return F.lit(0.0)
-    if feature.is_indicator:
-        return F.col(quoted(feature.column)).eqNullSafe(feature.category).cast("double")
-    return F.expr(f"coalesce({quoted(feature.column)}, {double(fill)})")
+
+def located_value(coded: Column, column: Column, code: Column, fill: Column) -> Column:
+    """What a model sees for the feature that the fields of a `Vocabulary.locator` point at."""
+    cell = F.get(coded, column)
+    return F.when(code.isNull(), F.coalesce(cell, fill)).otherwise(cell.eqNullSafe(code).cast("double"))
 
 
 def learn_vocabulary(

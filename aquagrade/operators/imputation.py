@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aquagrade.functions.literals import double, quoted
 from aquagrade.functions.numeric import total
-from aquagrade.operators.quantiles import exact_quantiles, sketched_quantile
+from aquagrade.operators.quantiles import exact_quantiles, sketched_quantiles
 from aquagrade.water import MEASUREMENTS
 
 
@@ -27,10 +27,11 @@ def exact_medians(rows: DataFrame, columns: Sequence[str] = MEASUREMENTS) -> dic
 
 def estimate_medians(rows: DataFrame, columns: Sequence[str] = MEASUREMENTS) -> list[MedianEstimate]:
     """Sketched medians and exact gap counts, in a single pass."""
-    summary = rows.selectExpr(
-        *(f"struct(count({quoted(c)}), count_if({quoted(c)} IS NULL), {sketched_quantile(c, 0.5)})" for c in columns)
-    ).first()
-    return [MedianEstimate(column, *found) for column, found in zip(columns, summary)]
+    summaries = [
+        f"struct(count({quoted(name)}), count_if({quoted(name)} IS NULL), {sketched_quantiles(name, [0.5])}[0])"
+        for name in columns
+    ]
+    return [MedianEstimate(name, *found) for name, found in zip(columns, rows.selectExpr(*summaries).first())]
 
 
 def count_gaps(columns: Sequence[str]) -> str:

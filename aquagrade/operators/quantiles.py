@@ -24,10 +24,11 @@ QUARTILES = (0.25, 0.5, 0.75)
 SKETCH_SIZE = 8192
 
 
-def sketched_quantile(column: str, probability: float) -> str:
-    """An SQL aggregate that estimates a quantile in a single pass; null without a value."""
+def sketched_quantiles(column: str, probabilities: Sequence[float]) -> str:
+    """An SQL aggregate that estimates an array of quantiles in a single pass; null without a value."""
     sketch = f"kll_sketch_agg_double({quoted(column)}, {SKETCH_SIZE})"
-    return f"IF(count({quoted(column)}) = 0, NULL, kll_sketch_get_quantile_double({sketch}, {double(probability)}))"
+    wanted = f"array({', '.join(map(double, probabilities))})"
+    return f"IF(count({quoted(column)}) = 0, NULL, kll_sketch_get_quantile_double({sketch}, {wanted}))"
 
 
 def _cell(value: str) -> str:
