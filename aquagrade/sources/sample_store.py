@@ -1,7 +1,6 @@
 """The stored table of cleaned, labelled samples, kept correct by merging revisions into it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aquagrade.operators.labelling import labelled_inputs
 from aquagrade.sources.keyed import KeyedTable
@@ -41,17 +40,16 @@ class SampleStore:
     def read(self) -> DataFrame:
         """One row per sample, with the winning `revision_id` and the archived class, `previous_quality`."""
         archive = self._spark.read.parquet(self._archive.latest())
-        if not self._revisions.exists():
-            return archive.selectExpr(
-                *SAMPLE_KEY, "bigint(NULL) AS revision_id", *_RECORD, f"{LABEL} AS previous_quality"
-            )
-        both = archive.alias("old").join(self._revisions.read().alias("new"), list(SAMPLE_KEY), "full")
-        return both.select(
-            *SAMPLE_KEY,
-            "revision_id",
-            *(F.expr(f"IF(revision_id IS NULL, old.{name}, new.{name}) AS {name}") for name in _RECORD),
-            F.expr(f"old.{LABEL} AS previous_quality"),
+        archived = archive.selectExpr(
+            *SAMPLE_KEY, "bigint(NULL) AS revision_id", *_RECORD, f"{LABEL} AS previous_quality"
         )
+        if not self._revisions.exists():
+            return archived
+        # Unlike a full outer join, these joins leave the archive unshuffled while the revisions are small.
+        key, winners = list(SAMPLE_KEY), self._revisions.read()
+        replaced = archived.join(winners, key, "left_semi").select(*key, "previous_quality")
+        revised = winners.join(replaced, key, "left").select(archived.columns)
+        return archived.join(winners, key, "left_anti").union(revised)
 
     def class_changes(self) -> DataFrame:
         """The revised samples, each with its `outcome`: inserted, changed or same."""

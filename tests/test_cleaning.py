@@ -1,4 +1,5 @@
 import math
+import random
 
 import pytest
 
@@ -20,6 +21,20 @@ def test_what_counts_as_a_number(spark):
     assert dict(read_numbers(texts, ["value"]).collect()) == numbers | others
 
 
+def test_random_text_is_read_as_python_reads_plain_numbers(spark):
+    def plain_number(text):
+        try:
+            return float(text) if text.isascii() and not {"_", "a"} & set(text) else None
+        except ValueError:
+            return None
+
+    rng = random.Random(0)
+    pieces = [*"0011579..eE+- \t\n\x01xXpdDf_,٣", "inf", "INITY", "NaN", "0x", "0."]
+    texts = {"".join(rng.choices(pieces, k=rng.randrange(1, 6))) for _ in range(30_000)}
+    found = read_numbers(small_table(spark, zip(texts, texts), "text string, value string"), ["value"])
+    assert dict(found.collect()) == {text: plain_number(text) for text in texts}
+
+
 def test_labels_at_the_limits(spark):
     cases = [
         ((6.5, 8.5, "6", "2", "50"), 2),

@@ -1,8 +1,10 @@
 import csv
+from itertools import product
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from aquagrade.functions.csv_fields import split_fields, unescape
 from aquagrade.operators import reshape
 from aquagrade.plans.ingest import accept_records, read_quarantine
 from aquagrade.queries import storage, storage_sql
@@ -42,6 +44,22 @@ def test_quoted_fields_of_any_length_are_read_whole(spark, tmp_path):
     assert [row.water_body for row in records.collect()] == bodies
 
 
+def test_every_short_line_is_split_as_it_would_have_been_written(spark):
+    def spellings(field):
+        return ['"' + field.replace('"', '""') + '"'] + ([] if {'"', ","} & set(field) else [field])
+
+    longest = 6
+    lines = ["".join(letters) for length in range(longest + 1) for letters in product('a,"', repeat=length)]
+    single = {spelt: [field] for field in lines for spelt in spellings(field) if len(spelt) <= longest}
+    writable = dict(single)
+    for _ in range(longest):
+        writable |= {f"{a},{b}": writable[a] + single[b] for a in writable for b in single if len(a + b) < longest}
+
+    fields = f"transform({split_fields('line')}, field -> {unescape('field')})"
+    found = small_table(spark, zip(lines), "line string").selectExpr("line", fields)
+    assert dict(found.collect()) == {line: writable.get(line) for line in lines}
+
+
 def test_too_many_files_to_broadcast_give_the_same_records(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(reshape, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(deliveries, "LINES_PER_RUN", 10)

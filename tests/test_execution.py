@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from aquagrade.queries import cleaning, evaluation, explanation, exploration, features, scoring
+from aquagrade.queries import cleaning, evaluation, explanation, exploration, features, scoring, storage
 from aquagrade.runtime import persisted, scratch_folder, shared_folder, spread
 
 
@@ -53,6 +53,12 @@ def test_all_trees_are_explained_in_one_trip_to_python(plan_of):
     assert count("ArrowEvalPython", plan_of(explanation.shap_class_slice)) == 1
 
 
+def test_revisions_are_thinned_before_their_shuffle_and_the_archive_stays_in_place(plan_of):
+    plan = plan_of(storage.cleaned_table_upsert)
+    assert "row_number(), 1, Partial" in plan
+    assert count("SortMergeJoin", plan) == 0
+
+
 def test_only_small_scans_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     large = spark.range(100, numPartitions=cores + 1)
