@@ -1,12 +1,13 @@
 """Summaries of wide encoded tables, whose columns depend on the data."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquagrade.functions.literals import constant
 from aquagrade.operators.encoding import Feature, by_position
+from aquagrade.runtime import small_table
 
 
 def _indicators(aliases: dict[str, str]) -> dict[str, str]:
@@ -26,47 +27,48 @@ def list_indicators(wide: DataFrame) -> DataFrame:
     )
 
 
+def _cells(aliases: Iterable[str], data_type: str) -> str:
+    """One row (slot, value) per column. Grouping these is faster than hundreds of separate aggregates."""
+    return f"posexplode(CAST(array({', '.join(aliases)}) AS array<{data_type}>)) AS (slot, value)"
+
+
 def describe_columns(wide: DataFrame, leave_out: Sequence[str] = ()) -> DataFrame:
     """Per numeric column, in stored order: its name, type, nulls, extremes and sum."""
     numbered, aliases = by_position(wide)
-    described = [{"name": name, "type": data_type} for name, data_type in wide.dtypes if name not in leave_out]
-    values = [aliases[column["name"]] for column in described]
-    summaries = ", ".join(
-        f"named_struct('present', count({v}), 'low', double(min({v})), 'high', double(max({v})),"
-        f" 'total', double(sum({v})))"
-        for v in values
-    )
-    return (
-        numbered.selectExpr("count(*) AS n_rows", f"array({summaries}) AS summaries")
-        .select("*", F.posexplode(constant(described, "array<struct<name: string, type: string>>")))
-        .selectExpr(
-            "pos + 1 AS column_no",
-            "col.name AS column_name",
-            "col.type AS column_type",
-            "n_rows",
-            "n_rows - summaries[pos].present AS n_null",
-            "summaries[pos].low AS min_value",
-            "summaries[pos].high AS max_value",
-            "summaries[pos].total AS total",
+    described = [(name, data_type) for name, data_type in wide.dtypes if name not in leave_out]
+    summaries = (
+        numbered.selectExpr(_cells((aliases[name] for name, _ in described), "double"))
+        .groupBy("slot")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count_if(value IS NULL) AS n_null"),
+            F.expr("min(value) AS min_value"),
+            F.expr("max(value) AS max_value"),
+            F.expr("sum(value) AS total"),
         )
     )
+    columns = small_table(
+        wide.sparkSession,
+        [(slot, slot + 1, *column) for slot, column in enumerate(described)],
+        "slot int, column_no int, column_name string, column_type string",
+    )
+    # One row per column.
+    return columns.join(F.broadcast(summaries), "slot", "left").drop("slot").fillna(0, ["n_rows", "n_null"])
 
 
 def indicator_history(wide: DataFrame, period: str) -> DataFrame:
     """Per period and indicator, its ones and zeros, and whether this is the first period with a one."""
     numbered, aliases = by_position(wide)
     flags = _indicators(aliases)
-
-    def counts(value: int) -> str:
-        return f"CAST(array({', '.join(f'count_if({a} = {value})' for a in flags.values())}) AS array<bigint>)"
-
-    per_period = numbered.groupBy(F.col(aliases[period]).alias("period")).agg(
-        F.expr(f"{counts(1)} AS ones"), F.expr(f"{counts(0)} AS zeros")
+    counts = (
+        numbered.selectExpr(f"{aliases[period]} AS period", _cells(flags.values(), "int"))
+        .groupBy("period", "slot")
+        .agg(F.expr("count_if(value = 1) AS n_ones"), F.expr("count_if(value = 0) AS n_zeros"))
     )
-    names = F.posexplode(constant(list(flags), "array<string>")).alias("slot", "feature")
-    return (
-        per_period.select("*", names)
-        .selectExpr("period", "feature", "ones[slot] AS n_ones", "zeros[slot] AS n_zeros")
-        .selectExpr("*", "period <=> min(IF(n_ones > 0, period, NULL)) OVER (PARTITION BY feature) AS is_new")
-        .withColumnRenamed("period", period)
+    return counts.select(
+        F.col("period").alias(period),
+        F.get(constant(list(flags), "array<string>"), "slot").alias("feature"),
+        "n_ones",
+        "n_zeros",
+        F.expr("period <=> min(IF(n_ones > 0, period, NULL)) OVER (PARTITION BY slot) AS is_new"),
     )

@@ -18,7 +18,7 @@ from aquagrade.models.importance import (
 from aquagrade.operators.cleaning import model_inputs
 from aquagrade.operators.sampling import sample_for_means
 from aquagrade.plans.modelling import TREE_NAME
-from aquagrade.queries.inputs import cleaned_samples, raw_samples, readings, saved_trees, spread_samples
+from aquagrade.queries.inputs import cleaned_samples, raw_samples, readings, saved_tree, saved_trees, spread_samples
 from aquagrade.runtime import scratch_folder, small_table, spread
 from aquagrade.sources.outputs import store_rankings
 from aquagrade.sources.saved_models import models_from_table
@@ -66,7 +66,7 @@ def approx_shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shap_summary(spark: SparkSession, data_dir: str, model_name: str = TREE_NAME) -> DataFrame:
     """The points of a saved tree's summary plot: attribution beside value for its top 20 features."""
-    rows, tree = readings(spark, data_dir), saved_trees(spark, data_dir)[model_name]
+    rows, tree = readings(spark, data_dir), saved_tree(spark, data_dir, model_name)
     top = [entry.feature for entry in rank_features(rows, tree, tree.explained_class)[:SUMMARY_FEATURES]]
     return attribution_points(rows, tree, tree.explained_class, top, READING_KEY)
 

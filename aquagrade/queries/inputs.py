@@ -14,6 +14,7 @@ from aquagrade.water import READING_KEY, SAMPLE_KEY
 
 
 def raw_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive as stored."""
     return read_table(spark, data_dir, "water_samples")
 
 
@@ -23,24 +24,38 @@ def spread_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's model inputs."""
     return model_inputs(raw_samples(spark, data_dir))
 
 
 def labelled_samples(spark: SparkSession, data_dir: str, keep: Sequence[str] = SAMPLE_KEY) -> DataFrame:
+    """The archive's model inputs with the quality class."""
     return labelled_inputs(raw_samples(spark, data_dir), keep)
 
 
 def training_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`labelled_samples` for work that is costly per row."""
     return labelled_inputs(spread_samples(spark, data_dir))
 
 
 def readings(spark: SparkSession, data_dir: str, keep: Sequence[str] = READING_KEY) -> DataFrame:
+    """The model inputs of the field readings, each reading once."""
     return distinct_readings(read_table(spark, data_dir, "field_readings"), keep)
 
 
 def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered lines of the delivered CSV files."""
     return read_table(spark, data_dir, "sample_csv_lines")
 
 
 def saved_trees(spark: SparkSession, data_dir: str) -> dict[str, TreeModel]:
+    """All saved trees by name."""
     return models_from_table(read_table(spark, data_dir, "tree_models"))
+
+
+def saved_tree(spark: SparkSession, data_dir: str, name: str) -> TreeModel:
+    """The saved tree with this name; an error if there is none."""
+    trees = saved_trees(spark, data_dir)
+    if name not in trees:
+        raise LookupError(f"No saved tree is named {name!r}; there are {list(trees)}")
+    return trees[name]

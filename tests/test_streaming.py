@@ -8,7 +8,7 @@ from aquagrade.operators.labelling import labelled_inputs
 from aquagrade.operators.metrics import scores
 from aquagrade.operators.shares import class_shares
 from aquagrade.queries import scoring, storage
-from aquagrade.queries.inputs import raw_samples, saved_trees
+from aquagrade.queries.inputs import raw_samples, saved_tree
 from aquagrade.sources.tables import read_table
 from aquagrade.sources.text_files import stream_text_files
 from aquagrade.streaming.deliveries import CsvIngestion
@@ -45,7 +45,7 @@ def feed(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def tree(spark, awkward_dir):
-    return saved_trees(spark, awkward_dir)["Decision Tree"]
+    return saved_tree(spark, awkward_dir, "Decision Tree")
 
 
 def halves(rows):
