@@ -6,6 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aquagrade.models.base import Learner
 from aquagrade.models.experiment import Design
 from aquagrade.models.fitting import fit_model
 from aquagrade.models.importance import Pruning
@@ -13,7 +14,15 @@ from aquagrade.operators.cleaning import distinct_readings
 from aquagrade.operators.labelling import labelled_inputs
 from aquagrade.plans.exploration import figure_numbers, run_exploration
 from aquagrade.plans.ingest import accept_records, clean_delivery, read_quarantine
-from aquagrade.plans.modelling import LEARNERS, LINEAR_NAME, TREE_NAME, ModellingSettings, run_modelling, score_sheet
+from aquagrade.plans.modelling import (
+    LEARNERS,
+    LINEAR_NAME,
+    TREE_NAME,
+    ModellingSettings,
+    folder_name,
+    run_modelling,
+    score_sheet,
+)
 from aquagrade.plans.study import run_study
 from aquagrade.sources.deliveries import LINE_KEY, Delivery
 from aquagrade.sources.saved_models import load_models, save_models
@@ -34,7 +43,7 @@ def _records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return accept_records(_lines(spark, args), args.output, STUDY_COLUMNS)
 
 
-def _learners(args: argparse.Namespace) -> dict:
+def _learners(args: argparse.Namespace) -> dict[str, Learner]:
     tree = replace(LEARNERS[TREE_NAME], max_depth=args.max_depth, min_leaf=args.min_leaf, tolerance=args.tolerance)
     available = LEARNERS | {TREE_NAME: tree}
     return {MODEL_NAMES[kind]: available[MODEL_NAMES[kind]] for kind in args.models}
@@ -45,6 +54,10 @@ def _settings(args: argparse.Namespace) -> ModellingSettings:
     return ModellingSettings(_learners(args), Design(args.test_share, args.folds, args.seed), pruning)
 
 
+def _saved_location(args: argparse.Namespace, model_name: str) -> str:
+    return f"{args.output}/saved/{folder_name(model_name)}"
+
+
 def _show(title: str, table: DataFrame) -> None:
     print(title)
     table.show(SHOWN_ROWS, truncate=False)
@@ -83,13 +96,13 @@ def check(spark: SparkSession, args: argparse.Namespace) -> None:
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit models to all samples and save them under <output>/saved."""
     samples = labelled_inputs(_records(spark, args), LINE_KEY)
-    for kind, (name, learner) in zip(dict.fromkeys(args.models), _learners(args).items()):
-        save_models(spark, {name: fit_model(samples, learner)}, f"{args.output}/saved/{kind}")
+    for name, learner in _learners(args).items():
+        save_models(spark, {name: fit_model(samples, learner)}, _saved_location(args, name))
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Class field readings with a model that train saved, and write them to <output>/scored."""
-    [saved] = load_models(spark, f"{args.output}/saved/{args.model}").values()
+    [saved] = load_models(spark, _saved_location(args, MODEL_NAMES[args.model])).values()
     with VersionedFolder(spark, f"{args.output}/scored").new_version() as path:
         saved.predict(distinct_readings(spark.read.parquet(args.readings))).write.parquet(path)
     print(path)

@@ -26,6 +26,8 @@ from aquagrade.sources.tables import read_table
 from aquagrade.water import READING_KEY, SAMPLE_KEY
 
 IMPORTANCE_ERROR = 0.005
+# Further digits would show only the order of summation.
+ESTIMATE_DECIMALS = 10
 PRUNINGS = (Pruning(), Pruning(floor=5))
 
 
@@ -56,9 +58,9 @@ def approx_shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(
         spark,
         [
-            (name, feature.name, feature in trees[name].used_features, mean_abs_shap, rank)
+            (name, feature.name, feature in trees[name].used_features, round(estimate, ESTIMATE_DECIMALS), rank)
             for name, ranking in rank_tree_features(model_inputs(spread(drawn, SAMPLE_KEY)), trees).items()
-            for feature, mean_abs_shap, rank in ranking
+            for feature, estimate, rank in ranking
         ],
         "model_name string, feature string, is_used boolean, mean_abs_shap double, importance_rank int",
     )
