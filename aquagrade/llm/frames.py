@@ -114,12 +114,18 @@ def lookup(
     return salted.join(repeated, [*on, salt], how).drop(salt)
 
 
-def row_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """The rows of Arrow batches as tuples, about `SLICE_BYTES` at a time."""
+def batch_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut between rows into parts of about `n_bytes`."""
     for batch in batches:
-        step = max(1, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes))
+        step = max(1, batch.num_rows * n_bytes // max(1, batch.nbytes))
         for start in range(0, batch.num_rows, step):
-            yield list(zip(*(column.to_pylist() for column in batch.slice(start, step).columns)))
+            yield batch.slice(start, step)
+
+
+def row_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """The rows of each of the `batch_slices` as tuples."""
+    for rows in batch_slices(batches):
+        yield list(zip(*(column.to_pylist() for column in rows.columns)))
 
 
 def arrow_schema(schema: str) -> pa.Schema:

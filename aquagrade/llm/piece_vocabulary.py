@@ -16,11 +16,12 @@ _PROBE = " A  ﬁ\t\U0010fffd "
 
 @dataclass(frozen=True)
 class Merge:
-    """A step in spelling a piece: its outermost symbols, and the score of the merge that comes next."""
+    """A step in spelling a piece: its outermost symbols, the score of the next merge, and whether it is one symbol."""
 
     first: str
     last: str
     next_score: float
+    is_whole: bool
 
 
 @dataclass(frozen=True)
@@ -32,13 +33,17 @@ class PieceVocabulary:
     byte_ids: tuple[int, ...]
     specials: dict[int, str]
 
+    @property
+    def size(self) -> int:
+        return len(self.ids) + len(self.byte_ids) + len(self.specials)
+
     def merges(self, piece: str) -> list[Merge]:
         """How the piece's characters are merged when they stand alone: best score first, leftmost on a tie."""
         symbols, steps = list(piece), []
         while True:
             offers = [self.scores.get(left + right, -inf) for left, right in zip(symbols, symbols[1:])]
             best = max(offers, default=-inf)
-            steps.append(Merge(symbols[0], symbols[-1], best))
+            steps.append(Merge(symbols[0], symbols[-1], best, len(symbols) == 1))
             if best == -inf:
                 return steps
             at = offers.index(best)

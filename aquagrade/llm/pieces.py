@@ -1,91 +1,25 @@
-"""SentencePiece BPE encoding by a prefix table, and decoding.
-
-A sequence of pieces is a text's BPE encoding exactly if each two neighbours, merged on their own, stay apart. So
-every prefix has one possible last piece: of the pieces that an Aho-Corasick automaton finds ending there, the one
-that is compatible with the last piece of the prefix before it. One pass fills that table, and the ids are read
-from it backwards. The time is linear in the text, also for a text that is a single word.
-"""
+"""SentencePiece encoding and decoding of a corpus. The vocabulary travels with the tasks, and nothing is shuffled."""
 
 import re
-from collections.abc import Sequence
-from functools import cache, lru_cache
-from math import inf
+from collections.abc import Iterator, Sequence
 
-import ahocorasick
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from aquagrade.llm.frames import decodable_text, flat_map
-from aquagrade.llm.piece_vocabulary import BLANK_SIGN, PieceVocabulary
+from aquagrade.llm.frames import batch_slices, decodable_text, flat_map
+from aquagrade.llm.piece_vocabulary import PieceVocabulary
+from aquagrade.llm.prefix_table import PrefixTableEncoder
 
-# Each task remembers this many words and as many pairs of pieces: about 100 MB.
-REMEMBERED = 1 << 18
-_ID_TYPE = np.dtype("<i4")
-_WORD_BREAK = re.compile(" (?<=[^ ] )")
+# About this much text is encoded at a time. More would find more repeated words, and need more memory.
+ENCODED_BYTES = 2 << 20
 # While decoding, lone surrogates stand for a control id and for bytes that are not yet characters.
 _CONTROL = "\ud800"
 _RAW_BYTES = re.compile("[\udc00-\udcff]+")
 _INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
-class PrefixTableEncoder:
-    """Encodes texts as the SentencePiece library does, without begin and end ids and without sampling."""
-
-    def __init__(self, vocabulary: PieceVocabulary):
-        self._vocabulary = vocabulary
-        self._packed = {piece: _pack([number]) for piece, number in vocabulary.ids.items()}
-        self._automaton = ahocorasick.Automaton()
-        for piece in vocabulary.ids:
-            self._automaton.add_word(piece, piece)
-        self._automaton.make_automaton()
-        self._merges = cache(vocabulary.merges)
-        self._compatible = lru_cache(REMEMBERED)(self._stay_apart)
-        self._word_ids = lru_cache(REMEMBERED)(self._encode_word)
-
-    def encode(self, text: str) -> np.ndarray:
-        words = _WORD_BREAK.split(text.replace(BLANK_SIGN, " ")) if text else ()
-        return np.frombuffer(b"".join(map(self._word_ids, words)), _ID_TYPE)
-
-    def _encode_word(self, word: str) -> bytes:
-        word = " " + word
-        # last[i] ends the encoding of word[: i + 1]. It stays empty for a character that no piece spells, and in the
-        # spare entry at the end, which index -1 reads for a piece that has nothing before it.
-        last, compatible = [""] * (len(word) + 1), self._compatible
-        for end, piece in self._automaton.iter(word):
-            if not last[end] and compatible(last[end - len(piece)], piece):
-                last[end] = piece
-        found, end = [], len(word) - 1
-        while end >= 0:
-            piece = last[end]
-            found.append(self._packed[piece] if piece else self._as_bytes(word[end]))
-            end -= len(piece) or 1
-        return b"".join(reversed(found))
-
-    def _as_bytes(self, character: str) -> bytes:
-        return _pack([self._vocabulary.byte_ids[byte] for byte in character.encode()])
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Replay both pieces' merges in score order, and see whether a merge across the seam would come first."""
-        right_steps = self._merges(right)
-        if right_steps[-1].first != right:
-            return False
-        if not left:
-            return True
-        left_steps, scores = self._merges(left), self._vocabulary.scores
-        n_left = n_right = 0
-        while True:
-            before, after = left_steps[n_left], right_steps[n_right]
-            across = scores.get(before.last + after.first, -inf)
-            if across > before.next_score and across >= after.next_score:
-                return False
-            if before.next_score < after.next_score:
-                n_right += 1
-            elif before.next_score > -inf:
-                n_left += 1
-            else:
-                return True
-
-
 class PieceDecoder:
     """Decodes any ids as the library does: control ids vanish, and each byte that is not UTF-8 becomes U+FFFD."""
 
@@ -94,7 +28,7 @@ class PieceDecoder:
         spellings |= {number: chr(0xDC00 + byte) for byte, number in enumerate(vocabulary.byte_ids)}
         for number, text in vocabulary.specials.items():
             spellings[number] = "".join(chr(0xDC00 + byte) for byte in text.encode()) or _CONTROL
-        self._spellings = np.array([spellings[number] for number in range(len(spellings))], object)
+        self._spellings = np.array([spellings[number] for number in range(vocabulary.size)], object)
 
     def decode(self, ids: Sequence[int]) -> str:
         ids = np.asarray(ids, np.int64)
@@ -108,20 +42,19 @@ def encode_documents(docs: DataFrame, vocabulary: PieceVocabulary, round_trip: b
     """One row (doc_id, ids) per row of `docs`; with `round_trip`, also the text that the ids decode to (decoded).
 
     Null and empty texts have no ids. Repeated rows and null ids stay, other columns are left out, and an empty
-    table gives an empty result. Nothing is shuffled.
+    table gives an empty result.
     """
 
-    def start_task():
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = PrefixTableEncoder(vocabulary), PieceDecoder(vocabulary)
+        for rows in batch_slices(batches, ENCODED_BYTES):
+            columns = {"doc_id": rows["doc_id"], "ids": encoder.encode(rows["text"].to_pylist())}
+            if round_trip:
+                columns["decoded"] = pa.array([decoder.decode(ids.values) for ids in columns["ids"]], pa.string())
+            yield pa.record_batch(columns)
 
-        def encode(doc_id: int | None, text: str) -> list[tuple]:
-            ids = encoder.encode(text)
-            return [(doc_id, ids, decoder.decode(ids)) if round_trip else (doc_id, ids)]
-
-        return encode
-
-    schema = "doc_id long, ids array<int>" + (", decoded string" if round_trip else "")
-    return flat_map(docs.select("doc_id", decodable_text()), start_task, schema)
+    texts = docs.select(F.col("doc_id").cast("long"), decodable_text().alias("text"))
+    return texts.mapInArrow(encode, "doc_id long, ids array<int>" + (", decoded string" if round_trip else ""))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
@@ -134,9 +67,5 @@ def decode_documents(encoded: DataFrame, vocabulary: PieceVocabulary) -> DataFra
     return flat_map(encoded.select("doc_id", "ids"), start_task, "doc_id long, text string")
 
 
-def _pack(ids: Sequence[int]) -> bytes:
-    return b"".join(number.to_bytes(_ID_TYPE.itemsize, "little") for number in ids)
-
-
 def _read_bytes(run: re.Match) -> str:
     return bytes(ord(sign) & 0xFF for sign in run[0]).decode(errors="surrogateescape").translate(_INVALID_BYTES)
