@@ -25,7 +25,7 @@ from aquagrade.llm.frames import (
     stored,
     whole_text,
 )
-from aquagrade.llm.patience import align
+from aquagrade.llm.patience import align_with_moves
 
 _BATCH_ROWS = 1_000
 
@@ -34,10 +34,9 @@ def remove_aligned_blocks(docs: DataFrame, min_block_chars: int = 100) -> DataFr
     """Every row of `docs` with its text cut, removed_lines (numbered from 0) and source_ids (where they remain).
 
     A block is a run of lines that are consecutive in both documents and hold at least `min_block_chars` characters.
-    Lines are compared without surrounding white space; blank lines never count, and go only from inside a block. As
-    in any diff, of two blocks that have changed places in a pair only one is aligned. "Later" means a larger id.
-    Rows that share an id, repeated rows among them, do not cut each other. A text from which nothing goes is
-    returned as it came, also if it is null. An empty table gives an empty result.
+    Lines are compared without surrounding white space; blank lines never count, and go only from inside a block.
+    "Later" means a larger id, so rows that share an id, repeated rows among them, do not cut each other. A text from
+    which nothing goes is returned as it came, also if it is null. An empty table gives an empty result.
     """
     if min_block_chars < 1:
         raise ValueError("A block needs at least one character")
@@ -131,7 +130,8 @@ def _align_with_partners(overlaps: DataFrame, hashed: DataFrame, min_block_chars
 
 def _common_blocks(lines: list[dict], partner: list[int], min_chars: int) -> Iterator[range]:
     """The line numbers of each aligned block that is long enough."""
-    matches = enumerate((lines[here], there) for here, there in align([line["check"] for line in lines], partner))
+    aligned = align_with_moves([line["check"] for line in lines], partner)
+    matches = enumerate((lines[here], there) for here, there in aligned)
     diagonals = ((line["position"] - count, there - count, line) for count, (line, there) in matches)
     for _, run in groupby(diagonals, lambda match: match[:2]):
         block = [line for _, _, line in run]

@@ -32,6 +32,20 @@ def align(one: Sequence[Hashable], other: Sequence[Hashable]) -> list[Match]:
     return sorted(matches)
 
 
+def align_with_moves(one: Sequence[Hashable], other: Sequence[Hashable]) -> list[Match]:
+    """`align`, and matches for the lines of `one` that it had to leave out because they were moved or repeated.
+
+    Such a line continues the match of the line before it if it can, and otherwise pairs with its first occurrence.
+    """
+    matches = dict(align(one, other))
+    first_places = {line: there for there, line in reversed(list(enumerate(other)))}
+    for here, line in enumerate(one):
+        if here not in matches and line in first_places:
+            onward = matches.get(here - 1, len(other)) + 1
+            matches[here] = onward if onward < len(other) and other[onward] == line else first_places[line]
+    return sorted(matches.items())
+
+
 def _anchor_candidates(one: Sequence[Hashable], other: Sequence[Hashable]) -> list[Match]:
     """The lines that are unique in both. If there are none, the k-th occurrence of a line pairs with the k-th."""
     counts, places = _occurrences(one)
