@@ -1,5 +1,7 @@
 """Exact counts of words, symbols and repetition in a text, as column expressions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,37 +24,40 @@ def repeated_line_count(text: Column) -> Column:
 
 
 def repeated_word_count(words: Column) -> Column:
-    """Words that lie in some window of `WINDOW_WORDS` words found twice or more, its first occurrence included."""
-
-    def count(windows: Column) -> Column:
-        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(
-            let(_starts_of_repeats(windows), _covered_words)
-        )
+    """Words that lie in some window of `WINDOW_WORDS` words found twice or more, its first occurrence included.
 
-    return F.when(F.size(words) <= WINDOW_WORDS, 0).otherwise(let(_windows(words), count))
+    Most texts have no two windows with the same hash. Only the others have their windows spelt out and compared.
+    """
+    hashes = F.transform(words, lambda word: F.crc32(word.cast("binary")))
+    hashed = _windows(hashes, lambda first, second, width: F.shiftleft(first, 4 * width).bitwiseXOR(second))
+    spelt = _windows(words, lambda first, second, width: F.concat(first, F.lit(" "), second))
+    return (
+        F.when(F.size(words) <= WINDOW_WORDS, 0)
+        .when(F.size(F.array_distinct(hashed)) > F.size(words) - WINDOW_WORDS, 0)
+        .otherwise(let(_starts_of_repeats(spelt), _covered_words))
+    )
 
 
-def _windows(words: Column) -> Column:
+def _windows(elements: Column, combine: Callable[[Column, Column, int], Column]) -> Column:
     """Windows are built by doubling: single words make pairs, pairs make fours, and so on."""
 
     def doubled(windows: Column, width: int) -> Column:
-        following = F.slice(windows, width + 1, F.size(windows))
-        return F.zip_with(windows, following, lambda first, second: F.concat(first, F.lit(" "), second))
+        halves = (F.slice(windows, start, F.size(windows) - width) for start in (1, width + 1))
+        return F.zip_with(*halves, lambda first, second: combine(first, second, width))
 
-    windows = words
     for step in range(WINDOW_DOUBLINGS):
-        windows = let(windows, lambda narrower: doubled(narrower, 2**step))
-    return F.slice(windows, 1, F.size(words) - WINDOW_WORDS + 1)
+        elements = let(elements, lambda narrower: doubled(narrower, 2**step))
+    return elements
 
 
 def _starts_of_repeats(windows: Column) -> Column:
     """Sorting brings equal windows together, so the time stays near linear in a very long text."""
 
     def with_equal_neighbour(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda own, at: (own.window == F.get(ordered, at - 1).window) | (own.window == F.get(ordered, at + 1).window),
-        )
+        def is_repeated(own: Column, at: Column) -> Column:
+            return (own.window == F.get(ordered, at - 1).window) | (own.window == F.get(ordered, at + 1).window)
+
+        return F.filter(ordered, is_repeated)
 
     placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
     return F.sort_array(let(F.sort_array(placed), with_equal_neighbour).start)
