@@ -57,8 +57,8 @@ def main_text(source: str, threshold: float = 0.25) -> str:
     in_landmark = _below(page, (path for path in page.paths if path.tag in ("article", "main")))
     near_headline = _below(page, (_titled_by(path) for path in by_path if path.tag == "h1"))
     fused = {
-        path: _fused_ratios(blocks) * _LANDMARK_BONUS ** (path in in_landmark) * _HEADLINE_BONUS ** (path in near_headline)
-        for path, blocks in by_path.items()
+        path: _fused_ratios(own) * _LANDMARK_BONUS ** (path in in_landmark) * _HEADLINE_BONUS ** (path in near_headline)
+        for path, own in by_path.items()
     }
     scores = _smoothed(page, fused, by_path)
     least = threshold * max(scores.values(), default=0.0)

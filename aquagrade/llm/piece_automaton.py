@@ -1,4 +1,4 @@
-"""An Aho-Corasick automaton over the UTF-8 bytes of a vocabulary, as arrays that many words can step through at once."""
+"""An Aho-Corasick automaton over a vocabulary's UTF-8 bytes, as arrays that many words can step through at once."""
 
 from collections import defaultdict
 from collections.abc import Mapping

@@ -17,7 +17,7 @@ RESULT = ["doc_id", "n_shingles", "component_id"]
 
 
 def families() -> list[tuple]:
-    """A hot family whose members lie around the threshold, a smaller one, and a chain that drifts far from its start."""
+    """A hot family whose members lie around the threshold, a smaller one, and a chain that drifts far away."""
     texts = [edited(prose(1, 80), seed, seed % 4 + 1) for seed in range(330)]
     texts += [edited(prose(2, 120), seed, seed % 5) for seed in range(40)]
     texts.append(prose(3, 150))

@@ -13,7 +13,7 @@ from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.building import documents, odd_rows, prose, with_clashes
 
-FRAGMENTS = ["a", "@", ".", "-", "+", " ", "(", "_", "é", "1", "007", "255", "256", "b@c.d", "1.2.3", "4111111111111111"]
+FRAGMENTS = [*"a@.-+ (_é1", "007", "255", "256", "b@c.d", "1.2.3", "4111111111111111"]
 
 
 def as_listed(spans):
@@ -21,7 +21,7 @@ def as_listed(spans):
 
 
 def corpus():
-    """One person's rare town and trade stand beside their address. Other words begin like the trade, but not the town."""
+    """A person's rare town and trade stand beside their address. Other words begin like the trade, not the town."""
     personal = [f"{prose(seed, 30)} The glassblower of Qwyx is kim@example.org they say." for seed in range(4)]
     return [*personal, "A glassblower.", *(f"{prose(seed, 30)} glad they say" for seed in range(10, 70))]
 
@@ -47,7 +47,8 @@ def test_spans_count_code_points_and_may_overlap(spark):
 def test_revealing_terms_are_generalised_or_removed_and_other_texts_are_left_alone(spark, nothing_broadcast):
     texts = corpus()
     found = sanitise(documents(spark, texts)).orderBy("doc_id").collect()
-    assert [row.text for row in found[:4]] == [f"{prose(n, 30)} The gla* of [REMOVED] is [EMAIL] they say." for n in range(4)]
+    ending = "The gla* of [REMOVED] is [EMAIL] they say."
+    assert [row.text for row in found[:4]] == [f"{prose(seed, 30)} {ending}" for seed in range(4)]
     assert [texts[0][span.start : span.end] for span in found[0].spans] == ["glassblower", "Qwyx", "kim@example.org"]
     assert [(row.text, row.spans) for row in found[4:]] == [(text, []) for text in texts[4:]]
 
