@@ -2,16 +2,17 @@
 
 import argparse
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aquagrade.models.base import Learner
 from aquagrade.models.experiment import Design
 from aquagrade.models.fitting import fit_model
+from aquagrade.models.growing import BALANCED, UNWEIGHTED, TreeLearner
 from aquagrade.models.importance import Pruning
-from aquagrade.operators.cleaning import distinct_readings
+from aquagrade.operators.cleaning import FeatureColumns, distinct_readings
 from aquagrade.operators.labelling import labelled_inputs
+from aquagrade.operators.metrics import METRICS, SCORERS
 from aquagrade.plans.exploration import figure_numbers, run_exploration
 from aquagrade.plans.ingest import accept_records, clean_delivery, read_quarantine
 from aquagrade.plans.modelling import (
@@ -26,32 +27,40 @@ from aquagrade.plans.modelling import (
 from aquagrade.plans.study import run_study
 from aquagrade.sources.deliveries import LINE_KEY, Delivery
 from aquagrade.sources.saved_models import load_models, save_models
-from aquagrade.sources.text_files import join_wrapped_lines, number_lines, read_text_files
+from aquagrade.sources.tables import store_parquet
+from aquagrade.sources.text_files import number_lines, read_text_files
 from aquagrade.sources.versions import VersionedFolder
-from aquagrade.water import STUDY_COLUMNS
+from aquagrade.water import CATEGORIES, DESCRIPTIVE_COLUMNS, MEASURED_COLUMNS, MEASUREMENTS, STUDY_COLUMNS
 
-SHOWN_ROWS = 60
 MODEL_NAMES = {"tree": TREE_NAME, "linear": LINEAR_NAME}
+# Checkpoints are removed once nothing refers to them any more.
+SESSION_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+# Tables that can be long are stored whole, and this many of their rows are printed.
+SHOWN_ROWS = 60
 
 
 def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    lines = number_lines(read_text_files(spark, args.csv))
-    return join_wrapped_lines(lines) if args.multiline else lines
+    return number_lines(read_text_files(spark, args.csv))
 
 
-def _records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return accept_records(_lines(spark, args), args.output, STUDY_COLUMNS)
+def _records(spark: SparkSession, args: argparse.Namespace, columns: Sequence[str] = STUDY_COLUMNS) -> DataFrame:
+    return accept_records(_lines(spark, args), args.output, columns, args.multiline)
 
 
 def _learners(args: argparse.Namespace) -> dict[str, Learner]:
-    tree = replace(LEARNERS[TREE_NAME], max_depth=args.max_depth, min_leaf=args.min_leaf, tolerance=args.tolerance)
+    tree = TreeLearner(args.max_depth, args.min_leaf, args.tolerance, args.min_split, args.weighting)
     available = LEARNERS | {TREE_NAME: tree}
     return {MODEL_NAMES[kind]: available[MODEL_NAMES[kind]] for kind in args.models}
 
 
 def _settings(args: argparse.Namespace) -> ModellingSettings:
-    pruning = None if args.no_prune else Pruning(args.prune_threshold, args.min_features)
-    return ModellingSettings(_learners(args), Design(args.test_share, args.folds, args.seed), pruning)
+    return ModellingSettings(
+        _learners(args),
+        Design(args.test_share, args.folds, args.seed),
+        None if args.no_prune else Pruning(args.prune_threshold, args.min_features),
+        FeatureColumns(args.measurements, args.categories),
+        {name: SCORERS[name] for name in args.metrics},
+    )
 
 
 def _saved_location(args: argparse.Namespace, model_name: str) -> str:
@@ -65,14 +74,17 @@ def _show(title: str, table: DataFrame) -> None:
 
 def study(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run modelling and then exploration."""
-    for name, outputs in run_study(_lines(spark, args), args.output, _settings(args)).models.items():
-        _show(name, score_sheet(outputs))
+    settings = _settings(args)
+    for name, outputs in run_study(_lines(spark, args), args.output, settings, args.multiline).models.items():
+        _show(name, score_sheet(outputs, settings.scorers))
 
 
 def model(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the cleaned table, then validate, fit, evaluate, explain, prune and refit."""
-    for name, outputs in run_modelling(_records(spark, args), args.output, LINE_KEY, _settings(args)).items():
-        _show(name, score_sheet(outputs))
+    settings = _settings(args)
+    records = _records(spark, args, settings.record_columns)
+    for name, outputs in run_modelling(records, args.output, LINE_KEY, settings).items():
+        _show(name, score_sheet(outputs, settings.scorers))
 
 
 def explore(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -82,15 +94,17 @@ def explore(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the cleaned table only."""
-    clean_delivery(_lines(spark, args), args.output)
+    clean_delivery(_lines(spark, args), args.output, args.multiline)
     _show("Lines set aside", read_quarantine(spark, args.output).groupBy("reason").count())
 
 
 def check(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Report each file's missing columns and damaged lines, unusable files first."""
+    """Write each file's missing columns and damaged lines to <output>/check, and show unusable files first."""
     lines = _lines(spark, args)
     names = lines.select("file_name", "file_id").distinct()
-    _show("Files", names.join(Delivery.parse(lines).file_report(), "file_id").orderBy("usable", "file_name"))
+    with VersionedFolder(spark, f"{args.output}/check").new_version() as path:
+        report = store_parquet(names.join(Delivery.parse(lines, args.multiline).file_report(), "file_id"), path)
+    _show(f"Files (all {report.count():,} are in {path})", report.orderBy("usable", "file_name"))
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -112,14 +126,24 @@ def _parser() -> argparse.ArgumentParser:
     csv, readings, output, learning, experiment = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     tree = LEARNERS[TREE_NAME]
     csv.add_argument("csv", help="a CSV file of samples, or a folder or pattern of such files")
-    csv.add_argument("--multiline", action="store_true", help="let quoted fields run over several lines")
+    csv.add_argument(
+        "--multiline", action=argparse.BooleanOptionalAction, default=True, help="let quoted fields hold line breaks"
+    )
     readings.add_argument("readings", help="a Parquet table of field readings")
     readings.add_argument("--model", choices=MODEL_NAMES, default="tree", help="the saved model to use")
     output.add_argument("output", help="the study's folder")
     learning.add_argument("--models", nargs="+", choices=MODEL_NAMES, default=["tree"], help="the models to fit")
     learning.add_argument("--max-depth", type=int, default=tree.max_depth, help="the tree's greatest depth")
     learning.add_argument("--min-leaf", type=int, default=tree.min_leaf, help="the fewest rows in a leaf")
-    learning.add_argument("--tolerance", type=float, default=tree.tolerance, help="0 for exact splits at any size")
+    learning.add_argument("--tolerance", type=float, default=tree.tolerance, help="above 0 for quick, binned splits")
+    learning.add_argument("--min-split", type=int, default=tree.min_split, help="the fewest rows in a split node")
+    learning.add_argument("--weighting", choices=[BALANCED, UNWEIGHTED], default=tree.weighting, help="class weights")
+    for option, known, default, meaning in (
+        ("--measurements", MEASURED_COLUMNS, MEASUREMENTS, "numeric feature columns"),
+        ("--categories", DESCRIPTIVE_COLUMNS, CATEGORIES, "categorical feature columns"),
+        ("--metrics", SCORERS, METRICS, "the scores to report"),
+    ):
+        experiment.add_argument(option, nargs="+", choices=known, default=default, metavar="NAME", help=meaning)
     experiment.add_argument("--test-share", type=float, default=Design.test_share, help="the holdout's share")
     experiment.add_argument("--folds", type=int, default=Design.n_folds, help="the number of validation folds")
     experiment.add_argument("--seed", type=int, default=Design.seed, help="the seed of split and folds")
@@ -131,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
         model: [csv, output, learning, experiment],
         explore: [output],
         clean: [csv, output],
-        check: [csv],
+        check: [csv, output],
         train: [csv, output, learning],
         score: [readings, output],
     }
@@ -150,4 +174,4 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    args.command(SparkSession.builder.appName("aquagrade").config("spark.ui.enabled", "false").getOrCreate(), args)
+    args.command(SparkSession.builder.appName("aquagrade").config(map=SESSION_SETTINGS).getOrCreate(), args)

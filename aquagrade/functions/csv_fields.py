@@ -10,6 +10,15 @@ WELL_QUOTED_PATTERN = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 # One field with the comma after it; the group leaves out the enclosing quotes.
 FIELD_TEXT_PATTERN = f'"?+((?<="){_QUOTED_TEXT}|[^,]*+)"?+,'
 
+# As spreadsheets read it, a quote is plain text unless it starts a field, and text may follow a closing quote.
+_LOOSE_FIELD = f'(?:"({_QUOTED_TEXT})"|(?!"))([^,]*+)'
+_LOOSE_RECORD = rf"\A{_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+\z"
+_UNTIL_OPEN_FIELD = rf'(?:{_LOOSE_FIELD},)*+"{_QUOTED_TEXT}\z'
+# A line that begins outside quotes and ends inside; and lines that begin inside, and end their record or do not.
+OPENS_FIELD_PATTERN = rf"\A\uFEFF?+{_UNTIL_OPEN_FIELD}"
+CLOSES_RECORD_PATTERN = rf'\A{_QUOTED_TEXT}"(?:\r|(?:,{_LOOSE_FIELD})*+)\z'
+STAYS_OPEN_PATTERN = rf'\A{_QUOTED_TEXT}(?:\z|",{_UNTIL_OPEN_FIELD})'
+
 BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -23,12 +32,23 @@ def without_byte_order_mark(line: str) -> str:
     return f"IF(startswith({line}, '{BYTE_ORDER_MARK}'), substring({line}, 2), {line})"
 
 
-def split_fields(line: str) -> str:
-    """The line's untrimmed fields, with inner quotes still doubled; null if the quoting is broken."""
+def split_fields(line: str, loose_quotes: bool = False) -> str:
+    """The line's untrimmed fields, with inner quotes still doubled; null if the quoting is broken.
+
+    With `loose_quotes`, only a quoted field that is never closed counts as broken.
+    """
+
+    def parts(pattern: str, group: int) -> str:
+        return f"regexp_extract_all(concat({line}, ','), r'{pattern}', {group})"
+
+    loosely = (
+        f" WHEN {line} RLIKE r'{_LOOSE_RECORD}' THEN zip_with({parts(_LOOSE_FIELD + ',', 1)},"
+        f""" {parts(_LOOSE_FIELD + ",", 2)}, (quoted, bare) -> concat(quoted, replace(bare, '"', '""')))"""
+    )
     return (
         f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)"""
-        f" WHEN {line} RLIKE r'{WELL_QUOTED_PATTERN}'"
-        f" THEN regexp_extract_all(concat({line}, ','), r'{FIELD_TEXT_PATTERN}', 1) END"
+        f" WHEN {line} RLIKE r'{WELL_QUOTED_PATTERN}' THEN {parts(FIELD_TEXT_PATTERN, 1)}"
+        f"{loosely if loose_quotes else ''} END"
     )
 
 

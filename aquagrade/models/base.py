@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame
 
@@ -22,6 +22,8 @@ class Model(ABC):
 
     fills: Mapping[Feature, float]
 
+    is_explainable: ClassVar[bool] = True
+
     @property
     def features(self) -> tuple[Feature, ...]:
         return tuple(self.fills)
@@ -53,6 +55,11 @@ class Model(ABC):
     def attributions(self, rows: DataFrame, label: int) -> Column:
         """An array with a row's Shapley value for each of `used_features`, for one class."""
 
+    @classmethod
+    def distinct_cases(cls, rows: DataFrame, models: Sequence["Model"], by: Sequence[str] = ()) -> DataFrame:
+        """Rows that each stand for `n_rows` rows with the same `by` and the same attributions in all the models."""
+        return rows.selectExpr("*", "1L AS n_rows")
+
 
 class Learner(Protocol):
     """Settings from which models are fitted."""

@@ -8,26 +8,27 @@ the same class, which distorts the probabilities.
 
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import partial
 from itertools import accumulate
 
 from aquagrade.models.nodes import ROOT, depth_of
-from aquagrade.models.search import Outcome, Sapling, Scan, Split, first_scans, grid_cells, run_scans
+from aquagrade.models.search import GRID_CELLS, Outcome, Sapling, Scan, Split, first_scans, grid_cells, run_scans
 from aquagrade.models.splits import GAIN_TIE
 from aquagrade.models.training import TrainingData, TrainingSet
 from aquagrade.models.tree import TreeModel
 from aquagrade.operators.encoding import Feature
+from aquagrade.runtime import concurrently
 
 MAX_DEPTH = 12
 # Bound the plan of one pass, and the counts that a task holds during it. Other nodes wait their turn.
 NODES_PER_PASS = 2_000
 CELLS_PER_PASS = 2_500_000
-# A tree of up to this many rows is always exact, since trying every value costs no more than a grid.
-SMALL_TREE_ROWS = 20_000
-# Likewise, exact trees skip the grid while they have no more than this many rows between them.
+# Exact trees skip the grid while they have no more than this many rows between them. The trees come out the same.
 SMALL_FOREST_ROWS = 200_000
 # Settles a node on the grid alone, unless a cell holds so much that it could hide a far better split.
 QUICK_TOLERANCE = 0.05
+BALANCED, UNWEIGHTED = "balanced", "none"
 
 
 @dataclass
@@ -42,25 +43,33 @@ class _OpenNode:
 
 @dataclass(frozen=True)
 class TreeLearner:
-    """Settings of a decision tree with balanced class weights.
+    """Settings of a decision tree. Leaves hold `min_leaf` rows, and only nodes of `min_split` rows are split.
 
-    With `tolerance` 0 every midpoint between adjacent values is considered. Otherwise a split may lower
-    the impurity of the whole tree by up to `tolerance` less than the best split of its node would.
+    With `tolerance` 0 the tree is exact: every midpoint between adjacent values is considered. Otherwise each
+    measurement is searched on a grid of `bins` cells, whatever the number of rows, and a split may lower the
+    impurity of the whole tree by up to `tolerance` less than the best split of its node would.
     """
 
     max_depth: int = 6
     min_leaf: int = 5
     tolerance: float = 0.0
+    min_split: int = 2
+    weighting: str = BALANCED
+    bins: int = GRID_CELLS
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_depth <= MAX_DEPTH or self.min_leaf < 1 or self.tolerance < 0:
             raise ValueError(f"Expected 0 <= max_depth <= {MAX_DEPTH}, min_leaf >= 1 and tolerance >= 0")
+        if self.weighting not in (BALANCED, UNWEIGHTED):
+            raise ValueError(f"Expected the weighting {BALANCED!r} or {UNWEIGHTED!r}")
+        if self.bins < 2 or GRID_CELLS % self.bins:
+            raise ValueError(f"Expected a power of two from 2 to {GRID_CELLS} as the number of bins")
 
     def fit(
         self, data: TrainingData, sets: Sequence[TrainingSet], earlier: Sequence[TreeModel] = ()
     ) -> list[TreeModel]:
         """One tree per set. Splits of an `earlier` tree are kept down to the first dropped feature."""
-        saplings = [Sapling(training, self._skips_grid(training, sets)) for training in sets]
+        saplings = [self._sapling(training, sets) for training in sets]
         waiting = [
             node
             for sapling, before in zip(saplings, earlier or [None] * len(sets), strict=True)
@@ -74,7 +83,7 @@ class TreeLearner:
 
     def best_splits(self, data: TrainingData, training: TrainingSet) -> dict[Feature, Split | None]:
         """For each feature its best split of all rows, or `None` if no split leaves enough on both sides."""
-        sapling = Sapling(training, self._skips_grid(training, [training]))
+        sapling = self._sapling(training, [training])
         found = {feature: [] for feature in training.features}
         scans = first_scans(sapling, ROOT)
         while scans:
@@ -84,13 +93,15 @@ class TreeLearner:
             scans = [closer for s, o in zip(scans, outcomes) for closer in self._closer_look(s, o, o.splits)]
         return {feature: sapling.best_of(splits) for feature, splits in found.items()}
 
-    def _skips_grid(self, training: TrainingSet, forest: Sequence[TrainingSet]) -> bool:
-        in_small_exact_forest = self.tolerance == 0 and sum(other.n_rows for other in forest) <= SMALL_FOREST_ROWS
-        return training.n_rows <= SMALL_TREE_ROWS or in_small_exact_forest
+    def _sapling(self, training: TrainingSet, forest: Sequence[TrainingSet]) -> Sapling:
+        weights = training.class_weights if self.weighting == BALANCED else (1.0,) * len(training.class_counts)
+        if self.tolerance:
+            return Sapling(training, weights, bins=self.bins)
+        return Sapling(training, weights, skips_grid=sum(other.n_rows for other in forest) <= SMALL_FOREST_ROWS)
 
     def _may_split(self, number: int, counts: Sequence[int]) -> bool:
         is_mixed = max(counts) < sum(counts)
-        return is_mixed and depth_of(number) < self.max_depth and sum(counts) >= 2 * self.min_leaf
+        return is_mixed and depth_of(number) < self.max_depth and sum(counts) >= max(2 * self.min_leaf, self.min_split)
 
     def _open(self, sapling: Sapling, number: int, earlier: TreeModel | None = None) -> Iterator[_OpenNode]:
         """The nodes from `number` down that need a search.
@@ -98,13 +109,13 @@ class TreeLearner:
         A split that was the best among more features is still the best among fewer, and is taken over.
         """
         known = earlier.nodes[number] if earlier else None
-        if known and known.is_leaf:
+        if (known and known.is_leaf) or not self._may_split(number, sapling.counts(number)):
             return
         if known and known.feature in sapling.training.features:
             left_counts = earlier.nodes[2 * number].class_counts
             for child in sapling.split(number, known.feature, known.threshold, left_counts):
                 yield from self._open(sapling, child, earlier)
-        elif self._may_split(number, sapling.counts(number)):
+        else:
             yield _OpenNode(sapling, number, first_scans(sapling, number))
 
     def _closer_look(self, scan: Scan, outcome: Outcome, rivals: Sequence[Split]) -> Iterator[Scan]:
@@ -129,3 +140,15 @@ class TreeLearner:
                 for child in node.sapling.split(node.number, best.feature, best.threshold, best.left_counts):
                     still_open += self._open(node.sapling, child)
         return still_open
+
+
+def fit_variants(data: TrainingData, learners: Sequence[TreeLearner]) -> dict[TreeLearner, list[TreeModel]]:
+    """Each learner's trees for all sets.
+
+    Limits on depth and on splittable nodes only cut a tree short. So learners that differ in nothing else share
+    one grown tree, and take their own from it without reading the data.
+    """
+    loosest = {"max_depth": max(own.max_depth for own in learners), "min_split": min(own.min_split for own in learners)}
+    needed = list(dict.fromkeys(replace(own, **loosest) for own in learners))
+    grown = dict(zip(needed, concurrently(data.rows.sparkSession, [partial(n.fit, data, data.sets) for n in needed])))
+    return {own: own.fit(data, data.sets, grown[replace(own, **loosest)]) for own in learners}

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +12,10 @@ from aquagrade.functions.classes import per_class
 from aquagrade.functions.literals import constant, quoted
 from aquagrade.functions.numeric import total
 from aquagrade.models.base import Model, shared_vocabulary
-from aquagrade.models.training import PART, TrainingData, TrainingSet
+from aquagrade.models.spark_ml import instances
+from aquagrade.models.training import TrainingData, TrainingSet
 from aquagrade.operators.encoding import LOCATOR_FIELDS, Feature, Vocabulary, located_value
 from aquagrade.operators.metrics import with_prediction
-from aquagrade.operators.sampling import by_class
 from aquagrade.runtime import concurrently
 from aquagrade.water import CLASSES
 
@@ -117,7 +116,7 @@ class LinearLearner:
         return concurrently(data.rows.sparkSession, [partial(self._fit_one, data, chosen) for chosen in sets])
 
     def _fit_one(self, data: TrainingData, training: TrainingSet) -> LinearModel:
-        present = [label for label in CLASSES if training.class_counts[label]]
+        present = training.classes
         coefficients = {feature: list(_NO_EFFECT) for feature in training.features}
         intercepts = [0.0 if label in present else ABSENT_CLASS_SCORE for label in CLASSES]
         if len(present) > 1 and training.features:
@@ -127,35 +126,10 @@ class LinearLearner:
                 regParam=self.penalty,
                 maxIter=self.max_iterations,
                 tol=self.convergence,
-            ).fit(_instances(data, training, present))
+            ).fit(instances(data.rows, training, training.class_weights))
             matrix, offsets = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
             for label, slopes, offset in zip(present, matrix.tolist(), offsets.tolist()):
                 intercepts[label] = offset
                 for feature, slope in zip(training.features, slopes):
                     coefficients[feature][label] = slope
         return LinearModel(training.fills, {f: tuple(c) for f, c in coefficients.items()}, tuple(intercepts))
-
-
-def _with_vectors(rows: DataFrame, fills: Mapping[Feature, float]) -> DataFrame:
-    """Add `features` as sparse vectors, so that a row costs the same however many categories there are."""
-    vocabulary = Vocabulary(fills)
-    pieces = {column: f"_piece_{number}" for number, column in enumerate(vocabulary.columns)}
-    measurements = [feature for feature in fills if not feature.is_indicator]
-    rows = rows.withColumns({pieces[f.column]: F.expr(vocabulary.value_of(f, fills[f])) for f in measurements})
-    for column, known in vocabulary.categories.items():
-        # Missing and unknown categories take the last level, which the encoder drops.
-        level = F.pmod(F.coalesce(vocabulary.code_of(column), F.lit(0)) - 1, len(known) + 1)
-        # Declaring the levels spares the encoder a pass over the rows.
-        levels = {"ml_attr": {"type": "nominal", "num_vals": len(known) + 1}}
-        rows = rows.select("*", level.alias("_level", metadata=levels))
-        rows = OneHotEncoder(inputCol="_level", outputCol=pieces[column]).fit(rows).transform(rows).drop("_level")
-    return VectorAssembler(inputCols=list(pieces.values()), outputCol="features").transform(rows)
-
-
-def _instances(data: TrainingData, training: TrainingSet, present: Sequence[int]) -> DataFrame:
-    """The set's rows as MLlib wants them: a feature vector, a weight, and classes numbered without gaps."""
-    return _with_vectors(data.rows.where(F.col(PART).isin(*training.parts)), training.fills).select(
-        "features",
-        by_class([sum(other < label for other in present) for label in CLASSES], "double").alias("label"),
-        by_class(training.class_weights, "double").alias("weight"),
-    )

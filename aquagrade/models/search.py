@@ -18,7 +18,7 @@ from aquagrade.operators.encoding import Feature, Vocabulary
 # A measurement's grid is centred on its median. The outermost cells take all values beyond it.
 GRID_CELLS = 1024
 CELLS_PER_QUARTILE_RANGE = 128
-# A node gets about this many cells times the square root of its rows, if that is fewer.
+# A node of an exact tree gets about this many cells times the square root of its rows, if that is fewer.
 CELLS_PER_ROOT_OF_ROWS = 4
 CELLS_WORTH_A_TASK = 10_000
 
@@ -33,16 +33,24 @@ class Split(NamedTuple):
 
 
 class Sapling:
-    """A tree under construction. If it `skips_grid`, its nodes are searched value by value at once."""
+    """A tree under construction.
 
-    def __init__(self, training: TrainingSet, skips_grid: bool):
+    An approximate tree has a fixed number of `bins`. For an exact tree the grid only narrows the search, so it is
+    fitted to each node, and if the tree `skips_grid` its nodes are searched value by value at once.
+    """
+
+    def __init__(
+        self, training: TrainingSet, class_weights: tuple[float, ...], bins: int | None = None, skips_grid: bool = False
+    ):
         self.training = training
+        self.class_weights = class_weights
+        self.bins = bins
         self.skips_grid = skips_grid
         self.nodes: dict[int, Node] = {}
         self._add_leaf(ROOT, training.class_counts)
 
     def _add_leaf(self, number: int, counts: Counts) -> None:
-        weights = tuple(n * weight for n, weight in zip(counts, self.training.class_weights))
+        weights = tuple(n * weight for n, weight in zip(counts, self.class_weights))
         self.nodes[number] = Node(weights, class_counts=counts)
 
     def counts(self, number: int) -> Counts:
@@ -106,7 +114,8 @@ def _coarseness(scan: Scan, vocabulary: Vocabulary) -> int:
     """How many times the column's grid is halved for this node."""
     if scan.column in vocabulary.categories:
         return 0
-    return max(0, int(math.log2(GRID_CELLS / (CELLS_PER_ROOT_OF_ROWS * math.sqrt(scan.n_rows)))))
+    wanted = scan.sapling.bins or CELLS_PER_ROOT_OF_ROWS * math.sqrt(scan.n_rows)
+    return max(0, int(math.log2(GRID_CELLS / wanted)))
 
 
 def grid_cells(scan: Scan, vocabulary: Vocabulary) -> int:
@@ -172,7 +181,7 @@ def _facts(scan: Scan, vocabulary: Vocabulary) -> ScanFacts:
         categorical=scan.column in vocabulary.categories,
         node_counts=counts,
         counts_below=scan.within.counts_below if scan.within else (0,) * len(counts),
-        class_weights=scan.sapling.training.class_weights,
+        class_weights=scan.sapling.class_weights,
         max_cells=scan.n_rows if scan.within else grid_cells(scan, vocabulary),
     )
 

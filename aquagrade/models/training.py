@@ -41,6 +41,11 @@ class TrainingSet:
     def n_rows(self) -> int:
         return sum(self.class_counts)
 
+    @property
+    def classes(self) -> tuple[int, ...]:
+        """The classes that occur."""
+        return tuple(label for label in CLASSES if self.class_counts[label])
+
     @cached_property
     def fills(self) -> dict[Feature, float]:
         """The median of each measurement, and 0 for each indicator."""
@@ -54,6 +59,10 @@ class TrainingSet:
         """The same rows with fewer features."""
         return replace(self, features=tuple(feature for feature in self.features if feature in kept))
 
+    def with_columns(self, columns: Sequence[str]) -> "TrainingSet":
+        """The same rows with the features of these columns alone, in their order."""
+        return replace(self, features=tuple(f for column in columns for f in self.features if f.column == column))
+
 
 @dataclass(frozen=True)
 class TrainingData:
@@ -66,6 +75,7 @@ class TrainingData:
     sets: tuple[TrainingSet, ...]
     vocabulary: Vocabulary
     blocks: DataFrame
+    key: tuple[str, ...] = ()
 
 
 def _count_per_part(rows: DataFrame, categories: Sequence[str]) -> dict[int, dict[Feature, int]]:
@@ -108,6 +118,7 @@ def training_data(
     choices: Sequence[Sequence[int]] = ((0,),),
     measurements: Sequence[str] = MEASUREMENTS,
     categories: Sequence[str] = CATEGORIES,
+    key: Sequence[str] = (),
 ) -> Iterator[TrainingData]:
     """Profile labelled inputs for one model per choice of parts; by default one model on all rows.
 
@@ -116,7 +127,7 @@ def training_data(
     """
     measurements, categories = present_columns(rows, measurements), present_columns(rows, categories)
     columns = measurements + categories
-    rows = rows.selectExpr(*map(quoted, columns), LABEL, f"int({part}) AS {PART}")
+    rows = rows.selectExpr(*map(quoted, [*key, *columns]), LABEL, f"int({part}) AS {PART}")
     sets = tuple(_profile(rows, choices, measurements, categories))
     if not any(chosen.n_rows for chosen in sets):
         raise ValueError("There are no rows to learn from")
@@ -125,4 +136,4 @@ def training_data(
         raise ValueError(f"Found more than {MAX_CATEGORIES:,} categories or parts")
     arrays = rows.select(vocabulary.coded_array(rows, LABEL, PART).alias("row"))
     with persisted(pack_blocks(arrays, len(vocabulary.columns) - len(vocabulary.categories))) as blocks:
-        yield TrainingData(rows, sets, vocabulary, blocks)
+        yield TrainingData(rows, sets, vocabulary, blocks, tuple(key))

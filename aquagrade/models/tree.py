@@ -1,6 +1,7 @@
 """A fitted decision tree, and scoring rows with any number of trees inside the JVM."""
 
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquagrade.functions.classes import PREDICTION, per_class
-from aquagrade.functions.literals import constant, quoted
+from aquagrade.functions.literals import constant, double, quoted
 from aquagrade.models.base import Model, shared_vocabulary
 from aquagrade.models.nodes import ROOT, Node, depth_of
 from aquagrade.models.shapley import TreeGame, shapley_values
@@ -50,6 +51,23 @@ class TreeModel(Model):
         vocabulary = shared_vocabulary([self])
         return shapley_values(vocabulary.coded_array(rows), [self.game(vocabulary, [label])])
 
+    @classmethod
+    def distinct_cases(cls, rows: DataFrame, models: Sequence["TreeModel"], by: Sequence[str] = ()) -> DataFrame:
+        """Trees cannot tell apart values between the same two thresholds, nor categories that they never test."""
+        vocabulary, thresholds = shared_vocabulary(models), defaultdict(set)
+        for node in (node for model in models for node in model.nodes.values() if not node.is_leaf):
+            thresholds[node.feature.column].add(node.threshold)
+
+        def stand_in(column: str) -> Column:
+            if column in vocabulary.categories:
+                return F.when(vocabulary.code_of(column) > 0, F.col(quoted(column)))
+            ceiling = _least_above(quoted(column), [*sorted(thresholds[column]), math.inf])
+            return F.expr(f"IF({quoted(column)} IS NULL, NULL, {ceiling})")
+
+        tested = [column for column in vocabulary.columns if column in rows.columns and column not in by]
+        cases = [stand_in(column).alias(column) for column in tested]
+        return rows.groupBy(*map(quoted, by), *cases).agg(F.count("*").alias("n_rows"))
+
     @classmethod
     def predict_each(cls, rows: DataFrame, models: Sequence["TreeModel"], model_no: str) -> DataFrame:
         """Also adds `leaf_node`.
@@ -72,6 +90,14 @@ class TreeModel(Model):
         return walking.select(*kept, F.inline(F.get(outcomes, F.expr(position))))
 
 
+def _least_above(value: str, edges: Sequence[float]) -> str:
+    """SQL for the first of the sorted edges that the value does not exceed, by halving."""
+    if len(edges) == 1:
+        return double(edges[0])
+    lower, upper = edges[: len(edges) // 2], edges[len(edges) // 2 :]
+    return f"IF({value} <= {double(lower[-1])}, {_least_above(value, lower)}, {_least_above(value, upper)})"
+
+
 def _stops(trees: Sequence[TreeModel], vocabulary: Vocabulary) -> list[tuple[dict, dict]]:
     """Split and outcome of all nodes: roots first, siblings side by side, leaves pointing at themselves."""
     below_roots = [(t, number) for t, tree in enumerate(trees) for number in sorted(tree.nodes) if number != ROOT]

@@ -1,6 +1,7 @@
 """From raw records to model inputs. Cleaning never drops a sample and never fills a gap."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,25 @@ from aquagrade.water import (
 )
 
 
+class FeatureColumns(NamedTuple):
+    """The record columns that a model learns from: numbers, then categories to be encoded."""
+
+    measurements: Sequence[str] = MEASUREMENTS
+    categories: Sequence[str] = CATEGORIES
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (*self.measurements, *self.categories)
+
+    @classmethod
+    def union(cls, choices: Iterable["FeatureColumns"]) -> "FeatureColumns":
+        """All the choices' columns; an error if one is a number here and a category there."""
+        united = cls(*(tuple(dict.fromkeys(name for names in lists for name in names)) for lists in zip(*choices)))
+        if mixed := set(united.measurements) & set(united.categories):
+            raise ValueError(f"Chosen both as numbers and as categories: {', '.join(sorted(mixed))}")
+        return united
+
+
 def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
     """Stop with an error that lists every column the rows lack."""
     absent = [name for name in names if name not in rows.columns]

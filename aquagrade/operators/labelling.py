@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aquagrade.functions.literals import constant, quoted
 from aquagrade.functions.numeric import total
 from aquagrade.functions.rules import Limit, Rule, best_grade, rule_columns
-from aquagrade.operators.cleaning import model_inputs, read_numbers
+from aquagrade.operators.cleaning import FeatureColumns, model_inputs, read_numbers
 from aquagrade.runtime import collect_bounded
 from aquagrade.water import LABEL, MEASURED_COLUMNS, QUALITY_RULES, SAMPLE_KEY, TREATABLE_RULE
 
@@ -23,10 +23,13 @@ def with_label(rows: DataFrame, rules: Sequence[Rule] = QUALITY_RULES) -> DataFr
 
 
 def labelled_inputs(
-    rows: DataFrame, keep: Sequence[str] = SAMPLE_KEY, rules: Sequence[Rule] = QUALITY_RULES
+    rows: DataFrame,
+    keep: Sequence[str] = SAMPLE_KEY,
+    rules: Sequence[Rule] = QUALITY_RULES,
+    features: FeatureColumns = FeatureColumns(),
 ) -> DataFrame:
     """`keep`, the quality class and the model inputs. Labelling comes first, as it needs what is dropped."""
-    return model_inputs(with_label(rows, rules), [*keep, LABEL])
+    return model_inputs(with_label(rows, rules), [*keep, LABEL], *features)
 
 
 def check_limits(rows: DataFrame, rules: Mapping[str, Rule], keep: Sequence[str] = SAMPLE_KEY) -> DataFrame:

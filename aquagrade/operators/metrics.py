@@ -6,9 +6,10 @@ are formulas over that row. A large experiment thus costs no more to shuffle tha
 """
 
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquagrade.functions.classes import PROBABILITIES, confidence, most_probable, per_class, probability_of
@@ -39,7 +40,7 @@ def _judged(rows: DataFrame) -> DataFrame:
     return with_prediction(rows.where(f"y_true IN {CLASSES}"))
 
 
-def _tally(rows: DataFrame, by: Sequence[str], clip: float = LOG_LOSS_CLIP) -> DataFrame:
+def _tally(rows: DataFrame, by: Sequence[str], clip: float = LOG_LOSS_CLIP, also: Iterable[Column] = ()) -> DataFrame:
     """One row per group: confusion cells `n_<true>_<predicted>`, per-class scores and probability means."""
     outcomes = _judged(rows).selectExpr("*", f"{probability_of('y_true')} AS p_true")
     cells = outcomes.groupBy(*by).agg(
@@ -48,6 +49,7 @@ def _tally(rows: DataFrame, by: Sequence[str], clip: float = LOG_LOSS_CLIP) -> D
         F.expr(f"avg(-ln(least(greatest(p_true, {double(clip)}), {double(1 - clip)}))) AS log_loss"),
         F.expr("avg(y_pred_confidence) AS mean_confidence"),
         *(F.expr(f"count_if(y_true = {t} AND y_pred = {p}) AS n_{t}_{p}") for t in CLASSES for p in CLASSES),
+        *also,
     )
     margins = cells.selectExpr(
         "*",
@@ -76,29 +78,55 @@ def _one_row_each(tally: DataFrame, by: Sequence[str], names: str, rows: Iterabl
     return tally.selectExpr(*map(quoted, by), stacked).where("shown").drop("shown")
 
 
-def scores(rows: DataFrame, by: Sequence[str], clip: float = LOG_LOSS_CLIP) -> DataFrame:
-    """One row per group with `n`, every score in `METRICS`, and a few counts that explain them.
+class Scorer(NamedTuple):
+    """A metric as an SQL formula over a group's counts.
+
+    It may use `n`, `accuracy`, `log_loss`, `mean_confidence`, the confusion cells `n_<true>_<predicted>`, and for
+    each class k `support_k`, `predicted_k`, `occurs_k`, `precision_k`, `recall_k` and `f1_k`.
+    """
+
+    formula: str
+    higher_is_better: bool = True
+
+
+_IN_TRUTH = "int(support_{k} > 0)"
+SCORERS = {
+    "accuracy": Scorer("accuracy"),
+    **{f"{s}_weighted": Scorer(_class_mean(s, "support_{k}")) for s in ("f1", "precision", "recall")},
+    "balanced_accuracy": Scorer(_class_mean("recall", _IN_TRUTH)),
+    "log_loss": Scorer("log_loss", higher_is_better=False),
+    "f1_macro": Scorer(_class_mean("f1", "int(occurs_{k})")),
+}
+STUDY_SCORERS = {name: SCORERS[name] for name in METRICS}
+
+
+def scores(
+    rows: DataFrame, by: Sequence[str], clip: float = LOG_LOSS_CLIP, also: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """One row per group with `n`, every score in `METRICS`, a few counts that explain them, and the aggregates `also`.
 
     Works on streams too. Scores that the caller does not select are pruned from the plan.
     """
-    in_truth = "int(support_{k} > 0)"
-    return _tally(rows, by, clip).selectExpr(
+    also = also or {}
+    return _tally(rows, by, clip, [aggregate.alias(name) for name, aggregate in also.items()]).selectExpr(
         *map(quoted, by),
         "n",
-        "accuracy",
-        *(f"{_class_mean(s, 'support_{k}')} AS {s}_weighted" for s in ("f1", "precision", "recall")),
-        f"{_class_mean('recall', in_truth)} AS balanced_accuracy",
-        "log_loss",
+        *(f"{SCORERS[name].formula} AS {name}" for name in ("accuracy", *METRICS)),
         "mean_confidence",
-        f"{total(per_class(in_truth))} AS n_classes",
+        f"{total(per_class(_IN_TRUTH))} AS n_classes",
         "n_zero",
         f"{total(f'n_{t}_{DRINKABLE}' for t in CLASSES if t != DRINKABLE)} AS n_false_drinkable",
+        *map(quoted, also),
     )
 
 
-def scores_by_metric(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """`scores` in long form: (`by`, n, metric, value)."""
-    return scores(rows, by).unpivot([*by, "n"], list(METRICS), "metric", "value")
+def scores_by_metric(rows: DataFrame, by: Sequence[str], scorers: Mapping[str, Scorer] = STUDY_SCORERS) -> DataFrame:
+    """The named scores in long form: (`by`, n, metric, value)."""
+    entries = [
+        F.struct(F.lit(name).alias("metric"), F.expr(scorer.formula).cast("double").alias("value"))
+        for name, scorer in scorers.items()
+    ]
+    return _tally(rows, by).select(*map(quoted, by), "n", F.inline(F.array(*entries)))
 
 
 def summarise_folds(fold_scores: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -154,9 +182,11 @@ def confidence_counts(rows: DataFrame, by: Sequence[str], bins: int = HISTOGRAM_
     """
     if not by:
         raise ValueError("by must name at least one column")
-    values = with_prediction(rows).selectExpr(*map(quoted, by), "y_pred_confidence AS value")
+    confidences = with_prediction(rows).selectExpr(*map(quoted, by), "y_pred_confidence AS value")
+    # Equal confidences are counted first. A model that always says the same then brings one row to the join.
+    values = confidences.groupBy(*by, "value").agg(F.expr("count(*) AS n_rows"))
     margin = "IF(min(value) = max(value), 0.5D, 0D)"
-    ranges = values.groupBy(*by).agg(
+    ranges = confidences.groupBy(*by).agg(
         F.expr(f"min(value) - {margin} AS low"), F.expr(f"max(value) + {margin} AS high")
     )
     ranges = checkpointed(ranges.selectExpr("*", f"(high - low) / {bins} AS step"))
@@ -166,7 +196,7 @@ def confidence_counts(rows: DataFrame, by: Sequence[str], bins: int = HISTOGRAM_
         join_lookup(values, ranges, by, salt=F.expr(f"pmod(hash(value), {HISTOGRAM_SALTS})"))
         .withColumn("bin", F.expr(edges_reached))
         .groupBy(*by, "low", "high", "step")
-        .agg(F.expr(f"array({', '.join(f'count_if(bin = {i})' for i in range(bins))}) AS counts"))
+        .agg(F.expr(f"array({', '.join(f'sum(IF(bin = {i}, n_rows, 0))' for i in range(bins))}) AS counts"))
     )
     return counts.selectExpr("*", "posexplode_outer(counts) AS (bin, n)").selectExpr(
         *map(quoted, by),

@@ -19,18 +19,24 @@ def _over(group: Sequence[str], order: Sequence[str], frame: str = "") -> str:
     return f"OVER ({partition} ORDER BY {', '.join(map(quoted, order))} {frame})"
 
 
+def _last_before(value: str, group: Sequence[str], order: Sequence[str]) -> str:
+    return f"last({value}, true) {_over(group, order, 'ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}"
+
+
 def _windowed(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
     totals: Mapping[str, str],
     following: Mapping[str, str],
+    preceding: Mapping[str, str],
 ) -> DataFrame:
     so_far = _over(group, order, "ROWS UNBOUNDED PRECEDING")
     return rows.selectExpr(
         "*",
         *(f"sum({amount}) {so_far} AS {name}" for name, amount in totals.items()),
         *(f"lead({value}) {_over(group, order)} AS {name}" for name, value in following.items()),
+        *(f"{_last_before(value, group, order)} AS {name}" for name, value in preceding.items()),
     )
 
 
@@ -41,22 +47,28 @@ def running_totals(
     totals: Mapping[str, str],
     group_sizes: Sequence[int],
     following: Mapping[str, str] | None = None,
+    preceding: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add running sums within each group, in ascending `order`, which must be unique in the group.
 
     `totals` maps new columns to the expressions summed up to and including the row; `following` maps
-    new columns to expressions read from the group's next row. `group_sizes` bounds the rows of each group,
-    or of several groups together.
+    new columns to expressions read from the group's next row, and `preceding` to their last value before the row
+    that is not null. `group_sizes` bounds the rows of each group, or of several groups together; where that bound
+    is too much for a task, the rows are counted.
 
     Groups that fit a task take a plain window. Otherwise the rows are cut into ordered slices, each
     summed by its own task and then shifted by the totals of the slices before it. Either way the result
     has a `slice` column, and a window over the group and `slice` is of bounded size.
     """
-    following = following or {}
-    if max(group_sizes, default=0) <= WINDOW_ROWS:
-        return _windowed(rows, group, order, totals, following).selectExpr("*", "0 AS slice")
-
-    in_ranges = rows.repartitionByRange(math.ceil(sum(group_sizes) / WINDOW_ROWS), *group, *order)
+    following, preceding = following or {}, preceding or {}
+    largest, n_rows = max(group_sizes, default=0), sum(group_sizes)
+    if largest > WINDOW_ROWS:
+        rows = checkpointed(rows)
+        largest, n_rows = rows.groupBy(*map(quoted, group)).count().selectExpr("max(count)", "sum(count)").first()
+    if not n_rows or largest <= WINDOW_ROWS:
+        return _windowed(rows, group, order, totals, following, preceding).selectExpr("*", "0 AS slice")
+
+    in_ranges = rows.repartitionByRange(math.ceil(n_rows / WINDOW_ROWS), *group, *order)
     # Range bounds are sampled anew by every job, so the slices are fixed before they are read twice.
     sliced = checkpointed(in_ranges.withColumn("slice", F.spark_partition_id()))
     slice_key = [*group, "slice"]
@@ -64,17 +76,19 @@ def running_totals(
     slices = sliced.groupBy(*slice_key).agg(
         *(F.expr(f"sum({amount}) AS {name}") for name, amount in totals.items()),
         *(F.expr(f"min_by({value}, {position}) AS {name}") for name, value in following.items()),
+        *(F.expr(f"max_by({v}, {position}) FILTER (WHERE ({v}) IS NOT NULL) AS {n}") for n, v in preceding.items()),
     )
     carries = slices.selectExpr(
         *map(quoted, slice_key),
         *(f"sum({name}) {_over(group, ['slice'])} - {name} AS _carry_{name}" for name in totals),
         *(f"lead({name}) {_over(group, ['slice'])} AS _carry_{name}" for name in following),
+        *(f"{_last_before(name, group, ['slice'])} AS _carry_{name}" for name in preceding),
     )
-    within_slices = _windowed(sliced, slice_key, order, totals, following)
+    within_slices = _windowed(sliced, slice_key, order, totals, following, preceding)
     return join_groups(within_slices, carries, slice_key).selectExpr(
         *map(quoted, rows.columns),
         *(f"{name} + _carry_{name} AS {name}" for name in totals),
-        *(f"coalesce({name}, _carry_{name}) AS {name}" for name in following),
+        *(f"coalesce({name}, _carry_{name}) AS {name}" for name in [*following, *preceding]),
         "slice",
     )
 

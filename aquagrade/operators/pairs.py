@@ -4,14 +4,13 @@ The pairs here are pairs of columns within one sample; samples are never paired
 """
 
 from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquagrade.functions.classes import class_name
 from aquagrade.functions.literals import constant, double, quoted
-from aquagrade.runtime import small_table
 from aquagrade.water import LABEL
 
 GRID_WIDTH = 0.25
@@ -74,19 +73,16 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     `r` is null where either column is constant. That is told from the extremes, since a merged variance
     can miss 0 by rounding.
     """
-    pairs = list(combinations_with_replacement(columns, 2))
-    pearson = "greatest(-1D, least(1D, try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))))"
-    found = (
-        _complete_pairs(rows, pairs, [])
-        .groupBy("pair_no")
-        .agg(F.expr("count(*) AS n"), F.expr(f"IF(min(x) < max(x) AND min(y) < max(y), {pearson}, NULL) AS r"))
-    )
-    matrix = small_table(
-        rows.sparkSession,
-        [(number, *cell) for number, (x, y) in enumerate(pairs) for cell in sorted({(x, y), (y, x)})],
-        "pair_no int, x_feature string, y_feature string",
-    )
-    # One row per pair of columns.
-    return matrix.join(F.broadcast(found), "pair_no", "left").selectExpr(
-        "x_feature", "y_feature", "coalesce(n, 0) AS n", "IF(x_feature = y_feature, rint(r), r) AS r"
-    )
+
+    def cell(first: str, second: str) -> Column:
+        # Both orders of a pair use the same aggregates, which Spark computes once.
+        x, y = (quoted(name) for name in sorted((first, second)))
+        x, y = f"IF({y} IS NULL, NULL, {x})", f"IF({x} IS NULL, NULL, {y})"
+        pearson = f"greatest(-1D, least(1D, try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))))"
+        r = f"IF(min({x}) < max({x}) AND min({y}) < max({y}), {'1D' if first == second else pearson}, NULL) AS r"
+        return F.struct(
+            F.lit(first).alias("x_feature"), F.lit(second).alias("y_feature"), F.expr(f"count({x}) AS n"), F.expr(r)
+        )
+
+    cells = F.array(*(cell(first, second) for first in columns for second in columns))
+    return rows.agg(cells.alias("cells")).select(F.inline_outer("cells"))

@@ -17,20 +17,18 @@ SKETCH_BITS = 14
 def profile_text_columns(rows: DataFrame) -> DataFrame:
     """Per text column, its missing, numeric and other cells, and the most frequent of the others.
 
-    Equal cells are counted first, so each distinct text is examined only once.
+    Cells are classified first, so that only the texts that are neither missing nor numbers are told apart.
     """
     columns = [name for name, data_type in rows.dtypes if data_type == "string"]
+    kind = f"CASE WHEN {is_missing('cell')} THEN 'missing' WHEN {is_number('cell')} THEN 'number' ELSE 'text' END"
     counted = (
-        rows.unpivot([], [quoted(name) for name in columns], "column_name", "text")
-        .groupBy("column_name", "text")
+        rows.unpivot([], [quoted(name) for name in columns], "column_name", "cell")
+        .withColumn("kind", F.expr(kind))
+        .groupBy("column_name", "kind", F.expr("IF(kind = 'text', cell, NULL) AS text"))
         .agg(F.expr("count(*) AS n"))
     )
-    every_column = small_table(rows.sparkSession, [(name, "", 0) for name in columns], counted.schema)
-    kinds = counted.union(every_column).selectExpr(
-        "*",
-        f"CASE WHEN {is_missing('text')} THEN 'missing' WHEN {is_number('text')} THEN 'number' "
-        "ELSE 'text' END AS kind",
-    )
+    every_column = small_table(rows.sparkSession, [(name, "missing", None, 0) for name in columns], counted.schema)
+    kinds = counted.union(every_column)
     return kinds.groupBy("column_name").agg(
         F.expr("sum(IF(kind = 'missing', n, 0)) AS n_missing"),
         F.expr("sum(IF(kind = 'number', n, 0)) AS n_numeric"),

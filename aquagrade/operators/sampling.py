@@ -210,18 +210,3 @@ def sample_per_class(rows: DataFrame, key: Sequence[str], size: int, seed: int =
         raise ValueError("size must be at least 1")
     order = _RandomOrder(rows, key, seed)
     return order.head(size).withColumn("class_size", by_class(order.class_counts, "bigint"))
-
-
-def sample_for_means(
-    rows: DataFrame, key: Sequence[str], error: float, risk: float = 1e-6, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """A repeatable uniform sample on which the mean of a quantity in [0, 1] is within `error` of the truth.
-
-    Hoeffding's inequality gives the size at which the chance of a greater error is at most `risk`.
-    A table no larger than that is returned whole.
-    """
-    needed = math.ceil(math.log(2 / risk) / (2 * error**2))
-    n = rows.count()
-    if n <= needed:
-        return rows
-    return rows.where(f"{_hash(key, seed)} < {2**64 * needed // n - 2**63}L")

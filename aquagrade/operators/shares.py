@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from aquagrade.functions.classes import CLASS_COUNTS, CLASS_SHARES
 from aquagrade.functions.literals import quoted
 from aquagrade.operators.ordering import rank_by_size
-from aquagrade.runtime import checkpointed
 from aquagrade.water import CLASS_NAMES, LABEL
 
 _SHARES = [f"{count} / n AS {share}" for count, share in zip(CLASS_COUNTS, CLASS_SHARES)]
@@ -47,14 +46,13 @@ def decoded_class_shares(rows: DataFrame, column: str) -> DataFrame:
     Decoding counts a sample without a category under the first one; `n_missing` says how many those are.
     """
     name = quoted(column)
-    counts = checkpointed(crosstab(rows, [column]))
-    first_category = counts.selectExpr(f"min({name})").scalar()
-    decoded = counts.select(
-        F.coalesce(name, first_category).alias(column),
-        F.expr(f"IF({name} IS NULL, n, 0) AS n_missing"),
+    # Categories are as few as a model's features, so their counts are finished in one task.
+    decoded = crosstab(rows, [column]).selectExpr(
+        f"coalesce({name}, min({name}) OVER ()) AS category",
+        f"IF({name} IS NULL, n, 0) AS n_missing",
         "n",
         *CLASS_COUNTS,
     )
-    merged = decoded.groupBy(name).agg(*(F.expr(f"sum({c}) AS {c}") for c in decoded.columns[1:]))
-    ranked = rank_by_size(merged.selectExpr(name, "n", "n_missing", *_SHARES), column)
-    return ranked.withColumn("size_rank", F.expr("int(size_rank)"))
+    merged = decoded.groupBy("category").agg(*(F.expr(f"sum({c}) AS {c}") for c in decoded.columns[1:]))
+    rank = "row_number() OVER (ORDER BY n DESC, category) AS size_rank"
+    return merged.selectExpr(f"category AS {name}", "n", "n_missing", *_SHARES, rank)

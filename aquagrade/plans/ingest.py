@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from aquagrade.operators.labelling import labelled_inputs
-from aquagrade.runtime import persisted
 from aquagrade.sources.cleaned import write_cleaned_table
-from aquagrade.sources.deliveries import LINE_KEY, Delivery
+from aquagrade.sources.deliveries import LINE_KEY, Delivery, accepted, rejected
+from aquagrade.sources.tables import store_parquet
 from aquagrade.sources.versions import VersionedFolder
 from aquagrade.water import RECORD_COLUMNS, STUDY_COLUMNS
 
@@ -21,12 +21,18 @@ def _quarantine(spark: SparkSession, output_dir: str) -> VersionedFolder:
     return VersionedFolder(spark, f"{output_dir}/quarantine")
 
 
-def accept_records(lines: DataFrame, output_dir: str, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
-    """The raw records of a delivery. What cannot be read or labelled is set aside with the reason."""
-    delivery = Delivery.parse(lines)
+def accept_records(
+    lines: DataFrame, output_dir: str, columns: Sequence[str] = RECORD_COLUMNS, multiline: bool = False
+) -> DataFrame:
+    """The raw records of a delivery. What cannot be read or labelled is set aside with the reason.
+
+    The text is parsed once, into `<output_dir>/parsed`. For `multiline`, see `Delivery.parse`.
+    """
+    with VersionedFolder(lines.sparkSession, f"{output_dir}/parsed").new_version() as path:
+        outcomes = store_parquet(Delivery.parse(lines, multiline).outcomes(columns), path)
     with _quarantine(lines.sparkSession, output_dir).new_version() as path:
-        delivery.rejects().write.parquet(path)
-    return delivery.records(columns)
+        rejected(outcomes).write.parquet(path)
+    return accepted(outcomes)
 
 
 def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -34,7 +40,7 @@ def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(_quarantine(spark, output_dir).latest())
 
 
-def clean_delivery(lines: DataFrame, output_dir: str) -> None:
+def clean_delivery(lines: DataFrame, output_dir: str, multiline: bool = False) -> None:
     """Turn a delivery straight into one cleaned table, without training a model."""
-    with persisted(labelled_inputs(accept_records(lines, output_dir, STUDY_COLUMNS), LINE_KEY)) as samples:
-        write_cleaned_table(samples, cleaned_location(output_dir), LINE_KEY)
+    samples = labelled_inputs(accept_records(lines, output_dir, STUDY_COLUMNS, multiline), LINE_KEY)
+    write_cleaned_table(samples, cleaned_location(output_dir), LINE_KEY)

@@ -14,7 +14,6 @@ from aquagrade.plans.modelling import ModellingSettings, run_modelling
 from aquagrade.runtime import collect_bounded, small_table
 from aquagrade.sources.cleaned import read_cleaned_table
 from aquagrade.sources.deliveries import LINE_KEY
-from aquagrade.water import STUDY_COLUMNS
 
 FIGURES = tuple(f"figure_{number}" for number in range(1, 8))
 _FROM_TRAINING_ROWS = ("cv_full", "cv_reduced", "attributions", "importance")
@@ -50,12 +49,15 @@ class Study:
         )
 
 
-def run_study(lines: DataFrame, output_dir: str, settings: ModellingSettings = ModellingSettings()) -> Study:
+def run_study(
+    lines: DataFrame, output_dir: str, settings: ModellingSettings = ModellingSettings(), multiline: bool = False
+) -> Study:
     """Run modelling on a delivery's records, then exploration on the cleaned table that it wrote.
 
     After a stop at any point, simply run it again: each stage's outputs appear together or not at all.
     """
     spark = lines.sparkSession
-    models = run_modelling(accept_records(lines, output_dir, STUDY_COLUMNS), output_dir, LINE_KEY, settings)
+    records = accept_records(lines, output_dir, settings.record_columns, multiline)
+    models = run_modelling(records, output_dir, LINE_KEY, settings)
     figures = run_exploration(spark, output_dir)
     return Study(read_cleaned_table(spark, cleaned_location(output_dir)), models, figures)

@@ -15,26 +15,19 @@ from aquagrade.models.importance import (
     rank_features,
     rank_tree_features,
 )
-from aquagrade.operators.cleaning import model_inputs
-from aquagrade.operators.sampling import sample_for_means
 from aquagrade.plans.modelling import TREE_NAME
-from aquagrade.queries.inputs import cleaned_samples, raw_samples, readings, saved_tree, saved_trees, spread_samples
-from aquagrade.runtime import scratch_folder, small_table, spread
+from aquagrade.queries.inputs import cleaned_samples, readings, saved_tree, saved_trees
+from aquagrade.runtime import scratch_folder, small_table
 from aquagrade.sources.outputs import store_rankings
 from aquagrade.sources.saved_models import models_from_table
 from aquagrade.sources.tables import read_table
-from aquagrade.water import READING_KEY, SAMPLE_KEY
+from aquagrade.water import READING_KEY
 
-IMPORTANCE_ERROR = 0.005
 # Further digits would show only the order of summation.
 ESTIMATE_DECIMALS = 10
 PRUNINGS = (Pruning(), Pruning(floor=5))
 
 
-def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_inputs(spread_samples(spark, data_dir))
-
-
 def tree_shap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact Shapley values per saved tree, field reading, split feature and class."""
     return explain_trees(readings(spark, data_dir), saved_trees(spark, data_dir), READING_KEY)
@@ -47,19 +40,18 @@ def shap_class_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shap_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each saved tree's features by mean absolute Shapley value over the archive, and read them back."""
-    rankings = rank_tree_features(_archive(spark, data_dir), saved_trees(spark, data_dir))
+    rankings = rank_tree_features(cleaned_samples(spark, data_dir), saved_trees(spark, data_dir))
     return store_rankings(spark, rankings, output_dir or scratch_folder(spark, "importance"))
 
 
 def approx_shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The importances to within 0.005, from a repeatable sample whose size does not grow with the archive."""
+    """The importances without writing them: every sample counts, but each distinct case is explained only once."""
     trees = saved_trees(spark, data_dir)
-    drawn = sample_for_means(raw_samples(spark, data_dir), SAMPLE_KEY, IMPORTANCE_ERROR)
     return small_table(
         spark,
         [
             (name, feature.name, feature in trees[name].used_features, round(estimate, ESTIMATE_DECIMALS), rank)
-            for name, ranking in rank_tree_features(model_inputs(spread(drawn, SAMPLE_KEY)), trees).items()
+            for name, ranking in rank_tree_features(cleaned_samples(spark, data_dir), trees).items()
             for feature, estimate, rank in ranking
         ],
         "model_name string, feature string, is_used boolean, mean_abs_shap double, importance_rank int",
@@ -75,7 +67,7 @@ def shap_summary(spark: SparkSession, data_dir: str, model_name: str = TREE_NAME
 
 def importance_prune(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that each saved tree would keep under a floor of 25 and of 5, and why."""
-    rankings = rank_tree_features(_archive(spark, data_dir), saved_trees(spark, data_dir))
+    rankings = rank_tree_features(cleaned_samples(spark, data_dir), saved_trees(spark, data_dir))
     return small_table(
         spark,
         [
@@ -97,4 +89,4 @@ def linear_shap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shap_importance_by_water_body(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features drive each saved tree, and in which direction, for every kind of water body."""
-    return mean_tree_attributions(_archive(spark, data_dir), saved_trees(spark, data_dir), by=["water_body"])
+    return mean_tree_attributions(cleaned_samples(spark, data_dir), saved_trees(spark, data_dir), by=["water_body"])

@@ -1,8 +1,10 @@
 """Queries that encode, fill, weight and split samples for training."""
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aquagrade.feature_stages import VALUES, FeatureEncoder, FeatureSelector, MedianImputer, features_of
 from aquagrade.operators.encoding import (
     align,
     decode,
@@ -15,9 +17,12 @@ from aquagrade.operators.encoding import (
 from aquagrade.operators.imputation import estimate_medians, exact_medians, fill_gaps
 from aquagrade.operators.sampling import deal_folds, split_train_test, with_balanced_weights
 from aquagrade.queries.inputs import cleaned_samples, labelled_samples, readings, saved_trees
-from aquagrade.runtime import scratch_folder, small_table
+from aquagrade.runtime import persisted, scratch_folder, small_table
+from aquagrade.sources.tables import store_parquet
 from aquagrade.sources.versions import VersionedFolder
-from aquagrade.water import LABEL, MEASUREMENTS, READING_KEY, SAMPLE_KEY
+from aquagrade.water import CATEGORIES, LABEL, MEASUREMENTS, READING_KEY, SAMPLE_KEY
+
+REDUCED_TREE_NAME = "Reduced Decision Tree"
 
 
 def _classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +46,7 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return align(readings(spark, data_dir), learn_vocabulary(cleaned_samples(spark, data_dir)), READING_KEY)
 
 
-def select_columns(spark: SparkSession, data_dir: str, model_name: str = "Reduced Decision Tree") -> DataFrame:
+def select_columns(spark: SparkSession, data_dir: str, model_name: str = REDUCED_TREE_NAME) -> DataFrame:
     """Encoded samples cut down to a saved model's features, or with all features if there is no such model."""
     samples = cleaned_samples(spark, data_dir)
     model = saved_trees(spark, data_dir).get(model_name)
@@ -79,6 +84,33 @@ def approx_feature_medians(spark: SparkSession, data_dir: str, output_dir: str |
     return small_table(spark, estimates, "feature string, n_present bigint, n_filled bigint, fill_value double")
 
 
+def model_input_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = REDUCED_TREE_NAME
+) -> DataFrame:
+    """Samples and readings as complete numeric input for any classifier, in the features of a saved model.
+
+    Encoding, selection and gap filling are learned from the samples, saved, and applied as they were loaded again.
+    The stages, the table and its feature names replace those of an earlier run together.
+    """
+    model = saved_trees(spark, data_dir).get(model_name)
+    selector = FeatureSelector(featureNames=[feature.name for feature in model.features] if model else None)
+    with (
+        VersionedFolder(spark, output_dir or scratch_folder(spark, "model-input")).new_version() as folder,
+        persisted(labelled_samples(spark, data_dir)) as samples,
+    ):
+        Pipeline(stages=[FeatureEncoder(), selector, MedianImputer()]).fit(samples).save(f"{folder}/stages")
+        columns = [*CATEGORIES, *MEASUREMENTS]
+        labelled = with_balanced_weights(samples).selectExpr(
+            "'sample' AS source_name", "sample_id AS record_id", *columns, LABEL, "weight"
+        )
+        unlabelled = readings(spark, data_dir).selectExpr("'reading'", *READING_KEY, *columns, "NULL", "NULL")
+        records = labelled.union(unlabelled)
+        prepared = PipelineModel.load(f"{folder}/stages").transform(records)
+        names = enumerate((feature.name for feature in features_of(prepared)), start=1)
+        small_table(spark, names, "feature_no int, feature string").write.parquet(f"{folder}/feature_names")
+        return store_parquet(prepared.select("source_name", "record_id", VALUES, LABEL, "weight"), f"{folder}/table")
+
+
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample weights under which every quality class counts equally."""
     return with_balanced_weights(_classes(spark, data_dir))

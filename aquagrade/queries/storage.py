@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aquagrade.operators.wide import describe_columns, list_indicators
 from aquagrade.plans.ingest import accept_records, clean_delivery, cleaned_location
 from aquagrade.queries.inputs import delivered_lines, raw_samples, training_samples
-from aquagrade.runtime import scratch_folder
+from aquagrade.runtime import scratch_folder, spread
 from aquagrade.sources.cleaned import read_cleaned_table, write_cleaned_table
 from aquagrade.sources.deliveries import LINE_KEY, Delivery
 from aquagrade.sources.sample_store import SampleStore
@@ -19,6 +19,12 @@ def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return accept_records(delivered_lines(spark, data_dir), output_dir or scratch_folder(spark, "delivery"))
 
 
+def spreadsheet_export_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Like `csv_scan`, for exported files whose quoted fields hold line breaks. A cut-off record costs only itself."""
+    lines = spread(read_table(spark, data_dir, "sample_export_lines"), LINE_KEY)
+    return accept_records(lines, output_dir or scratch_folder(spark, "delivery"), multiline=True)
+
+
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: the columns it lacks, whether it can be labelled, and its damaged lines."""
     return Delivery.parse(delivered_lines(spark, data_dir)).file_report()

@@ -1,14 +1,22 @@
 """Queries that run the modelling experiment, its steps, and the whole study."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+from pyspark.ml import Estimator
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 
 from aquagrade.functions.classes import PREDICTION
 from aquagrade.models.experiment import open_experiment
+from aquagrade.models.growing import BALANCED, UNWEIGHTED, TreeLearner
 from aquagrade.models.importance import Pruning
+from aquagrade.models.spark_ml import SparkMLLearner
+from aquagrade.operators.cleaning import FeatureColumns
 from aquagrade.operators.encoding import learn_vocabulary
+from aquagrade.operators.metrics import SCORERS, Scorer
 from aquagrade.operators.sampling import HOLDOUT_FOLD
+from aquagrade.plans.backtest import backtest_retraining
+from aquagrade.plans.comparing import assess_feature_sets, assess_models, comparison_sheet, search_tree_settings
 from aquagrade.plans.exploration import figure_numbers, run_exploration
 from aquagrade.plans.ingest import cleaned_location
 from aquagrade.plans.modelling import (
@@ -18,7 +26,6 @@ from aquagrade.plans.modelling import (
     REDUCED,
     TREE_NAME,
     ModellingSettings,
-    compare_models,
     rank_on_training_rows,
     run_modelling,
     score_sheet,
@@ -31,7 +38,28 @@ from aquagrade.queries.inputs import delivered_lines, spread_samples, training_s
 from aquagrade.runtime import checkpointed, scratch_folder, small_table
 from aquagrade.sources.cleaned import write_cleaned_table
 from aquagrade.sources.versions import VersionedFolder
-from aquagrade.water import LABEL, SAMPLE_KEY
+from aquagrade.water import DRINKABLE, LABEL, MEASUREMENTS, SAMPLE_KEY
+
+# Laboratory values that play no part in the label.
+_FURTHER_VALUES = (
+    "do_max",
+    *(f"{stem}_{end}" for stem in ("conductivity", "nitrate", "fecal_coliform", "fecal") for end in ("min", "max")),
+)
+FEATURE_SETS = {
+    "study": FeatureColumns(),
+    "no_oxygen": FeatureColumns([name for name in MEASUREMENTS if name != "do_min"]),
+    "extended": FeatureColumns(MEASUREMENTS + _FURTHER_VALUES),
+}
+TREE_CANDIDATES = tuple(
+    TreeLearner(weighting=weighting, max_depth=max_depth, min_split=min_split)
+    for weighting in (BALANCED, UNWEIGHTED)
+    for max_depth in (4, 6)
+    for min_split in (2, 200)
+)
+SEARCH_SCORERS = {
+    **{name: SCORERS[name] for name in ("balanced_accuracy", "log_loss", "accuracy", "f1_macro")},
+    "precision_a": Scorer(f"precision_{DRINKABLE}"),
+}
 
 _TREE = LEARNERS[TREE_NAME]
 _SPLIT_COLUMNS = (*SAMPLE_KEY, f"IF(fold = {HOLDOUT_FOLD}, 'test', 'train') AS split_name", f"{LABEL} AS y_true")
@@ -113,7 +141,54 @@ def reduced_refit(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The tree and the linear model scored on the same split and folds."""
     location = output_dir or scratch_folder(spark, "comparison")
-    return compare_models(spread_samples(spark, data_dir), location, ModellingSettings(LEARNERS))
+    assessed = assess_models(spread_samples(spark, data_dir), location, ModellingSettings(LEARNERS))
+    return comparison_sheet(assessed, "model_name")
+
+
+def custom_classifier_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    classifier: Estimator | None = None,
+    model_name: str = "Random Forest",
+) -> DataFrame:
+    """Every sample's out-of-sample prediction by a Spark ML classifier, by default a forest of 20 trees."""
+    classifier = classifier or RandomForestClassifier(
+        numTrees=20, maxDepth=6, impurity="gini", minInstancesPerNode=5, featureSubsetStrategy="0.5", seed=42
+    )
+    settings = ModellingSettings({model_name: SparkMLLearner(classifier)})
+    assessed = assess_models(spread_samples(spark, data_dir), output_dir or scratch_folder(spark, "custom"), settings)
+    return assessed[model_name]["out_of_sample"].drop("y_pred_confidence")
+
+
+def feature_set_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feature_sets: Mapping[str, FeatureColumns] = FEATURE_SETS,
+) -> DataFrame:
+    """The tree's scores per choice of columns: by default, what losing the oxygen probe costs and a laboratory adds."""
+    location = output_dir or scratch_folder(spark, "feature-sets")
+    return comparison_sheet(assess_feature_sets(spread_samples(spark, data_dir), location, feature_sets), "feature_set")
+
+
+def tree_settings_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    candidates: Sequence[TreeLearner] = TREE_CANDIDATES,
+    scorers: Mapping[str, Scorer] = SEARCH_SCORERS,
+    deciding: str = "balanced_accuracy",
+) -> DataFrame:
+    """Each candidate's validated scores, and the test scores of the winner, which is saved with its settings."""
+    location = output_dir or scratch_folder(spark, "tuned")
+    search = search_tree_settings(spread_samples(spark, data_dir), location, candidates, scorers, deciding)
+    return search.sheet.drop("min_leaf_rows")
+
+
+def retraining_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tree of each year's end would have scored in every later month."""
+    return backtest_retraining(spread_samples(spark, data_dir))
 
 
 def model_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aquagrade.functions.classes import PREDICTION, PROBABILITIES, per_class
 from aquagrade.functions.numeric import NEGLIGIBLE
 from aquagrade.models.fitting import fit_model, fit_per_group
-from aquagrade.models.growing import TreeLearner
+from aquagrade.models.growing import QUICK_TOLERANCE, TreeLearner
 from aquagrade.models.search import Split
 from aquagrade.models.training import training_data
 from aquagrade.models.tree import TreeModel
@@ -57,10 +57,10 @@ def gini_best_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _best_splits(training_samples(spark, data_dir), TreeLearner()).drop("n")
 
 
-def approx_gini_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_gini_split(spark: SparkSession, data_dir: str, bins: int = TreeLearner.bins) -> DataFrame:
     """For every measurement, a threshold whose true gain is proven to be within 0.005 of the best."""
     samples = training_samples(spark, data_dir).drop(*CATEGORIES)
-    splits = _best_splits(samples, TreeLearner(tolerance=SPLIT_GAIN_ERROR))
+    splits = _best_splits(samples, TreeLearner(tolerance=SPLIT_GAIN_ERROR, bins=bins))
     return splits.select("feature", "n", "threshold", "n_left", "gain")
 
 
@@ -76,9 +76,9 @@ def trees_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, f"state_name string, {_NODE_SCHEMA}")
 
 
-def tree_fit_binned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sample's leaf and prediction in a tree that was grown quickly, mostly on binned values."""
-    tree = fit_model(training_samples(spark, data_dir), LEARNERS[TREE_NAME])
+def tree_fit_binned(spark: SparkSession, data_dir: str, bins: int = TreeLearner.bins) -> DataFrame:
+    """Each sample's leaf and prediction in a tree that was grown quickly, on `bins` cells per measurement."""
+    tree = fit_model(training_samples(spark, data_dir), TreeLearner(tolerance=QUICK_TOLERANCE, bins=bins))
     predicted = tree.predict(labelled_samples(spark, data_dir))
     return predicted.selectExpr(*SAMPLE_KEY, f"{LABEL} AS y_true", "leaf_node AS leaf_id", *PROBABILITIES, "y_pred")
 

@@ -43,6 +43,30 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def with_fixed_partitions(scan: DataFrame) -> DataFrame:
+    """The same scan, cut in the same places by every job that reads it. Nothing is stored.
+
+    Spark would otherwise cut the files anew for each job, by the number of cores that it has just then.
+    """
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+
+
+@contextmanager
+def in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
+    """The rows in a copy of their session with other SQL settings, which queries in other threads never see."""
+    spark, view = rows.sparkSession, f"aquagrade_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a block, unless they are cached already.

@@ -3,15 +3,15 @@
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquagrade.operators.encoding import Feature, Vocabulary, by_position, learn_vocabulary, one_hot, widen
-from aquagrade.runtime import session_settings
-from aquagrade.sources.files import any_data_file, open_text
+from aquagrade.runtime import in_own_session
+from aquagrade.sources.files import any_data_file, list_names, open_text
 from aquagrade.sources.tables import CSV_OPTIONS
 from aquagrade.sources.versions import VersionedFolder
 from aquagrade.water import CATEGORIES, LABEL, MEASUREMENTS, SAMPLE_KEY
@@ -32,8 +32,8 @@ def _column_type(name: str) -> str:
 def _write(samples: DataFrame, vocabulary: Vocabulary, key: Sequence[str], path: str) -> None:
     wide = one_hot(samples, vocabulary, before=key, after=[LABEL])
     # The writer would otherwise refuse two categories that differ only in case.
-    with session_settings(samples.sparkSession, {"spark.sql.caseSensitive": "true"}):
-        wide.write.options(**CSV_OPTIONS).csv(path)
+    with in_own_session(by_position(wide)[0], {"spark.sql.caseSensitive": "true"}) as rows:
+        rows.toDF(*wide.columns).write.options(**CSV_OPTIONS).csv(path)
 
 
 def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
@@ -73,22 +73,26 @@ class GrowingCleanedTable:
         self._spark = spark
         self._folder = VersionedFolder(spark, location)
         self._key = tuple(key)
+        self._header_at = cache(partial(_header, spark))
 
     def _headers(self) -> dict[str, tuple[str, ...]]:
-        """The header of each current delivery, by path."""
+        """The header of each current delivery, by path. Stored files never change, so each is opened only once."""
         paths = [f"{version}/{name}" for name, version in self._folder.latest_parts().items()]
-        return {path: _header(self._spark, path) for path in paths}
+        return {path: self._header_at(path) for path in paths}
 
     @staticmethod
-    def _vocabulary(headers: Mapping[str, Sequence[str]], new: Sequence[Feature] = ()) -> Vocabulary:
-        stored = [Feature.named(name) for header in headers.values() for name in header if _is_feature(name)]
+    def _vocabulary(headers: Iterable[Sequence[str]], new: Sequence[Feature] = ()) -> Vocabulary:
+        stored = [Feature.named(name) for header in headers for name in header if _is_feature(name)]
         return Vocabulary.in_order([*stored, *new], MEASUREMENTS + CATEGORIES)
 
     def deliver(self, name: str, samples: DataFrame) -> None:
         """Add labelled inputs under a name of letters, digits, dots, dashes and underscores."""
         if not re.fullmatch(r"[\w.-]+", name, re.ASCII):
             raise ValueError(f"Not a valid delivery name: {name!r}")
-        vocabulary = self._vocabulary(self._headers(), learn_vocabulary(samples).features)
+        # The latest delivery's header holds the indicators of all before it.
+        latest = list(self._folder.versions().values())[-1:]
+        paths = [f"{version}/{part}" for version in latest for part in list_names(self._spark, version)]
+        vocabulary = self._vocabulary(map(self._header_at, paths), learn_vocabulary(samples).features)
         with self._folder.new_version() as version:
             _write(samples, vocabulary, self._key, f"{version}/{DELIVERY}-{name}")
 
@@ -97,7 +101,7 @@ class GrowingCleanedTable:
         headers = self._headers()
         if not headers:
             raise FileNotFoundError(f"Nothing has been delivered to {self._folder.path}")
-        columns = [*self._key, *(f.name for f in self._vocabulary(headers).features), LABEL, DELIVERY]
+        columns = [*self._key, *(f.name for f in self._vocabulary(headers.values()).features), LABEL, DELIVERY]
         paths_by_header = defaultdict(list)
         for path, header in headers.items():
             paths_by_header[header].append(path)

@@ -1,8 +1,8 @@
 """Delivered CSV files, each with its own layout and its own damage.
 
-A delivery is a table of lines: (file_id, line_no, line_text). A file's lowest line is its header, and
-every line stands alone. Only the headers are grouped by file. Data lines are parsed where they lie, so
-one huge file is shared among tasks like any other data.
+A delivery is a table of lines: (file_id, line_no, line_text). A file's lowest line is its header. Only line
+numbers are grouped by file. Data lines are parsed where they lie, so one huge file is shared among tasks like
+any other data.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,7 @@ from aquagrade.functions.literals import computed_once, constant
 from aquagrade.functions.parsing import is_missing, is_number, is_whole_number, to_number, to_year, unless_missing
 from aquagrade.operators.reshape import join_lookup
 from aquagrade.runtime import checkpointed, spread
+from aquagrade.sources.wrapped_records import find_wrapped_records, join_wrapped_lines
 from aquagrade.water import CSV_TITLES, LABEL_INPUTS, RECORD_COLUMNS, RECORD_TYPES
 
 LINE_KEY = ("file_id", "line_no")
@@ -33,12 +34,22 @@ _READABLE = "condition IN ('short', 'complete')"
 _READERS = {"string": str, "double": to_number, "int": to_year}
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
+def _headers(lines: DataFrame, wrapped: DataFrame | None) -> DataFrame:
+    """(file_id, header_no, header). Only the text of lines with numbers as low as some header's is looked at."""
+    firsts = checkpointed(lines.groupBy("file_id").agg(F.expr("min(line_no) AS line_no")))
+    reach = firsts.agg(F.max("line_no")).first()[0]
+    if wrapped is None:
+        early = lines.where(F.col("line_no") <= reach)
+    else:
+        wrapped = wrapped.where(F.col("first_no") <= reach)
+        reach = F.greatest(F.lit(reach), F.lit(wrapped.agg(F.max("last_no")).first()[0]))
+        early = join_wrapped_lines(lines.where(F.col("line_no") <= reach), wrapped)
+    return early.join(firsts, list(LINE_KEY)).selectExpr("file_id", "line_no AS header_no", "line_text AS header")
+
+
+def _layouts(headers: DataFrame, loose_quotes: bool) -> DataFrame:
     """Per file: its `titles`, and the `positions` from 0 of the record columns, null where absent."""
-    headers = lines.groupBy("file_id").agg(
-        F.expr("min(line_no) AS header_no"), F.expr("min_by(line_text, line_no) AS header")
-    )
-    titles = f"transform({split_fields('header')}, title -> {unescape('title')})"
+    titles = f"transform({split_fields('header', loose_quotes)}, title -> {unescape('title')})"
     known_titles = [{"key": title, "value": column} for title, column in CSV_TITLES.items()]
     column_of_title = F.map_from_entries(constant(known_titles, "array<struct<key: string, value: string>>"))
     positions = ", ".join(f"nullif(int(array_position(columns, '{name}')), 0) - 1" for name in RECORD_COLUMNS)
@@ -60,6 +71,16 @@ def _layouts(lines: DataFrame) -> DataFrame:
     )
 
 
+def accepted(outcomes: DataFrame) -> DataFrame:
+    """Of `Delivery.outcomes`, the readable records of files that can be labelled."""
+    return outcomes.where("reason IS NULL").drop("reason", "line_text")
+
+
+def rejected(outcomes: DataFrame) -> DataFrame:
+    """Of `Delivery.outcomes`, all other lines."""
+    return outcomes.where("reason IS NOT NULL").select(*LINE_KEY, "reason", "line_text")
+
+
 @dataclass(frozen=True)
 class Delivery:
     """The layouts of some files, and their data lines split into `fields` and given a `condition`."""
@@ -68,10 +89,16 @@ class Delivery:
     lines: DataFrame
 
     @classmethod
-    def parse(cls, lines: DataFrame) -> "Delivery":
-        layouts = checkpointed(_layouts(lines))
+    def parse(cls, lines: DataFrame, multiline: bool = False) -> "Delivery":
+        """By default each line stands alone and must follow RFC 4180.
+
+        With `multiline`, files are read as a spreadsheet reads them: quoted fields may hold line breaks, and a quote
+        that does not start a field is plain text. A record then goes by the number of its first line.
+        """
+        wrapped = find_wrapped_records(lines) if multiline else None
+        layouts = checkpointed(_layouts(_headers(lines, wrapped), loose_quotes=multiline))
         placed = join_lookup(
-            spread(lines, LINE_KEY),
+            join_wrapped_lines(lines, wrapped) if multiline else spread(lines, LINE_KEY),
             layouts.drop("titles", "columns"),
             ["file_id"],
             salt=F.expr(f"line_no DIV {LINES_PER_RUN}"),
@@ -84,31 +111,28 @@ class Delivery:
         data_lines = (
             placed.where("line_no > header_no")
             .withColumn("text", F.expr(without_carriage_return("line_text")))
-            .withColumn("fields", F.expr(computed_once(split_fields("text"))))
+            .withColumn("fields", F.expr(computed_once(split_fields("text", loose_quotes=multiline))))
             .withColumn("condition", F.expr(condition))
         )
         return cls(layouts, data_lines)
 
-    def records(self, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
-        """The readable lines of files that can be labelled, as typed raw records.
+    def outcomes(self, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+        """Each non-empty data line, split once: as a typed raw record, or as delivered with a `reason` to reject it.
 
-        Missing markers, absent columns and the fields that a short line lacks are null.
+        Store this, and take it apart with `accepted` and `rejected`. Missing markers, absent columns and the fields
+        that a short line lacks are null.
         """
+        reason = (
+            "CASE WHEN n_titles = 0 THEN 'broken_header' WHEN NOT usable THEN 'missing_label_column'"
+            f" WHEN NOT {_READABLE} THEN condition END"
+        )
         positions = ", ".join(f"positions[{RECORD_COLUMNS.index(name)}]" for name in columns)
         # One lambda serves all columns; spelt out for each, the code would be too long for the JIT compiler.
         cells = f"transform(array({positions}), position -> {unescape(unless_missing('get(fields, position)'))})"
-        picked = self.lines.where(f"usable AND {_READABLE}").selectExpr(*LINE_KEY, f"{cells} AS cells")
+        judged = self.lines.where("condition != 'empty'").withColumn("reason", F.expr(reason))
+        picked = judged.withColumn("cells", F.expr(f"IF(reason IS NULL, {cells}, NULL)"))
         typed = (f"{_READERS[RECORD_TYPES[name]](f'get(cells, {i})')} AS {name}" for i, name in enumerate(columns))
-        return picked.selectExpr(*LINE_KEY, *typed)
-
-    def rejects(self) -> DataFrame:
-        """Every other non-empty data line, as delivered, with the `reason`."""
-        reason = (
-            "CASE WHEN n_titles = 0 THEN 'broken_header' WHEN NOT usable THEN 'missing_label_column'"
-            " ELSE condition END"
-        )
-        rejected = self.lines.where(f"condition != 'empty' AND NOT (usable AND {_READABLE})")
-        return rejected.selectExpr(*LINE_KEY, f"{reason} AS reason", "line_text")
+        return picked.selectExpr(*LINE_KEY, *typed, "reason", "IF(reason IS NULL, NULL, line_text) AS line_text")
 
     def file_report(self) -> DataFrame:
         """Per file: the columns it lacks, its unknown titles, and its lines by condition."""

@@ -68,7 +68,8 @@ def ranking_table(spark: SparkSession, rankings: Mapping[str, Sequence[Importanc
 
 
 def store_rankings(spark: SparkSession, rankings: Mapping[str, Sequence[Importance]], location: str) -> DataFrame:
-    """Write each model's ranking as one CSV file, most important feature first, and read them back."""
+    """Replace all stored rankings by one CSV file per model, most important feature first, and read those back."""
     named = ranking_table(spark, rankings).withColumn(OUTPUT, F.col("model_name"))
     write_outputs(named.repartition(OUTPUT).sortWithinPartitions(OUTPUT, "importance_rank"), location)
-    return read_outputs(spark, location, named.schema).drop(OUTPUT)
+    written = VersionedFolder(spark, location).latest()
+    return spark.read.options(**CSV_OPTIONS).csv(written, named.schema, multiLine=True).drop(OUTPUT)

@@ -1,6 +1,7 @@
 """The stored table of cleaned, labelled samples, kept correct by merging revisions into it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aquagrade.operators.labelling import labelled_inputs
 from aquagrade.sources.keyed import KeyedTable
@@ -8,48 +9,44 @@ from aquagrade.sources.versions import VersionedFolder
 from aquagrade.water import CATEGORIES, LABEL, MEASUREMENTS, SAMPLE_KEY
 
 _PRECEDENCE = ("revised_at", "revision_id")
-_RECORD = (*CATEGORIES, *MEASUREMENTS, LABEL)
+_RECORD = (*_PRECEDENCE, *CATEGORIES, *MEASUREMENTS, LABEL)
 
 
 class SampleStore:
     """The archive with its corrections.
 
-    Revisions are few and scattered, so applying them in place would rewrite every file of the archive for
-    each merge. They are stored beside it instead, and take its records' place when the table is read.
+    Per sample the latest `revised_at` wins, then the greatest `revision_id`, whenever it arrives. The winner
+    replaces the whole record, gaps included, or is inserted. Sending the same revisions again changes nothing.
+
+    A merge joins once and commits the merged table, so that reading it is a plain scan. That rewrites the table,
+    which is too much for each batch of a stream. A stream therefore stages its revisions, and they are applied
+    on reading until the next merge takes them in.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location
         self._spark = spark
-        self._archive = VersionedFolder(spark, f"{location}/archive")
-        self._revisions = KeyedTable(spark, f"{location}/revisions", SAMPLE_KEY, _PRECEDENCE)
+        self._folder = VersionedFolder(spark, f"{location}/archive")
 
     def load(self, samples: DataFrame) -> None:
-        """Clean, label and store raw samples as the archive."""
-        with self._archive.new_version() as path:
-            labelled_inputs(samples).write.parquet(path)
+        """Clean, label and store raw samples as the archive, in place of all that the store held."""
+        unrevised = ("timestamp(NULL) AS revised_at", "bigint(NULL) AS revision_id", f"{LABEL} AS previous_quality")
+        self._commit(labelled_inputs(samples).selectExpr("*", *unrevised))
 
-    def merge(self, revisions: DataFrame) -> None:
-        """Update known samples and insert unknown ones.
+    def stage(self, revisions: DataFrame) -> None:
+        """Store revisions beside the table, at a cost that follows their number."""
+        self._staged().upsert(labelled_inputs(revisions, [*SAMPLE_KEY, *_PRECEDENCE]))
 
-        Per sample the latest `revised_at` wins, then the greatest `revision_id`, whenever it is merged. The
-        winner replaces the whole record, gaps included. Merging the same revisions again changes nothing.
-        """
-        self._revisions.upsert(labelled_inputs(revisions, [*SAMPLE_KEY, *_PRECEDENCE]))
+    def merge(self, revisions: DataFrame | None = None) -> None:
+        """Rewrite the table with these and all staged revisions. A stopped merge can simply be run again."""
+        if revisions is not None:
+            self.stage(revisions)
+        if self._staged().exists():
+            self._commit(self._current())
 
     def read(self) -> DataFrame:
         """One row per sample, with the winning `revision_id` and the archived class, `previous_quality`."""
-        archive = self._spark.read.parquet(self._archive.latest())
-        archived = archive.selectExpr(
-            *SAMPLE_KEY, "bigint(NULL) AS revision_id", *_RECORD, f"{LABEL} AS previous_quality"
-        )
-        if not self._revisions.exists():
-            return archived
-        # Unlike a full outer join, these joins leave the archive unshuffled while the revisions are small.
-        key, winners = list(SAMPLE_KEY), self._revisions.read()
-        replaced = archived.join(winners, key, "left_semi").select(*key, "previous_quality")
-        revised = winners.join(replaced, key, "left").select(archived.columns)
-        return archived.join(winners, key, "left_anti").union(revised)
+        return self._current().drop("revised_at")
 
     def class_changes(self) -> DataFrame:
         """The revised samples, each with its `outcome`: inserted, changed or same."""
@@ -59,3 +56,20 @@ class SampleStore:
         )
         revised = self.read().where("revision_id IS NOT NULL")
         return revised.selectExpr(*SAMPLE_KEY, "revision_id", LABEL, "previous_quality", outcome)
+
+    def _staged(self) -> KeyedTable:
+        return KeyedTable(self._spark, f"{self._folder.latest()}/staged", SAMPLE_KEY, _PRECEDENCE)
+
+    def _commit(self, rows: DataFrame) -> None:
+        with self._folder.new_version() as version:
+            rows.select(*SAMPLE_KEY, *_RECORD, "previous_quality").write.parquet(f"{version}/table")
+
+    def _current(self) -> DataFrame:
+        table = self._spark.read.parquet(f"{self._folder.latest()}/table")
+        if not self._staged().exists():
+            return table
+        stored = table.select(*SAMPLE_KEY, F.struct(*_RECORD).alias("stored"), "previous_quality")
+        staged = self._staged().read().select(*SAMPLE_KEY, F.struct(*_RECORD).alias("staged"))
+        # Records begin with their precedence, and an unrevised one has nulls there, which sort first.
+        both = stored.join(staged, list(SAMPLE_KEY), "full").withColumn("winner", F.greatest("stored", "staged"))
+        return both.select(*SAMPLE_KEY, "winner.*", "previous_quality")

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aquagrade.models.linear import LinearModel
 from aquagrade.models.nodes import Node
@@ -55,15 +56,21 @@ def models_from_table(table: DataFrame) -> dict[str, TreeModel | LinearModel]:
     return {row.model_name: from_record(row.asDict(recursive=True)) for row in rows}
 
 
-def save_models(spark: SparkSession, models: Mapping[str, TreeModel | LinearModel], location: str) -> None:
-    """Store models of one kind, replacing those stored there before."""
+def save_models(
+    spark: SparkSession,
+    models: Mapping[str, TreeModel | LinearModel],
+    location: str,
+    settings: Mapping[str, object] | None = None,
+) -> None:
+    """Store models of one kind, replacing those stored there before. `settings` become further columns."""
     kinds = {type(model) for model in models.values()}
     if len(kinds) != 1:
         raise ValueError("Expected one or more models of the same kind")
     schema = TREE_SCHEMA if kinds == {TreeModel} else LINEAR_SCHEMA
     with VersionedFolder(spark, location).new_version() as path:
         rows = [(name, *to_record(model).values()) for name, model in models.items()]
-        small_table(spark, rows, schema).write.parquet(path)
+        noted = {name: F.lit(value) for name, value in (settings or {}).items()}
+        small_table(spark, rows, schema).withColumns(noted).write.parquet(path)
 
 
 def load_models(spark: SparkSession, location: str) -> dict[str, TreeModel | LinearModel]:

@@ -3,14 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquagrade.operators.ordering import running_totals
 from aquagrade.operators.reshape import join_lookup
-from aquagrade.runtime import checkpointed
+from aquagrade.runtime import checkpointed, with_fixed_partitions
 
-# A quote that stays open for more lines than this is taken for damage.
-MAX_WRAPPED_LINES = 1_000
-
-_BLOCK = ["file_id", "block_start"]
+_BLOCK = ["file_path", "block_start"]
 
 
 def _located(text: DataFrame) -> DataFrame:
@@ -35,41 +31,18 @@ def number_lines(text: DataFrame) -> DataFrame:
 
     `file_id` is a hash of the file's name, so a file keeps it, and its place in a split, wherever it is
     stored. Names must therefore be distinct. Large files stay divided into blocks: lines are counted
-    within their block and shifted by the sizes of the blocks before it.
+    within their block and shifted by the sizes of the blocks before it. Only those sizes are stored.
     """
+    lines = with_fixed_partitions(text).withColumn("row_id", F.monotonically_increasing_id())
+    blocks = lines.groupBy(*_BLOCK).agg(F.expr("min(row_id) AS first_id"), F.expr("count(*) AS n"))
     file_name = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))"
-    named = text.selectExpr("*", f"{file_name} AS file_name", "monotonically_increasing_id() AS row_id")
-    # Row ids belong to one reading of the files, so that reading is kept.
-    lines = checkpointed(named.withColumn("file_id", F.xxhash64("file_name")))
-    blocks = lines.groupBy(*_BLOCK, "file_path").agg(F.expr("min(row_id) AS first_id"), F.expr("count(*) AS n"))
-    of_file = "OVER (PARTITION BY file_id ORDER BY block_start, file_path)"
-    offsets = blocks.selectExpr(
+    of_file = "OVER (PARTITION BY file_name ORDER BY block_start, file_path)"
+    offsets = blocks.withColumn("file_name", F.expr(file_name)).selectExpr(
         *_BLOCK,
+        "file_name",
+        "xxhash64(file_name) AS file_id",
         f"IF(file_path = first(file_path) {of_file}, sum(n) {of_file} - n - first_id + 1,"
         " raise_error(concat('Another delivered file has the same name as ', file_path))) AS offset",
     )
     numbered = join_lookup(lines, checkpointed(offsets), _BLOCK, salt=F.lit(0))
     return numbered.selectExpr("file_id", "row_id + offset AS line_no", "line_text", "file_name")
-
-
-def join_wrapped_lines(lines: DataFrame) -> DataFrame:
-    """Make one line, under its first number, of each record whose quoted fields hold line breaks.
-
-    Lines with an odd number of quotes take turns at opening and closing such a record, so only they are put
-    in order and files can stay split. One stray quote upsets the turns for the rest of its file, which is
-    why files that may be damaged are better read line by line.
-    """
-    odd = checkpointed(lines.where("""regexp_count(line_text, '"') % 2 = 1""").select("file_id", "line_no"))
-    turns = running_totals(odd, ["file_id"], ["line_no"], {"turn": "1"}, [odd.count()], {"last_no": "line_no"})
-    wrapped = turns.where(f"turn % 2 = 1 AND last_no - line_no < {MAX_WRAPPED_LINES}").selectExpr(
-        "file_id", "line_no AS first_no", "explode(sequence(line_no, last_no)) AS line_no"
-    )
-    others = [name for name in lines.columns if name not in ("line_no", "line_text")]
-    in_order = "sort_array(collect_list(struct(line_no, line_text))).line_text"
-    joined = (
-        lines.join(wrapped, ["file_id", "line_no"])
-        .groupBy(*others, "first_no")
-        .agg(F.expr(f"array_join({in_order}, char(10)) AS line_text"))
-        .withColumnRenamed("first_no", "line_no")
-    )
-    return lines.join(wrapped, ["file_id", "line_no"], "left_anti").unionByName(joined)

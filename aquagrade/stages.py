@@ -15,11 +15,13 @@ from aquagrade.operators.cleaning import model_inputs, present_columns
 from aquagrade.operators.encoding import Feature
 from aquagrade.operators.labelling import labelled_inputs
 from aquagrade.sources.saved_models import from_record, to_record
-from aquagrade.water import LABEL_INPUTS, READING_KEY, SAMPLE_KEY
+from aquagrade.water import LABEL, LABEL_INPUTS, MEASUREMENTS, READING_KEY, SAMPLE_KEY
+
+_LABORATORY_COLUMNS = [name for name in LABEL_INPUTS if name not in MEASUREMENTS]
 
 
 class SampleCleaner(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Reduces raw records to model inputs, and labels them if they carry the laboratory columns."""
+    """Reduces raw records to model inputs. Records with a laboratory column are labelled, and need all that takes."""
 
     keepCols = Param(Params._dummy(), "keepCols", "columns passed through if present", TypeConverters.toListString)
 
@@ -29,7 +31,7 @@ class SampleCleaner(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         self._set(**settings)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        clean = labelled_inputs if set(LABEL_INPUTS) <= set(dataset.columns) else model_inputs
+        clean = labelled_inputs if present_columns(dataset, _LABORATORY_COLUMNS) else model_inputs
         return clean(dataset, present_columns(dataset, self.getOrDefault(self.keepCols)))
 
 
@@ -52,15 +54,21 @@ class QualityTree(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     maxDepth = Param(Params._dummy(), "maxDepth", "the greatest depth", TypeConverters.toInt)
     minLeaf = Param(Params._dummy(), "minLeaf", "the fewest rows in a leaf", TypeConverters.toInt)
     tolerance = Param(Params._dummy(), "tolerance", "gain that a split may forgo", TypeConverters.toFloat)
+    minSplit = Param(Params._dummy(), "minSplit", "the fewest rows in a node that is split", TypeConverters.toInt)
+    weighting = Param(Params._dummy(), "weighting", "balanced or none", TypeConverters.toString)
     featureNames = Param(Params._dummy(), "featureNames", "if set, the only features", TypeConverters.toListString)
 
     def __init__(self, **settings):
         super().__init__()
         self._setDefault(maxDepth=TreeLearner.max_depth, minLeaf=TreeLearner.min_leaf, tolerance=TreeLearner.tolerance)
+        self._setDefault(minSplit=TreeLearner.min_split, weighting=TreeLearner.weighting)
         self._set(**settings)
 
     def _fit(self, dataset: DataFrame) -> QualityTreeModel:
-        learner = TreeLearner(*map(self.getOrDefault, (self.maxDepth, self.minLeaf, self.tolerance)))
+        if LABEL not in dataset.columns:
+            raise ValueError(f"Cannot learn from unlabelled records; they need {', '.join(_LABORATORY_COLUMNS)}")
+        settings = (self.maxDepth, self.minLeaf, self.tolerance, self.minSplit, self.weighting)
+        learner = TreeLearner(*map(self.getOrDefault, settings))
         names = self.getOrDefault(self.featureNames) if self.isSet(self.featureNames) else None
         tree = fit_model(dataset, learner, features=names and [Feature.named(name) for name in names])
         fitted = QualityTreeModel()

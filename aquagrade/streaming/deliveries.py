@@ -2,14 +2,14 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aquagrade.functions.classes import CLASS_COUNTS
 from aquagrade.operators.labelling import with_label
 from aquagrade.runtime import concurrently
-from aquagrade.sources.deliveries import Delivery
+from aquagrade.sources.deliveries import Delivery, accepted, rejected
 from aquagrade.sources.text_files import number_lines
 from aquagrade.sources.versions import VersionedFolder
 from aquagrade.streaming.job import StreamJob
@@ -19,48 +19,50 @@ from aquagrade.water import CLASS_NAMES, LABEL
 class CsvIngestion(StreamJob):
     """Reads each new file by its own header, stores its labelled records and sets the rest aside.
 
-    Takes a stream of numbered lines, or `text_files.stream_text_files`. A file must arrive in one batch.
+    Takes `text_files.stream_text_files`, whose quoted fields may hold line breaks, or a stream of numbered lines
+    that each stand alone. A file must arrive in one batch.
+
     A batch's records, rejects and file list are committed together under the batch's number, so a batch
     that is replayed after a stop is recognised and skipped.
     """
 
-    def _batches(self) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.location}/batches")
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self._batches = VersionedFolder(spark, f"{location}/batches")
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self._batches().versions():
+    def _store(self, last_stored: int, batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= last_stored:
             return
-        delivery = Delivery.parse(batch if "line_no" in batch.columns else number_lines(batch))
+        is_numbered = "line_no" in batch.columns
+        delivery = Delivery.parse(batch if is_numbered else number_lines(batch), multiline=not is_numbered)
         tables = {
-            "records": with_label(delivery.records()),
-            "quarantine": delivery.rejects(),
+            "outcomes": with_label(delivery.outcomes()),
             "files": delivery.layouts.select("file_id", "titles", "usable"),
         }
-        with self._batches().new_version(batch_id) as folder:
+        with self._batches.new_version(batch_id) as folder:
             concurrently(self.spark, [partial(t.write.parquet, f"{folder}/{name}") for name, t in tables.items()])
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(self._store)
+        # Only a batch from before this start can be replayed, so the stored ones are listed just once.
+        return arrivals.writeStream.foreachBatch(partial(self._store, max(self._batches.versions(), default=-1)))
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(*(f"{batch}/{name}" for batch in self._batches().history()))
+        return self.spark.read.parquet(*(f"{batch}/{name}" for batch in self._batches.history()))
 
     def records(self) -> DataFrame:
         """All stored records with their class."""
-        return self._read("records")
+        return accepted(self._read("outcomes"))
 
     def quarantine(self) -> DataFrame:
         """All rejected lines with the reason."""
-        return self._read("quarantine")
+        return rejected(self._read("outcomes"))
 
     def result(self) -> DataFrame:
         """Per file, even one without records: its stored and rejected lines, and its records by class."""
-        entries = (
-            self.records()
-            .selectExpr("file_id", LABEL, "false AS rejected")
-            .union(self.quarantine().selectExpr("file_id", "NULL", "true"))
-            .union(self._read("files").selectExpr("file_id", "NULL", "false"))
+        lines = self._read("outcomes").selectExpr(
+            "file_id", f"IF(reason IS NULL, {LABEL}, NULL) AS {LABEL}", "reason IS NOT NULL AS rejected"
         )
+        entries = lines.union(self._read("files").selectExpr("file_id", "NULL", "false"))
         return entries.groupBy("file_id").agg(
             F.expr(f"count({LABEL}) AS n_stored"),
             F.expr("count_if(rejected) AS n_rejected"),

@@ -36,14 +36,28 @@ class YearlyClassShares(SummaryJob):
 
 
 class RevisionMerging(StreamJob):
-    """Merges corrected records into the sample store at the same location, in whatever order they come."""
+    """Merges corrected records into the sample store at the same location, in whatever order they come.
 
-    def __init__(self, spark: SparkSession, location: str):
+    Each batch is staged and can be read at once. The table is rewritten every `batches_per_merge` batches, and when
+    the job has caught up.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, batches_per_merge: int = 1_000):
         super().__init__(spark, location)
         self.store = SampleStore(spark, location)
+        self._batches_per_merge = batches_per_merge
+
+    def _take(self, revisions: DataFrame, batch_id: int) -> None:
+        self.store.stage(revisions)
+        if (batch_id + 1) % self._batches_per_merge == 0:
+            self.store.merge()
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(lambda revisions, _: self.store.merge(revisions))
+        return arrivals.writeStream.foreachBatch(self._take)
+
+    def catch_up(self, arrivals: DataFrame) -> None:
+        super().catch_up(arrivals)
+        self.store.merge()
 
     def result(self) -> DataFrame:
         return self.store.class_changes()

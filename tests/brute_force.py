@@ -6,18 +6,18 @@ from itertools import combinations
 
 import numpy as np
 
-from aquagrade.water import CATEGORIES, CLASSES, LABEL, MEASUREMENTS
+from aquagrade.water import CATEGORIES, CLASSES, LABEL, MEASURED_COLUMNS, MEASUREMENTS
 
 
-def learn_fills(rows) -> dict[str, float]:
+def learn_fills(rows, measurements=MEASUREMENTS) -> dict[str, float]:
     """Feature names in vocabulary order, each with the value that fills its gaps."""
-    present = {name: [row[name] for row in rows if row[name] is not None] for name in MEASUREMENTS + CATEGORIES}
-    medians = {name: statistics.median(present[name]) for name in MEASUREMENTS if present[name]}
+    present = {name: [row[name] for row in rows if row[name] is not None] for name in (*measurements, *CATEGORIES)}
+    medians = {name: statistics.median(present[name]) for name in measurements if present[name]}
     return medians | {f"{name}_{value}": 0.0 for name in CATEGORIES for value in sorted(set(present[name]))}
 
 
 def feature_value(row, name: str, fills: dict[str, float]) -> float:
-    if name in MEASUREMENTS:
+    if name in MEASURED_COLUMNS:
         return fills[name] if row[name] is None else row[name]
     return float(any(row[column] is not None and name == f"{column}_{row[column]}" for column in CATEGORIES))
 
@@ -47,15 +47,40 @@ def candidates(values: np.ndarray, weights: np.ndarray, min_leaf: int = 5) -> li
     ]
 
 
+def sorted_candidates(values: np.ndarray, weights: np.ndarray, min_leaf: int = 5) -> list[tuple[float, float]]:
+    """The near-best of `candidates`, from running sums, for more rows than that could take."""
+
+    def purity(sums: np.ndarray) -> np.ndarray:
+        return (sums**2).sum(axis=-1) / sums.sum(axis=-1)
+
+    order = np.argsort(values)
+    values, through = values[order], np.cumsum(weights[order] > 0, axis=0) * weights.max(axis=0)
+    cuts = np.flatnonzero(values[:-1] < values[1:])
+    cuts = cuts[(cuts + 1 >= min_leaf) & (cuts < len(values) - min_leaf)]
+    gains = (purity(through[cuts]) + purity(through[-1] - through[cuts]) - purity(through[-1])) / through[-1].sum()
+    near_best = gains >= gains.max(initial=0.0) - 1e-9
+    return list(zip(((values[cuts] + values[cuts + 1]) / 2)[near_best].tolist(), gains[near_best].tolist()))
+
+
 def first_best(options: list[tuple]) -> tuple | None:
     """The first of the options whose last item, the gain, ties with the greatest."""
     greatest = max((option[-1] for option in options), default=0.0)
     return next((option for option in options if option[-1] >= greatest - 1e-12), None)
 
 
-def grow_tree(rows, max_depth: int = 6, min_leaf: int = 5, only: set[str] | None = None) -> list[tuple]:
+def grow_tree(
+    rows,
+    max_depth: int = 6,
+    min_leaf: int = 5,
+    only: set[str] | None = None,
+    min_split: int = 2,
+    balanced: bool = True,
+    measurements=MEASUREMENTS,
+    candidates=candidates,
+) -> list[tuple]:
     """Rows of (node, feature, threshold, n_rows, *probabilities)."""
-    fills, weights = learn_fills(rows), class_weights_by_row(rows)
+    fills, weights = learn_fills(rows, measurements), class_weights_by_row(rows)
+    weights = weights if balanced else np.sign(weights)
     names = [name for name in fills if only is None or name in only]
     columns = {name: np.array([feature_value(row, name, fills) for row in rows]) for name in names}
 
@@ -63,7 +88,7 @@ def grow_tree(rows, max_depth: int = 6, min_leaf: int = 5, only: set[str] | None
         totals = weights[members].sum(axis=0)
         facts = (len(members), *(totals / totals.sum()).tolist())
         best = None
-        if number < 2**max_depth and np.count_nonzero(totals) > 1:
+        if number < 2**max_depth and np.count_nonzero(totals) > 1 and len(members) >= min_split:
             per_feature = {name: candidates(columns[name][members], weights[members], min_leaf) for name in names}
             best = first_best([(name, *option) for name in names for option in per_feature[name]])
         if best is None:
@@ -106,9 +131,39 @@ def shapley_values(nodes: list[dict], values: dict[str, float]) -> dict[str, np.
     }
 
 
-def five_scores(truths: list[int], probabilities: list) -> dict[str, float]:
+def weighted_nodes(grown: list[tuple], rows) -> list[dict]:
+    """A tree of `grow_tree` in the layout of a saved one, with the weights that its rows bring to each node."""
+    fills = learn_fills(rows)
+    nodes = {n: {"node": n, "feature": f, "threshold": t, "weights": np.zeros(len(CLASSES))} for n, f, t, *_ in grown}
+    for row, weights in zip(rows, class_weights_by_row(rows)):
+        node = nodes[1]
+        while node:
+            node["weights"] += weights
+            goes_right = node["feature"] and feature_value(row, node["feature"], fills) > node["threshold"]
+            node = node["feature"] and nodes[2 * node["node"] + goes_right]
+    return list(nodes.values())
+
+
+def explain(nodes: list[dict], fills: dict[str, float], rows) -> list[dict[str, np.ndarray]]:
+    """`shapley_values` of each row. Rows that take the same side of every split are worked out once."""
+    known, found = {}, []
+    for row in rows:
+        values = {name: feature_value(row, name, fills) for name in fills}
+        sides = tuple(values[node["feature"]] > node["threshold"] for node in nodes if node["feature"])
+        if sides not in known:
+            known[sides] = shapley_values(nodes, values)
+        found.append(known[sides])
+    return found
+
+
+def mean_absolute_values(nodes: list[dict], fills: dict[str, float], rows, label: int) -> dict[str, float]:
+    explained = explain(nodes, fills, rows)
+    return {name: statistics.fmean(abs(values[name][label]) for values in explained) for name in explained[0]}
+
+
+def five_scores(truths: list[int], probabilities: list, tie: float = 0.0) -> dict[str, float]:
     truth, shares = np.array(truths), np.array(probabilities)
-    predicted = shares.argmax(axis=1)
+    predicted = (shares >= shares.max(axis=1, keepdims=True) - tie).argmax(axis=1)
     support, called, hits = (
         np.array([np.count_nonzero(chosen == label) for label in np.unique(truth)])
         for chosen in (truth, predicted, truth[truth == predicted])

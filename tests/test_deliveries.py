@@ -1,17 +1,21 @@
 import csv
-from itertools import product
+import random
+from itertools import groupby, product
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from aquagrade.functions.csv_fields import split_fields, unescape
-from aquagrade.operators import reshape
+from aquagrade.functions.parsing import MISSING_MARKERS
+from aquagrade.operators import ordering, reshape
 from aquagrade.plans.ingest import accept_records, read_quarantine
 from aquagrade.queries import storage, storage_sql
 from aquagrade.runtime import session_settings, small_table
 from aquagrade.sources import deliveries
-from aquagrade.sources.tables import SCHEMAS
-from aquagrade.sources.text_files import join_wrapped_lines, number_lines, read_text_files
+from aquagrade.sources.tables import SCHEMAS, read_table
+from aquagrade.sources.text_files import number_lines, read_text_files
+from aquagrade.sources.wrapped_records import find_wrapped_records
+from aquagrade.water import CSV_TITLES, LABEL_INPUTS
 from tests.building import HEADER
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -21,6 +25,35 @@ def lines_of(spark, *files):
     return small_table(spark, rows, SCHEMAS["sample_csv_lines"])
 
 
+def state_after(line, state):
+    """Read a line character by character. Text after the quote that ends a wrapped field gives "broken"."""
+    is_wrapped = state == "quoted"
+    for sign in line.removesuffix("\r"):
+        if state == "quoted":
+            state = "closed" if sign == '"' else state
+        elif sign == '"' and state != "bare":
+            state = "quoted"
+        elif sign == ",":
+            state, is_wrapped = "start", False
+        elif is_wrapped:
+            return "broken"
+        else:
+            state = "bare"
+    return state
+
+
+def records_in_turn(lines):
+    """(first, last) position of each record, from reading a file from its start; last is None if it was cut off."""
+    first = 0
+    while first < len(lines):
+        last, state = first, state_after(lines[first], "start")
+        while state == "quoted" and last + 1 < len(lines):
+            last, state = last + 1, state_after(lines[last + 1], state)
+        last = None if state in ("quoted", "broken") else last
+        yield first, last
+        first = (last or first) + 1
+
+
 def test_rejected_lines_are_set_aside_with_their_reason(spark, tmp_path):
     # The damage to these lines is made up for the test.
     damaged = [HEADER, "7,8,7,1,10", '7,"8', "", "7,8,7,1,10,POND,surplus", "7"]
@@ -85,10 +118,54 @@ def test_quoted_line_breaks_are_joined_across_tasks(spark, tmp_path):
         csv.writer(file).writerows([7, 8, "a\nb"[: n % 3], 1, 10, body] for n, body in enumerate(bodies))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         lines = number_lines(read_text_files(spark, f"{tmp_path}/samples.csv"))
-    records = accept_records(join_wrapped_lines(lines), f"{tmp_path}/out").orderBy("line_no")
+    records = accept_records(lines, f"{tmp_path}/out", multiline=True).orderBy("line_no")
     assert [row.water_body for row in records.collect()] == bodies
 
 
+def test_a_record_of_any_length_is_one_sample_and_damage_costs_only_its_own_line(spark, tmp_path):
+    # The stray quotes and the cut-off records are made up for the test.
+    plain, long = "7,8,7,1,10,POND", "\n".join(["7,8,7,1,10,WELL"] * 1_500)
+    body = ['7,8,7,1,10,6" pipe', *[plain] * 500, '7,"cut', plain]
+    body += [f'7,8,7,1,10,"{long}"', '7,8,7,1,10,"Old" well', '"cut']
+    lines = lines_of(spark, "\n".join([HEADER, *body, plain]).split("\n"))
+    records = accept_records(lines, str(tmp_path), multiline=True).orderBy("line_no")
+    assert [row.water_body for row in records.collect()] == ['6" pipe', *["POND"] * 501, long, "Old well", "POND"]
+    assert_same_rows(read_quarantine(spark, str(tmp_path)).select("line_text"), [('7,"cut',), ('"cut',)])
+
+
+@pytest.mark.parametrize("window_rows", [ordering.WINDOW_ROWS, 150])
+def test_wrapped_records_are_those_found_by_reading_in_turn(spark, monkeypatch, window_rows):
+    monkeypatch.setattr(ordering, "WINDOW_ROWS", window_rows)
+    chance = random.Random(0)
+    files = [["".join(chance.choices('a,,""', k=chance.randrange(6))) for _ in range(n)] for n in (2_000, 300, 1)]
+    expected = [
+        (file_id, first + 1, last + 1)
+        for file_id, lines in enumerate(files)
+        for first, last in records_in_turn(lines)
+        if last and last > first
+    ]
+    assert len(expected) > 100
+    assert_same_rows(find_wrapped_records(lines_of(spark, *files)), expected)
+
+
+def test_exported_files_are_read_as_a_csv_reader_reads_their_whole_records(spark, medium_dir):
+    table, expected = read_table(spark, medium_dir, "sample_export_lines").orderBy("file_id", "line_no"), []
+    columns = ["stn_code", "monitoring_location", "water_body", "do_min", "fecal_max"]
+    for file_id, rows in groupby(table.collect(), lambda row: row.file_id):
+        _, numbers, lines = map(list, zip(*rows))
+        lines[0] = lines[0].removeprefix("\ufeff")
+        whole = [(first, last) for first, last in records_in_turn(lines) if last is not None]
+        titles, *records = csv.reader("\n".join(lines[first : last + 1]) for first, last in whole)
+        names = [CSV_TITLES.get(title) for title in titles]
+        for (first, _), fields in zip(whole[1:], records):
+            if set(LABEL_INPUTS) <= set(names) and 0 < len(fields) <= len(names):
+                cells = map(dict(reversed(list(zip(names, fields)))).get, columns)
+                expected.append((file_id, numbers[first], *(None if c in MISSING_MARKERS else c for c in cells)))
+    assert sum("\n" in (row[3] or "") for row in expected) > 100
+    found = storage.spreadsheet_export_scan(spark, medium_dir)
+    assert_same_rows(found.select("file_id", "line_no", *columns), expected)
+
+
 def test_two_files_of_the_same_name_are_refused(spark, tmp_path):
     for year in ("2023", "2024"):
         (tmp_path / year).mkdir()

@@ -4,9 +4,17 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import SparkSession
 
+from aquagrade.operators import metrics, ordering, reshape
 from aquagrade.queries import cleaning, evaluation, explanation, exploration, features, scoring, storage
-from aquagrade.runtime import persisted, scratch_folder, shared_folder, spread
+from aquagrade.runtime import in_own_session, persisted, scratch_folder, session_settings, shared_folder, spread
+from aquagrade.sources.deliveries import Delivery
+from aquagrade.sources.sample_store import SampleStore
+from aquagrade.sources.tables import read_table
+from aquagrade.sources.text_files import number_lines, read_text_files
+from tests.building import HEADER
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -53,10 +61,77 @@ def test_all_trees_are_explained_in_one_trip_to_python(plan_of):
     assert count("ArrowEvalPython", plan_of(explanation.shap_class_slice)) == 1
 
 
-def test_revisions_are_thinned_before_their_shuffle_and_the_archive_stays_in_place(plan_of):
+@pytest.fixture
+def nothing_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(reshape, "BROADCAST_ROWS", -1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+def test_a_merged_table_is_read_by_a_plain_scan(plan_of, nothing_broadcast):
     plan = plan_of(storage.cleaned_table_upsert)
-    assert "row_number(), 1, Partial" in plan
-    assert count("SortMergeJoin", plan) == 0
+    assert (count("Scan parquet", plan), count(r"\w*Exchange|\w*Join|Window", plan)) == (1, 0)
+
+
+def test_staged_revisions_are_thinned_before_their_shuffle(plan_of, tmp_path):
+    def staged(spark, data_dir):
+        store = SampleStore(spark, str(tmp_path))
+        store.load(read_table(spark, data_dir, "water_samples"))
+        store.stage(read_table(spark, data_dir, "sample_revisions"))
+        assert_same_rows(store.read(), storage.cleaned_table_upsert(spark, data_dir))
+        return store.read()
+
+    assert "row_number(), 1, Partial" in plan_of(staged)
+
+
+def test_only_counts_of_a_constant_confidence_reach_the_histogram_join(spark, monkeypatch, nothing_broadcast):
+    joined = []
+
+    def counting_join(rows, *others, **options):
+        joined.append(rows.count())
+        return reshape.join_lookup(rows, *others, **options)
+
+    monkeypatch.setattr(metrics, "join_lookup", counting_join)
+    run = spark.range(200_000).selectExpr("1 AS run_id", "1D AS proba_0", "0D AS proba_1", "0D AS proba_2")
+    assert metrics.confidence_counts(run, ["run_id"]).where("n > 0").select("bin", "n").collect() == [(10, 200_000)]
+    assert joined == [1]
+
+
+def test_delivered_lines_are_split_once_and_never_sorted_or_checkpointed(spark, tmp_path, monkeypatch, capsys):
+    stored_rows, checkpoint = [], type(spark.range(0)).checkpoint
+
+    def watched(rows):
+        rows.explain("formatted")
+        stored_rows.append(rows.count())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", watched)
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *["7,8,7,1,10,POND"] * 500]))
+    outcomes = Delivery.parse(number_lines(read_text_files(spark, f"{tmp_path}/a.csv"))).outcomes()
+    assert set(stored_rows) == {1} and count("SortAggregate", capsys.readouterr().out) == 0
+    outcomes.explain("formatted")
+    plan = capsys.readouterr().out
+    assert (count(r"Sort\w*", plan), plan.count("split(")) == (0, 1)
+
+
+def test_accepted_records_are_read_without_parsing_again(plan_of):
+    plan = plan_of(storage.csv_scan)
+    assert (count("Scan parquet", plan), count(r"\w*Exchange|Generate", plan)) == (1, 0)
+
+
+def test_slices_follow_the_rows_that_are_ordered_not_their_bound(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "WINDOW_ROWS", 100)
+    for n_rows, n_slices in [(80, 1), (250, 3)]:
+        totals = ordering.running_totals(spark.range(n_rows), [], ["id"], {"through": "1"}, [10**12])
+        assert totals.selectExpr("count(DISTINCT slice)", "bool_and(through = id + 1)").first() == (n_slices, True)
+
+
+def test_settings_of_a_session_of_its_own_do_not_leak(spark):
+    with in_own_session(spark.range(3), {"spark.sql.caseSensitive": "true"}) as rows:
+        own = rows.sparkSession.conf
+        assert (own.get("spark.sql.caseSensitive"), spark.conf.get("spark.sql.caseSensitive")) == ("true", "false")
+        assert (own.get("spark.sql.session.timeZone"), rows.count()) == ("Pacific/Auckland", 3)
+    assert SparkSession.getActiveSession() is spark
 
 
 def test_only_small_scans_are_spread(spark):

@@ -1,7 +1,10 @@
 import csv
 import random
+from collections import defaultdict
 from pathlib import Path
+from statistics import fmean
 
+import numpy as np
 import pytest
 
 from aquagrade.models.explaining import explain_trees
@@ -10,8 +13,9 @@ from aquagrade.models.nodes import Node
 from aquagrade.models.tree import TreeModel
 from aquagrade.operators.encoding import Feature
 from aquagrade.queries import explanation
-from aquagrade.queries.inputs import readings
+from aquagrade.queries.inputs import cleaned_samples, readings, saved_trees
 from aquagrade.sources.saved_models import from_record
+from aquagrade.sources.tables import read_table
 from aquagrade.water import READING_KEY, SAMPLE_KEY
 from tests import brute_force
 from tests.awkward import random_nodes
@@ -75,11 +79,78 @@ def test_each_ranking_is_one_headed_file_in_descending_order(spark, awkward_dir,
         assert ranks == list(range(1, 12))
 
 
-def test_sampled_importances_keep_their_stated_error(spark, medium_dir, monkeypatch):
-    error = 0.05
-    monkeypatch.setattr(explanation, "IMPORTANCE_ERROR", error)
-    exact = {row[:2]: row.mean_abs_shap for row in explanation.shap_importance(spark, medium_dir).collect()}
+def test_a_rerun_with_fewer_trees_returns_only_those(spark, awkward_dir, tmp_path):
+    tables = tmp_path / "tables"
+    read_table(spark, awkward_dir, "water_samples").write.parquet(f"{tables}/water_samples.parquet")
+    one_tree = read_table(spark, awkward_dir, "tree_models").where("model_name = 'Decision Tree'")
+    one_tree.write.parquet(f"{tables}/tree_models.parquet")
+    before = explanation.shap_importance(spark, awkward_dir, f"{tmp_path}/out")
+    after = explanation.shap_importance(spark, str(tables), f"{tmp_path}/out")
+    assert before.count() > after.count()
+    assert_same_rows(after, before.where("model_name = 'Decision Tree'"))
+
+
+def test_importances_from_counted_cases_equal_the_mean_over_every_row(spark, medium_dir):
+    trees = saved_trees(spark, medium_dir)
+    explained = explain_trees(cleaned_samples(spark, medium_dir), trees, SAMPLE_KEY).toPandas()
+    exact = {
+        key: rows[f"shap_{trees[key[0]].explained_class}"].abs().mean()
+        for key, rows in explained.groupby(["model_name", "feature"])
+    }
     estimates = explanation.approx_shap_importance(spark, medium_dir).collect()
-    assert {row[:2] for row in estimates} == set(exact)
-    assert 1e-9 < max(abs(row.mean_abs_shap - exact[row[:2]]) for row in estimates) <= error
+    assert len(estimates) == sum(len(tree.features) for tree in trees.values())
+    assert {row[:2]: row.mean_abs_shap for row in estimates if row.is_used} == pytest.approx(exact, abs=1e-9)
     assert all(row.is_used or row.mean_abs_shap == 0 for row in estimates)
+
+
+@pytest.fixture(scope="module")
+def saved(spark, awkward_dir):
+    """Per saved tree: its name, nodes, fills and explained class."""
+    trees = read_table(spark, awkward_dir, "tree_models").toArrow().to_pylist()
+    roots = [next(node for node in tree["nodes"] if node["node"] == 1) for tree in trees]
+    return [
+        (tree["model_name"], tree["nodes"], dict(map(dict.values, tree["features"])), 2 if root["weights"][2] else 1)
+        for tree, root in zip(trees, roots)
+    ]
+
+
+def test_attributions_lead_from_the_base_value_to_the_probability(spark, awkward_dir):
+    rows = explanation.shap_class_slice(spark, awkward_dir).collect()
+    assert any(row.positive_sum > 0 > row.negative_sum for row in rows)
+    for row in rows:
+        assert row.base_value + row.positive_sum + row.negative_sum == pytest.approx(row.proba, abs=1e-9)
+        assert row.negative_sum <= row.top_shap <= row.positive_sum
+
+
+def test_summary_points_pair_each_value_with_its_attribution(spark, awkward_dir, saved):
+    [(_, nodes, fills, label)] = [tree for tree in saved if tree[0] == "Decision Tree"]
+    rows = readings(spark, awkward_dir).collect()
+    expected = [
+        (row.reading_id, name, brute_force.feature_value(row, name, fills), float(shap.get(name, [0] * 3)[label]))
+        for row, shap in zip(rows, brute_force.explain(nodes, fills, rows))
+        for name in fills
+    ]
+    assert_same_rows(explanation.shap_summary(spark, awkward_dir).drop("importance_rank"), expected)
+
+
+def test_importances_by_water_body(spark, awkward_dir, saved):
+    rows = cleaned_samples(spark, awkward_dir).collect()
+    by_body = defaultdict(list)
+    for name, nodes, fills, label in saved:
+        for row, shap in zip(rows, brute_force.explain(nodes, fills, rows)):
+            for feature, values in shap.items():
+                by_body[name, row.water_body, feature].append(values[label])
+    expected = [(*key, len(values), fmean(values), fmean(map(abs, values))) for key, values in by_body.items()]
+    assert_same_rows(explanation.shap_importance_by_water_body(spark, awkward_dir), expected)
+
+
+def test_linear_attributions_add_up_to_the_distance_from_the_mean_score(spark, awkward_dir):
+    samples, expected = cleaned_samples(spark, awkward_dir).collect(), []
+    for model in read_table(spark, awkward_dir, "linear_models").collect():
+        fills, coefficients = {f.name: f.fill for f in model.features}, np.array([f.coefs for f in model.features])
+        mean = np.mean([[brute_force.feature_value(row, name, fills) for name in fills] for row in samples], axis=0)
+        for row in readings(spark, awkward_dir).collect():
+            moved = [brute_force.feature_value(row, name, fills) for name in fills] - mean
+            expected.append((model.model_name, row.reading_id, *(moved @ coefficients).tolist()))
+    explained = explanation.linear_shap(spark, awkward_dir)
+    assert_same_rows(explained.groupBy("model_name", "reading_id").sum("shap_0", "shap_1", "shap_2"), expected)

@@ -26,7 +26,7 @@ def csv_file(tmp_path):
 
 
 def test_cleaning_and_exploring_can_be_run_alone(spark, csv_file, tmp_path, capsys):
-    main(["check", csv_file])
+    main(["check", csv_file, f"{tmp_path}/out"])
     assert "samples.csv" in capsys.readouterr().out
     main(["clean", csv_file, f"{tmp_path}/out"])
     assert "bad_quoting" in capsys.readouterr().out
@@ -35,6 +35,33 @@ def test_cleaning_and_exploring_can_be_run_alone(spark, csv_file, tmp_path, caps
     assert_same_rows(classes.select("quality_label", "n"), [("A", 20), ("C", 20), ("Other", 20)])
 
 
+def test_the_check_of_many_files_is_stored_whole_and_a_wrapped_record_counts_once(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for number in range(70):
+        (tmp_path / "in" / f"{number}.csv").write_text(f'{HEADER}\n7,8,7,1,10,"A\n7,8,7,1,10,B\nC"\n')
+    main(["check", f"{tmp_path}/in", f"{tmp_path}/out"])
+    report = spark.read.parquet(VersionedFolder(spark, f"{tmp_path}/out/check").latest())
+    assert_same_rows(report.select("file_name", "n_complete", "n_bad_quoting"), [(f"{n}.csv", 1, 0) for n in range(70)])
+
+
+def test_columns_and_metrics_are_chosen_on_the_command_line(spark, csv_file, tmp_path, capsys):
+    chosen = "--measurements bod_max do_min --categories water_body --metrics accuracy --weighting none"
+    main(["model", csv_file, str(tmp_path), "--folds", "2", "--max-depth", "2", "--no-prune", *chosen.split()])
+    printed = capsys.readouterr().out
+    assert "|accuracy" in printed and "log_loss" not in printed
+    importance = f"{VersionedFolder(spark, f'{tmp_path}/model').latest()}/decision_tree/importance"
+    ranked = [row.feature for row in spark.read.csv(importance, header=True).collect()]
+    assert ranked == ["do_min", "bod_max", "water_body_POND", "water_body_WELL"]
+
+
+def test_stages_name_the_laboratory_columns_that_are_missing(spark, awkward_dir):
+    samples, stages = raw_samples(spark, awkward_dir), Pipeline(stages=[SampleCleaner(), QualityTree()])
+    with pytest.raises(ValueError, match="columns: bod_max$"):
+        stages.fit(samples.drop("bod_max"))
+    with pytest.raises(ValueError, match="bod_max, coliform_max"):
+        stages.fit(samples.drop("bod_max", "coliform_max"))
+
+
 def test_training_and_scoring_are_separate_commands(spark, csv_file, tmp_path):
     readings = [{"reading_id": 1, "do_min": "BDL"}, {"reading_id": 2, "do_min": "7.5", "water_body": "SEA"}]
     frame(spark, readings, "field_readings").write.parquet(f"{tmp_path}/readings")

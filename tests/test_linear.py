@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from aquagrade.functions.classes import PROBABILITIES
+from aquagrade.models.experiment import open_experiment
 from aquagrade.models.fitting import fit_model
 from aquagrade.models.importance import rank_features
 from aquagrade.models.linear import LinearLearner, LinearModel
@@ -9,7 +10,7 @@ from aquagrade.operators.encoding import Feature
 from aquagrade.queries import studies, training
 from aquagrade.queries.inputs import labelled_samples
 from aquagrade.sources.saved_models import load_models
-from aquagrade.water import LABEL
+from aquagrade.water import LABEL, SAMPLE_KEY
 from tests import brute_force
 from tests.building import labelled_frame
 
@@ -55,8 +56,17 @@ def test_importance_is_the_coefficient_times_the_mean_deviation(spark):
     assert rank_features(rows, model, 2) == [(pond, pytest.approx(4.0), 1), (heat, pytest.approx(2.0), 2)]
 
 
-def test_oxygen_drives_a_fresh_linear_model(spark, small_dir):
-    assert studies.linear_importance(spark, small_dir).first().feature == "do_min"
+def test_a_fresh_linear_model_is_ranked_on_its_training_rows(spark, small_dir):
+    with open_experiment(labelled_samples(spark, small_dir), SAMPLE_KEY, validate=False) as experiment:
+        rows, [model] = experiment.training_rows.collect(), experiment.fit(LinearLearner())
+    fills, expected = brute_force.learn_fills(rows), {}
+    for feature, slopes in model.coefficients.items():
+        values = np.array([brute_force.feature_value(row, feature.name, fills) for row in rows])
+        expected[feature.name] = np.abs(slopes[2] * (values - values.mean())).mean()
+    ranking = studies.linear_importance(spark, small_dir).collect()
+    assert {row.feature: row.mean_abs_shap for row in ranking} == pytest.approx(expected, rel=1e-4, abs=1e-7)
+    assert [row.importance_rank for row in ranking] == list(range(1, len(fills) + 1))
+    assert ranking[0].feature == "do_min" and sorted(ranking, key=lambda row: -round(row.mean_abs_shap, 12)) == ranking
 
 
 def test_a_class_absent_from_training_gets_probability_zero(spark):

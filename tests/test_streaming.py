@@ -107,7 +107,7 @@ def test_csv_files_are_ingested_once_each_by_their_own_header(spark, tmp_path):
     (landing / "header only.csv").write_text(HEADER)
     CsvIngestion(spark, str(location)).catch_up(stream_text_files(spark, str(landing)))
     forget_last_commit(location)
-    (landing / "b.csv").write_text(f"Year,{HEADER}\r\n2024,7,8,7,1,500\r\n")
+    (landing / "b.csv").write_text(f'Year,{HEADER}\r\n2024,7,8,7,1,500,"A\n2024,7,8,7,1,10\nB"\r\n')
     job = CsvIngestion(spark, str(location))
     job.catch_up(stream_text_files(spark, str(landing)))
     assert_same_rows(job.result().drop("file_id"), [(2, 1, 2, 0, 0), (0, 0, 0, 0, 0), (1, 0, 0, 1, 0)])

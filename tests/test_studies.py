@@ -12,6 +12,7 @@ from aquagrade.plans.exploration import run_exploration
 from aquagrade.plans.modelling import ModellingSettings, run_modelling
 from aquagrade.queries import storage, studies, training
 from aquagrade.queries.inputs import labelled_samples, raw_samples, readings
+from aquagrade.runtime import scratch_folder
 from aquagrade.sources.files import list_names
 from aquagrade.sources.versions import VersionedFolder
 from aquagrade.water import LABEL, MEASUREMENTS, SAMPLE_KEY
@@ -94,6 +95,29 @@ def test_pruning_follows_the_tree_and_lists_every_feature(by_hand, pruned):
         assert row.kept == (row.feature in known and (row.mean_abs_shap > 0 or row.importance_rank <= 25))
 
 
+def test_importances_are_mean_shapley_values_over_all_training_rows(spark, awkward_dir):
+    rows = hold_out_and_fold(labelled_samples(spark, awkward_dir), SAMPLE_KEY).where("fold > 0").collect()
+    nodes, fills = brute_force.weighted_nodes(brute_force.grow_tree(rows), rows), brute_force.learn_fills(rows)
+    found = studies.explain_and_prune(spark, awkward_dir).where("n_splits > 0").select("feature", "mean_abs_shap")
+    assert_same_rows(found, brute_force.mean_absolute_values(nodes, fills, rows, label=2).items())
+
+
+def test_the_study_is_exact_and_accurate_on_many_rows(spark, large_dir):
+    rows = hold_out_and_fold(labelled_samples(spark, large_dir), SAMPLE_KEY).toArrow().to_pylist()
+    train, test = ([row for row in rows if bool(row["fold"]) == is_train] for is_train in (True, False))
+    nodes = brute_force.grow_tree(train, candidates=brute_force.sorted_candidates)
+    fills = brute_force.learn_fills(train)
+    outputs = run_modelling(raw_samples(spark, large_dir), scratch_folder(spark, "study"))[modelling.TREE_NAME]
+
+    assert len(train) > 50_000
+    assert_same_rows(
+        outputs["predictions_full"].select("sample_id", "proba_0", "proba_1", "proba_2"),
+        [(row["sample_id"], *brute_force.tree_probabilities(nodes, fills, row)) for row in test],
+    )
+    accuracies = modelling.score_sheet(outputs).where("metric = 'balanced_accuracy' AND stage != 'cv_std'").collect()
+    assert len(accuracies) == 4 and min(row.value for row in accuracies) >= 0.7
+
+
 def test_reduced_refit(spark, small_dir, by_hand, kept):
     full = by_hand.predictions(0)
     expected = [(row.sample_id, "train", row[LABEL], len(kept), *[None] * 6) for row in by_hand.train] + [

@@ -26,7 +26,6 @@ def column(rows, name):
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Send small tables down the path of large ones, with a grid so coarse that it hides most thresholds."""
-    monkeypatch.setattr(growing, "SMALL_TREE_ROWS", 0)
     monkeypatch.setattr(growing, "SMALL_FOREST_ROWS", 0)
     monkeypatch.setattr(search, "CELLS_PER_ROOT_OF_ROWS", 1)
 
@@ -86,10 +85,11 @@ def test_best_split_of_every_feature(spark, awkward_dir, awkward_rows, as_if_lar
     assert_same_rows(training.gini_best_split(spark, awkward_dir), expected)
 
 
-def test_approximate_splits_report_their_true_gain_and_stay_near_the_best(spark, small_dir, as_if_large):
+@pytest.mark.parametrize("bins", [32, TreeLearner.bins])
+def test_approximate_splits_report_their_true_gain_and_stay_near_the_best(spark, small_dir, bins):
     rows = labelled_samples(spark, small_dir).collect()
     weights = brute_force.class_weights_by_row(rows)
-    found = training.approx_gini_split(spark, small_dir).collect()
+    found = training.approx_gini_split(spark, small_dir, bins).collect()
     assert len(found) == 5
     for split in found:
         values = column(rows, split.feature)
@@ -98,10 +98,9 @@ def test_approximate_splits_report_their_true_gain_and_stay_near_the_best(spark,
         assert split.gain >= brute_force.first_best(brute_force.candidates(values, weights))[1] - 0.005
 
 
-def test_binned_tree_has_true_leaf_shares_and_nearly_the_exact_accuracy(spark, medium_dir, monkeypatch):
+def test_binned_tree_has_true_leaf_shares_and_nearly_the_exact_accuracy(spark, medium_dir):
     samples = labelled_samples(spark, medium_dir)
     exact = fit_model(samples, TreeLearner()).predict(samples).toPandas()
-    monkeypatch.setattr(growing, "SMALL_TREE_ROWS", 0)
     binned = training.tree_fit_binned(spark, medium_dir).toPandas()
 
     shares = ["proba_0", "proba_1", "proba_2"]
@@ -115,6 +114,13 @@ def test_binned_tree_has_true_leaf_shares_and_nearly_the_exact_accuracy(spark, m
     assert brute_force.five_scores(binned.y_true, binned[shares])["balanced_accuracy"] >= best - 0.01
 
 
+def test_a_binned_tree_does_not_depend_on_the_number_of_rows(spark, small_dir):
+    samples, learner = labelled_samples(spark, small_dir), TreeLearner(3, 1, growing.QUICK_TOLERANCE, bins=64)
+    thirtyfold = samples.selectExpr("*", "explode(sequence(1, 30))")
+    few, many = ([node[:3] for node in node_rows(fit_model(rows, learner))] for rows in (samples, thirtyfold))
+    assert few == many != [node[:3] for node in sorted(brute_force.grow_tree(samples.collect(), 3, 1))]
+
+
 def test_siblings_that_predict_the_same_class_are_not_merged(spark):
     records = [{"do_min": 0.0}] * 10 + [{"do_min": 1.0}] * 6 + [{"do_min": 1.0, LABEL: 1}] * 4
     tree = fit_model(labelled_frame(spark, records + [{"do_min": 2.0, LABEL: 1}] * 100), TreeLearner())
