@@ -7,6 +7,7 @@ brings at most `fan_in` entries to a merge.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,43 +36,53 @@ def without_white_space(text: Column) -> Column:
     return reduce(lambda rest, blank: F.replace(rest, F.lit(blank)), WHITE_SPACE, text)
 
 
-def mark_copies(
-    docs: DataFrame,
-    normalise: Callable[[Column], Column] = without_white_space,
-    digest: Callable[[Column], Column] = text_digest,
-    fan_in: int = 8,
-    rounds: int = 3,
-) -> DataFrame:
+@dataclass(frozen=True)
+class MergeTree:
+    """What makes two texts equal, and the shape of the tree: it has `fan_in` ** `rounds` leaves."""
+
+    normalise: Callable[[Column], Column] = without_white_space
+    digest: Callable[[Column], Column] = text_digest
+    fan_in: int = 16
+    rounds: int = 3
+
+    def __post_init__(self) -> None:
+        if self.fan_in < 2 or self.rounds < 1:
+            raise ValueError("The merge tree needs a fan-in of at least 2 and at least one round")
+
+
+def mark_copies(docs: DataFrame, tree: MergeTree = MergeTree()) -> DataFrame:
     """Every row of `docs` with keep_id, group_size, kept and text_digest (hex, of the normalised text).
 
-    Of texts that are equal after `normalise`, the one with the most code points in the original stays, then the
+    Of texts that are equal once normalised, the one with the most code points in the original stays, then the
     smallest id. Null, empty and blank texts form one group. Repeated rows all count, and exactly one of a group
     is kept. An empty table gives an empty result.
     """
-    if fan_in < 2 or rounds < 1:
-        raise ValueError("The merge tree needs a fan-in of at least 2 and at least one round")
-    entry = _entry(normalise, digest, n_leaves=fan_in**rounds)
-    entries = with_fields(docs.select("doc_id", "text"), entry).withColumn("n_rows", F.lit(1))
-    leaves = stored(_one_entry_per_text(entries, "holder"), "digest-runs")
-    runs = leaves
-    for level in range(1, rounds + 1):
-        runs = _merge_round(runs, span=fan_in**level)
+    leaves = stored(_leaf_runs(docs, tree), "digest-runs")
+    groups = _merged_to_roots(leaves, tree).where("n_rows > 1")
     # The verdicts travel back to just the leaves that hold a copy, which keeps a large group spread out.
-    verdicts = leaves.select("holder", *_IDENTITY).join(runs.where("n_rows > 1").drop("holder"), list(_IDENTITY))
-    return _apply_verdicts(docs, entry, verdicts)
+    return _apply_verdicts(docs, _entry(tree), leaves.select("holder", *_IDENTITY).join(groups, list(_IDENTITY)))
+
+
+def drop_copies(docs: DataFrame, tree: MergeTree = MergeTree()) -> DataFrame:
+    """The rows that `mark_copies` keeps, with exactly the columns of `docs`.
 
+    Rows meet the winners by digest and id together, so the texts of a large group go to as many tasks as there are.
+    """
+
+    def keep_winners(rows: DataFrame) -> DataFrame:
+        key = [*_IDENTITY, "best"]
+        winners = _merged_to_roots(_leaf_runs(rows, tree), tree)
+        return with_fields(rows, _entry(tree)).join(winners, key, "left_semi").dropDuplicates(key)
 
-def drop_copies(docs: DataFrame, **options) -> DataFrame:
-    """The rows that `mark_copies` keeps, with exactly the columns of `docs`."""
-    return keeping_columns(docs, ["doc_id", "text"], lambda rows: mark_copies(rows, **options).where("kept"))
+    return keeping_columns(docs, ["doc_id", "text"], keep_winners)
 
 
-def _entry(normalise: Callable[[Column], Column], digest: Callable[[Column], Column], n_leaves: int) -> Column:
+def _entry(tree: MergeTree) -> Column:
     return let(
-        normalise(whole_text()),
+        tree.normalise(whole_text()),
         lambda text: F.struct(
-            F.pmod(F.xxhash64(ordered_id()), n_leaves).alias("holder"),
-            digest(text).alias("digest"),
+            F.pmod(F.xxhash64(ordered_id()), tree.fan_in**tree.rounds).alias("holder"),
+            tree.digest(text).alias("digest"),
             F.octet_length(text).alias("length"),
             F.xxhash64(text).alias("witness"),
             F.struct((-F.length(whole_text())).alias("shortness"), ordered_id().alias("id")).alias("best"),
@@ -79,6 +90,17 @@ def _entry(normalise: Callable[[Column], Column], digest: Callable[[Column], Col
     )
 
 
+def _leaf_runs(docs: DataFrame, tree: MergeTree) -> DataFrame:
+    entries = with_fields(docs.select("doc_id", "text"), _entry(tree))
+    return _one_entry_per_text(entries.withColumn("n_rows", F.lit(1)), "holder")
+
+
+def _merged_to_roots(runs: DataFrame, tree: MergeTree) -> DataFrame:
+    for level in range(1, tree.rounds + 1):
+        runs = _merge_round(runs, span=tree.fan_in**level)
+    return runs.drop("holder")
+
+
 def _one_entry_per_text(entries: DataFrame, *run: str) -> DataFrame:
     return entries.groupBy(*run, *_IDENTITY).agg(F.min("best").alias("best"), F.sum("n_rows").alias("n_rows"))
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aquagrade.llm import queries
-from aquagrade.llm.exact_dedup import drop_copies, mark_copies
+from aquagrade.llm.exact_dedup import MergeTree, drop_copies, mark_copies
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.building import assert_clashes_survive, documents, odd_rows, plan_of, with_clashes
@@ -23,13 +23,16 @@ def test_the_longest_original_stays_and_ties_go_to_the_smallest_id(spark):
 
 def test_odd_rows_and_a_hot_text_in_a_deep_tree(spark, nothing_broadcast):
     rows = odd_rows() + [(number, "hot" + " " * (number % 7), "en", "a") for number in range(600)]
-    marked = mark_copies(documents(spark, rows), fan_in=2, rounds=5)
+    marked = mark_copies(documents(spark, rows), MergeTree(fan_in=2, rounds=5))
     assert_same_rows(marked.select(MARKS), brute_force.exact_copies(rows))
     assert not re.search("Python|Arrow|Pandas", plan_of(marked))
+    kept = drop_copies(documents(spark, rows))
+    assert plan_of(kept).count("hashpartitioning(range") == MergeTree.rounds
+    assert_same_rows(kept, marked.where("kept").select(kept.columns))
 
 
 def test_texts_with_the_same_digest_are_told_apart(spark):
-    marked = mark_copies(documents(spark, ["ab", "cd", "c d", "efg"]), digest=lambda text: F.lit(b"same"))
+    marked = mark_copies(documents(spark, ["ab", "cd", "c d", "efg"]), MergeTree(digest=lambda text: F.lit(b"same")))
     assert_same_rows(marked.select("doc_id", "keep_id"), [(0, 0), (1, 2), (2, 2), (3, 3)])
 
 
@@ -43,6 +46,6 @@ def test_empty_table(spark):
     assert mark_copies(documents(spark, [])).collect() == []
 
 
-def test_a_tree_must_branch(spark):
+def test_a_tree_must_branch():
     with pytest.raises(ValueError, match="fan-in"):
-        mark_copies(documents(spark, []), fan_in=1)
+        MergeTree(fan_in=1)
