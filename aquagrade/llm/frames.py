@@ -54,6 +54,11 @@ def word_count(text: Column) -> Column:
     return F.size(words_of(text)).cast("long")
 
 
+def uniform_draw(*keys: Column) -> Column:
+    """A repeatable random number strictly between 0 and 1, from the hash of the keys."""
+    return (F.shiftrightunsigned(F.xxhash64(*keys), 24) + 0.5) / 2.0**40
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once however often the body mentions it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -13,7 +13,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aquagrade.llm.frames import keeping_columns, ordered_id, spare_name, stored, whole_text, with_fields, word_count
+from aquagrade.llm.frames import (
+    keeping_columns,
+    ordered_id,
+    spare_name,
+    stored,
+    uniform_draw,
+    whole_text,
+    with_fields,
+    word_count,
+)
 from aquagrade.runtime import checkpointed, collect_bounded, small_table
 
 # One row per source is broadcast. More sources than this are refused.
@@ -57,7 +66,8 @@ def plan_mix(
     most half a document. Documents without words get no copies. Repeated rows all count, and tie: they are taken or
     left together. The same seed gives the same mix under any partitioning. An empty table gives an empty result.
     """
-    measured = F.struct(word_count(whole_text()).alias("size"), _uniform_draw(seed).alias("draw"))
+    draw = uniform_draw(F.lit(seed), ordered_id(), whole_text())
+    measured = F.struct(word_count(whole_text()).alias("size"), draw.alias("draw"))
     sized = stored(with_fields(docs, measured).select("source", "size", "draw"), "document-sizes")
     plan = _allocate_whole_copies(sized, weights, total_share, max_copies)
     candidates = sized.where("size > 0")
@@ -84,11 +94,6 @@ def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     return keeping_columns(docs, ["doc_id", "text", "source"], repeat)
 
 
-def _uniform_draw(seed: int) -> Column:
-    """A number strictly between 0 and 1 that depends on the document alone."""
-    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), ordered_id(), whole_text()), 24) + 0.5) / 2.0**40
-
-
 def _pareto_rank(size: Column, draw: Column, scale: Column, size_power: float) -> Column:
     """The ratio q of the two odds, as q / (1 + q): the same order, within [0, 1). Certain documents get 0."""
     chance = F.when(scale.isNotNull(), F.least(scale * F.pow(size, size_power), F.lit(1.0)))

@@ -6,9 +6,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aquagrade.llm.frames import keeping_columns, let, whole_text, with_fields, words_of
+from aquagrade.llm.frames import keeping_columns, let, uniform_draw, whole_text, with_fields, words_of
 from aquagrade.llm.rule_ensemble import RuleEnsemble, RuleLearner
-from aquagrade.runtime import small_table
+from aquagrade.runtime import checkpointed, small_table
 
 
 def _per(amount: Column, total: Column) -> Column:
@@ -54,9 +54,11 @@ def fit_quality_model(
     are ignored; repeated rows count as often as they occur. Without any label every text scores 0.5.
     """
     usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int"))
-    usable = usable.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    draw = F.xxhash64(F.lit(learner.seed), "doc_id")
-    chosen = usable.orderBy(draw, "doc_id", "quality").take(max_training_rows)
+    usable = checkpointed(usable.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    draw = uniform_draw(F.lit(learner.seed), F.col("doc_id"))
+    # Draws far beyond the sample's expected end are left out before the rest is ordered.
+    near = usable.where(draw * usable.count() < 2 * max_training_rows + 100)
+    chosen = near.orderBy(draw, "doc_id", "quality").take(max_training_rows)
     sample = F.broadcast(small_table(docs.sparkSession, chosen, "doc_id long, quality int"))
     examples = with_fields(docs.select("doc_id", "text").join(sample, "doc_id"), text_statistics(whole_text()))
     examples = examples.orderBy(draw, "quality", *STATISTICS).limit(max_training_rows).select("quality", *STATISTICS)
