@@ -18,16 +18,17 @@ from aquagrade.llm.html_blocks import HEADINGS, Block, Page, TagPath, read_page
 # Tags, and words in class names, ids and roles, by which pages mark what is not their article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 _FURNITURE_NAME = re.compile(
-    r"\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|footer|header"
-    r"|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|reply|share"
-    r"|sidebar|social|sponsor\w*|subscribe|widget)\b"
+    r"(?<!has-)(?<!with-)(?<!no-)\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo"
+    r"|cookies?|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo"
+    r"|related|replies|reply|share|sidebar|social|sponsor\w*|subscribe|widget)\b"
 )
+_STORY_NAME = re.compile(r"^main |\b(?:article|entry|post|story)\b")
 _PUNCTUATION = ".,;:!?\u3001\u3002\uff0c\uff01\uff1f\u060c\u0964"
 
 # Smoothing: what is left of a score per step out of an element that occurs once, and per step into any element.
 _OUTWARD, _INWARD = 0.1, 0.9
-# Scores are multiplied by these inside <article> or <main>, and beside or below the page's headline.
-_LANDMARK_BONUS, _HEADLINE_BONUS = 30.0, 5.0
+# A score is multiplied by this for each of: inside <main>, inside a lone <article>, beside or below a headline.
+_LANDMARK_BONUS = 6.0
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.25) -> DataFrame:
@@ -54,11 +55,14 @@ def main_text(source: str, threshold: float = 0.25) -> str:
     for block in page.blocks:
         if block.path not in furniture:
             by_path[block.path].append(block)
-    in_landmark = _below(page, (path for path in page.paths if path.tag in ("article", "main")))
-    near_headline = _below(page, (_titled_by(path) for path in by_path if path.tag == "h1"))
+    landmarks = [
+        _below(page, (path for path in page.paths if path.tag == "main")),
+        _below(page, (path for path in page.paths if path.tag == "article" and path.n_elements == 1)),
+        _below(page, (_titled_by(path) for path in by_path if path.tag == "h1")),
+    ]
     fused = {
-        path: _fused_ratios(own) * _LANDMARK_BONUS ** (path in in_landmark) * _HEADLINE_BONUS ** (path in near_headline)
-        for path, own in by_path.items()
+        path: _fused_ratios(blocks) * _LANDMARK_BONUS ** sum(path in landmark for landmark in landmarks)
+        for path, blocks in by_path.items()
     }
     scores = _smoothed(page, fused, by_path)
     least = threshold * max(scores.values(), default=0.0)
@@ -96,8 +100,12 @@ def _smoothed(page: Page, fused: dict[TagPath, float], by_path: dict[TagPath, li
     return scores
 
 
+def _is_header(path: TagPath) -> bool:
+    return path.tag in ("header", "hgroup") or "header" in path.names
+
+
 def _titled_by(heading: TagPath) -> TagPath:
-    return heading.parent.parent if heading.parent.tag in ("header", "hgroup") else heading.parent
+    return heading.parent.parent if _is_header(heading.parent) else heading.parent
 
 
 def _furniture(page: Page) -> set[TagPath]:
@@ -116,8 +124,8 @@ def _furniture(page: Page) -> set[TagPath]:
             titled.add(path.parent)
         if path.tag == "main" or path in wrappers or (path in titled and 2 * chars[path] > total):
             wrappers.update((path, path.parent))
-    in_landmark = _below(page, (path for path in page.paths if path.tag in ("article", "main")))
-    title_bars = {path for path in in_landmark if path.tag == "header" or "header" in path.names}
+    in_story = _below(page, (path for path in page.paths if _STORY_NAME.search(f"{path.tag} {path.names}")))
+    title_bars = set(filter(_is_header, in_story))
 
     def is_marked(path: TagPath) -> bool:
         if path in wrappers or path in title_bars or (path.tag == "article" and path in titled):
