@@ -39,7 +39,7 @@ class DisclosureLimits:
     """
 
     max_disclosure: float = 0.8
-    min_texts: int = 3
+    min_texts: int = 2
     context_terms: int = 25
 
 
