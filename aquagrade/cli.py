@@ -25,6 +25,7 @@ from aquagrade.plans.modelling import (
     score_sheet,
 )
 from aquagrade.plans.study import run_study
+from aquagrade.runtime import SESSION_SETTINGS
 from aquagrade.sources.deliveries import LINE_KEY, Delivery
 from aquagrade.sources.saved_models import load_models, save_models
 from aquagrade.sources.tables import store_parquet
@@ -33,8 +34,6 @@ from aquagrade.sources.versions import VersionedFolder
 from aquagrade.water import CATEGORIES, DESCRIPTIVE_COLUMNS, MEASURED_COLUMNS, MEASUREMENTS, STUDY_COLUMNS
 
 MODEL_NAMES = {"tree": TREE_NAME, "linear": LINEAR_NAME}
-# Checkpoints are removed once nothing refers to them any more.
-SESSION_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 # Tables that can be long are stored whole, and this many of their rows are printed.
 SHOWN_ROWS = 60
 

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
+# For sessions that a command starts. Checkpoints are removed once nothing refers to them any more.
+SESSION_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 
 _SETTINGS_LOCK = threading.RLock()
 

@@ -22,6 +22,7 @@ class KeyedTable:
         self._folder = VersionedFolder(spark, location)
         self._key = list(key)
         self._precedence = list(precedence)
+        self._next_number: int | None = None
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         # Spark picks each task's own winners before the shuffle, so a much-revised key is not a hot one.
@@ -30,11 +31,13 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Store the rows. The table stays readable throughout, and a stopped upsert leaves no trace in it."""
-        number = max(self._folder.versions(), default=-1) + 1
+        # There is one writer at a time, so it need not list the versions again for every upsert.
+        number = self._next_number or max(self._folder.versions(), default=-1) + 1
         if number and number % UPSERTS_PER_SNAPSHOT == 0:
             rows = self._winners(rows.unionByName(self.read()))
         with self._folder.new_version(number) as path:
             rows.write.parquet(path)
+        self._next_number = number + 1
 
     def exists(self) -> bool:
         return bool(self._folder.versions())

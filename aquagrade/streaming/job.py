@@ -85,11 +85,13 @@ class SummaryJob(StreamJob):
     def _table(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.location}/table", self.key, precedence=["batch_id"])
 
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
-        self._table().upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return self._summary(arrivals).writeStream.outputMode("update").foreachBatch(self._store)
+        table = self._table()
+
+        def store(changed: DataFrame, batch_id: int) -> None:
+            table.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+
+        return self._summary(arrivals).writeStream.outputMode("update").foreachBatch(store)
 
     def result(self) -> DataFrame:
         return self._table().read().drop("batch_id")
