@@ -5,18 +5,20 @@ return rows of `docs` unchanged and with exactly its columns. Null and empty tex
 tables are treated as the stage's operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquagrade.llm.exact_dedup import drop_copies
-from aquagrade.llm.frames import stored
 from aquagrade.llm.jaccard_join import drop_near_copies
 from aquagrade.llm.mixing import mix_sources
 from aquagrade.llm.piece_vocabulary import load_vocabulary
 from aquagrade.llm.pieces import encode_documents
 from aquagrade.llm.quality_classifier import drop_low_quality
 from aquagrade.llm.queries import alternating_weights, quality_model
-from aquagrade.sources.tables import read_table
+from aquagrade.runtime import SESSION_SETTINGS, scratch_folder
+from aquagrade.sources.tables import read_table, store_parquet
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +55,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, and return the last one's result.
+
+    Each result is written as Parquet under its stage's name and read again. They go to `output_dir`, which must not
+    hold them yet, or else to the shared folder.
+    """
+    folder = output_dir or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = store_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the stages' results")
+    args = parser.parse_args()
+    run(SparkSession.builder.appName("corpus").config(map=SESSION_SETTINGS).getOrCreate(), args.tables, args.output)
+
+
+if __name__ == "__main__":
+    main()
