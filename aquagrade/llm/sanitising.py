@@ -35,12 +35,13 @@ _TERM = re.compile(r"\w+")
 class DisclosureLimits:
     """A term is judged against an entity if it lies within `context_terms` of it in `min_texts` different texts.
 
-    It is hidden if it then discloses more than `max_disclosure` of the entity's information.
+    It is hidden if it then discloses more than `max_disclosure` of the entity's information. By default one text is
+    enough, since a name that the corpus has only once, beside an address, is the plainest case.
     """
 
     max_disclosure: float = 0.8
-    min_texts: int = 2
-    context_terms: int = 25
+    min_texts: int = 1
+    context_terms: int = 10
 
 
 def sanitise(docs: DataFrame, limits: DisclosureLimits = DisclosureLimits()) -> DataFrame:
@@ -49,7 +50,7 @@ def sanitise(docs: DataFrame, limits: DisclosureLimits = DisclosureLimits()) ->
     Spans are in code points, by start. Identifiers have their own kind and may overlap; revealing terms have the kind
     `TERM_KIND`, and are hidden throughout a text in which they stand near their entity. A text without an identifier
     is never changed. Null texts come back empty. Repeated rows and null ids stay and count as documents, but copies
-    of a text are one piece of evidence. Other columns are left out, and an empty table gives an empty result.
+    are one text for `min_texts`. Other columns are left out, and an empty table gives an empty result.
     """
     is_suspect = whole_text().rlike(MAY_HOLD_IDENTIFIER)
     suspects = docs.where(is_suspect).select("doc_id", decodable_text().alias("text"))
@@ -108,7 +109,7 @@ def _revealing_terms(docs: DataFrame, contexts: DataFrame, limits: DisclosureLim
     together = checkpointed(together.where(F.col("n") >= limits.min_texts))
     mentions = contexts.select("digest", "entity", "n_rows").distinct()
     entities = mentions.groupBy("entity").agg(F.sum("n_rows").alias("n_entity"))
-    terms = checkpointed(_document_frequencies(docs, together.select("term_hash")))
+    terms = checkpointed(_document_frequencies(docs, checkpointed(together.select("term_hash").distinct())))
     counted = checkpointed(lookup(together, terms, ["term_hash"], "entity", n_table_rows=terms.count()))
     counted = lookup(counted, entities, ["entity"], "term_hash")
     prior = F.col("n_entity") / docs.count()
@@ -139,7 +140,7 @@ def _document_frequencies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     total = F.sum("n").alias("n_term")
     if wanted.count() <= BROADCAST_ROWS:
         return counts.join(F.broadcast(wanted), "term_hash", "left_semi").groupBy("term_hash").agg(total)
-    return counts.groupBy("term_hash").agg(total).join(wanted.distinct(), "term_hash")
+    return counts.groupBy("term_hash").agg(total).join(wanted, "term_hash")
 
 
 def _sanitise_text(doc_id: int | None, text: str, to_hide: list[str] | None) -> list[tuple]:

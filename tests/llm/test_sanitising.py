@@ -14,6 +14,7 @@ from tests.llm import brute_force
 from tests.llm.building import documents, odd_rows, prose, with_clashes
 
 FRAGMENTS = [*"a@.-+ (_é1", "007", "255", "256", "b@c.d", "1.2.3", "4111111111111111"]
+SEEN_THRICE = DisclosureLimits(min_texts=3)
 
 
 def as_listed(spans):
@@ -39,20 +40,27 @@ def test_long_near_misses_take_linear_time():
 
 def test_spans_count_code_points_and_may_overlap(spark):
     texts = ["😀 +378282246310005 é", "1.2.3.4@x.org 9.9.9.999", "4111 1111 1111 1112", "0.0.0.0", "a@b.c"]
-    found = sanitise(documents(spark, texts)).orderBy("doc_id").collect()
+    found = sanitise(documents(spark, texts), SEEN_THRICE).orderBy("doc_id").collect()
     assert [[tuple(span[:3]) for span in row.spans] for row in found] == list(map(brute_force.identifiers, texts))
     assert [row.text for row in found] == ["😀 [PHONE] é", "[EMAIL] 9.9.9.999", texts[2], "[IP]", "[EMAIL]"]
 
 
 def test_revealing_terms_are_generalised_or_removed_and_other_texts_are_left_alone(spark, nothing_broadcast):
     texts = corpus()
-    found = sanitise(documents(spark, texts)).orderBy("doc_id").collect()
+    found = sanitise(documents(spark, texts), SEEN_THRICE).orderBy("doc_id").collect()
     ending = "The gla* of [REMOVED] is [EMAIL] they say."
     assert [row.text for row in found[:4]] == [f"{prose(seed, 30)} {ending}" for seed in range(4)]
     assert [texts[0][span.start : span.end] for span in found[0].spans] == ["glassblower", "Qwyx", "kim@example.org"]
     assert [(row.text, row.spans) for row in found[4:]] == [(text, []) for text in texts[4:]]
 
 
+def test_a_name_that_occurs_only_beside_an_identifier_is_hidden_throughout_its_text(spark):
+    filler = " and so on" * 5
+    texts = [f"Ask Qwyxowski on +1 202 555 0100{filler}, unique QWYXOWSKI.", *[f"Ask{filler}"] * 20]
+    found = sanitise(documents(spark, texts)).where("doc_id = 0").first()
+    assert found.text == f"Ask [REMOVED] on [PHONE]{filler}, unique [REMOVED]."
+
+
 def test_the_threshold_is_a_share_of_the_information_content(spark):
     prior = 4 / len(corpus())
     disclosed = log(4 / 5 / prior) / -log(prior)
@@ -64,7 +72,7 @@ def test_the_threshold_is_a_share_of_the_information_content(spark):
 def test_odd_rows_clashing_columns_and_copies_that_are_no_evidence(spark):
     rows = odd_rows() + [(None, "Qwyx kim@example.org", None, None)] * 5
     expected = [(doc_id, (text or "").replace("kim@example.org", "[EMAIL]")) for doc_id, text, *_ in rows]
-    assert_same_rows(sanitise(with_clashes(documents(spark, rows))).select("doc_id", "text"), expected)
+    assert_same_rows(sanitise(with_clashes(documents(spark, rows)), SEEN_THRICE).select("doc_id", "text"), expected)
 
 
 def test_supplied_documents(spark, small_dir, supplied_rows):
@@ -75,6 +83,7 @@ def test_supplied_documents(spark, small_dir, supplied_rows):
         assert Counter({kind: row[f"n_{kind}"] for kind in KINDS}) == Counter(span[0] for span in spans)
         assert row.base_sha256 == brute_force.sha256(as_listed(spans))
         assert set(as_listed(spans).split(",")) <= set(row.spans.split(","))
+        assert bool(row.spans) == bool(spans)
 
 
 def test_empty_table(spark):
