@@ -57,7 +57,7 @@ class Page:
 
 
 def read_page(source: str) -> Page:
-    """Character references are decoded and ASCII white space, `<br>` included, becomes one space."""
+    """Character references are decoded and white space, `&nbsp;` and `<br>` included, becomes one space."""
     reader, position, unclosed = _Reader(), 0, set()
     while markup := _MARKUP.search(source, position):
         reader.add_text(source[position : markup.start()])
@@ -122,7 +122,7 @@ class _Reader:
                 pass
 
     def end_block(self) -> None:
-        text = b" ".join("".join(self._parts).encode().split()).decode()
+        text = " ".join("".join(self._parts).split())
         if text:
             holder = self._open[-1]
             path = holder if holder.tag in PARAGRAPHS else self._child("#text", "", False)
