@@ -63,7 +63,7 @@ def similar_pairs(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataF
     Unlike the groups, this result grows with the square of the largest group of near copies.
     """
     index = _build_index(docs, n_words, percent)
-    postings = _postings(index.withColumn("root", F.col("node")))
+    postings = _shared_postings(index).withColumn("root", F.col("node"))
     links = _verified(_pairs_across_groups(postings, percent), index, percent)
     return links.selectExpr("least(id_a, id_b) AS low", "greatest(id_a, id_b) AS high", "similarity").select(
         plain_id(F.col("low")).alias("doc_id"), plain_id(F.col("high")).alias("other_id"), "similarity"
@@ -81,9 +81,10 @@ def _text_groups(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     """Per distinct text: digest, first_id, n_shingles, component_id and is_first (for one text of each group)."""
     index = _build_index(docs, n_words, percent)
     indexed = index.where("signatures IS NOT NULL")
-    hub_pairs = _pairs_with_hubs(_postings(indexed.withColumn("root", F.col("node"))), percent)
+    postings = _shared_postings(indexed)
+    hub_pairs = _distinct_pairs(postings.where(may_link(postings.posting, postings.hub, percent)), "posting", "hub")
     roots = smallest_reachable(_verified(hub_pairs, indexed, percent).select("a", "b"))
-    open_pairs = _pairs_across_groups(_postings(_with_roots(indexed, roots)), percent)
+    open_pairs = _pairs_across_groups(_with_roots(postings, roots), percent)
     roots = smallest_reachable(_verified(open_pairs, indexed, percent).select("a", "b").union(roots))
 
     members = _with_roots(indexed.select("node", "digest", "first_id", "n_shingles"), roots)
@@ -99,24 +100,32 @@ def _with_roots(index: DataFrame, roots: DataFrame) -> DataFrame:
     return index.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _postings(index: DataFrame) -> DataFrame:
-    """One row (signature, posting) for each signature of each text."""
-    positions = F.inline(F.arrays_zip(F.col("signatures").alias("signature"), "singles_before", "combinations_before"))
-    rows = index.select("node", "root", "n_shingles", "parity", positions)
-    posting = F.struct("singles_before", "combinations_before", "node", "root", "n_shingles", "parity")
-    return rows.select("signature", posting.alias("posting"))
-
+def _shared_postings(index: DataFrame) -> DataFrame:
+    """One row (signature, node, posting, hub) for each text that holds a signature together with others.
 
-def _pairs_with_hubs(postings: DataFrame, percent: int) -> DataFrame:
-    """Pair each posting with its signature's hub: the text with the fewest rarer tokens, so the least edited."""
-    hubs = postings.groupBy("signature").agg(F.min("posting").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    met = lookup(postings, hubs.drop("n"), ["signature"], "posting.node")
-    return _distinct_pairs(met.where(may_link(met.posting, met.hub, percent)), "posting", "hub")
+    A copied passage gives many signatures with the very same holders. They would all propose the same pairs, so only
+    the earliest is kept. Its hub is the holder with the fewest rarer tokens, which is the least edited one.
+    """
+    positions = F.inline(F.arrays_zip(F.col("signatures").alias("signature"), "singles_before", "combinations_before"))
+    of_text = ("node", "n_shingles", "n_own", "parity")
+    posting = F.struct("singles_before", "combinations_before", *of_text).alias("posting")
+    postings = index.select(*of_text, positions).select("signature", "node", posting)
+    lists = postings.groupBy("signature").agg(
+        F.count("*").alias("n_holders"),
+        F.bit_xor(F.xxhash64("node")).alias("holders"),
+        F.min("node").alias("first_holder"),
+        F.sum(F.col("posting.singles_before") + F.col("posting.combinations_before")).alias("lateness"),
+        F.min("posting").alias("hub"),
+    )
+    earliest = F.min(F.struct("lateness", "signature", "hub")).alias("earliest")
+    distinct = lists.where("n_holders > 1").groupBy("n_holders", "holders", "first_holder").agg(earliest)
+    hubs = checkpointed(distinct.select("earliest.signature", "earliest.hub"))
+    return checkpointed(lookup(postings, hubs, ["signature"], "node", n_table_rows=hubs.count()))
 
 
 def _pairs_across_groups(postings: DataFrame, percent: int) -> DataFrame:
     """All candidate pairs whose roots differ. A signature's largest group is never compared with itself."""
-    sizes = postings.groupBy("signature", F.col("posting.root").alias("root")).count()
+    sizes = postings.groupBy("signature", "root").count()
     largest = F.max(F.struct("count", "root"))
     contested = sizes.groupBy("signature").agg(largest.alias("largest"), F.sum("count").alias("n"))
     contested = checkpointed(
@@ -127,25 +136,24 @@ def _pairs_across_groups(postings: DataFrame, percent: int) -> DataFrame:
             F.ceil(F.col("n") / TILE_ROWS).alias("n_columns"),
         )
     )
-    members = lookup(postings, contested, ["signature"], "posting.node", n_table_rows=contested.count())
+    members = lookup(postings, contested, ["signature"], "node", n_table_rows=contested.count())
 
     def own_tile(count: str) -> Column:
-        return F.pmod(F.xxhash64("posting.node"), F.col(count))
+        return F.pmod(F.xxhash64("node"), F.col(count))
 
     def every_tile(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
-    outsiders = members.where("posting.root != main_root").select(
-        "signature", own_tile("n_rows").alias("row"), every_tile("n_columns").alias("column"), "posting", "main_root"
-    )
+    outsiders = members.where("root != main_root").withColumn("row", own_tile("n_rows"))
     everyone = members.select(
         "signature",
         every_tile("n_rows").alias("row"),
         own_tile("n_columns").alias("column"),
         F.col("posting").alias("other"),
+        F.col("root").alias("other_root"),
     )
-    met = outsiders.join(everyone, ["signature", "row", "column"])
-    met = met.where("other.root = main_root OR other.root < posting.root")
+    met = outsiders.withColumn("column", every_tile("n_columns")).join(everyone, ["signature", "row", "column"])
+    met = met.where("other_root = main_root OR other_root < root")
     return _distinct_pairs(met.where(may_link(F.col("posting"), F.col("other"), percent)), "posting", "other")
 
 

@@ -17,23 +17,23 @@ from aquagrade.llm.shingles import chain
 
 # The highest level of class 1 (up to 16 texts) and of class 2 (up to 256). More frequent tokens are of class 3.
 CLASS_LEVELS = (4, 8)
-PARITY_WORDS = 4
+PARITY_WORDS = 8
 
 INDEX_SCHEMA = (
-    "n_shingles long, shared array<long>, parity array<long>,"
+    "n_shingles long, n_own long, shared array<long>, parity array<long>,"
     " signatures array<long>, singles_before array<int>, combinations_before array<int>"
 )
 
 
 def index_entry(tokens: np.ndarray, levels: np.ndarray, percent: int) -> tuple:
-    """The `INDEX_SCHEMA` values of one set. All but its size are null if it has too many tokens of its own to link.
+    """The `INDEX_SCHEMA` values of one set. Its lists are null if it has too many tokens of its own to link.
 
-    `shared` are the tokens that some other text has too. `parity` is a bitmap in which each token flips one bit.
+    `shared` are the tokens that some other text has too, and each of them flips one bit of `parity`.
     """
     size, n_own = len(tokens), np.count_nonzero(levels == 0)
     may_lack = size * (100 - percent) // 100
     if not size or n_own > may_lack:
-        return size, None, None, None, None, None
+        return size, n_own, None, None, None, None, None
     order = np.argsort(levels, kind="stable")
     tokens = tokens[order]
     widths = np.minimum(1 + np.searchsorted(CLASS_LEVELS, levels[order]), _widest_combination(percent))
@@ -47,10 +47,12 @@ def index_entry(tokens: np.ndarray, levels: np.ndarray, percent: int) -> tuple:
     signatures = tokens[positions]
     for offset in range(1, widths[last]):
         signatures = np.where(widths[positions] > offset, chain(signatures, padded[positions + offset]), signatures)
-    flips = np.bincount((tokens % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    shared = tokens[n_own:].view(np.int64)
+    flips = np.bincount(shared % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
     return (
         size,
-        tokens[n_own:].view(np.int64),
+        n_own,
+        shared,
         np.packbits(flips & 1).view(np.int64),
         signatures.view(np.int64),
         np.minimum(positions, n_singles).astype(np.int32),
@@ -62,11 +64,11 @@ def may_link(one: Column, other: Column, percent: int) -> Column:
     """Whether two postings of a signature can belong to similar sets, if it is the first that the sets share.
 
     Three lower bounds on their differences are tested: from the sizes, from the spoilt signatures before this one,
-    and from the parity bitmaps.
+    and from the tokens that only one text has together with the parity of all others.
     """
     spoilt = one.singles_before + other.singles_before + F.greatest(one.combinations_before, other.combinations_before)
     flipped = sum(F.bit_count(one.parity[word].bitwiseXOR(other.parity[word])) for word in range(PARITY_WORDS))
-    differences = F.greatest(F.abs(one.n_shingles - other.n_shingles), spoilt, flipped)
+    differences = F.greatest(F.abs(one.n_shingles - other.n_shingles), spoilt, one.n_own + other.n_own + flipped)
     return differences * (100 + percent) <= (one.n_shingles + other.n_shingles) * (100 - percent)
 
 

@@ -63,7 +63,7 @@ def test_similar_sets_share_a_signature_that_passes_the_position_bound(percent):
         one, other = chance.random((2, len(tokens))) > (100 - percent) / 200
         if (one & other).any() and 100 * (one & other).sum() >= percent * (one | other).sum():
             entries = [index_entry(tokens[own], levels[own], percent) for own in (one, other)]
-            mine, theirs = ({found[0]: found[1:] for found in zip(*entry[3:])} for entry in entries)
+            mine, theirs = ({found[0]: found[1:] for found in zip(*entry[-3:])} for entry in entries)
             bounds = [mine[s][0] + theirs[s][0] + max(mine[s][1], theirs[s][1]) for s in mine.keys() & theirs.keys()]
             assert min(bounds) <= (one ^ other).sum()
             n_similar += 1
