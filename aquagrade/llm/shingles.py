@@ -10,6 +10,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -56,29 +57,23 @@ def describe_shingle_sets(
     def sets_of(block: pa.Table) -> list[np.ndarray]:
         return [shingle_hashes(text.as_py(), n_words) for text in block["text"]]
 
-    tally_schema = "counter int, block int, fingerprints binary, repeated binary, counts binary"
-    level_schema = "block int, counter int, levels binary"
     result_schema = f"digest binary, first_id long, {schema}"
-    tally_layout, level_layout, result_layout = map(arrow_schema, (tally_schema, level_schema, result_schema))
+    result_layout = arrow_schema(result_schema)
 
     def tally(block: pa.Table) -> pa.Table:
-        rows = _tallies(np.concatenate(sets_of(block)), block["block"][0].as_py(), n_counters)
-        return pa.table(as_batch(rows, tally_layout))
-
-    def count(tallies: pa.Table) -> pa.Table:
-        return pa.table([tallies["block"], tallies["counter"], _levels(tallies)], schema=level_layout)
+        return _tallies(np.concatenate(sets_of(block)), block["block"][0], n_counters)
 
     def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
         sets = sets_of(block)
-        levels = np.frombuffer(b"".join(answers.sort_by("counter")["levels"].to_pylist()), np.uint8)
+        levels = _unpacked(answers.sort_by("counter")["levels"], np.uint8)
         _, places = np.unique(np.concatenate(sets), return_inverse=True)
         by_text = np.split(levels[places], np.cumsum([len(hashes) for hashes in sets]))
         names = zip(block["digest"].to_pylist(), block["first_id"].to_pylist())
         rows = [(*name, *describe(hashes, own)) for name, hashes, own in zip(names, sets, by_text)]
         return pa.table(as_batch(rows, result_layout))
 
-    tallies = blocks.groupBy("block").applyInArrow(tally, tally_schema)
-    answers = tallies.groupBy("counter").applyInArrow(count, level_schema)
+    tallies = blocks.groupBy("block").applyInArrow(tally, "counter int, block int, fingerprints binary, counts binary")
+    answers = tallies.groupBy("counter").applyInArrow(_levels, "counter int, block int, levels binary")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, result_schema)
 
 
@@ -98,27 +93,35 @@ def _distinct_texts_in_blocks(texts: DataFrame, n_blocks: int) -> DataFrame:
     return dealt.groupBy("block", "digest").agg(F.min("first_id").alias("first_id"), F.first("text").alias("text"))
 
 
-def _tallies(hashes: np.ndarray, block: int, n_counters: int) -> list[tuple]:
-    """A hash's upper half picks its counter and its lower half is sent. Only counts above 1 are spelt out."""
+def _tallies(hashes: np.ndarray, block: pa.Scalar, n_counters: int) -> pa.Table:
+    """A block's list for each counter, in hash order. A hash's upper half picks its counter; its lower half is sent."""
     distinct, counts = np.unique(hashes, return_counts=True)
     half = np.uint64(32)
-    counters, starts = np.unique((distinct >> half) * np.uint64(n_counters) >> half, return_index=True)
-    rows = []
-    for counter, start, end in zip(counters.tolist(), starts, [*starts[1:], len(distinct)]):
-        own = counts[start:end].astype(np.uint32)
-        fingerprints = distinct[start:end].astype(np.uint32)
-        rows.append((counter, block, fingerprints.tobytes(), np.packbits(own > 1).tobytes(), own[own > 1].tobytes()))
-    return rows
+    counters, lengths = np.unique((distinct >> half) * np.uint64(n_counters) >> half, return_counts=True)
+    return pa.table(
+        {
+            "counter": counters.astype(np.int32),
+            "block": pa.repeat(block, len(counters)),
+            "fingerprints": _packed(distinct.astype(np.uint32), lengths),
+            "counts": _packed(counts.astype(np.uint32), lengths),
+        }
+    )
+
+
+def _levels(tallies: pa.Table) -> pa.Table:
+    """For each block's list, the level of each of its shingles over all blocks."""
+    fingerprints = _unpacked(tallies["fingerprints"], np.uint32)
+    _, places = np.unique(fingerprints, return_inverse=True)
+    levels = np.ceil(np.log2(np.bincount(places, _unpacked(tallies["counts"], np.uint32)))).astype(np.uint8)
+    lengths = pc.binary_length(tallies["fingerprints"]).to_numpy() // fingerprints.itemsize
+    return tallies.select(["counter", "block"]).append_column("levels", _packed(levels[places], lengths))
 
 
-def _levels(tallies: pa.Table) -> pa.Array:
-    """For each block's list, the level of each of its shingles over all blocks."""
-    fingerprints, counts = [], []
-    for listed, repeated, above_one in zip(*tallies.select(["fingerprints", "repeated", "counts"]).columns):
-        fingerprints.append(np.frombuffer(listed.as_buffer(), np.uint32))
-        counts.append(np.ones(len(fingerprints[-1]), np.uint32))
-        is_repeated = np.unpackbits(np.frombuffer(repeated.as_buffer(), np.uint8), count=len(counts[-1]))
-        counts[-1][is_repeated == 1] = np.frombuffer(above_one.as_buffer(), np.uint32)
-    _, places = np.unique(np.concatenate(fingerprints), return_inverse=True)
-    levels = np.ceil(np.log2(np.bincount(places, np.concatenate(counts)))).astype(np.uint8)[places]
-    return pa.array([part.tobytes() for part in np.split(levels, np.cumsum([len(own) for own in counts])[:-1])])
+def _packed(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """The values as one string of bytes for each of the lengths."""
+    offsets = np.concatenate([[0], np.cumsum(lengths) * values.itemsize]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _unpacked(packed: pa.ChunkedArray, value_type: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_numpy()), value_type)
