@@ -1,9 +1,9 @@
 """Line deduplication by pairwise alignment.
 
-Line hashes are counted over the corpus. Wherever a document has a stretch of already published lines that is long
-enough to be a block, the rarest line of the stretch points to a partner: the first document that held it. Each pair
-is aligned by patience diff, and the common blocks are deleted from the later document. A document has at most one
-partner per line, so a passage that a million documents share makes a million pairs, not their square.
+Line hashes are counted over the corpus. Each stretch of shared lines that is just long enough to be a block points
+to a partner through its rarest line. If even that line is common, the stretch's lines are hashed together, so the
+first document that has a stretch is always found. Each pair is aligned by patience diff, and the common blocks are
+deleted from the later document. A passage that a million documents share makes a million pairs, not their square.
 """
 
 from collections.abc import Iterator
@@ -26,6 +26,7 @@ from aquagrade.llm.frames import (
     whole_text,
 )
 from aquagrade.llm.patience import align_with_moves
+from aquagrade.runtime import checkpointed
 
 _BATCH_ROWS = 1_000
 
@@ -43,9 +44,9 @@ def remove_aligned_blocks(docs: DataFrame, min_block_chars: int = 100) -> DataFr
     document = F.struct(ordered_id().alias("id"), F.xxhash64(whole_text()).alias("version"))
     hashed = docs.select(document.alias("document"), _hashed_lines(whole_text()).alias("lines"))
     hashed = stored(hashed.dropDuplicates(["document"]), "line-hashes")
-    overlaps = stored(_overlaps(_published_lines(hashed), min_block_chars), "line-overlaps")
+    pairs = checkpointed(_partners(checkpointed(_stretches(_shared_lines(hashed), min_block_chars))))
     key, cut_name = spare_name(docs, "key"), spare_name(docs, "cut")
-    cuts = _align_with_partners(overlaps, hashed, min_block_chars)
+    cuts = _align_with_partners(pairs, hashed, min_block_chars)
     cuts = cuts.select(F.col("document").alias(key), F.struct("removed_lines", "source_ids").alias(cut_name))
 
     cut = F.col(cut_name)
@@ -72,43 +73,48 @@ def _hashed_lines(text: Column) -> Column:
     return F.filter(described, lambda line: line.chars > 0)
 
 
-def _published_lines(hashed: DataFrame) -> DataFrame:
-    """The lines that an earlier document has too, with n_copies in the corpus and the first_id that holds them."""
+def _shared_lines(hashed: DataFrame) -> DataFrame:
+    """The lines that several documents have, with their n_copies in the corpus and the first_id that holds them."""
     lines = hashed.select("document", F.posexplode("lines").alias("position", "line"))
-    lines = lines.select("document", "position", "line.*")
+    lines = lines.select("document", "position", "line.chars", "line.hash")
     holders = lines.groupBy("hash").agg(
         F.count("*").alias("n_copies"), F.min("document.id").alias("first_id"), F.max("document.id").alias("last_id")
     )
-    shared = holders.where("first_id < last_id").drop("last_id")
-    return lookup(lines, shared, ["hash"], "document").where("first_id < document.id")
+    return lookup(lines, holders.where("first_id < last_id").drop("last_id"), ["hash"], "document")
 
 
-def _overlaps(published: DataFrame, min_block_chars: int) -> DataFrame:
-    """Per document with a partner: its published lines in order, and its partners."""
+def _stretches(shared: DataFrame, min_block_chars: int) -> DataFrame:
+    """From each shared line on, the fewest shared lines that make a block: their joint hash, n_lines and rarest."""
     in_order = Window.partitionBy("document").orderBy("position")
-    # Each unpublished line counts as a whole block's length, so that no stretch reaches across it.
+    # Each line that is not shared counts as a whole block's length, so that no stretch reaches across it.
     n_skipped = (F.col("position") - F.row_number().over(in_order)).cast("long")
     offset = F.sum("chars").over(in_order) - F.col("chars") + n_skipped * min_block_chars
     stretch = Window.partitionBy("document").orderBy("offset").rangeBetween(0, min_block_chars - 1)
-    rarest = F.min(F.struct("n_copies", "first_id")).over(stretch).first_id
-    partner = F.when(F.sum("chars").over(stretch) >= min_block_chars, rarest)
-    pointed = published.withColumn("offset", offset).withColumn("partner", partner)
-    return (
-        pointed.groupBy("document")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("position", "number", "chars", "check"))).alias("lines"),
-            F.collect_set("partner").alias("partners"),
-        )
-        .where("size(partners) > 0")
+    described = shared.withColumn("offset", offset).select(
+        "document",
+        F.xxhash64(F.collect_list("hash").over(stretch)).alias("joint_hash"),
+        F.count("*").over(stretch).alias("n_lines"),
+        F.min(F.struct("n_copies", "first_id")).over(stretch).alias("rarest"),
+        F.sum("chars").over(stretch).alias("n_chars"),
     )
+    return described.where(F.col("n_chars") >= min_block_chars).drop("n_chars")
 
 
-def _align_with_partners(overlaps: DataFrame, hashed: DataFrame, min_block_chars: int) -> DataFrame:
+def _partners(stretches: DataFrame) -> DataFrame:
+    """The pairs (document, partner) to align. A line with only two copies leaves no doubt about the partner."""
+    is_settled = F.expr("n_lines = 1 OR rarest.n_copies = 2")
+    by_rare_line = stretches.where(is_settled).selectExpr("document", "rarest.first_id AS partner")
+    common = stretches.where(~is_settled)
+    firsts = common.groupBy("joint_hash").agg(F.min("document.id").alias("partner"))
+    by_joint_hash = lookup(common, firsts, ["joint_hash"], "document").select("document", "partner")
+    return by_rare_line.union(by_joint_hash).where("partner < document.id").distinct()
+
+
+def _align_with_partners(pairs: DataFrame, hashed: DataFrame, min_block_chars: int) -> DataFrame:
     """A document's row is followed by its partners' rows, so a task holds only two documents at a time."""
-    pairs = overlaps.select("document", F.explode("partners").alias("partner"))
     earlier = hashed.select(F.col("document.id").alias("partner"), F.col("lines.check").alias("checks"))
     partners = lookup(pairs, earlier, ["partner"], "document")
-    rows = overlaps.drop("partners").unionByName(partners, allowMissingColumns=True)
+    rows = hashed.join(pairs, "document", "left_semi").unionByName(partners, allowMissingColumns=True)
     schema = "document struct<id long, version long>, removed_lines array<int>, source_ids array<long>"
     layout = arrow_schema(schema)
 
@@ -130,10 +136,10 @@ def _align_with_partners(overlaps: DataFrame, hashed: DataFrame, min_block_chars
 
 def _common_blocks(lines: list[dict], partner: list[int], min_chars: int) -> Iterator[range]:
     """The line numbers of each aligned block that is long enough."""
-    aligned = align_with_moves([line["check"] for line in lines], partner)
-    matches = enumerate((lines[here], there) for here, there in aligned)
-    diagonals = ((line["position"] - count, there - count, line) for count, (line, there) in matches)
-    for _, run in groupby(diagonals, lambda match: match[:2]):
+    matches = enumerate(align_with_moves([line["check"] for line in lines], partner))
+    # Within a block, both positions rise in step with the number of matches so far.
+    steps = ((here - count, there - count, lines[here]) for count, (here, there) in matches)
+    for _, run in groupby(steps, lambda step: step[:2]):
         block = [line for _, _, line in run]
         if sum(line["chars"] for line in block) >= min_chars:
             yield range(block[0]["number"], block[-1]["number"] + 1)

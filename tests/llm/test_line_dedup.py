@@ -1,3 +1,5 @@
+import random
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -35,6 +37,18 @@ def test_blocks_go_from_later_documents_and_scattered_or_short_matches_stay(spar
     assert (cut[4].removed_lines, cut[4].source_ids, cut[5].source_ids) == ([1, 2, 3, 4], [0], [0, 1])
 
 
+def test_every_block_that_some_earlier_document_has_goes_even_if_all_its_lines_are_common(spark):
+    chance = random.Random(0)
+    names = ["".join(chance.sample("abcdefghijkl", chance.randint(1, 9))) for _ in range(200)]
+    expected = []
+    for number, own in enumerate(names):
+        starts = [at for at in range(len(own) - 2) if any(own[at : at + 3] in other for other in names[:number])]
+        expected.append((number, sorted({at + step for at in starts for step in range(3)})))
+    cut = remove_aligned_blocks(documents(spark, map(text_of, names)))
+    assert sum(bool(removed) for _, removed in expected) > 50
+    assert_same_rows(cut.select("doc_id", "removed_lines"), expected)
+
+
 def test_a_passage_in_most_documents_stays_only_in_the_first(spark, nothing_broadcast):
     texts = [f"own {number}\n {text_of('abc')}\r\nend {number}" for number in range(300)]
     expected = [(0, texts[0])] + [(number, f"own {number}\nend {number}") for number in range(1, 300)]
