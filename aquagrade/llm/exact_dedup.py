@@ -27,7 +27,7 @@ from aquagrade.llm.frames import (
 )
 
 # The first bytes of a digest name its range.
-RANGE_BYTES = 3
+RANGE_BYTES = 2
 # Entries merge only if the length and a second, unrelated hash confirm what the digest says.
 _IDENTITY = ("digest", "length", "witness")
 
