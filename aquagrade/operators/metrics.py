@@ -25,7 +25,8 @@ METRICS = ("f1_weighted", "precision_weighted", "recall_weighted", "balanced_acc
 LOG_LOSS_CLIP = sys.float_info.epsilon
 CALIBRATION_BINS = 10
 HISTOGRAM_BINS = 20
-HISTOGRAM_SALTS = 1024
+# The distinct probabilities of one group are joined in up to this many tasks.
+VALUE_SALTS = 1024
 NEGLIGIBLE_SPREAD = 1e-9
 
 
@@ -35,14 +36,14 @@ def with_prediction(rows: DataFrame) -> DataFrame:
     return filled.withColumns({"y_pred": F.expr(most_probable()), "y_pred_confidence": F.expr(confidence())})
 
 
-def _judged(rows: DataFrame) -> DataFrame:
+def judged(rows: DataFrame) -> DataFrame:
     """Predictions whose true class is known."""
     return with_prediction(rows.where(f"y_true IN {CLASSES}"))
 
 
 def _tally(rows: DataFrame, by: Sequence[str], clip: float = LOG_LOSS_CLIP, also: Iterable[Column] = ()) -> DataFrame:
     """One row per group: confusion cells `n_<true>_<predicted>`, per-class scores and probability means."""
-    outcomes = _judged(rows).selectExpr("*", f"{probability_of('y_true')} AS p_true")
+    outcomes = judged(rows).selectExpr("*", f"{probability_of('y_true')} AS p_true")
     cells = outcomes.groupBy(*by).agg(
         F.expr("count(*) AS n"),
         F.expr(f"count_if(p_true < {double(clip)}) AS n_zero"),
@@ -164,7 +165,7 @@ def calibration(rows: DataFrame, by: Sequence[str], bins: int = CALIBRATION_BINS
     """Mean confidence beside accuracy, in the non-empty ones of equal right-closed bins over [0, 1]."""
     edges_below = total(f"int(y_pred_confidence > {double(i * (1 / bins))})" for i in range(1, bins))
     return (
-        _judged(rows)
+        judged(rows)
         .withColumn("bin", F.expr(edges_below))
         .groupBy(*by, "bin")
         .agg(
@@ -193,7 +194,7 @@ def confidence_counts(rows: DataFrame, by: Sequence[str], bins: int = HISTOGRAM_
     # Comparing with the edges themselves keeps rounding from moving a value that lies on one.
     edges_reached = total(f"int(value >= low + {i} * step)" for i in range(1, bins))
     counts = (
-        join_lookup(values, ranges, by, salt=F.expr(f"pmod(hash(value), {HISTOGRAM_SALTS})"))
+        join_lookup(values, ranges, by, salt=F.expr(f"pmod(hash(value), {VALUE_SALTS})"))
         .withColumn("bin", F.expr(edges_reached))
         .groupBy(*by, "low", "high", "step")
         .agg(F.expr(f"array({', '.join(f'sum(IF(bin = {i}, n_rows, 0))' for i in range(bins))}) AS counts"))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aquagrade.functions.classes import PROBABILITIES
-from aquagrade.operators import metrics
+from aquagrade.operators import curves, metrics
 from aquagrade.operators.sampling import HOLDOUT_FOLD
 from aquagrade.plans.evaluation import evaluate_predictions
 from aquagrade.runtime import scratch_folder
 from aquagrade.sources.tables import read_table
+from aquagrade.water import DRINKABLE
 
 EXPERIMENT = ("run_id", "variant_name")
 EXPERIMENT_FOLD = (*EXPERIMENT, "fold")
@@ -66,6 +67,17 @@ def confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confidence_counts(_holdouts(spark, data_dir), EXPERIMENT)
 
 
+def class_ranking_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each model's probabilities set each class apart on the holdout: ROC area and average precision."""
+    return curves.ranking_scores(_holdouts(spark, data_dir), EXPERIMENT)
+
+
+def safe_drinkable_cut(spark: SparkSession, data_dir: str, min_precision: float = 0.9) -> DataFrame:
+    """The probability from which each model may call water drinkable, chosen on its folds and tried on its holdout."""
+    folds = _log(spark, data_dir).where(f"fold != {HOLDOUT_FOLD}")
+    return curves.try_safe_cuts(folds, _holdouts(spark, data_dir), EXPERIMENT, DRINKABLE, min_precision)
+
+
 def variant_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """What feature pruning gained and lost, case by case, on the holdout and in validation."""
     pairs = metrics.pair_variants(_log(spark, data_dir), case=["run_id", "fold", "row_no"])

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquagrade.feature_stages import VALUES, FeatureEncoder, FeatureSelector, MedianImputer, features_of
+from aquagrade.functions.numeric import utc_date
+from aquagrade.operators.drift import count_leaks, record_digest, stability_index
 from aquagrade.operators.encoding import (
     align,
     decode,
@@ -15,12 +17,13 @@ from aquagrade.operators.encoding import (
     one_hot,
 )
 from aquagrade.operators.imputation import estimate_medians, exact_medians, fill_gaps
+from aquagrade.operators.labelling import with_label
 from aquagrade.operators.sampling import deal_folds, split_train_test, with_balanced_weights
-from aquagrade.queries.inputs import cleaned_samples, labelled_samples, readings, saved_trees
+from aquagrade.queries.inputs import cleaned_samples, labelled_samples, raw_samples, readings, saved_trees
 from aquagrade.runtime import persisted, scratch_folder, small_table
 from aquagrade.sources.tables import store_parquet
 from aquagrade.sources.versions import VersionedFolder
-from aquagrade.water import CATEGORIES, LABEL, MEASUREMENTS, READING_KEY, SAMPLE_KEY
+from aquagrade.water import CATEGORIES, LABEL, MEASUREMENTS, READING_KEY, RECORD_COLUMNS, SAMPLE_KEY
 
 REDUCED_TREE_NAME = "Reduced Decision Tree"
 
@@ -68,6 +71,13 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_unseen_categories(arrived, cleaned_samples(spark, data_dir), "received_at")
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the field readings has moved from the samples, per UTC month of arrival."""
+    arrived = readings(spark, data_dir, [*READING_KEY, "received_at"])
+    monthly = arrived.withColumn("received_month", F.expr(f"trunc({utc_date('received_at')}, 'month')"))
+    return stability_index(monthly, cleaned_samples(spark, data_dir), ["received_month"])
+
+
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field readings with their gaps filled by the exact medians of the samples."""
     filled = fill_gaps(readings(spark, data_dir), exact_medians(cleaned_samples(spark, data_dir)))
@@ -121,6 +131,13 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_train_test(_classes(spark, data_dir), SAMPLE_KEY)
 
 
+def holdout_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per class, the test samples whose record was also sent under a training id, which flatters the holdout."""
+    records = raw_samples(spark, data_dir).withColumn("record", record_digest(RECORD_COLUMNS))
+    split = split_train_test(with_label(records).select(*SAMPLE_KEY, LABEL, "record"), SAMPLE_KEY)
+    return count_leaks(split, "record", [LABEL])
+
+
 def stratified_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five repeatable shuffled folds that each keep the class proportions."""
     return deal_folds(_classes(spark, data_dir), SAMPLE_KEY)
