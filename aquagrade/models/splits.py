@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from aquagrade.functions.classes import per_class
 from aquagrade.functions.literals import computed_once, constant, double
 from aquagrade.functions.numeric import total
-from aquagrade.operators.ordering import running_totals
+from aquagrade.operators import ordering
 from aquagrade.runtime import collect_bounded
 from aquagrade.water import CLASSES
 
@@ -84,8 +84,8 @@ _FACT_FIELDS = (
 )
 
 # Keeps the first split at each near-best gain, and the open range. Near-best gains fall into a thousand
-# levels, which bounds the rows per scan; one or two are usual. Positions and counts rise together, so
-# their minima all belong to the same split. Each slice's contenders are found first, then the scan's.
+# levels, which bounds the rows per scan and slice; one or two are usual. Positions and counts rise
+# together, so their minima all belong to the same split.
 _CONTENDERS = f"""
 WITH sides AS (
   SELECT *,
@@ -106,34 +106,37 @@ WITH sides AS (
     IF(categorical AND {{every_category}}, -1D,
        coalesce(max(gain) OVER (PARTITION BY scan, slice), 0D) - {double(GAIN_TIE)}) AS bar
   FROM rated
-), by_slice AS (
-  SELECT scan, IF(categorical, cell, NULL) AS category,
-    max(IF(gain >= bar, gain, NULL)) AS best_gain,
-    min(position) AS position,
-    array({_list("min(left_{k})")}) AS left_counts,
-    max(IF(bound >= bar, bound, NULL)) AS best_bound,
-    min(IF(bound >= bar, low, NULL)) AS low,
-    max(IF(bound >= bar, high, NULL)) AS high,
-    array({_list("min(IF(bound >= bar, left_{k} - n_{k}, NULL))")}) AS counts_below,
-    max(IF(bound >= bar, {_sum("left_{k}")}, NULL)) AS n_through,
-    max(max(bar)) OVER (PARTITION BY scan) AS scan_bar
-  FROM compared
-  LATERAL VIEW OUTER explode(IF(has_inside, sequence(0, {2 ** len(CLASSES) - 1}), NULL)) AS corner
-  LATERAL VIEW {computed_once(_gain("left_{k} - n_{k} * bit_get(corner, {k})"))} AS bound
-  WHERE gain >= bar OR bound >= bar
-  GROUP BY scan, slice, IF(categorical, cell, NULL), IF(gain >= bar, floor(gain / {_GAIN_LEVEL}), NULL)
 )
+SELECT scan, IF(categorical, cell, NULL) AS category,
+  max(IF(gain >= bar, gain, NULL)) AS gain,
+  min(position) AS position,
+  array({_list("min(left_{k})")}) AS left_counts,
+  max(IF(bound >= bar, bound, NULL)) AS bound,
+  min(IF(bound >= bar, low, NULL)) AS low,
+  max(IF(bound >= bar, high, NULL)) AS high,
+  array({_list("min(IF(bound >= bar, left_{k} - n_{k}, NULL))")}) AS counts_below,
+  max(IF(bound >= bar, {_sum("left_{k}")}, NULL)) AS n_through,
+  max(bar) AS slice_bar
+FROM compared
+LATERAL VIEW OUTER explode(IF(has_inside, sequence(0, {2 ** len(CLASSES) - 1}), NULL)) AS corner
+LATERAL VIEW {computed_once(_gain("left_{k} - n_{k} * bit_get(corner, {k})"))} AS bound
+WHERE gain >= bar OR bound >= bar
+GROUP BY scan, slice, IF(categorical, cell, NULL), IF(gain >= bar, floor(gain / {_GAIN_LEVEL}), NULL)
+"""
+
+# The same once more, over the contenders of all slices of a scan.
+_ACROSS_SLICES = f"""
 SELECT scan,
-  max(IF(best_gain >= scan_bar, best_gain, NULL)) AS gain,
+  max(IF(gain >= bar, gain, NULL)) AS gain,
   min(position) AS position,
   array({_list("min(left_counts[{k}])")}) AS left_counts,
-  max(IF(best_bound >= scan_bar, best_bound, NULL)) AS bound,
-  min(IF(best_bound >= scan_bar, low, NULL)) AS low,
-  max(IF(best_bound >= scan_bar, high, NULL)) AS high,
-  array({_list("min(IF(best_bound >= scan_bar, counts_below[{k}], NULL))")}) AS counts_below,
-  max(IF(best_bound >= scan_bar, n_through, NULL)) AS n_through
-FROM by_slice
-GROUP BY scan, category, IF(best_gain >= scan_bar, floor(best_gain / {_GAIN_LEVEL}), NULL)
+  max(IF(bound >= bar, bound, NULL)) AS bound,
+  min(IF(bound >= bar, low, NULL)) AS low,
+  max(IF(bound >= bar, high, NULL)) AS high,
+  array({_list("min(IF(bound >= bar, counts_below[{k}], NULL))")}) AS counts_below,
+  max(IF(bound >= bar, n_through, NULL)) AS n_through
+FROM (SELECT *, max(slice_bar) OVER (PARTITION BY scan) AS bar FROM {{contenders}})
+GROUP BY scan, category, IF(gain >= bar, floor(gain / {_GAIN_LEVEL}), NULL)
 """
 
 
@@ -164,7 +167,7 @@ def examine(
     """Per scan, its best splits that leave `min_leaf` rows on each side, and the range still open."""
     sums = dict(zip(per_class("through_{k}"), per_class("n_{k}")))
     sizes = [scan.max_cells for scan in scans]
-    ordered = running_totals(cells, ["scan"], ["cell"], sums, sizes, following={"next_low": "low"})
+    ordered = ordering.running_totals(cells, ["scan"], ["cell"], sums, sizes, following={"next_low": "low"})
     facts = constant([[_facts(scan)] for scan in scans], f"array<array<struct<{_FACT_FIELDS}>>>")
     contenders = cells.sparkSession.sql(
         _CONTENDERS,
@@ -172,6 +175,8 @@ def examine(
         min_leaf=min_leaf,
         every_category=every_category,
     )
+    if max(sizes) > ordering.WINDOW_ROWS:
+        contenders = cells.sparkSession.sql(_ACROSS_SLICES, contenders=contenders)
     by_scan = defaultdict(list)
     most = sum(scan.max_cells if scan.categorical else _LEVELS_PER_TIE + 3 for scan in scans)
     for row in collect_bounded(contenders, most, "contending splits"):
