@@ -96,6 +96,10 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return store_parquet(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -113,8 +117,7 @@ def lookup(
     if n_table_rows is not None and n_table_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(on), how)
     salt = spare_name(rows, "salt")
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), n_salts).cast("int"))
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows)).cast("int"))
     repeated = salted.select(*on, salt).distinct().join(table, list(on))
     return salted.join(repeated, [*on, salt], how).drop(salt)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from aquagrade.llm.frames import arrow_schema, as_batch, ordered_id, text_digest, whole_text
+from aquagrade.llm.frames import arrow_schema, as_batch, ordered_id, shuffle_partitions, text_digest, whole_text
 
 # Bytes of text whose shingles one block holds, and that one counter's share of all shingles amounts to.
 BLOCK_BYTES = 2 << 20
@@ -73,8 +73,15 @@ def describe_shingle_sets(
         return pa.table(as_batch(rows, result_layout))
 
     tallies = blocks.groupBy("block").applyInArrow(tally, "counter int, block int, fingerprints binary, counts binary")
-    answers = tallies.groupBy("counter").applyInArrow(_levels, "counter int, block int, levels binary")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, result_schema)
+    counters = _dealt(tallies, "counter", n_counters).groupBy("counter")
+    answers = counters.applyInArrow(_levels, "counter int, block int, levels binary")
+    answered = blocks.groupBy("block").cogroup(_dealt(answers, "block", n_blocks).groupBy("block"))
+    return answered.applyInArrow(apply, result_schema)
+
+
+def _dealt(rows: DataFrame, number: str, n_numbers: int) -> DataFrame:
+    """Blocks and counters go to the tasks in turn. Hashing so few keys would give some tasks twice their share."""
+    return rows.repartitionById(min(n_numbers, shuffle_partitions(rows)), number)
 
 
 def _distinct_texts_in_blocks(texts: DataFrame, n_blocks: int) -> DataFrame:
@@ -89,7 +96,7 @@ def _distinct_texts_in_blocks(texts: DataFrame, n_blocks: int) -> DataFrame:
 
     named = texts.withColumn("digest", text_digest(F.col("text")))
     merged = named.mapInArrow(merge_copies, named.schema)
-    dealt = merged.withColumn("block", F.pmod(F.xxhash64("digest"), n_blocks).cast("int")).repartition("block")
+    dealt = _dealt(merged.withColumn("block", F.pmod(F.xxhash64("digest"), n_blocks).cast("int")), "block", n_blocks)
     return dealt.groupBy("block", "digest").agg(F.min("first_id").alias("first_id"), F.first("text").alias("text"))
 
 
