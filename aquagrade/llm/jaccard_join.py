@@ -23,10 +23,12 @@ from aquagrade.llm.frames import (
 )
 from aquagrade.llm.shingles import describe_shingle_sets
 from aquagrade.llm.signatures import INDEX_SCHEMA, index_entry, may_link
-from aquagrade.runtime import checkpointed
+from aquagrade.runtime import checkpointed, session_settings
 
 # A signature's postings are compared in tiles of about this many on each side.
 TILE_ROWS = 512
+# Building the index shuffles all text. Spark would otherwise keep those files until some later garbage collection.
+_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def mark_near_copies(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
@@ -74,7 +76,8 @@ def _build_index(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     if n_words < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity must be 1 to 100 percent")
     entries = describe_shingle_sets(docs, n_words, lambda *found: index_entry(*found, percent), INDEX_SCHEMA)
-    return stored(entries.withColumn("node", F.monotonically_increasing_id()), "signature-index")
+    with session_settings(docs.sparkSession, _FREE_SHUFFLES_AT_ONCE):
+        return stored(entries.withColumn("node", F.monotonically_increasing_id()), "signature-index")
 
 
 def _text_groups(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
