@@ -1,8 +1,8 @@
 """From raw documents to training tokens: filter by quality, drop exact and near copies, mix the sources, encode.
 
 Each stage is a function of (spark, docs, sf_dir), where `sf_dir` is the folder of input tables. All but the last
-return rows of `docs` unchanged and with exactly its columns. Null and empty texts, null ids, repeated rows and empty
-tables are treated as the stage's operator describes.
+return rows of `docs` unchanged and with exactly its columns, whatever further columns it has. A null text counts as
+empty, a null id ranks last, texts of any length are read whole, and an empty table stays empty.
 """
 
 import argparse
@@ -22,27 +22,39 @@ from aquagrade.sources.tables import read_table, store_parquet
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the classifier accepts. It is learned from the labelled documents of `sf_dir`."""
+    """Keep what the classifier accepts. It is learned from the labelled documents of `sf_dir`.
+
+    The verdict rests on the text alone, so repeated rows share it. A score equal to the threshold is accepted.
+    """
     return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of all texts that are equal apart from white space."""
+    """Of texts that are equal apart from white space, keep the longest, and on a tie the one with the smallest id.
+
+    Repeated rows leave one row, and so do all texts without a word together.
+    """
     return drop_copies(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that is linked at 80% similarity of five-word shingles."""
+    """Keep the first document of each group that is linked at 80% similarity of five-word shingles.
+
+    Repeated rows leave one row. Texts without a word link with nothing, and stay.
+    """
     return drop_near_copies(docs, n_words=5, percent=80)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their weights. Repeats keep their doc_id."""
+    """Repeat or leave out documents until the sources have their weights. Repeats keep their doc_id.
+
+    Null is a source like any other. Texts without a word go, and repeated rows are drawn or left together.
+    """
     return mix_sources(docs, alternating_weights)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row (doc_id, ids, n_tokens) for each row of the mix."""
+    """One row (doc_id, ids, n_tokens) for each row of the mix, repeats included. An empty text has no ids."""
     return encode_documents(docs, load_vocabulary()).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
