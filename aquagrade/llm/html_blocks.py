@@ -20,6 +20,7 @@ _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"<(?:(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+(?:>|\Z))", re.DOTALL
 )
+_NEXT_TAG = re.compile(r"\s*+(?:<(\w++))?")
 # Elements whose content is never prose. The first hold raw text and run to the end of the page if left open.
 _RAW_TEXT = frozenset("script style textarea title".split())
 _SKIPPED = {
@@ -32,7 +33,10 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass(eq=False)
 class TagPath:
-    """All elements that the same tags and classes lead to. `names` holds their classes, ids and roles."""
+    """All elements that the same tags and names (classes, ids and roles) lead to.
+
+    Containers without a name are told apart by the tag that they begin with, or a page's columns would be one path.
+    """
 
     tag: str
     names: str = ""
@@ -75,7 +79,7 @@ def read_page(source: str) -> Page:
             else:
                 unclosed.add(tag)
         elif tag:
-            reader.start_element(tag, attributes)
+            reader.start_element(tag, attributes, first_child=_NEXT_TAG.match(source, position)[1] or "")
     reader.add_text(source[position:])
     reader.end_block()
     return reader.page
@@ -96,12 +100,12 @@ class _Reader:
             self._parts.append(_decoded(raw))
             self._link_chars += len(self._parts[-1].strip()) if self._in_link else 0
 
-    def start_element(self, tag: str, attributes: str) -> None:
+    def start_element(self, tag: str, attributes: str, first_child: str) -> None:
         if tag in _BLOCKS:
             self.end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDED_BY.get(tag, ()):
                 self._close_innermost()
-            self._open.append(self._child(tag, *_described(attributes)))
+            self._open.append(self._child(tag, *_described(attributes), first_child))
             self._open[-1].n_elements += 1
             self._open_tags[tag] += 1
         elif tag == "a":
@@ -125,7 +129,7 @@ class _Reader:
         text = " ".join("".join(self._parts).split())
         if text:
             holder = self._open[-1]
-            path = holder if holder.tag in PARAGRAPHS else self._child("#text", "", False)
+            path = holder if holder.tag in PARAGRAPHS else self._child("#text")
             self.page.blocks.append(Block(path, text, min(self._link_chars, len(text))))
         self._parts, self._link_chars = [], 0
 
@@ -135,8 +139,8 @@ class _Reader:
         self._in_link = False
         return tag
 
-    def _child(self, tag: str, names: str, is_hidden: bool) -> TagPath:
-        key = (self._open[-1], tag, names, is_hidden)
+    def _child(self, tag: str, names: str = "", is_hidden: bool = False, first_child: str = "") -> TagPath:
+        key = (self._open[-1], tag, names, is_hidden, "" if names or tag in PARAGRAPHS else first_child)
         if key not in self._known:
             self._known[key] = TagPath(tag, names, self._open[-1], is_hidden)
             self.page.paths.append(self._known[key])

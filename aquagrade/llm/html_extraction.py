@@ -7,7 +7,7 @@ paths so that headings and lists go with the prose around them, and cut at a sha
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +18,10 @@ from aquagrade.llm.html_blocks import HEADINGS, Block, Page, TagPath, read_page
 # Tags, and words in class names, ids and roles, by which pages mark what is not their article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 _FURNITURE_NAME = re.compile(
-    r"(?<!has-)(?<!with-)(?<!no-)\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo"
-    r"|cookies?|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo"
-    r"|related|replies|reply|share|sidebar|social|sponsor\w*|subscribe|widget)\b"
+    r"(?<!has-)(?<!with-)(?<!no-)\b(?:ads?|advert\w*|aside|banner|breadcrumbs?|comment(?:s|list)?|complementary|consent"
+    r"|contentinfo|cookies?|copyright|foot|footer|gdpr|header|login|masthead|menu|modal|nav|navbar|navigation"
+    r"|newsletter|notice|pagination|popup|promo|recommended|related|replies|reply|share|side|sidebar|signup|social"
+    r"|sponsor\w*|subscribe|toolbar|topbar|widget)\b"
 )
 _STORY_NAME = re.compile(r"^main |\b(?:article|entry|post|story)\b")
 _PUNCTUATION = ".,;:!?\u3001\u3002\uff0c\uff01\uff1f\u060c\u0964"
@@ -29,6 +30,8 @@ _PUNCTUATION = ".,;:!?\u3001\u3002\uff0c\uff01\uff1f\u060c\u0964"
 _OUTWARD, _INWARD = 0.1, 0.9
 # A score is multiplied by this for each of: inside <main>, inside a lone <article>, beside or below a headline.
 _LANDMARK_BONUS = 6.0
+# A path with more than this share of its text in links is a list of links.
+_MAX_LINK_SHARE = 0.8
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.25) -> DataFrame:
@@ -55,10 +58,11 @@ def main_text(source: str, threshold: float = 0.25) -> str:
     for block in page.blocks:
         if block.path not in furniture:
             by_path[block.path].append(block)
+    articles = [path for path in page.paths if path.tag == "article" and path not in furniture]
     landmarks = [
         _below(page, (path for path in page.paths if path.tag == "main")),
-        _below(page, (path for path in page.paths if path.tag == "article" and path.n_elements == 1)),
-        _below(page, (_titled_by(path) for path in by_path if path.tag == "h1")),
+        _below(page, articles if sum(path.n_elements for path in articles) == 1 else ()),
+        _below(page, map(_titled_by, _headlines(by_path))),
     ]
     fused = {
         path: _fused_ratios(blocks) * _LANDMARK_BONUS ** sum(path in landmark for landmark in landmarks)
@@ -86,20 +90,27 @@ def _smoothed(page: Page, fused: dict[TagPath, float], by_path: dict[TagPath, li
     in_article = _below(page, (path for path in page.paths if path.tag == "article"))
     gathered, best_below = defaultdict(float), defaultdict(float)
     for path in reversed(page.paths[1:]):
-        is_open = path.n_elements > 1 or path.parent in in_article or path.tag in ("blockquote", "ol", "section", "ul")
+        is_open = path.n_elements > 1 or path.parent in in_article or path.tag in ("blockquote", "ol", "ul")
         own = fused.get(path, 0.0)
         gathered[path.parent] = max(gathered[path.parent], own, gathered[path] * (1.0 if is_open else _OUTWARD))
         best_below[path.parent] = max(best_below[path.parent], own, best_below[path])
     for path in page.paths[1:]:
         gathered[path] = max(gathered[path], gathered[path.parent] * _INWARD)
-    scores = {}
+    scores, headlines = {}, _headlines(by_path)
     for path, blocks in by_path.items():
-        is_links = sum(block.link_chars for block in blocks) > 0.8 * sum(len(block.text) for block in blocks)
-        borrowed = best_below[_titled_by(path)] if path.tag == "h1" else gathered[path]
-        scores[path] = fused[path] if is_links and path.tag not in HEADINGS else max(fused[path], borrowed)
+        link_share = sum(block.link_chars for block in blocks) / sum(len(block.text) for block in blocks)
+        is_link_list = link_share > _MAX_LINK_SHARE and path.tag not in HEADINGS
+        borrowed = best_below[_titled_by(path)] if path in headlines else gathered[path]
+        scores[path] = fused[path] if is_link_list else max(fused[path], borrowed)
     return scores
 
 
+def _headlines(paths: Collection[TagPath]) -> set[TagPath]:
+    """The top-level headings, or else a second-level one if it is the only one."""
+    first, second = ({path for path in paths if path.tag == tag} for tag in ("h1", "h2"))
+    return first or (second if sum(path.n_elements for path in second) == 1 else set())
+
+
 def _is_header(path: TagPath) -> bool:
     return path.tag in ("header", "hgroup") or "header" in path.names
 
