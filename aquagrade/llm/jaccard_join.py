@@ -22,7 +22,7 @@ from aquagrade.llm.frames import (
     whole_text,
 )
 from aquagrade.llm.shingles import describe_shingle_sets
-from aquagrade.llm.signatures import INDEX_SCHEMA, index_entry, may_link
+from aquagrade.llm.signatures import INDEX_SCHEMA, index_entry, may_link, may_link_at_all
 from aquagrade.runtime import checkpointed, session_settings
 
 # A signature's postings are compared in tiles of about this many on each side.
@@ -65,7 +65,7 @@ def similar_pairs(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataF
     Unlike the groups, this result grows with the square of the largest group of near copies.
     """
     index = _build_index(docs, n_words, percent)
-    postings = _shared_postings(index).withColumn("root", F.col("node"))
+    postings = _shared_postings(index, percent).withColumn("root", F.col("node"))
     links = _verified(_pairs_across_groups(postings, percent), index, percent)
     return links.selectExpr("least(id_a, id_b) AS low", "greatest(id_a, id_b) AS high", "similarity").select(
         plain_id(F.col("low")).alias("doc_id"), plain_id(F.col("high")).alias("other_id"), "similarity"
@@ -84,7 +84,7 @@ def _text_groups(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     """Per distinct text: digest, first_id, n_shingles, component_id and is_first (for one text of each group)."""
     index = _build_index(docs, n_words, percent)
     indexed = index.where("signatures IS NOT NULL")
-    postings = _shared_postings(indexed)
+    postings = _shared_postings(indexed, percent)
     hub_pairs = _distinct_pairs(postings.where(may_link(postings.posting, postings.hub, percent)), "posting", "hub")
     roots = smallest_reachable(_verified(hub_pairs, indexed, percent).select("a", "b"))
     open_pairs = _pairs_across_groups(_with_roots(postings, roots), percent)
@@ -103,7 +103,7 @@ def _with_roots(index: DataFrame, roots: DataFrame) -> DataFrame:
     return index.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _shared_postings(index: DataFrame) -> DataFrame:
+def _shared_postings(index: DataFrame, percent: int) -> DataFrame:
     """One row (signature, node, posting, hub) for each text that holds a signature together with others.
 
     A copied passage gives many signatures with the very same holders. They would all propose the same pairs, so only
@@ -123,7 +123,8 @@ def _shared_postings(index: DataFrame) -> DataFrame:
     earliest = F.min(F.struct("lateness", "signature", "hub")).alias("earliest")
     distinct = lists.where("n_holders > 1").groupBy("n_holders", "holders", "first_holder").agg(earliest)
     hubs = checkpointed(distinct.select("earliest.signature", "earliest.hub"))
-    return checkpointed(lookup(postings, hubs, ["signature"], "node", n_table_rows=hubs.count()))
+    shared = lookup(postings, hubs, ["signature"], "node", n_table_rows=hubs.count())
+    return checkpointed(shared.where(may_link_at_all(shared.posting, shared.hub.singles_before, percent)))
 
 
 def _pairs_across_groups(postings: DataFrame, percent: int) -> DataFrame:

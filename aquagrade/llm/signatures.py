@@ -72,6 +72,15 @@ def may_link(one: Column, other: Column, percent: int) -> Column:
     return differences * (100 + percent) <= (one.n_shingles + other.n_shingles) * (100 - percent)
 
 
+def may_link_at_all(posting: Column, fewest_singles_before: Column, percent: int) -> Column:
+    """Whether a posting could link even with the best placed holder of its signature.
+
+    This clears out, one by one, the many texts that fill in the same form and differ in a little too much.
+    """
+    differences = posting.singles_before + fewest_singles_before + posting.combinations_before
+    return differences.cast("long") * percent <= (posting.n_shingles - posting.singles_before) * (100 - percent)
+
+
 def _widest_combination(percent: int) -> int:
     """Wider combinations would not fit into a set more often than it can have differences."""
     return max(1, (percent - 1) // max(1, 100 - percent))

@@ -70,6 +70,21 @@ def test_similar_sets_share_a_signature_that_passes_the_position_bound(percent):
     assert n_similar > 300
 
 
+@pytest.mark.parametrize(("n_filled_in", "n_groups"), [(1, 1), (8, 3_000)])
+def test_a_hot_form_is_settled_without_comparing_its_members(spark, monkeypatch, n_filled_in, n_groups):
+    n_left_open, across_groups = [], jaccard_join._pairs_across_groups
+
+    def watched(postings, percent):
+        n_left_open.append(postings.select("root").distinct().count())
+        return across_groups(postings, percent)
+
+    monkeypatch.setattr(jaccard_join, "_pairs_across_groups", watched)
+    form = prose(1, 100)
+    docs = documents(spark, [" ".join([form, *(f"{n}-{k}" for k in range(n_filled_in))]) for n in range(3_000)])
+    assert mark_near_copies(docs, 3, 90).select("component_id").distinct().count() == n_groups
+    assert n_left_open[0] <= 1
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(12)]
     docs = documents(spark, [" ".join(words), " ".join(words[:11]), " ".join(words[2:])])
