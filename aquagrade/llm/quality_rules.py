@@ -26,12 +26,14 @@ CHARACTER_CLASSES = ("space", "small or uncased letter", "capital", "digit", "pu
 _PLAIN_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 # What is left after plain letters is taken apart in this order; the remainder is symbols.
 _LATER_CLASSES = (r"\p{L}+", r"\p{N}+", r"[\p{P}&&[^!#%&*@\\_{}]]+")
+# Noise grows with the number of bins. With few bins it also varies more, which these make up for.
+_SPARE_BINS = 6
 _REFERENCE_TYPE = "array<struct<lang string, characters array<double>, words array<string>, word_shares array<double>>>"
 
 
 @dataclass(frozen=True)
 class LanguageReference:
-    """The shares of the `CHARACTER_CLASSES`, and of the common `words` followed by that of all other words."""
+    """The shares of the `CHARACTER_CLASSES`, and of the common `words`, most common first, and then of all others."""
 
     lang: str | None
     characters: Sequence[float]
@@ -43,16 +45,18 @@ class LanguageReference:
 class QualityLimits:
     """The distances are those allowed to an endless text.
 
-    A shorter one may diverge further, by `noise_factor` times what sampling so few words causes on average.
+    A shorter one may diverge further, by `noise_factor` times the noise of sampling so few words. The common words
+    that it is expected to hold less than `min_expected` times are counted together, which keeps that noise low.
     """
 
     min_words: int = 20
     max_repeated_percent: int = 30
-    max_character_distance: float = 0.18
-    max_word_distance: float = 0.2
+    max_character_distance: float = 0.15
+    max_word_distance: float = 0.22
     min_judged_chars: int = 200
     min_judged_words: int = 50
     noise_factor: float = 2.0
+    min_expected: float = 5.0
 
 
 def learn_references(docs: DataFrame, n_common_words: int = 24, min_words: int = 2_000) -> list[LanguageReference]:
@@ -140,6 +144,16 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def _pooled(bins: Column, n_apart: Column) -> Column:
+    """The first `n_apart` bins, the sum of all further ones but the last, and the last."""
+
+    def pool(values: Column, n: Column) -> Column:
+        middle = F.slice(values, n + 1, F.size(values) - n - 1)
+        return F.concat(F.slice(values, 1, n), F.array(_sum(middle), F.element_at(values, -1)))
+
+    return let(bins, lambda values: let(n_apart, lambda n: pool(values, n)))
+
+
 def _character_counts(text: Column, solid: Column) -> Column:
     """The histogram over `CHARACTER_CLASSES`, given the text and the text without its white space."""
 
@@ -191,15 +205,20 @@ def _nearest_reference(
     """The fit with the least strain: the larger of the two distances, each as a multiple of what it is allowed."""
 
     def allowed(distance: float, n_bins: Column, n_entries: Column) -> Column:
-        expected_noise = n_bins / (8 * log(2) * F.greatest(n_entries, F.lit(1)))
-        return F.sqrt(distance**2 + limits.noise_factor * expected_noise)
+        noise = (n_bins + _SPARE_BINS) / (8 * log(2) * F.greatest(n_entries, F.lit(1)))
+        return F.sqrt(distance**2 + limits.noise_factor * noise)
+
+    def n_apart(reference: Column) -> Column:
+        common_shares = F.slice(reference.word_shares, 1, F.size(reference.words))
+        return F.size(F.filter(common_shares, lambda share: share * F.size(words) >= limits.min_expected))
 
     def distances(own: Column, reference: Column) -> Column:
         common = F.transform(reference.words, lambda word: F.coalesce(own.words[word], F.lit(0)).cast("double"))
         histogram = let(common, lambda counts: F.concat(counts, F.array(F.size(words) - _sum(counts))))
+        histogram, usual = (_pooled(bins, n_apart(reference)) for bins in (histogram, reference.word_shares))
         n_chars = _sum(own.characters)
         by_characters = jensen_shannon_distance(own.characters, n_chars, reference.characters)
-        by_words = jensen_shannon_distance(histogram, F.size(words), reference.word_shares)
+        by_words = jensen_shannon_distance(histogram, F.size(words), usual)
         return F.array(
             F.when(n_chars >= max(1, limits.min_judged_chars), by_characters),
             F.when(F.size(words) >= max(1, limits.min_judged_words), by_words),
@@ -209,7 +228,7 @@ def _nearest_reference(
         # Characters come a word at a time, so words are the independent draws of both histograms.
         strain = F.greatest(
             found[0] / allowed(limits.max_character_distance, F.size(reference.characters), F.size(words)),
-            found[1] / allowed(limits.max_word_distance, F.size(reference.words), F.size(words)),
+            found[1] / allowed(limits.max_word_distance, n_apart(reference) + 2, F.size(words)),
         )
         return F.struct(
             strain.alias("strain"),

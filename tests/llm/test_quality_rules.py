@@ -46,12 +46,15 @@ def test_references_are_counted_over_all_documents_of_a_large_enough_language(re
     assert references[1].characters[-1] == 0
 
 
-def test_distances_of_a_worked_example(spark):
+@pytest.mark.parametrize(
+    ("min_expected", "counts", "shares"), [(0, [2, 0, 3], [0.3, 0.2, 0.5]), (5, [2, 3], [0.5, 0.5])]
+)
+def test_distances_of_a_worked_example(spark, min_expected, counts, shares):
     reference = LanguageReference("xx", [0.2, 0.7, 0.05, 0.0, 0.05, 0.0], ["the", "of"], [0.3, 0.2, 0.5])
-    limits = QualityLimits(min_judged_chars=1, min_judged_words=1)
+    limits = QualityLimits(min_judged_chars=1, min_judged_words=1, min_expected=min_expected)
     row = judge_documents(documents(spark, ["the Été, the 42 #"]), [reference], limits).first()
     assert row.character_distance == pytest.approx(distance([4, 8, 1, 2, 1, 1], reference.characters))
-    assert row.word_distance == pytest.approx(distance([2, 0, 3], reference.word_shares))
+    assert row.word_distance == pytest.approx(distance(counts, shares))
 
 
 def test_prose_is_kept_whatever_its_label_and_junk_goes(spark, references):
