@@ -5,13 +5,15 @@ it is, an attachment as a numbered placeholder such as `<image 2>`. Wherever a t
 of these marks, a backslash is put after its `<`, so no content can forge a mark and `unescape` restores it exactly.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aquagrade.llm.frames import let, word_count
+from aquagrade.operators.reshape import BROADCAST_ROWS
+from aquagrade.runtime import checkpointed
 
 PART_TYPE = "struct<type string, text string, uri string, width int, height int, seconds double, pages int>"
 TURN_START, ROLE_END, TURN_END = "<turn><role>", "</role>", "</turn>\n"
@@ -73,20 +75,20 @@ def format_conversations(
     turns: DataFrame,
     visitor: PartVisitor = PartVisitor(),
     trained_role: str = "assistant",
-    turns_per_example: int | None = None,
+    turns_per_example: int = 256,
 ) -> DataFrame:
     """Turn rows (conv_id, turn, role, parts) into (conv_id, example, formatted, loss_spans, attachments, n_tokens).
 
     `parts` is an array of `PART_TYPE`. loss_spans (start, end) cover the text parts of `trained_role`; attachments
     list (number, kind, uri, n_tokens, start) in order; n_tokens sums all parts. Positions count UTF-8 bytes from 0.
-    An example is one row, so it must fit into a task. With `turns_per_example`, a conversation of any length is cut
-    by turn number into examples that are formatted in different tasks; without, it is example 0.
+    A conversation is cut by turn number into examples of `turns_per_example`, numbered from 0 and formatted in
+    different tasks, so that no row holds an endless one. Turns without a number make the example null.
 
     Turns are ordered by number, null last, then by role and content, and repeated rows are all written. A null role,
     text or list of parts is written as empty, and null is a conv_id like any other. Other columns are left out, and
     an empty table gives an empty result.
     """
-    example = F.floor(F.col("turn") / turns_per_example) if turns_per_example else F.lit(0).cast("long")
+    example = F.floor(F.col("turn") / turns_per_example)
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
     rows = turns.select("conv_id", example.alias("example"), "turn", role.alias("role"), "parts")
     of_example = Window.partitionBy("conv_id", "example")
@@ -122,6 +124,20 @@ def format_conversations(
     )
 
 
+def join_examples(examples: DataFrame, counts: Sequence[str], texts: Sequence[str]) -> DataFrame:
+    """One row per conv_id, with its examples' `counts` added up and their `texts` joined in order.
+
+    Only the conversations that were cut are gathered. Their texts must fit into a row.
+    """
+    cut = checkpointed(examples.where("example IS DISTINCT FROM 0").selectExpr("conv_id AS cut_id").distinct())
+    cut = F.broadcast(cut) if cut.count() <= BROADCAST_ROWS else cut
+    was_cut = F.col("conv_id").eqNullSafe(F.col("cut_id"))
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("example"), "example", *texts)))
+    totals = [*map(F.sum, counts), *(F.array_join(in_order[name], "") for name in texts)]
+    gathered = examples.join(cut, was_cut, "left_semi").groupBy("conv_id").agg(*totals)
+    return examples.join(cut, was_cut, "left_anti").select("conv_id", *counts, *texts).union(gathered)
+
+
 def read_turns(formatted: Column) -> Column:
     """The turns (role, text) of a formatted example, unescaped; placeholders stay in the text."""
 

@@ -6,9 +6,9 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquagrade.llm.chat import read_loss_texts, read_turns
+from aquagrade.llm.chat import join_examples, read_loss_texts, read_turns
 from aquagrade.llm.exact_dedup import mark_copies
-from aquagrade.llm.frames import with_fields
+from aquagrade.llm.frames import let, with_fields
 from aquagrade.llm.html_extraction import extract_main_text
 from aquagrade.llm.identifiers import KINDS
 from aquagrade.llm.jaccard_join import mark_near_copies
@@ -81,17 +81,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(examples: DataFrame) -> DataFrame:
-    """Counts and digests of formatted conversations, read back from their text and loss mask alone."""
-    read_back = F.struct(
-        read_turns(F.col("formatted")).alias("turns"),
-        F.array_join(read_loss_texts(F.col("formatted"), F.col("loss_spans")), "").alias("loss_text"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    )
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return with_fields(examples, read_back).select(
+    """Counts and digests of each formatted conversation, read back from its examples' text and loss mask alone."""
+
+    def read_back(turns: Column) -> Column:
+        lines = F.transform(turns, lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+        return F.struct(
+            F.size(turns).cast("long").alias("n_turns"),
+            F.length("formatted").cast("long").alias("formatted_chars"),
+            F.array_join(lines, "").alias("turns_text"),
+            F.array_join(read_loss_texts(F.col("formatted"), F.col("loss_spans")), "").alias("loss_text"),
+        )
+
+    parts = with_fields(examples, let(read_turns(F.col("formatted")), read_back))
+    return join_examples(parts, ["n_turns", "formatted_chars", "n_tokens"], ["turns_text", "loss_text"]).select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("turns_text", 256).alias("turns_sha256"),
         F.length("loss_text").cast("long").alias("loss_chars"),
         F.sha2("loss_text", 256).alias("loss_sha256"),
         "formatted_chars",
