@@ -2,10 +2,14 @@
 
 A corpus has about as many shingles as words, so they are not shuffled as rows. Texts are dealt into blocks; a block
 sends each counter one packed list of its distinct shingles with their counts, and gets one byte back per shingle.
-A shingle that most texts hold therefore reaches its counter once per block, not once per text.
+Where the counters are too many for that, the lists travel through a butterfly of relays, each of which adds up what
+it hears and divides it further. Lists thus stay long at any corpus size, and a shingle that most texts hold reaches
+a task once per sender, of which there is a bounded number. The levels do not depend on the route.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from itertools import count
 from math import ceil
 
 import numpy as np
@@ -20,7 +24,11 @@ from aquagrade.llm.frames import arrow_schema, as_batch, ordered_id, shuffle_par
 # Bytes of text whose shingles one block holds, and that one counter's share of all shingles amounts to.
 BLOCK_BYTES = 2 << 20
 COUNTER_BYTES = 8 << 20
+# A block or relay divides its shingles into at most this many lists: one hop serves 32 GiB of text, two 128 TiB.
+MAX_LISTS = 4096
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_TALLY_SCHEMA = "receiver int, sender int, hashes binary, counts binary"
+_ANSWER_SCHEMA = "receiver int, sender int, levels binary"
 
 
 def chain(digests: np.ndarray, following: np.ndarray) -> np.ndarray:
@@ -51,7 +59,7 @@ def describe_shingle_sets(
     """
     texts = docs.select(whole_text().cast("binary").alias("text"), ordered_id().alias("first_id"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    n_blocks, n_counters = ceil(n_bytes / BLOCK_BYTES), ceil(n_bytes / COUNTER_BYTES)
+    n_blocks, hop = ceil(n_bytes / BLOCK_BYTES), _Hop.first(ceil(n_bytes / COUNTER_BYTES))
     blocks = _distinct_texts_in_blocks(texts, n_blocks)
 
     def sets_of(block: pa.Table) -> list[np.ndarray]:
@@ -61,21 +69,17 @@ def describe_shingle_sets(
     result_layout = arrow_schema(result_schema)
 
     def tally(block: pa.Table) -> pa.Table:
-        return _tallies(np.concatenate(sets_of(block)), block["block"][0], n_counters)
+        return hop.tallies(block["block"][0].as_py(), *np.unique(np.concatenate(sets_of(block)), return_counts=True))
 
     def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
         sets = sets_of(block)
-        levels = _unpacked(answers.sort_by("counter")["levels"], np.uint8)
-        _, places = np.unique(np.concatenate(sets), return_inverse=True)
-        by_text = np.split(levels[places], np.cumsum([len(hashes) for hashes in sets]))
+        by_text = np.split(_answered_levels(np.concatenate(sets), answers), np.cumsum([len(hashes) for hashes in sets]))
         names = zip(block["digest"].to_pylist(), block["first_id"].to_pylist())
         rows = [(*name, *describe(hashes, own)) for name, hashes, own in zip(names, sets, by_text)]
         return pa.table(as_batch(rows, result_layout))
 
-    tallies = blocks.groupBy("block").applyInArrow(tally, "counter int, block int, fingerprints binary, counts binary")
-    counters = _dealt(tallies, "counter", n_counters).groupBy("counter")
-    answers = counters.applyInArrow(_levels, "counter int, block int, levels binary")
-    answered = blocks.groupBy("block").cogroup(_dealt(answers, "block", n_blocks).groupBy("block"))
+    answers = _answers(blocks.groupBy("block").applyInArrow(tally, _TALLY_SCHEMA), hop)
+    answered = blocks.groupBy("block").cogroup(_dealt(answers, "sender", n_blocks).groupBy("sender"))
     return answered.applyInArrow(apply, result_schema)
 
 
@@ -100,28 +104,80 @@ def _distinct_texts_in_blocks(texts: DataFrame, n_blocks: int) -> DataFrame:
     return dealt.groupBy("block", "digest").agg(F.min("first_id").alias("first_id"), F.first("text").alias("text"))
 
 
-def _tallies(hashes: np.ndarray, block: pa.Scalar, n_counters: int) -> pa.Table:
-    """A block's list for each counter, in hash order. A hash's upper half picks its counter; its lower half is sent."""
-    distinct, counts = np.unique(hashes, return_counts=True)
-    half = np.uint64(32)
-    counters, lengths = np.unique((distinct >> half) * np.uint64(n_counters) >> half, return_counts=True)
-    return pa.table(
-        {
-            "counter": counters.astype(np.int32),
-            "block": pa.repeat(block, len(counters)),
-            "fingerprints": _packed(distinct.astype(np.uint32), lengths),
-            "counts": _packed(counts.astype(np.uint32), lengths),
-        }
-    )
-
-
-def _levels(tallies: pa.Table) -> pa.Table:
-    """For each block's list, the level of each of its shingles over all blocks."""
-    fingerprints = _unpacked(tallies["fingerprints"], np.uint32)
-    _, places = np.unique(fingerprints, return_inverse=True)
-    levels = np.ceil(np.log2(np.bincount(places, _unpacked(tallies["counts"], np.uint32)))).astype(np.uint8)
-    lengths = pc.binary_length(tallies["fingerprints"]).to_numpy() // fingerprints.itemsize
-    return tallies.select(["counter", "block"]).append_column("levels", _packed(levels[places], lengths))
+@dataclass(frozen=True)
+class _Hop:
+    """One step towards the counters. It takes a hash to one of the `span` tasks around its counter, picked by sender.
+
+    Each step narrows the span `fan` times, and the last has a span of 1.
+    """
+
+    n_counters: int
+    fan: int
+    span: int
+
+    @classmethod
+    def first(cls, n_counters: int) -> "_Hop":
+        n_hops = next(n for n in count(1) if MAX_LISTS**n >= n_counters)
+        fan = next(fan for fan in count(1) if fan**n_hops >= n_counters)
+        return cls(n_counters, fan, fan ** (n_hops - 1))
+
+    def following(self) -> "_Hop":
+        return replace(self, span=self.span // self.fan)
+
+    def tallies(self, sender: int, distinct: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """A sender's sorted hashes as one list per receiver. The upper half picks the counter, which gets the lower."""
+        half = np.uint64(32)
+        counters = (distinct >> half) * np.uint64(self.n_counters) >> half
+        spans, lengths = np.unique(counters.astype(np.int32) // self.span, return_counts=True)
+        return pa.table(
+            {
+                "receiver": spans * self.span + sender % self.span,
+                "sender": np.full(len(spans), sender, np.int32),
+                "hashes": _packed(distinct if self.span > 1 else distinct.astype(np.uint32), lengths),
+                "counts": _packed(np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32), lengths),
+            }
+        )
+
+
+def _answers(tallies: DataFrame, hop: _Hop) -> DataFrame:
+    """For each list that was sent on this hop, the level of each of its shingles in the whole corpus."""
+    received = _dealt(tallies, "receiver", hop.n_counters).groupBy("receiver")
+    if hop.span == 1:
+        return received.applyInArrow(_count_levels, _ANSWER_SCHEMA)
+    onward = hop.following()
+
+    def pass_on(lists: pa.Table) -> pa.Table:
+        distinct, _, totals = _added_up(lists, np.uint64)
+        return onward.tallies(lists["receiver"][0].as_py(), distinct, totals)
+
+    def pass_back(lists: pa.Table, answers: pa.Table) -> pa.Table:
+        return _replies(lists, _answered_levels(_unpacked(lists["hashes"], np.uint64), answers))
+
+    answers = _answers(received.applyInArrow(pass_on, _TALLY_SCHEMA), onward)
+    answered = received.cogroup(_dealt(answers, "sender", hop.n_counters).groupBy("sender"))
+    return answered.applyInArrow(pass_back, _ANSWER_SCHEMA)
+
+
+def _added_up(lists: pa.Table, hash_type: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lists' distinct hashes in order, each entry's place among those, and the total count at each place."""
+    distinct, places = np.unique(_unpacked(lists["hashes"], hash_type), return_inverse=True)
+    return distinct, places, np.bincount(places, _unpacked(lists["counts"], np.uint32))
+
+
+def _count_levels(lists: pa.Table) -> pa.Table:
+    _, places, totals = _added_up(lists, np.uint32)
+    return _replies(lists, np.ceil(np.log2(totals)).astype(np.uint8)[places])
+
+
+def _replies(lists: pa.Table, levels: np.ndarray) -> pa.Table:
+    lengths = pc.binary_length(lists["counts"]).to_numpy() // np.dtype(np.uint32).itemsize
+    return lists.select(["receiver", "sender"]).append_column("levels", _packed(levels, lengths))
+
+
+def _answered_levels(hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """The level of each of a sender's hashes. Its lists, in order of receiver, held the distinct ones in order."""
+    _, places = np.unique(hashes, return_inverse=True)
+    return _unpacked(answers.sort_by("receiver")["levels"], np.uint8)[places]
 
 
 def _packed(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:

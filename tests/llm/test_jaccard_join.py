@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -32,8 +33,9 @@ def test_supplied_documents(spark, small_dir, supplied_rows):
     assert_same_rows(queries.near_copy_groups(spark, small_dir), brute_force.near_copies(supplied_rows, 3, 90))
 
 
-@pytest.mark.parametrize(("n_words", "percent"), [(3, 90), (5, 80)])
-def test_groups_across_many_blocks_counters_and_tiles(spark, monkeypatch, nothing_broadcast, n_words, percent):
+@pytest.mark.parametrize(("n_words", "percent", "lists"), [(3, 90, 4096), (5, 80, 4096), (3, 90, 2)])
+def test_groups_across_many_blocks_counters_and_tiles(spark, monkeypatch, nothing_broadcast, n_words, percent, lists):
+    monkeypatch.setattr(shingles, "MAX_LISTS", lists)
     monkeypatch.setattr(shingles, "BLOCK_BYTES", 60_000)
     monkeypatch.setattr(shingles, "COUNTER_BYTES", 150_000)
     monkeypatch.setattr(jaccard_join, "TILE_ROWS", 60)
@@ -43,6 +45,38 @@ def test_groups_across_many_blocks_counters_and_tiles(spark, monkeypatch, nothin
     assert_same_rows(mark_near_copies(documents(spark, rows), n_words, percent).select(RESULT), expected)
 
 
+@pytest.mark.parametrize("max_lists", [4096, 4, 3])
+def test_shingle_levels_are_the_same_over_one_two_and_three_hops(spark, monkeypatch, max_lists):
+    rows = families() + [(None, None, None, None), (-1, " ", "en", "a")]
+    n_bytes = sum(len((row[1] or "").encode()) for row in rows)
+    monkeypatch.setattr(shingles, "BLOCK_BYTES", n_bytes // 30)
+    monkeypatch.setattr(shingles, "COUNTER_BYTES", n_bytes // 10)
+    monkeypatch.setattr(shingles, "MAX_LISTS", max_lists)
+    sets = {text: brute_force.shingles(text, 3) for text in {row[1] or "" for row in rows}}
+    holders = Counter(shingle for own in sets.values() for shingle in own)
+    expected = [
+        (brute_force.sha256(text), sorted((holders[shingle] - 1).bit_length() for shingle in own))
+        for text, own in sets.items()
+    ]
+    found = shingles.describe_shingle_sets(
+        documents(spark, rows), 3, lambda _, levels: (sorted(levels.tolist()),), "levels array<int>"
+    )
+    assert_same_rows(found.selectExpr("lower(hex(digest))", "levels"), expected)
+
+
+def test_a_shingle_of_every_block_reaches_each_task_from_few_senders(monkeypatch):
+    monkeypatch.setattr(shingles, "MAX_LISTS", 16)
+    n_blocks, n_counters, hot = 4_000, 1_000, np.array([2**63 + 5], np.uint64)
+    hop, held = shingles._Hop.first(n_counters), dict.fromkeys(range(n_blocks), 1)
+    while hop.span:
+        heard = {}
+        for sender, n in held.items():
+            heard.setdefault(hop.tallies(sender, hot, np.array([n]))["receiver"][0].as_py(), []).append(n)
+        assert max(map(len, heard.values())) <= 16 * n_blocks / n_counters
+        hop, held = hop.following(), {receiver: sum(counts) for receiver, counts in heard.items()}
+    assert held == {n_counters // 2: n_blocks}
+
+
 def test_every_link_between_different_texts(spark):
     rows = families()
     sets = {row[0]: brute_force.shingles(row[1], 2) for row in {row[1]: row for row in reversed(rows)}.values()}
