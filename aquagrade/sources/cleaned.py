@@ -1,22 +1,24 @@
 """The cleaned table: a wide CSV table of measurements, indicators and the quality class, with gaps kept."""
 
 import csv
+import json
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from functools import cache, partial, reduce
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquagrade.operators.encoding import Feature, Vocabulary, by_position, learn_vocabulary, one_hot, widen
 from aquagrade.runtime import in_own_session
-from aquagrade.sources.files import any_data_file, list_names, open_text
+from aquagrade.sources.files import any_data_file, open_text, write_text
 from aquagrade.sources.tables import CSV_OPTIONS
 from aquagrade.sources.versions import VersionedFolder
 from aquagrade.water import CATEGORIES, LABEL, MEASUREMENTS, SAMPLE_KEY
 
 DELIVERY = "delivery"
+_MANIFEST = "_deliveries.json"
 
 
 def _is_feature(name: str) -> bool:
@@ -67,44 +69,52 @@ class GrowingCleanedTable:
 
     Each delivery is written once, with the indicators known by then. Earlier files are never rewritten:
     reading supplies zeros for the indicators that came later. Delivering a name again replaces it.
+
+    A delivery is committed together with a manifest of all current ones. Indicators are only ever added, so deliveries
+    with equally many have the same header, and a reader opens one header per layout.
     """
 
     def __init__(self, spark: SparkSession, location: str, key: Sequence[str] = SAMPLE_KEY):
         self._spark = spark
         self._folder = VersionedFolder(spark, location)
         self._key = tuple(key)
-        self._header_at = cache(partial(_header, spark))
-
-    def _headers(self) -> dict[str, tuple[str, ...]]:
-        """The header of each current delivery, by path. Stored files never change, so each is opened only once."""
-        paths = [f"{version}/{name}" for name, version in self._folder.latest_parts().items()]
-        return {path: self._header_at(path) for path in paths}
 
-    @staticmethod
-    def _vocabulary(headers: Iterable[Sequence[str]], new: Sequence[Feature] = ()) -> Vocabulary:
-        stored = [Feature.named(name) for header in headers for name in header if _is_feature(name)]
-        return Vocabulary.in_order([*stored, *new], MEASUREMENTS + CATEGORIES)
+    def _manifest(self) -> dict[str, dict]:
+        """By name, each current delivery's `folder` within the table and its `n_features`."""
+        versions = self._folder.versions()
+        if not versions:
+            return {}
+        with open_text(self._spark, f"{versions[max(versions)]}/{_MANIFEST}") as text:
+            return json.load(text)
+
+    def _paths_by_layout(self, manifest: Mapping[str, dict]) -> list[list[str]]:
+        """The deliveries that share a header, narrowest first."""
+        paths = defaultdict(list)
+        for delivery in manifest.values():
+            paths[delivery["n_features"]].append(f"{self._folder.path}/{delivery['folder']}")
+        return [paths[n_features] for n_features in sorted(paths)]
 
     def deliver(self, name: str, samples: DataFrame) -> None:
         """Add labelled inputs under a name of letters, digits, dots, dashes and underscores."""
         if not re.fullmatch(r"[\w.-]+", name, re.ASCII):
             raise ValueError(f"Not a valid delivery name: {name!r}")
-        # The latest delivery's header holds the indicators of all before it.
-        latest = list(self._folder.versions().values())[-1:]
-        paths = [f"{version}/{part}" for version in latest for part in list_names(self._spark, version)]
-        vocabulary = self._vocabulary(map(self._header_at, paths), learn_vocabulary(samples).features)
+        manifest = self._manifest()
+        widest = _header(self._spark, self._paths_by_layout(manifest)[-1][0]) if manifest else ()
+        features = [*map(Feature.named, filter(_is_feature, widest)), *learn_vocabulary(samples).features]
+        vocabulary = Vocabulary.in_order(features, MEASUREMENTS + CATEGORIES)
         with self._folder.new_version() as version:
-            _write(samples, vocabulary, self._key, f"{version}/{DELIVERY}-{name}")
+            path = f"{version}/{DELIVERY}-{name}"
+            _write(samples, vocabulary, self._key, path)
+            folder = path.removeprefix(f"{self._folder.path}/")
+            manifest[name] = {"folder": folder, "n_features": len(vocabulary.features)}
+            write_text(self._spark, f"{version}/{_MANIFEST}", json.dumps(manifest))
 
     def read(self) -> DataFrame:
         """All deliveries under the widest layout, with the name of each row's `delivery` as last column."""
-        headers = self._headers()
-        if not headers:
+        paths_by_header = {_header(self._spark, paths[0]): paths for paths in self._paths_by_layout(self._manifest())}
+        if not paths_by_header:
             raise FileNotFoundError(f"Nothing has been delivered to {self._folder.path}")
-        columns = [*self._key, *(f.name for f in self._vocabulary(headers.values()).features), LABEL, DELIVERY]
-        paths_by_header = defaultdict(list)
-        for path, header in headers.items():
-            paths_by_header[header].append(path)
+        columns = [*max(paths_by_header, key=len), DELIVERY]
         delivery = F.expr(f"substring(split_part(_metadata.file_path, '/', -2), {len(DELIVERY) + 2})")
         layouts = [
             widen(_read(self._spark, paths, header).select("*", delivery).toDF(*header, DELIVERY), columns)

@@ -1,6 +1,7 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
 import io
+from contextlib import closing
 from typing import TextIO
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,13 @@ def create_empty(spark: SparkSession, file: str) -> None:
     system.create(path, False).close()
 
 
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Create a small UTF-8 file that does not exist yet."""
+    system, path = _locate(spark, file)
+    with closing(system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
 class _HadoopStream(io.RawIOBase):
     def __init__(self, stream):
         self._stream = stream

@@ -7,7 +7,7 @@ import pytest
 from aquagrade.operators.wide import indicator_history, list_indicators
 from aquagrade.queries.inputs import saved_trees
 from aquagrade.runtime import small_table
-from aquagrade.sources import keyed
+from aquagrade.sources import cleaned, files, keyed
 from aquagrade.sources.cleaned import DELIVERY, GrowingCleanedTable, read_cleaned_table, write_cleaned_table
 from aquagrade.sources.keyed import KeyedTable
 from aquagrade.sources.outputs import read_holdout_predictions, write_holdout_predictions
@@ -84,6 +84,20 @@ def test_growing_table_widens_and_equals_a_full_rebuild(spark, tmp_path):
         table.deliver("../up", labelled_frame(spark, late))
 
 
+def test_growing_table_opens_one_header_per_layout_and_ignores_a_stopped_delivery(spark, tmp_path, monkeypatch):
+    table, opened = GrowingCleanedTable(spark, str(tmp_path)), []
+    for number, (name, body) in enumerate([("a", "pond"), ("b", "pond"), ("c", None), ("a", "lake"), ("d", "pond")]):
+        table.deliver(name, labelled_frame(spark, [{"sample_id": number, "water_body": body}]))
+    monkeypatch.setattr(cleaned, "write_text", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        table.deliver("b", labelled_frame(spark, [{"water_body": "well"}]))
+    monkeypatch.setattr(cleaned, "open_text", lambda *file: opened.append(file) or files.open_text(*file))
+
+    stored = table.read().select("sample_id", DELIVERY, "water_body_lake", "water_body_pond")
+    assert_same_rows(stored, [(3, "a", 1, 0), (1, "b", 0, 1), (2, "c", 0, 0), (4, "d", 0, 1)])
+    assert [Path(file).suffix for _, file in opened] == [".json", ".csv", ".csv"]
+
+
 def test_rewriting_one_prediction_output_leaves_the_others(spark, tmp_path):
     def log(*entries):
         common = {"run_id": 1, "model_name": "Decision Tree", "row_no": 1}
