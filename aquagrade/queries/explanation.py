@@ -1,7 +1,8 @@
-"""Queries that explain saved models by Shapley values."""
+"""Queries that explain saved models, by Shapley values and by varying one input at a time."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aquagrade.models.dependence import dependence_on_columns, loss_when_shuffled
 from aquagrade.models.explaining import (
     attribution_points,
     explain_linear_models,
@@ -16,7 +17,7 @@ from aquagrade.models.importance import (
     rank_tree_features,
 )
 from aquagrade.plans.modelling import TREE_NAME
-from aquagrade.queries.inputs import cleaned_samples, readings, saved_tree, saved_trees
+from aquagrade.queries.inputs import cleaned_samples, labelled_samples, readings, saved_tree, saved_trees
 from aquagrade.runtime import scratch_folder, small_table
 from aquagrade.sources.outputs import store_rankings
 from aquagrade.sources.saved_models import models_from_table
@@ -90,3 +91,13 @@ def linear_shap(spark: SparkSession, data_dir: str) -> DataFrame:
 def shap_importance_by_water_body(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features drive each saved tree, and in which direction, for every kind of water body."""
     return mean_tree_attributions(cleaned_samples(spark, data_dir), saved_trees(spark, data_dir), by=["water_body"])
+
+
+def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each saved tree's mean class probabilities over the archive follow one input, the others being as they are."""
+    return dependence_on_columns(labelled_samples(spark, data_dir), saved_trees(spark, data_dir))
+
+
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much balanced accuracy each saved tree would lose on today's samples if an input were shuffled."""
+    return loss_when_shuffled(labelled_samples(spark, data_dir), saved_trees(spark, data_dir))
