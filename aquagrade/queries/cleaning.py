@@ -6,6 +6,7 @@ from aquagrade.functions.classes import class_name
 from aquagrade.functions.parsing import unless_missing
 from aquagrade.operators.cleaning import is_below_detection, read_numbers
 from aquagrade.operators.labelling import audit_gaps, check_limits, grade_by_rule_sets, load_rule_sets, with_label
+from aquagrade.operators.plausibility import find_impossible_values
 from aquagrade.operators.profiling import estimate_cardinality, profile_text_columns
 from aquagrade.queries.inputs import cleaned_samples, raw_samples, spread_samples
 from aquagrade.sources.tables import read_table
@@ -76,3 +77,8 @@ def label_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{unless_missing('state_name')} AS state_name", "sample_year", *LABEL_INPUTS
     )
     return audit_gaps(samples, ["state_name", "sample_year"])
+
+
+def impossible_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value in the archive that cannot be true, with the station to ask for a correction."""
+    return find_impossible_values(spread_samples(spark, data_dir), keep=[*SAMPLE_KEY, "stn_code"])

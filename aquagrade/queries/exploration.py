@@ -9,6 +9,7 @@ from aquagrade.operators.labelling import with_label
 from aquagrade.operators.pairs import correlations, grid_counts, pair_points, scatter_points
 from aquagrade.operators.sampling import sample_per_class
 from aquagrade.operators.shares import class_totals, crosstab, decoded_class_shares, ranked_class_shares
+from aquagrade.operators.stations import class_transitions
 from aquagrade.plans.exploration import BOX_FEATURE, SCATTER_FEATURES
 from aquagrade.queries.inputs import cleaned_samples, labelled_samples, raw_samples
 from aquagrade.runtime import persisted
@@ -102,3 +103,8 @@ def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable draw of scatter points per class, small enough to plot without losing the rare class."""
     drawn = sample_per_class(class_scatter(spark, data_dir), SAMPLE_KEY, POINTS_PER_CLASS)
     return drawn.selectExpr(LABEL, "int(slot) AS slot", "class_size AS n_points", *SAMPLE_KEY, *SCATTER_FEATURES)
+
+
+def station_class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stations kept, lost or bettered their quality class from each year to the next."""
+    return class_transitions(labelled_samples(spark, data_dir, ["stn_code", "sample_year"]))

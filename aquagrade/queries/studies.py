@@ -18,6 +18,7 @@ from aquagrade.operators.sampling import HOLDOUT_FOLD
 from aquagrade.plans.backtest import backtest_retraining
 from aquagrade.plans.comparing import assess_feature_sets, assess_models, comparison_sheet, search_tree_settings
 from aquagrade.plans.exploration import figure_numbers, run_exploration
+from aquagrade.plans.generalising import scores_by_training_size, validate_on_unseen_stations
 from aquagrade.plans.ingest import cleaned_location
 from aquagrade.plans.modelling import (
     FULL,
@@ -191,6 +192,16 @@ def retraining_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_retraining(spread_samples(spark, data_dir))
 
 
+def unseen_station_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tree scores at stations that it has not learned from, in five folds of whole stations."""
+    return validate_on_unseen_stations(spread_samples(spark, data_dir))
+
+
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree's holdout scores after learning from a sixteenth of the training rows, an eighth, and so on to all."""
+    return scores_by_training_size(spread_samples(spark, data_dir))
+
+
 def model_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the modelling stage on the archive, and report the scores of the full and the reduced tree."""
     outputs = run_modelling(spread_samples(spark, data_dir), output_dir or scratch_folder(spark, "study"))
