@@ -71,7 +71,9 @@ def _scored_levels(samples: DataFrame, trees: Mapping[str, TreeModel]) -> DataFr
     """One row per level. `right_if_set` weighs the samples classed rightly there, `right_at_level` only its own."""
     models = list(trees.values())
     vocabulary = shared_vocabulary(models)
-    cases = checkpointed(TreeModel.distinct_cases(samples, models, [LABEL]))
+    # Cases are small but costly, so they are dealt to all cores rather than packed by size.
+    cores = samples.sparkSession.sparkContext.defaultParallelism
+    cases = checkpointed(TreeModel.distinct_cases(samples, models, [LABEL]).repartition(cores))
     class_counts = cases.selectExpr(*per_class(f"coalesce(sum(IF({LABEL} = {{k}}, n_rows, 0)), 0)")).first()
     weight = F.col("n_rows") * by_class(balanced_class_weights(class_counts), "double")
     levels = [
@@ -79,19 +81,22 @@ def _scored_levels(samples: DataFrame, trees: Mapping[str, TreeModel]) -> DataFr
         for number, (name, tree) in enumerate(trees.items())
         for level in _levels(tree)
     ]
-    is_own, changed = F.lit(False), {}
+    is_own, changed = F.lit(False), []
     for column in vocabulary.columns:
         is_set, is_category = F.col("level.source_column") == column, column in vocabulary.categories
         value = F.expr("level.category" if is_category else "coalesce(level.up_to, double('inf'))")
-        changed[column] = F.when(is_set, value).otherwise(F.col(quoted(column)))
+        changed.append(F.when(is_set, value).otherwise(F.col(quoted(column))).alias(column))
         is_own |= is_set & _is_at_level(column, is_category)
-    varied = cases.select("*", weight.alias("weight"), F.explode(constant(levels, _LEVELS_TYPE)).alias("level"))
-    varied = varied.withColumn("is_own", is_own).withColumns(changed)
-    predicted = TreeModel.predict_each(varied, models, "level.model_no")
-    return predicted.groupBy(*(F.col("level")[name].alias(name) for name in _LEVEL)).agg(
+    known = constant(levels, _LEVELS_TYPE)
+    # Only a level's number travels through the trees and the shuffle.
+    varied = cases.select("*", weight.alias("weight"), F.posexplode(known).alias("level_no", "level")).select(
+        "level_no", "level.model_no", LABEL, "n_rows", "weight", is_own.alias("is_own"), *changed
+    )
+    scored = TreeModel.predict_each(varied, models, "model_no").groupBy("level_no").agg(
         F.expr("sum(n_rows) AS n"),
         F.expr("sum(IF(is_own, n_rows, 0)) AS n_at_level"),
         F.expr(f"sum(IF(y_pred = {LABEL}, weight, 0D)) AS right_if_set"),
         F.expr(f"sum(IF(y_pred = {LABEL} AND is_own, weight, 0D)) AS right_at_level"),
         *map(F.expr, per_class("sum(proba_{k} * n_rows) / sum(n_rows) AS mean_proba_{k}")),
     )
+    return scored.withColumns({name: F.get(known, "level_no")[name] for name in _LEVEL})

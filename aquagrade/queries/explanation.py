@@ -94,7 +94,7 @@ def shap_importance_by_water_body(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each saved tree's mean class probabilities over the archive follow one input, the others being as they are."""
+    """How each saved tree's mean class probabilities over the archive follow one input, all others unchanged."""
     return dependence_on_columns(labelled_samples(spark, data_dir), saved_trees(spark, data_dir))
 
 
