@@ -1,19 +1,18 @@
 """Information-theoretic sanitisation of personal data (after Sánchez and Batet, 2016).
 
-Masking an address is of little use if the words around it occur nowhere but beside that address. Each identifier
+Masking an address is of little use if other words of its text occur nowhere but with that address. Each identifier
 that `identifiers.py` finds is a protected entity c. A term t discloses the share PMI(c; t) / IC(c) of the information
-IC(c) = -log p(c) that singles it out, with all probabilities counted over the corpus. A term that discloses too much
-is generalised to its first letters, or removed if those disclose too much as well.
+IC(c) = -log p(c) that singles it out, with all probabilities counted over whole documents. A term that discloses too
+much is generalised to its first letters, or removed if those disclose too much as well.
 """
 
 import re
-from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquagrade.llm.frames import decodable_text, flat_map, lookup, row_slices, stored, text_digest, whole_text
@@ -33,7 +32,7 @@ _TERM = re.compile(r"\w+")
 
 @dataclass(frozen=True)
 class DisclosureLimits:
-    """A term is judged against an entity if it lies within `context_terms` of it in `min_texts` different texts.
+    """A term is judged against an entity if `min_texts` different texts hold both, however far apart.
 
     It is hidden if it then discloses more than `max_disclosure` of the entity's information. By default one text is
     enough, since a name that the corpus has only once, beside an address, is the plainest case.
@@ -41,23 +40,20 @@ class DisclosureLimits:
 
     max_disclosure: float = 0.8
     min_texts: int = 1
-    context_terms: int = 10
 
 
 def sanitise(docs: DataFrame, limits: DisclosureLimits = DisclosureLimits()) -> DataFrame:
     """One row (doc_id, text, spans) per row of `docs`: the sanitised text, and what was replaced in the original.
 
     Spans are in code points, by start. Identifiers have their own kind and may overlap; revealing terms have the kind
-    `TERM_KIND`, and are hidden throughout a text in which they stand near their entity. A text without an identifier
+    `TERM_KIND`, and are hidden throughout every text that holds their entity. A text without an identifier
     is never changed. Null texts come back empty. Repeated rows and null ids stay and count as documents, but copies
     are one text for `min_texts`. Other columns are left out, and an empty table gives an empty result.
     """
     is_suspect = whole_text().rlike(MAY_HOLD_IDENTIFIER)
     suspects = docs.where(is_suspect).select("doc_id", decodable_text().alias("text"))
     suspects = stored(suspects.withColumn("digest", text_digest(F.col("text"))), "texts-with-identifiers")
-    contexts = _contexts(suspects, limits.context_terms)
-    revealing = checkpointed(_revealing_terms(docs, contexts, limits))
-    found = lookup(contexts, revealing, ["entity", "term_hash"], "digest", n_table_rows=revealing.count())
+    found = _revealing_terms(docs, _described_texts(suspects), limits)
     to_hide = found.groupBy("digest").agg(F.collect_set("term").alias("terms"))
     rows = lookup(suspects, to_hide, ["digest"], "doc_id", "left").select("doc_id", "text", "terms")
     sanitised = flat_map(rows, lambda: _sanitise_text, f"doc_id long, text string, spans {SPANS_TYPE}")
@@ -83,38 +79,74 @@ def _terms_outside(text: str, identifiers: list[Identifier]) -> list[re.Match]:
     return [*terms, *_TERM.finditer(text, position)]
 
 
-def _contexts(suspects: DataFrame, reach: int) -> DataFrame:
-    """One row (digest, entity, term, term_hash, n_rows) for each term near each entity of each distinct text."""
+def _terms_of(text: str, identifiers: list[Identifier]) -> set[str]:
+    """All terms of a text and their generalisations. The rest of a word that runs into an identifier is a term too."""
+    spellings = set(_TERM.findall(text))
+    if identifiers:
+        spellings.update(term[0] for term in _terms_outside(text, identifiers))
+    return _with_generalisations(spellings)
 
-    def contexts_of(digest: bytes, text: str, n_rows: int) -> list[tuple]:
+
+def _described_texts(suspects: DataFrame) -> DataFrame:
+    """One row (digest, entities, terms, n_rows, text_no) for each distinct text that holds an identifier."""
+
+    def describe(digest: bytes, text: str, n_rows: int) -> list[tuple]:
         identifiers = find_identifiers(text)
-        terms = _terms_outside(text, identifiers) if identifiers else []
-        near = defaultdict(set)
-        for identifier in identifiers:
-            place = bisect_left(terms, identifier.start, key=re.Match.start)
-            near[identifier.entity].update(term[0] for term in terms[max(0, place - reach) : place + reach])
-        return [(digest, entity, list(_with_generalisations(found)), n_rows) for entity, found in near.items()]
-
-    texts = suspects.groupBy("digest", "text").count()
-    found = flat_map(texts, lambda: contexts_of, "digest binary, entity string, terms array<string>, n_rows long")
-    found = stored(found.withColumn("entity", F.xxhash64("entity")), "identifier-contexts")
-    return found.select("digest", "entity", F.explode("terms").alias("term"), "n_rows").withColumn(
-        "term_hash", F.xxhash64("term")
+        entities = list({identifier.entity for identifier in identifiers})
+        return [(digest, entities, list(_terms_of(text, identifiers)), n_rows)] if entities else []
+
+    schema = "digest binary, entities array<string>, terms array<string>, n_rows long"
+    found = flat_map(suspects.groupBy("digest", "text").count(), lambda: describe, schema)
+    return stored(found.withColumn("text_no", F.monotonically_increasing_id()), "entities-and-terms")
+
+
+def _mentions(texts: DataFrame, min_texts: int) -> DataFrame:
+    """One row (text_no, digest, n_rows, entity, n_entity) for each text of each entity that has `min_texts` texts.
+
+    Entities with the very same texts are given away by the same terms, so one stands for them all. A directory of
+    addresses thus does not pair each address with each of its words.
+    """
+    mentions = texts.select("text_no", "digest", "n_rows", F.explode("entities").alias("entity"))
+    mentions = mentions.withColumn("entity", F.xxhash64("entity"))
+    entities = mentions.groupBy("entity").agg(
+        F.sum("n_rows").alias("n_entity"),
+        F.count("*").alias("n_texts"),
+        F.bit_xor(F.xxhash64("digest")).alias("holders"),
+        F.min("text_no").alias("first_holder"),
     )
+    alike = entities.where(F.col("n_texts") >= min_texts).groupBy("n_entity", "holders", "first_holder")
+    distinct = checkpointed(alike.agg(F.min("entity").alias("entity")).select("entity", "n_entity"))
+    return checkpointed(lookup(mentions, distinct, ["entity"], "text_no", n_table_rows=distinct.count()))
+
 
+def _revealing_terms(docs: DataFrame, texts: DataFrame, limits: DisclosureLimits) -> DataFrame:
+    """The pairs (digest, term) in which the term discloses too large a share of some entity of that text.
 
-def _revealing_terms(docs: DataFrame, contexts: DataFrame, limits: DisclosureLimits) -> DataFrame:
-    """The pairs (entity, term_hash) whose mutual information is too large a share of the entity's information."""
-    together = contexts.groupBy("entity", "term_hash").agg(F.sum("n_rows").alias("n_both"), F.count("*").alias("n"))
-    together = checkpointed(together.where(F.col("n") >= limits.min_texts))
-    mentions = contexts.select("digest", "entity", "n_rows").distinct()
-    entities = mentions.groupBy("entity").agg(F.sum("n_rows").alias("n_entity"))
-    terms = checkpointed(_document_frequencies(docs, checkpointed(together.select("term_hash").distinct())))
-    counted = checkpointed(lookup(together, terms, ["term_hash"], "entity", n_table_rows=terms.count()))
-    counted = lookup(counted, entities, ["entity"], "term_hash")
-    prior = F.col("n_entity") / docs.count()
-    mutual_information = F.log(F.col("n_both") / F.col("n_term") / prior)
-    return counted.where(mutual_information > -F.log(prior) * limits.max_disclosure).select("entity", "term_hash")
+    A term cannot occur with an entity more often than the entity occurs. Terms so frequent that even this would not
+    pass the threshold are left out before anything is counted in pairs, which loses no revealing term.
+    """
+    n_docs = docs.count()
+
+    def reveals(n_both: Column, n_entity: Column) -> Column:
+        prior = n_entity / max(n_docs, 1)
+        return F.log(n_both / F.col("n_term") / prior) > -F.log(prior) * limits.max_disclosure
+
+    mentions = _mentions(texts, limits.min_texts)
+    n_mentions, n_commonest = mentions.agg(F.count("*"), F.coalesce(F.max("n_entity"), F.lit(1))).first()
+    terms = texts.select("text_no", F.explode("terms").alias("term")).withColumn("term_hash", F.xxhash64("term"))
+    frequencies = _document_frequencies(docs, checkpointed(terms.select("term_hash").distinct()))
+    rare = checkpointed(frequencies.where(reveals(F.lit(n_commonest), F.lit(n_commonest))))
+    terms = stored(lookup(terms, rare, ["term_hash"], "text_no", n_table_rows=rare.count()), "rare-terms")
+
+    pairs = lookup(terms, mentions, ["text_no"], "term_hash", n_table_rows=n_mentions)
+    pairs = stored(pairs.where(reveals(F.col("n_entity"), F.col("n_entity"))), "terms-with-entities")
+    together = pairs.groupBy("entity", "term_hash", "n_entity", "n_term").agg(
+        F.sum("n_rows").alias("n_both"), F.count("*").alias("n_texts")
+    )
+    revealing = together.where((F.col("n_texts") >= limits.min_texts) & reveals(F.col("n_both"), F.col("n_entity")))
+    revealing = checkpointed(revealing.select("entity", "term_hash"))
+    found = lookup(pairs, revealing, ["entity", "term_hash"], "text_no", n_table_rows=revealing.count())
+    return found.select("digest", "term")
 
 
 def _document_frequencies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -129,13 +161,14 @@ def _document_frequencies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             return pa.record_batch(columns)
 
         for rows in row_slices(batches):
-            for (text,) in rows:
-                counts.update(_with_generalisations(set(_TERM.findall(text))))
+            for text, is_suspect in rows:
+                counts.update(_terms_of(text, find_identifiers(text) if is_suspect else []))
             if len(counts) > _COUNTED_TERMS:
                 yield hand_over()
         yield hand_over()
 
-    counts = docs.select(decodable_text()).mapInArrow(count_terms, "term string, n long")
+    texts = docs.select(decodable_text().alias("text"), whole_text().rlike(MAY_HOLD_IDENTIFIER).alias("is_suspect"))
+    counts = texts.mapInArrow(count_terms, "term string, n long")
     counts = counts.select(F.xxhash64("term").alias("term_hash"), "n")
     total = F.sum("n").alias("n_term")
     if wanted.count() <= BROADCAST_ROWS:

@@ -5,7 +5,7 @@ import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
-from math import inf
+from math import inf, log
 
 
 def words(text: str | None) -> list[str]:
@@ -90,6 +90,29 @@ def identifiers(text: str | None) -> list[tuple[str, int, int]]:
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
+def revealing_spans(texts: list[str], found: list[list[tuple]], max_disclosure: float = 0.8) -> list[list[tuple]]:
+    """The (start, end) of each text's revealing terms, given its identifiers as (kind, start, end, entity)."""
+    outside, n_term, n_entity, n_both = [], Counter(), Counter(), Counter()
+    for text, spans in zip(texts, found):
+        blanked = text
+        for _, start, end, _ in spans:
+            blanked = blanked[:start] + " " * (end - start) + blanked[end:]
+        outside.append(list(re.finditer(r"\w+", blanked)) if spans else [])
+        terms, entities = set(map(str.lower, re.findall(r"\w+", f"{text} {blanked}"))), {span[3] for span in spans}
+        n_term.update(terms)
+        n_entity.update(entities)
+        n_both.update((entity, term) for entity in entities for term in terms)
+
+    def reveals(entity: str, term: str) -> bool:
+        prior = n_entity[entity] / len(texts)
+        return log(n_both[entity, term] / n_term[term] / prior) > -log(prior) * max_disclosure
+
+    return [
+        [term.span() for term in terms if any(reveals(span[3], term[0].lower()) for span in spans)]
+        for terms, spans in zip(outside, found)
+    ]
+
+
 def capped_targets(sizes: dict, weights: dict, cap: int = 3) -> dict:
     """Share everything by weight, fix the sources that exceed their cap, and begin again."""
     fixed = {}

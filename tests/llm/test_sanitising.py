@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from aquagrade.llm import queries
 from aquagrade.llm.identifiers import KINDS, find_identifiers
-from aquagrade.llm.sanitising import DisclosureLimits, sanitise
+from aquagrade.llm.sanitising import TERM_KIND, DisclosureLimits, sanitise
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.building import documents, odd_rows, prose, with_clashes
@@ -58,7 +58,23 @@ def test_a_name_that_occurs_only_beside_an_identifier_is_hidden_throughout_its_t
     filler = " and so on" * 5
     texts = [f"Ask Qwyxowski on +1 202 555 0100{filler}, unique QWYXOWSKI.", *[f"Ask{filler}"] * 20]
     found = sanitise(documents(spark, texts)).where("doc_id = 0").first()
-    assert found.text == f"Ask [REMOVED] on [PHONE]{filler}, unique [REMOVED]."
+    assert found.text == f"Ask [REMOVED] on [PHONE]{filler}, [REMOVED] [REMOVED]."
+
+
+def test_a_name_is_hidden_in_every_text_of_its_address_however_far_from_it(spark):
+    fillers = [" and so on" * n for n in (1, 10, 20, 400)]
+    texts = [f"Dear Qwyx{filler} kim@example.org" for filler in fillers] + ["Dear and so on"] * 40
+    found = sanitise(documents(spark, texts)).where("doc_id < 4").orderBy("doc_id").collect()
+    assert [row.text for row in found] == [f"Dear [REMOVED]{filler} [EMAIL]" for filler in fillers]
+
+
+def test_term_spans_are_those_of_judging_every_term_against_every_entity(spark, supplied_rows):
+    directory = " ".join(f"Name{n} user{n}@example.org" for n in range(50))
+    texts = [row[1] or "" for row in supplied_rows] + corpus() + corpus()[:2]
+    texts += [directory, f"{directory} Kim kim@example.org", "Name7 user7@example.org", "Zyxw4111111111111111"]
+    expected = brute_force.revealing_spans(texts, list(map(find_identifiers, texts)))
+    found = sanitise(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [[(span.start, span.end) for span in row.spans if span.kind == TERM_KIND] for row in found] == expected
 
 
 def test_the_threshold_is_a_share_of_the_information_content(spark):
