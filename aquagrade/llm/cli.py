@@ -11,7 +11,7 @@ from aquagrade.llm.exact_dedup import drop_copies
 from aquagrade.llm.frames import keeping_columns
 from aquagrade.llm.html_extraction import extract_main_text
 from aquagrade.llm.jaccard_join import drop_near_copies
-from aquagrade.llm.line_dedup import remove_aligned_blocks
+from aquagrade.llm.line_dedup import MIN_BLOCK_CHARS, remove_aligned_blocks
 from aquagrade.llm.mixing import mix_sources
 from aquagrade.llm.piece_vocabulary import load_vocabulary
 from aquagrade.llm.pieces import decode_documents, encode_documents
@@ -80,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     near.add_argument("--n-words", type=int, default=5, help="words per shingle")
     near.add_argument("--percent", type=int, default=80, help="the Jaccard similarity from which documents link")
     lines = command("lines", remove_aligned_blocks, "cut the blocks of lines that an earlier document has")
-    lines.add_argument("--min-block-chars", type=int, default=100, help="shorter blocks stay")
+    lines.add_argument("--min-block-chars", type=int, default=MIN_BLOCK_CHARS, help="least overlap of an aligned pair")
     mix = command("mix", _mix, "bring sources to target weights; a source without a weight is left out")
     mix.add_argument("--weights", type=source_weight, nargs="+", required=True, metavar="SOURCE=WEIGHT")
     mix.add_argument("--total-share", type=float, default=1.0, help="the mix's words as a share of the corpus's")

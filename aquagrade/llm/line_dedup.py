@@ -1,8 +1,8 @@
 """Line deduplication by pairwise alignment.
 
-Line hashes are counted over the corpus. Each stretch of shared lines that is just long enough to be a block points
+Line hashes are counted over the corpus. Each stretch of shared lines that is just too long for chance points
 to a partner through its rarest line. If even that line is common, the stretch's lines are hashed together, so the
-first document that has a stretch is always found. Each pair is aligned by patience diff, and the common blocks are
+first document that has a stretch is always found. Each pair is aligned by patience diff, and all common blocks are
 deleted from the later document. A passage that a million documents share makes a million pairs, not their square.
 """
 
@@ -28,13 +28,16 @@ from aquagrade.llm.frames import (
 from aquagrade.llm.patience import align_with_moves
 from aquagrade.runtime import checkpointed
 
+# Unrelated documents share a line of a word or two by chance, so less than this does not make them a pair.
+MIN_BLOCK_CHARS = 10
 _BATCH_ROWS = 1_000
 
 
-def remove_aligned_blocks(docs: DataFrame, min_block_chars: int = 100) -> DataFrame:
+def remove_aligned_blocks(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
     """Every row of `docs` with its text cut, removed_lines (numbered from 0) and source_ids (where they remain).
 
-    A block is a run of lines that are consecutive in both documents and hold at least `min_block_chars` characters.
+    A block is a run of lines that are consecutive in both documents. A document is aligned with the first that has
+    one of its stretches of `min_block_chars` characters, and then loses every block of that pair, however short.
     Lines are compared without surrounding white space; blank lines never count, and go only from inside a block.
     "Later" means a larger id, so rows that share an id, repeated rows among them, do not cut each other. A text from
     which nothing goes is returned as it came, also if it is null. An empty table gives an empty result.
@@ -135,14 +138,32 @@ def _align_with_partners(pairs: DataFrame, hashed: DataFrame, min_block_chars: i
 
 
 def _common_blocks(lines: list[dict], partner: list[int], min_chars: int) -> Iterator[range]:
-    """The line numbers of each aligned block that is long enough."""
+    """The line numbers of every aligned block, provided that the two documents overlap."""
+    if not _overlap(lines, partner, min_chars):
+        return
     matches = enumerate(align_with_moves([line["check"] for line in lines], partner))
     # Within a block, both positions rise in step with the number of matches so far.
     steps = ((here - count, there - count, lines[here]) for count, (here, there) in matches)
     for _, run in groupby(steps, lambda step: step[:2]):
         block = [line for _, _, line in run]
-        if sum(line["chars"] for line in block) >= min_chars:
-            yield range(block[0]["number"], block[-1]["number"] + 1)
+        yield range(block[0]["number"], block[-1]["number"] + 1)
+
+
+def _overlap(lines: list[dict], partner: list[int], min_chars: int) -> bool:
+    """Whether both have a stretch of `min_chars` characters. A partner found by one rare line may lack the rest."""
+    chars = {line["check"]: line["chars"] for line in lines}
+    if any(chars.get(check, 0) >= min_chars for check in partner):
+        return True
+
+    def stretches(checks: list[int]) -> Iterator[tuple]:
+        for start in range(len(checks)):
+            end, n_chars = start, 0
+            while n_chars < min_chars and end < len(checks) and checks[end] in chars:
+                end, n_chars = end + 1, n_chars + chars[checks[end]]
+            if n_chars >= min_chars:
+                yield tuple(checks[start:end])
+
+    return not set(stretches(partner)).isdisjoint(stretches([line["check"] for line in lines]))
 
 
 def _without_lines(text: Column, removed: Column) -> Column:

@@ -1,10 +1,11 @@
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from aquagrade.llm import queries
-from aquagrade.llm.line_dedup import remove_aligned_blocks
+from aquagrade.llm.line_dedup import MIN_BLOCK_CHARS, remove_aligned_blocks
 from aquagrade.llm.patience import align
 from tests.comparing import assert_same_rows
 from tests.llm.building import assert_clashes_survive, documents, odd_rows, with_clashes
@@ -30,21 +31,34 @@ def test_an_alignment_rises_matches_equal_lines_and_leaves_no_common_line_in_a_g
         assert not set(one[low[0] + 1 : high[0]]) & set(other[low[1] + 1 : high[1]])
 
 
-def test_blocks_go_from_later_documents_and_scattered_or_short_matches_stay(spark):
-    cases = {"abcdef": "abcdef", "xbcdy": "xy", "azcwe": "azcwe", "ef": "ef", "qab cr": "qr", "defxbcdyk": "k"}
+def test_one_repeated_line_between_unshared_lines_goes_and_a_chance_word_stays(spark):
+    texts = [f"own {number}\n{'f' * 50}\nend {number}" for number in range(5)] + ["Yes.\none", "Yes.\nother"]
+    expected = [texts[0], *(f"own {number}\nend {number}" for number in range(1, 5)), *texts[5:]]
+    assert [row.text for row in remove_aligned_blocks(documents(spark, texts)).orderBy("doc_id").collect()] == expected
+
+
+def test_documents_that_overlap_lose_even_their_shortest_common_block(spark):
+    texts = [f"{text_of('abc')}\nown {number}\nYes.\nend {number}" for number in range(2)]
+    assert remove_aligned_blocks(documents(spark, texts)).where("doc_id = 1").first().text == "own 1\nend 1"
+
+
+def test_blocks_go_from_later_documents_even_if_scattered_or_short(spark):
+    cases = {"abcdef": "abcdef", "xbcdy": "xy", "azcwe": "zw", "ef": "", "qab cr": "qr", "defxbcdyk": "k"}
     cut = remove_aligned_blocks(documents(spark, map(text_of, cases))).orderBy("doc_id").collect()
     assert [row.text for row in cut] == list(map(text_of, cases.values()))
     assert (cut[4].removed_lines, cut[4].source_ids, cut[5].source_ids) == ([1, 2, 3, 4], [0], [0, 1])
 
 
-def test_every_block_that_some_earlier_document_has_goes_even_if_all_its_lines_are_common(spark):
+@pytest.mark.parametrize(("n_chars", "n_lines"), [(MIN_BLOCK_CHARS, 1), (100, 3)])
+def test_every_block_that_some_earlier_document_has_goes_even_if_all_its_lines_are_common(spark, n_chars, n_lines):
     chance = random.Random(0)
     names = ["".join(chance.sample("abcdefghijkl", chance.randint(1, 9))) for _ in range(200)]
     expected = []
     for number, own in enumerate(names):
-        starts = [at for at in range(len(own) - 2) if any(own[at : at + 3] in other for other in names[:number])]
-        expected.append((number, sorted({at + step for at in starts for step in range(3)})))
-    cut = remove_aligned_blocks(documents(spark, map(text_of, names)))
+        stretches = [own[at : at + n_lines] for at in range(len(own) - n_lines + 1)]
+        partners = "".join(next((other for other in names[:number] if stretch in other), "") for stretch in stretches)
+        expected.append((number, [at for at, name in enumerate(own) if name in partners]))
+    cut = remove_aligned_blocks(documents(spark, map(text_of, names)), n_chars)
     assert sum(bool(removed) for _, removed in expected) > 50
     assert_same_rows(cut.select("doc_id", "removed_lines"), expected)
 
@@ -72,7 +86,7 @@ def test_supplied_documents_lose_just_what_an_earlier_one_has(spark, small_dir,
         assert row.text == "\n".join(rest)
         assert {lines[row.doc_id][number].strip() for number in row.removed_lines} <= elsewhere | {""}
         assert not long_lines & set(rest)
-        long_lines |= {line for line in rest if len(line.strip()) >= 100}
+        long_lines |= {line for line in rest if len(line.strip()) >= 10}
 
 
 def test_clashing_columns_and_the_empty_table(spark):
