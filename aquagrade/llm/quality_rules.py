@@ -20,8 +20,6 @@ from aquagrade.runtime import collect_bounded
 
 # More languages than this are refused.
 MAX_LANGUAGES = 500
-# The words that a language uses whatever the topic are short.
-MAX_COMMON_WORD_LETTERS = 5
 CHARACTER_CLASSES = ("space", "small or uncased letter", "capital", "digit", "punctuation", "symbol")
 _PLAIN_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 # What is left after plain letters is taken apart in this order; the remainder is symbols.
@@ -62,8 +60,8 @@ class QualityLimits:
 def learn_references(docs: DataFrame, n_common_words: int = 24, min_words: int = 2_000) -> list[LanguageReference]:
     """A reference for each `lang`, null included, that has `min_words` words, counted over all its documents.
 
-    Character shares are medians over documents, weighted by length, and common words are short and consist of
-    letters, so that junk in the corpus hardly moves a reference.
+    Character shares are medians over documents, weighted by length, and common words consist of letters, so that
+    junk in the corpus hardly moves a reference.
     """
     text = whole_text()
     counted = let(
@@ -173,7 +171,7 @@ def _common_words(docs: DataFrame, languages: Sequence[str | None], n_words: int
     is_wanted = F.col("lang").isin([lang for lang in languages if lang is not None])
     wanted = docs.where(is_wanted | (F.col("lang").isNull() & F.lit(None in languages)))
     words = wanted.select("lang", F.explode(words_of(whole_text())).alias("word"))
-    counts = words.where(F.length("word") <= MAX_COMMON_WORD_LETTERS).groupBy("lang", "word").count()
+    counts = words.groupBy("lang", "word").count()
     # Words of letters rank first, rather than being filtered for, so that each distinct word is tested only once.
     counts = counts.withColumn("count", F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), F.col("count")))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))

@@ -46,6 +46,12 @@ def test_references_are_counted_over_all_documents_of_a_large_enough_language(re
     assert references[1].characters[-1] == 0
 
 
+def test_the_commonest_words_count_whatever_their_length(spark):
+    docs = documents(spark, ["nevertheless " * 5 + "because " * 3 + "of a"])
+    (reference,) = learn_references(docs, n_common_words=2, min_words=1)
+    assert (reference.words, reference.word_shares) == (["nevertheless", "because"], [0.5, 0.3, 0.2])
+
+
 @pytest.mark.parametrize(
     ("min_expected", "counts", "shares"), [(0, [2, 0, 3], [0.3, 0.2, 0.5]), (5, [2, 3], [0.5, 0.5])]
 )
