@@ -11,9 +11,11 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from aquagrade.llm.frames import decodable_text, flat_map, lookup, row_slices, stored, text_digest, whole_text
 from aquagrade.llm.identifiers import MAY_HOLD_IDENTIFIER, Identifier, find_identifiers
@@ -53,8 +55,9 @@ def sanitise(docs: DataFrame, limits: DisclosureLimits = DisclosureLimits()) ->
     is_suspect = whole_text().rlike(MAY_HOLD_IDENTIFIER)
     suspects = docs.where(is_suspect).select("doc_id", decodable_text().alias("text"))
     suspects = stored(suspects.withColumn("digest", text_digest(F.col("text"))), "texts-with-identifiers")
-    found = _revealing_terms(docs, _described_texts(suspects), limits)
-    to_hide = found.groupBy("digest").agg(F.collect_set("term").alias("terms"))
+    texts = _described_texts(suspects)
+    to_hide = _revealing_terms(docs, texts, limits).groupBy("text_no").agg(F.collect_set("term_hash").alias("terms"))
+    to_hide = to_hide.join(texts.select("text_no", "digest"), "text_no").drop("text_no")
     rows = lookup(suspects, to_hide, ["digest"], "doc_id", "left").select("doc_id", "text", "terms")
     sanitised = flat_map(rows, lambda: _sanitise_text, f"doc_id long, text string, spans {SPANS_TYPE}")
     return sanitised.union(docs.where(~is_suspect).select("doc_id", whole_text(), F.array().cast(SPANS_TYPE)))
@@ -87,21 +90,26 @@ def _terms_of(text: str, identifiers: list[Identifier]) -> set[str]:
     return _with_generalisations(spellings)
 
 
+def _hashes(terms: Iterable[str]) -> list[int]:
+    """The 64-bit numbers that stand for the terms outside Python."""
+    return np.fromiter(map(xxh64_intdigest, map(str.encode, terms)), np.uint64).view(np.int64).tolist()
+
+
 def _described_texts(suspects: DataFrame) -> DataFrame:
     """One row (digest, entities, terms, n_rows, text_no) for each distinct text that holds an identifier."""
 
     def describe(digest: bytes, text: str, n_rows: int) -> list[tuple]:
         identifiers = find_identifiers(text)
         entities = list({identifier.entity for identifier in identifiers})
-        return [(digest, entities, list(_terms_of(text, identifiers)), n_rows)] if entities else []
+        return [(digest, entities, _hashes(_terms_of(text, identifiers)), n_rows)] if entities else []
 
-    schema = "digest binary, entities array<string>, terms array<string>, n_rows long"
+    schema = "digest binary, entities array<string>, terms array<long>, n_rows long"
     found = flat_map(suspects.groupBy("digest", "text").count(), lambda: describe, schema)
     return stored(found.withColumn("text_no", F.monotonically_increasing_id()), "entities-and-terms")
 
 
 def _mentions(texts: DataFrame, min_texts: int) -> DataFrame:
-    """One row (text_no, digest, n_rows, entity, n_entity) for each text of each entity that has `min_texts` texts.
+    """One row (text_no, n_rows, entity, n_entity) for each text of each entity that has `min_texts` texts.
 
     Entities with the very same texts are given away by the same terms, so one stands for them all. A directory of
     addresses thus does not pair each address with each of its words.
@@ -116,11 +124,11 @@ def _mentions(texts: DataFrame, min_texts: int) -> DataFrame:
     )
     alike = entities.where(F.col("n_texts") >= min_texts).groupBy("n_entity", "holders", "first_holder")
     distinct = checkpointed(alike.agg(F.min("entity").alias("entity")).select("entity", "n_entity"))
-    return checkpointed(lookup(mentions, distinct, ["entity"], "text_no", n_table_rows=distinct.count()))
+    return checkpointed(lookup(mentions.drop("digest"), distinct, ["entity"], "text_no", n_table_rows=distinct.count()))
 
 
 def _revealing_terms(docs: DataFrame, texts: DataFrame, limits: DisclosureLimits) -> DataFrame:
-    """The pairs (digest, term) in which the term discloses too large a share of some entity of that text.
+    """The pairs (text_no, term_hash) in which the term discloses too large a share of some entity of that text.
 
     A term cannot occur with an entity more often than the entity occurs. Terms so frequent that even this would not
     pass the threshold are left out before anything is counted in pairs, which loses no revealing term.
@@ -133,32 +141,48 @@ def _revealing_terms(docs: DataFrame, texts: DataFrame, limits: DisclosureLimits
 
     mentions = _mentions(texts, limits.min_texts)
     n_mentions, n_commonest = mentions.agg(F.count("*"), F.coalesce(F.max("n_entity"), F.lit(1))).first()
-    terms = texts.select("text_no", F.explode("terms").alias("term")).withColumn("term_hash", F.xxhash64("term"))
-    frequencies = _document_frequencies(docs, checkpointed(terms.select("term_hash").distinct()))
-    rare = checkpointed(frequencies.where(reveals(F.lit(n_commonest), F.lit(n_commonest))))
-    terms = stored(lookup(terms, rare, ["term_hash"], "text_no", n_table_rows=rare.count()), "rare-terms")
+    terms = texts.select("text_no", F.explode("terms").alias("term_hash"))
+    is_rare = reveals(F.lit(n_commonest), F.lit(n_commonest))
+    terms = stored(_with_frequencies(terms, _document_frequencies(docs), is_rare), "rare-terms")
 
     pairs = lookup(terms, mentions, ["text_no"], "term_hash", n_table_rows=n_mentions)
     pairs = stored(pairs.where(reveals(F.col("n_entity"), F.col("n_entity"))), "terms-with-entities")
+    # An entity with a single text never occurs without that text's terms, so their verdict needs no further count.
+    is_only_text = F.col("n_rows") == F.col("n_entity")
+    settled, pairs = pairs.where(is_only_text), pairs.where(~is_only_text)
     together = pairs.groupBy("entity", "term_hash", "n_entity", "n_term").agg(
         F.sum("n_rows").alias("n_both"), F.count("*").alias("n_texts")
     )
     revealing = together.where((F.col("n_texts") >= limits.min_texts) & reveals(F.col("n_both"), F.col("n_entity")))
     revealing = checkpointed(revealing.select("entity", "term_hash"))
     found = lookup(pairs, revealing, ["entity", "term_hash"], "text_no", n_table_rows=revealing.count())
-    return found.select("digest", "term")
+    return found.select("text_no", "term_hash").union(settled.select("text_no", "term_hash"))
+
+
+def _with_frequencies(terms: DataFrame, frequencies: DataFrame, is_wanted: Column) -> DataFrame:
+    """The rows of `terms` whose n_term `is_wanted`, with that number.
+
+    Terms with more than one in `BROADCAST_ROWS` of all occurrences fit a broadcast in a corpus of any size, and make
+    up most rows. Only the other terms are shuffled, and none of them is frequent enough to overload a task.
+    """
+    [n_occurrences] = frequencies.agg(F.coalesce(F.sum("n_term"), F.lit(0))).first()
+    is_frequent = F.col("n_term") * BROADCAST_ROWS > n_occurrences
+    frequent = frequencies.where(is_frequent)
+    others = terms.join(F.broadcast(frequent), "term_hash", "left_anti")
+    others = others.join(frequencies.where(~is_frequent & is_wanted), "term_hash")
+    return others.union(terms.join(F.broadcast(frequent.where(is_wanted)), "term_hash"))
 
 
-def _document_frequencies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """For each wanted term_hash, the number n_term of all documents that hold the term."""
+def _document_frequencies(docs: DataFrame) -> DataFrame:
+    """For each term_hash, the number n_term of all documents that hold the term."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
 
         def hand_over() -> pa.RecordBatch:
-            columns = {"term": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())}
+            columns = [pa.array(_hashes(counts), pa.int64()), pa.array(counts.values(), pa.int64())]
             counts.clear()
-            return pa.record_batch(columns)
+            return pa.record_batch(columns, ["term_hash", "n"])
 
         for rows in row_slices(batches):
             for text, is_suspect in rows:
@@ -168,16 +192,14 @@ def _document_frequencies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         yield hand_over()
 
     texts = docs.select(decodable_text().alias("text"), whole_text().rlike(MAY_HOLD_IDENTIFIER).alias("is_suspect"))
-    counts = texts.mapInArrow(count_terms, "term string, n long")
-    counts = counts.select(F.xxhash64("term").alias("term_hash"), "n")
-    total = F.sum("n").alias("n_term")
-    if wanted.count() <= BROADCAST_ROWS:
-        return counts.join(F.broadcast(wanted), "term_hash", "left_semi").groupBy("term_hash").agg(total)
-    return counts.groupBy("term_hash").agg(total).join(wanted, "term_hash")
+    counts = texts.mapInArrow(count_terms, "term_hash long, n long")
+    return stored(counts.groupBy("term_hash").agg(F.sum("n").alias("n_term")), "term-frequencies")
 
 
-def _sanitise_text(doc_id: int | None, text: str, to_hide: list[str] | None) -> list[tuple]:
-    identifiers, hidden = find_identifiers(text), set(to_hide or ())
+def _sanitise_text(doc_id: int | None, text: str, to_hide: list[int] | None) -> list[tuple]:
+    identifiers, hashes = find_identifiers(text), set(to_hide or ())
+    terms = _terms_of(text, identifiers) if hashes else ()
+    hidden = {term for term, term_hash in zip(terms, _hashes(terms)) if term_hash in hashes}
     spans = [(kind, start, end, f"[{kind.upper()}]") for kind, start, end, _ in identifiers]
     for term in _terms_outside(text, identifiers) if hidden else ():
         if term[0].lower() in hidden:

@@ -6,7 +6,7 @@ from math import log
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from aquagrade.llm import queries
+from aquagrade.llm import frames, queries, sanitising
 from aquagrade.llm.identifiers import KINDS, find_identifiers
 from aquagrade.llm.sanitising import TERM_KIND, DisclosureLimits, sanitise
 from tests.comparing import assert_same_rows
@@ -77,6 +77,24 @@ def test_term_spans_are_those_of_judging_every_term_against_every_entity(spark,
     assert [[(span.start, span.end) for span in row.spans if span.kind == TERM_KIND] for row in found] == expected
 
 
+def test_common_words_are_left_out_before_any_salted_join(spark, nothing_broadcast, monkeypatch):
+    common, joined = " ".join(f"word{n}" for n in range(100)), []
+    texts = [f"{common} Name{n} 10.0.0.{n}" for n in range(30)]
+    texts += [f"{common} Qwyx kim@example.org note{n}" for n in range(10)] + [common] * 40
+
+    def counted_lookup(rows, *args, **options):
+        joined.append(rows.count())
+        return frames.lookup(rows, *args, **options)
+
+    monkeypatch.setattr(sanitising, "lookup", counted_lookup)
+    # The shared name is then frequent enough to be broadcast, and the single names are not.
+    monkeypatch.setattr(sanitising, "BROADCAST_ROWS", 2_000)
+    expected = brute_force.revealing_spans(texts, list(map(find_identifiers, texts)))
+    found = sanitise(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [[(span.start, span.end) for span in row.spans if span.kind == TERM_KIND] for row in found] == expected
+    assert all(expected[:40]) and max(joined) < 10 * 40
+
+
 def test_the_threshold_is_a_share_of_the_information_content(spark):
     prior = 4 / len(corpus())
     disclosed = log(4 / 5 / prior) / -log(prior)
