@@ -8,10 +8,12 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, NaiveBayes
 
 from aquagrade.functions.classes import PROBABILITIES
+from aquagrade.models import spark_ml
 from aquagrade.models.experiment import Design
 from aquagrade.models.fitting import fit_model
 from aquagrade.models.growing import TreeLearner
 from aquagrade.models.spark_ml import SparkMLLearner
+from aquagrade.models.training import training_data
 from aquagrade.operators.labelling import labelled_inputs
 from aquagrade.operators.sampling import hold_out_and_fold
 from aquagrade.plans.backtest import backtest_retraining
@@ -147,6 +149,25 @@ def test_a_stock_classifier_goes_through_the_whole_study_unexplained(spark, awkw
     assert "importance" not in outputs and score_sheet(outputs).where("value IS NOT NULL").count() == 15
 
 
+def test_fits_that_each_fill_all_cores_take_turns(spark, monkeypatch):
+    monkeypatch.setattr(spark_ml, "ROWS_PER_PARTITION", 2)
+    running, n_running = [], []
+
+    class WatchedTree(DecisionTreeClassifier):
+        def _fit(self, dataset):
+            running.append(self)
+            n_running.append(len(running))
+            fitted = super()._fit(dataset)
+            running.pop()
+            return fitted
+
+    samples = labelled_frame(spark, ({"do_min": float(label), LABEL: label} for label in [0, 1, 2] * 3))
+    choices = [(0, 1), (0, 2), (1, 2)]
+    with training_data(samples, LABEL, choices) as data:
+        models = SparkMLLearner(WatchedTree()).fit(data, data.sets)
+    assert n_running == [1, 1, 1] and [model.classes for model in models] == choices
+
+
 def test_classes_that_training_lacks_get_no_probability(spark):
     learner = SparkMLLearner(DecisionTreeClassifier(labelCol="other", probabilityCol="shares"))
     for labels in ([0, 2], [1, 1]):
