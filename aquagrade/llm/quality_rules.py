op10 quality rules: shuffle only the words that can be common

Symptom: Learning the language references shuffled 330 MB for 0.51 GB of documents, to keep 24 words a language.
Evidence: One stage wrote 329 MB of it: 17.4 million per-task counts, one for every distinct word however rare.
Fix: The first pass also counts words per hash bucket, and only words of the fullest buckets are then counted one by one. A bucket's total bounds its words, so the result is exact; a language that the bound does not settle has all its words counted.
Effect: at 0.6 GB of input CPU 762 -> 634 s, shuffle 0.26 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 134 -> 69 MB; at 6 GB of input CPU 4919 -> 4728 s, shuffle 1.83 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 64 -> 62 s, peak JVM execution memory of a task 235 -> 69 MB; with hot keys, at 0.6 GB of input CPU 344 -> 341 s, shuffle 0.11 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 84 -> 71 MB.

@@ -5,12 +5,11 @@ A document's two histograms are compared with those of each language by Jensen-S
 if some language is near in both. A histogram of too few characters or words is not judged.
 """
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from math import log
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from aquagrade.functions.literals import constant
@@ -20,6 +19,10 @@ from aquagrade.runtime import collect_bounded
 
 # More languages than this are refused.
 MAX_LANGUAGES = 500
+# A language's words are first counted in hash buckets, and common ones are then sought in the fullest buckets.
+# These two numbers affect only the cost.
+WORD_BUCKETS = 4096
+BUCKETS_PER_COMMON_WORD = 4
 CHARACTER_CLASSES = ("space", "small or uncased letter", "capital", "digit", "punctuation", "symbol")
 _PLAIN_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 # What is left after plain letters is taken apart in this order; the remainder is symbols.
@@ -63,26 +66,18 @@ def learn_references(docs: DataFrame, n_common_words: int = 24, min_words: int =
     Character shares are medians over documents, weighted by length, and common words consist of letters, so that
     junk in the corpus hardly moves a reference.
     """
-    text = whole_text()
-    counted = let(
-        words_of(text),
-        lambda words: F.struct(
-            F.size(words).alias("n_words"),
-            let(F.array_join(words, ""), lambda solid: _character_counts(text, solid)).alias("counts"),
-            F.length(text).cast("long").alias("n_chars"),
-        ),
-    )
-    # Rounding keeps the exact median's memory at 1,001 values per class.
     medians = [
-        F.percentile(F.round(F.col("counts")[number] / F.col("n_chars"), 3), 0.5, F.col("n_chars"))
+        F.percentile(F.when(F.col("character_class") == number, F.col("share")), 0.5, F.col("n"))
         for number in range(len(CHARACTER_CLASSES))
     ]
-    worded = with_fields(docs.select("lang", "text"), counted).where("n_words > 0")
-    totals = worded.groupBy("lang").agg(F.sum("n_words").alias("n_words"), F.array(*medians))
+    bucket = F.when(F.col("bucket").isNotNull(), F.struct("n", "bucket"))
+    n_searched = BUCKETS_PER_COMMON_WORD * n_common_words
+    fullest = F.slice(F.sort_array(F.collect_list(bucket), asc=False), 1, n_searched + 1).alias("fullest")
+    totals = _histograms(docs).groupBy("lang").agg(F.sum(bucket.n).alias("n_words"), F.array(*medians), fullest)
     languages = collect_bounded(totals.where(F.col("n_words") >= min_words), MAX_LANGUAGES, "languages")
-    common = _common_words(docs, [row.lang for row in languages], n_common_words)
+    common = _common_words(docs, {row.lang: row.fullest for row in languages}, n_searched, n_common_words)
     references = []
-    for lang, n_words, shares in sorted(languages, key=lambda row: (row.lang is None, row.lang)):
+    for lang, n_words, shares, _ in sorted(languages, key=lambda row: (row.lang is None, row.lang)):
         counts = [*common[lang].values(), n_words - sum(common[lang].values())]
         characters = [share / (sum(shares) or 1) for share in shares]
         references.append(LanguageReference(lang, characters, list(common[lang]), [n / n_words for n in counts]))
@@ -167,16 +162,72 @@ def _character_counts(text: Column, solid: Column) -> Column:
     )
 
 
-def _common_words(docs: DataFrame, languages: Sequence[str | None], n_words: int) -> dict[str | None, dict[str, int]]:
-    is_wanted = F.col("lang").isin([lang for lang in languages if lang is not None])
-    wanted = docs.where(is_wanted | (F.col("lang").isNull() & F.lit(None in languages)))
-    words = wanted.select("lang", F.explode(words_of(whole_text())).alias("word"))
-    counts = words.groupBy("lang", "word").count()
+def _bucket(word: Column) -> Column:
+    """The word's hash bucket. Each language has `WORD_BUCKETS` of its own."""
+    return F.hash("lang", F.pmod(F.hash(word), WORD_BUCKETS))
+
+
+def _is_one_of(languages: Collection[str | None]) -> Column:
+    is_named = F.col("lang").isin([lang for lang in languages if lang is not None])
+    return is_named | (F.col("lang").isNull() & F.lit(None in languages))
+
+
+def _histograms(docs: DataFrame) -> DataFrame:
+    """Two kinds of rows per `lang`, counted in one pass over the documents that have a word.
+
+    A row has either a `bucket`, with the `n` words in it, or a `character_class` and its `share`, with the `n`
+    characters of the documents that have this share.
+    """
+    text = whole_text()
+    counted = let(
+        words_of(text),
+        lambda words: F.struct(
+            words.alias("words"),
+            let(F.array_join(words, ""), lambda solid: _character_counts(text, solid)).alias("counts"),
+            F.length(text).cast("long").alias("n_chars"),
+        ),
+    )
+    worded = with_fields(docs.select("lang", "text"), counted).where("size(words) > 0")
+    # A null after the last word stands for the document as a whole, and becomes one row per character class.
+    words = worded.selectExpr("lang", "counts", "n_chars", "explode(array_append(words, NULL)) AS word")
+    entries = words.selectExpr("*", "posexplode_outer(IF(word IS NULL, counts, NULL)) AS (character_class, count)")
+    bucket = F.when(F.col("word").isNotNull(), _bucket(F.col("word"))).alias("bucket")
+    # Rounding keeps the exact median's memory at 1,001 values per class.
+    bins = entries.groupBy("lang", bucket, "character_class", F.expr("round(count / n_chars, 3) AS share"))
+    return bins.agg(F.expr("sum(IF(word IS NULL, n_chars, 1)) AS n"))
+
+
+def _common_words(
+    docs: DataFrame, fullest: Mapping[str | None, Sequence[Row]], n_searched: int, n_words: int
+) -> dict[str | None, dict[str, int]]:
+    """Each language's commonest words with their exact counts, given its `fullest` buckets in descending order.
+
+    No word is more frequent than its bucket. So it is enough to count the words of the first `n_searched` buckets,
+    if `n_words` of them outnumber the next bucket. Otherwise all words of that language are counted.
+    """
+    # The most that a word outside the searched buckets can occur, where there is such a word.
+    ceilings = {lang: buckets[n_searched].n for lang, buckets in fullest.items() if len(buckets) > n_searched}
+    # Evenly filled buckets, as in a script without spaces, would rule out nothing.
+    narrowed = [lang for lang, ceiling in ceilings.items() if fullest[lang][n_words - 1].n >= 2 * ceiling]
+    searched = [row.bucket for lang in narrowed for row in fullest[lang][:n_searched]]
+    is_candidate = _is_one_of(fullest.keys() - narrowed) | _bucket(F.col("word")).isin(searched)
+    common = _top_words(docs, fullest.keys(), is_candidate, n_words)
+    unsettled = [lang for lang in narrowed if sum(n > ceilings[lang] for n in common[lang].values()) < n_words]
+    if unsettled:
+        common |= _top_words(docs, unsettled, F.lit(True), n_words)
+    return common
+
+
+def _top_words(
+    docs: DataFrame, languages: Collection[str | None], is_candidate: Column, n_words: int
+) -> dict[str | None, dict[str, int]]:
+    words = docs.where(_is_one_of(languages)).select("lang", F.explode(words_of(whole_text())).alias("word"))
+    counts = words.where(is_candidate).groupBy("lang", "word").count()
     # Words of letters rank first, rather than being filtered for, so that each distinct word is tested only once.
     counts = counts.withColumn("count", F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), F.col("count")))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     top = counts.withColumn("place", place).where(F.col("place") <= n_words)
-    common = defaultdict(dict)
+    common = {lang: {} for lang in languages}
     for row in sorted(collect_bounded(top, len(languages) * n_words, "common words"), key=lambda row: row.place):
         if row["count"]:
             common[row.lang][row.word] = row["count"]

@@ -5,8 +5,10 @@ from math import log2, sqrt
 
 import pytest
 
-from aquagrade.llm import queries
+from aquagrade.llm import quality_rules, queries
+from aquagrade.llm.frames import WORD
 from aquagrade.llm.quality_rules import LanguageReference, QualityLimits, judge_documents, learn_references
+from aquagrade.runtime import session_settings
 from aquagrade.sources.tables import read_table
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
@@ -22,6 +24,38 @@ def references(spark):
     return learn_references(documents(spark, CORPUS), n_common_words=10)
 
 
+@pytest.fixture
+def shuffled_rows(spark, monkeypatch):
+    """Gets an entry for each pass over the documents: the number of rows that it shuffles."""
+    passes = []
+
+    def written(plan):
+        metric, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+        below = sum(written(children.apply(number)) for number in range(children.size()))
+        return below + (metric.get().value() if metric.isDefined() else 0)
+
+    def watched(rows, *_):
+        collected = rows.collect()
+        passes.append(written(rows._jdf.queryExecution().executedPlan()))
+        return collected
+
+    monkeypatch.setattr(quality_rules, "collect_bounded", watched)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield passes
+
+
+def assert_true_common_words(references, rows, n_common_words):
+    words = {row[2]: [] for row in rows}
+    for _, text, lang, _ in rows:
+        words[lang] += re.findall(WORD, text or "")
+    assert {reference.lang for reference in references} == {lang for lang in words if words[lang]}
+    for reference in references:
+        own = words[reference.lang]
+        ranked = sorted(Counter(filter(str.isalpha, own)).items(), key=lambda pair: (-pair[1], pair[0]))
+        expected = [(word, n / len(own)) for word, n in ranked[:n_common_words]]
+        assert list(zip(reference.words, reference.word_shares)) == expected
+
+
 def distance(counts, shares):
     own = [count / sum(counts) for count in counts]
     return sqrt(sum(p * log2(2 * p / (p + q)) for pair in zip(own, shares) for p, q in (pair, pair[::-1]) if p) / 2)
@@ -52,6 +86,39 @@ def test_the_commonest_words_count_whatever_their_length(spark):
     assert (reference.words, reference.word_shares) == (["nevertheless", "because"], [0.5, 0.3, 0.2])
 
 
+def test_rare_words_are_not_shuffled(spark, shuffled_rows):
+    rows = [(n, prose(n, 1_000), "en", "a") for n in range(300)]
+    assert_true_common_words(learn_references(documents(spark, rows).coalesce(2), n_common_words=10), rows, 10)
+    assert len(shuffled_rows) == 2
+    assert 0 < sum(shuffled_rows) < len({word for row in rows for word in row[1].split()}) / 10
+
+
+def test_common_words_are_found_where_numbers_fill_the_fullest_buckets(spark, shuffled_rows):
+    table = " ".join(map(str, list(range(2)) * 100 + list(range(50)) * 10))
+    rows = [*CORPUS, (300, f"{table} sum sum sum total total of", None, "a")]
+    assert_true_common_words(learn_references(documents(spark, rows), n_common_words=2, min_words=1), rows, 2)
+    assert len(shuffled_rows) == 3
+
+
+def test_a_language_without_outstanding_words_takes_no_further_pass(spark, shuffled_rows):
+    rows = [*CORPUS[:10], (300, " ".join(dict.fromkeys(prose(300, 40_000).split())), "xx", "a")]
+    assert_true_common_words(learn_references(documents(spark, rows), n_common_words=5, min_words=1), rows, 5)
+    assert len(shuffled_rows) == 2
+
+
+@pytest.mark.parametrize("n_buckets", [1, 64, 4096])
+def test_common_words_of_odd_rows_and_ties_do_not_depend_on_the_buckets(spark, monkeypatch, n_buckets):
+    monkeypatch.setattr(quality_rules, "WORD_BUCKETS", n_buckets)
+    tied = "1 2 3 " * 50 + " ".join("zyxwvutsrqponmlkjihgfedcba")
+    rows = [*CORPUS, *odd_rows(), (300, tied, "tied", "a"), (301, " ", "blank", "a"), (302, "1 2", "digits", "a")]
+    assert_true_common_words(learn_references(documents(spark, rows), n_common_words=3, min_words=0), rows, 3)
+
+
+def test_character_shares_are_medians_weighted_by_length(spark):
+    docs = documents(spark, ["12", "34", "56", "abcd", "abcd", None, "", " " * 50])
+    assert [reference.characters for reference in learn_references(docs, min_words=1)] == [[0, 1, 0, 0, 0, 0]]
+
+
 @pytest.mark.parametrize(
     ("min_expected", "counts", "shares"), [(0, [2, 0, 3], [0.3, 0.2, 0.5]), (5, [2, 3], [0.5, 0.5])]
 )
