@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquagrade.functions.classes import CLASS_COUNTS, CLASS_SHARES
@@ -13,19 +13,26 @@ from aquagrade.water import CLASS_NAMES, LABEL
 _SHARES = [f"{count} / n AS {share}" for count, share in zip(CLASS_COUNTS, CLASS_SHARES)]
 
 
-def crosstab(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, the samples in each class and their total `n`. Null is a group like any other."""
-    counts = [F.expr(f"count_if({LABEL} = {k}) AS {name}") for k, name in zip(CLASS_NAMES, CLASS_COUNTS)]
-    return rows.groupBy(*by).agg(*counts, F.expr("count(*) AS n"))
+def crosstab(rows: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Per group, the samples in each class and their total `n`. Null is a group like any other.
+
+    A row is one sample, or stands for as many as its `weight` column says.
+    """
+
+    def count(condition: str) -> Column:
+        return F.expr(f"coalesce(sum(IF({condition}, {quoted(weight)}, 0)), 0)" if weight else f"count_if({condition})")
+
+    counts = [count(f"{LABEL} = {k}").alias(name) for k, name in zip(CLASS_NAMES, CLASS_COUNTS)]
+    return rows.groupBy(*by).agg(*counts, count("true").alias("n"))
 
 
-def class_totals(rows: DataFrame) -> DataFrame:
-    """One row per class, best first, including classes that do not occur."""
+def class_totals(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """One row per class, best first, including classes that do not occur. `weight` is as in `crosstab`."""
     entries = ", ".join(
         f"{label}, '{name}', {order}, {count}"
         for order, ((label, name), count) in enumerate(zip(CLASS_NAMES.items(), CLASS_COUNTS), start=1)
     )
-    return crosstab(rows, []).selectExpr(
+    return crosstab(rows, [], weight).selectExpr(
         f"stack({len(CLASS_NAMES)}, {entries}) AS ({LABEL}, quality_label, display_order, n)"
     )
 
@@ -40,14 +47,15 @@ def ranked_class_shares(rows: DataFrame, column: str) -> DataFrame:
     return rank_by_size(class_shares(rows.where(f"{quoted(column)} IS NOT NULL"), [column]), column)
 
 
-def decoded_class_shares(rows: DataFrame, column: str) -> DataFrame:
+def decoded_class_shares(rows: DataFrame, column: str, weight: str | None = None) -> DataFrame:
     """Ranked class shares per category as it is decoded from indicator columns.
 
     Decoding counts a sample without a category under the first one; `n_missing` says how many those are.
+    `weight` is as in `crosstab`.
     """
     name = quoted(column)
     # Categories are as few as a model's features, so their counts are finished in one task.
-    decoded = crosstab(rows, [column]).selectExpr(
+    decoded = crosstab(rows, [column], weight).selectExpr(
         f"coalesce({name}, min({name}) OVER ()) AS category",
         f"IF({name} IS NULL, n, 0) AS n_missing",
         "n",

@@ -21,7 +21,7 @@ from aquagrade.operators.pairs import correlations, pair_points, scatter_points
 from aquagrade.operators.shares import class_totals, decoded_class_shares
 from aquagrade.plans.evaluation import Tables, store_tables
 from aquagrade.plans.ingest import cleaned_location
-from aquagrade.runtime import persisted, small_table
+from aquagrade.runtime import checkpointed, persisted, small_table
 from aquagrade.sources.cleaned import read_cleaned_table
 from aquagrade.sources.versions import VersionedFolder
 from aquagrade.water import CATEGORIES, CLASS_NAMES, KEY_FEATURES, LABEL, MEASUREMENTS
@@ -37,10 +37,17 @@ def _stored_samples(spark: SparkSession, output_dir: str) -> DataFrame:
     return decoded.withColumns(known).drop(*(f"{name}_known" for name in CATEGORIES))
 
 
+def _count_samples(rows: DataFrame) -> DataFrame:
+    """`n_rows` per class, categories and pattern of gaps. A key measurement is true where it has a value, else null."""
+    gaps = [F.when(F.col(name).isNotNull(), True).alias(name) for name in KEY_FEATURES]
+    return checkpointed(rows.groupBy(LABEL, *CATEGORIES, *gaps).agg(F.expr("count(*) AS n_rows")))
+
+
 def run_exploration(spark: SparkSession, output_dir: str) -> Tables:
     """Write the figures' tables to `<output_dir>/explore`, replacing earlier ones, and return them as stored.
 
-    Only `<output_dir>/cleaned` is read; it is an error if that table is missing.
+    Only `<output_dir>/cleaned` is read; it is an error if that table is missing. The result also has
+    `figure_4_counts` and `figure_6_counts`, which are not stored: those figures' points, `n_rows` to a row.
     """
     with (
         persisted(_stored_samples(spark, output_dir)) as rows,
@@ -48,18 +55,22 @@ def run_exploration(spark: SparkSession, output_dir: str) -> Tables:
     ):
         key = [name for name in rows.columns if name not in (*MEASUREMENTS, *CATEGORIES, LABEL)]
         quartiles = exact_quartiles(rows, [BOX_FEATURE])
+        counts = _count_samples(rows)
         figures = {
-            "figure_1": lambda: class_totals(rows),
+            "figure_1": lambda: class_totals(counts, "n_rows"),
             "figure_2": lambda: box_summary(rows, [BOX_FEATURE], quartiles),
             "figure_2_outliers": lambda: outliers(rows, [BOX_FEATURE], quartiles, key),
-            "figure_3": lambda: decoded_class_shares(rows, "water_body"),
+            "figure_3": lambda: decoded_class_shares(counts, "water_body", "n_rows"),
             "figure_4": lambda: pair_points(rows, KEY_FEATURES, key),
             "figure_4_densities": lambda: density_curves(rows, KEY_FEATURES),
             "figure_5": lambda: correlations(rows, KEY_FEATURES),
             "figure_6": lambda: scatter_points(rows, *SCATTER_FEATURES, key),
-            "figure_7": lambda: decoded_class_shares(rows, "state_name"),
+            "figure_7": lambda: decoded_class_shares(counts, "state_name", "n_rows"),
+        }
+        return store_tables(spark, figures, folder) | {
+            "figure_4_counts": pair_points(counts, KEY_FEATURES, ["n_rows"]).drop("x", "y"),
+            "figure_6_counts": scatter_points(counts, *SCATTER_FEATURES, ["n_rows"]).drop(*SCATTER_FEATURES),
         }
-        return store_tables(spark, figures, folder)
 
 
 def _numbers(table: DataFrame, group: str, items: Sequence[str]) -> DataFrame:
@@ -68,22 +79,28 @@ def _numbers(table: DataFrame, group: str, items: Sequence[str]) -> DataFrame:
 
 
 def _point_counts(points: DataFrame, group: str, item: str, cells: Sequence[tuple[str, str]]) -> DataFrame:
-    ones = points.selectExpr(f"{group} AS group_name", f"{item} AS item", "1D AS value")
-    zeros = small_table(points.sparkSession, [(*cell, 0.0) for cell in cells], ones.schema)
-    return ones.union(zeros).groupBy("group_name", "item").agg(F.expr("sum(value) AS value"))
+    counts = points.selectExpr(f"{group} AS group_name", f"{item} AS item", "double(n_rows) AS value")
+    zeros = small_table(points.sparkSession, [(*cell, 0.0) for cell in cells], counts.schema)
+    return counts.union(zeros).groupBy("group_name", "item").agg(F.expr("sum(value) AS value"))
 
 
 def figure_numbers(figures: Tables) -> DataFrame:
-    """The numbers that the figures show, as (figure, group_name, item, value); point clouds are counted."""
+    """The numbers that the figures show, as (figure, group_name, item, value).
+
+    Point clouds are counted. Their points are read only if their counts do not come with them.
+    """
+    pairs, scatter = (
+        figures.get(f"{name}_counts", figures[name].withColumn("n_rows", F.lit(1))) for name in ("figure_4", "figure_6")
+    )
     pair_cells = [(f"{x}:{y}", name) for x, y in combinations(KEY_FEATURES, 2) for name in CLASS_NAMES.values()]
     box_items = ("q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
     in_order = [
         _numbers(figures["figure_1"], "quality_label", ["n"]),
         _numbers(figures["figure_2"], class_name(), box_items),
         _numbers(figures["figure_3"], "water_body", ["n", *CLASS_SHARES]),
-        _point_counts(figures["figure_4"], "concat(x_feature, ':', y_feature)", "quality_label", pair_cells),
+        _point_counts(pairs, "concat(x_feature, ':', y_feature)", "quality_label", pair_cells),
         figures["figure_5"].select("x_feature", "y_feature", "r"),
-        _point_counts(figures["figure_6"], "quality_label", "'n'", [(name, "n") for name in CLASS_NAMES.values()]),
+        _point_counts(scatter, "quality_label", "'n'", [(name, "n") for name in CLASS_NAMES.values()]),
         _numbers(figures["figure_7"], "state_name", ["n", *CLASS_SHARES]),
     ]
     numbered = (table.selectExpr(f"{number} AS figure", "*") for number, table in enumerate(in_order, start=1))
