@@ -27,6 +27,8 @@ from aquagrade.water import CATEGORIES, CLASSES, LABEL, MEASUREMENTS
 PART = "part_no"
 MAX_PART_CATEGORIES = 1_000_000
 
+PartCounts = Mapping[int | None, Mapping[Feature, int]]
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -78,9 +80,10 @@ class TrainingData:
     key: tuple[str, ...] = ()
 
 
-def _count_per_part(rows: DataFrame, categories: Sequence[str]) -> dict[int, dict[Feature, int]]:
-    """Rows per part and category, with the class counted as one more categorical column."""
-    texts = rows.selectExpr(PART, *map(quoted, categories), f"string({LABEL}) AS {LABEL}")
+def count_per_part(rows: DataFrame, part: str, categories: Sequence[str] = CATEGORIES) -> PartCounts:
+    """Rows per part and category, with the class counted as one more categorical column. `part` is SQL."""
+    categories = present_columns(rows, categories)
+    texts = rows.selectExpr(f"{part} AS {PART}", *map(quoted, categories), f"string({LABEL}) AS {LABEL}")
     counted = long_values(texts, [*categories, LABEL], [PART]).groupBy(PART, "feature", "value").count()
     counts = defaultdict(dict)
     for part, column, value, n in collect_bounded(counted, MAX_PART_CATEGORIES, "categories in all parts"):
@@ -89,7 +92,11 @@ def _count_per_part(rows: DataFrame, categories: Sequence[str]) -> dict[int, dic
 
 
 def _profile(
-    rows: DataFrame, choices: Sequence[Sequence[int]], measurements: list[str], categories: list[str]
+    rows: DataFrame,
+    choices: Sequence[Sequence[int]],
+    measurements: list[str],
+    categories: list[str],
+    counted: PartCounts | None,
 ) -> Iterator[TrainingSet]:
     sets_of_part = [[] for _ in range(max(map(max, choices)) + 1)]
     for number, parts in enumerate(choices):
@@ -99,7 +106,7 @@ def _profile(
     counts, quartiles = concurrently(
         rows.sparkSession,
         [
-            lambda: _count_per_part(rows, categories),
+            lambda: counted or count_per_part(rows, PART, categories),
             lambda: exact_quantiles(rows, measurements, QUARTILES, by=PART, pools=pools),
         ],
     )
@@ -119,16 +126,18 @@ def training_data(
     measurements: Sequence[str] = MEASUREMENTS,
     categories: Sequence[str] = CATEGORIES,
     key: Sequence[str] = (),
+    counted: PartCounts | None = None,
 ) -> Iterator[TrainingData]:
     """Profile labelled inputs for one model per choice of parts; by default one model on all rows.
 
     `part` is SQL for a row's part, from 0. The rows are read several times, so pass cached ones.
     A measurement without any value in a set is not a feature of that set.
+    A caller that already has the `count_per_part` of the chosen parts saves a pass by giving it as `counted`.
     """
     measurements, categories = present_columns(rows, measurements), present_columns(rows, categories)
     columns = measurements + categories
     rows = rows.selectExpr(*map(quoted, [*key, *columns]), LABEL, f"int({part}) AS {PART}")
-    sets = tuple(_profile(rows, choices, measurements, categories))
+    sets = tuple(_profile(rows, choices, measurements, categories, counted))
     if not any(chosen.n_rows for chosen in sets):
         raise ValueError("There are no rows to learn from")
     vocabulary = Vocabulary.in_order((feature for chosen in sets for feature in chosen.features), columns)

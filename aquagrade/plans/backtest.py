@@ -10,11 +10,11 @@ from aquagrade.functions.literals import constant, double
 from aquagrade.functions.numeric import NEGLIGIBLE, utc_date
 from aquagrade.models.base import Learner
 from aquagrade.models.growing import TreeLearner
-from aquagrade.models.training import TrainingData, training_data
+from aquagrade.models.training import TrainingData, count_per_part, training_data
 from aquagrade.operators.encoding import Feature
 from aquagrade.operators.labelling import labelled_inputs
 from aquagrade.operators.metrics import METRICS, scores
-from aquagrade.runtime import checkpointed, collect_bounded, persisted, small_table
+from aquagrade.runtime import checkpointed, persisted, small_table
 from aquagrade.water import CATEGORIES, LABEL
 
 MAX_YEARS = 1_000
@@ -35,14 +35,17 @@ def backtest_retraining(
     spark = samples.sparkSession
     dated = labelled_inputs(samples, [arrival]).withColumn("test_month", F.expr(f"trunc({utc_date(arrival)}, 'month')"))
     with persisted(dated.drop(arrival)) as rows:
-        found = collect_bounded(rows.select(F.year("test_month")).dropna().distinct(), MAX_YEARS, "years")
-        years = sorted(year for (year,) in found)
+        per_year = count_per_part(rows, "year(test_month)")
+        years = sorted(per_year.keys() - {None})
+        if len(years) > MAX_YEARS:
+            raise ValueError(f"Found more than {MAX_YEARS:,} years")
         if len(years) < 2:
             return small_table(spark, [], _SCHEMA)
         year_no = F.array_position(constant(years, "array<int>"), F.year("test_month")).cast("int") - 1
         rows = rows.withColumn("year_no", year_no)
         choices = [range(n_years) for n_years in range(1, len(years))]
-        with training_data(rows.where(F.col("year_no") < len(choices)), "year_no", choices) as data:
+        counted = {number: per_year[year] for number, year in enumerate(years[:-1])}
+        with training_data(rows.where(F.col("year_no") < len(choices)), "year_no", choices, counted=counted) as data:
             models = learner.fit(data, data.sets)
 
         later = rows.where("year_no > 0").selectExpr("*", "explode(sequence(0, year_no - 1)) AS model_no")

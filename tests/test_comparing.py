@@ -16,6 +16,7 @@ from aquagrade.models.spark_ml import SparkMLLearner
 from aquagrade.models.training import training_data
 from aquagrade.operators.labelling import labelled_inputs
 from aquagrade.operators.sampling import hold_out_and_fold
+from aquagrade.plans import backtest
 from aquagrade.plans.backtest import backtest_retraining
 from aquagrade.plans.comparing import search_tree_settings
 from aquagrade.plans.modelling import ModellingSettings, run_modelling, score_sheet
@@ -127,6 +128,40 @@ def test_a_single_year_has_nothing_to_backtest(spark):
     assert backtest_retraining(raw_frame(spark, [DRINKABLE | {"received_at": START}] * 9)).collect() == []
 
 
+def two_years_of_samples():
+    """Made-up samples with repeated and null ids, gaps, no arrival time, and a year without any between them."""
+    early, late = ({"received_at": START.replace(year=year, month=6, day=15)} for year in (2020, 2022))
+    return [
+        *[DRINKABLE | early | {"sample_id": 1, "water_body": "POND"}, POLLUTED | early | {"sample_id": None}] * 6,
+        *[DRINKABLE | late | {"sample_id": 1, "water_body": "LAKE"}] * 2,
+        POLLUTED | late | {"water_body": "POND"},
+        POLLUTED | late,
+        DRINKABLE | {"water_body": "LAKE"},
+        {},
+    ]
+
+
+def test_the_years_take_no_pass_of_their_own(spark, monkeypatch):
+    frame, passes = type(spark.range(0)), []
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda rows: passes.append(rows) or collect(rows))
+    backtest_retraining(raw_frame(spark, two_years_of_samples()), TreeLearner(max_depth=0))
+    # One for categories and classes, and two for the quartiles.
+    assert len(passes) == 3
+
+
+def test_backtest_of_odd_rows(spark, monkeypatch):
+    samples = raw_frame(spark, two_years_of_samples())
+    shown = ["train_through", "string(test_month)", "n_train", "n_test", "n_unseen", "f1_weighted"]
+    assert_same_rows(backtest_retraining(samples).selectExpr(shown), [(2020, "2022-06-01", 12, 4, 2, 1.0)])
+    assert backtest_retraining(samples.drop(*CATEGORIES)).select("n_test", "n_unseen").collect() == [(4, 0)]
+    assert backtest_retraining(samples.where("received_at IS NULL")).collect() == []
+    assert backtest_retraining(raw_frame(spark, [])).collect() == []
+    monkeypatch.setattr(backtest, "MAX_YEARS", 1)
+    with pytest.raises(ValueError, match="more than 1 years"):
+        backtest_retraining(samples)
+
+
 def test_a_forest_is_accurate_out_of_sample_and_the_same_for_any_file_layout(spark, medium_dir, tmp_path):
     found = studies.custom_classifier_study(spark, medium_dir, f"{tmp_path}/out").orderBy("sample_id").toPandas()
     shares, sizes = found[list(PROBABILITIES)], found.fold.value_counts()
